@@ -1,0 +1,14 @@
+"""Array literals."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def integer_array(values: Sequence[int]) -> Column:
+    """A constant, non-empty array of bigint.
+
+    `lit` makes a call into the JVM for each element. This makes one, and Spark folds the text into an array.
+    """
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")
