@@ -75,6 +75,13 @@ class Table:
         paths = [f"{self.location}/data/{folder}" for folder in wanted]
         return self.spark.read.schema(ddl(version.columns)).parquet(*paths)
 
+    def create(self) -> None:
+        """Publish the table with its declared columns and no rows, unless it exists."""
+        if self._columns is None:
+            raise ValueError(f"{self.location} cannot be created without columns")
+        if self.version() is None:
+            self.publish(Version(1, self._columns, folders={}, rows_written=0, labels={}))
+
     def replace(self, rows: DataFrame, labels: Labels | None = None) -> "Table":
         """Make `rows` the whole content."""
         self.publish(self.stage(rows, labels))
