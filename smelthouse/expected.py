@@ -19,6 +19,11 @@ def expected_sql(name: str) -> str:
     return complete(_statement(name))
 
 
+def statement_names() -> set[str]:
+    """The names of all statements: those of jobs, and of the parts that they share."""
+    return {path.stem for path in _PACKAGE.glob("*/sql/*.sql")}
+
+
 def complete(statement: str) -> str:
     """`statement` with everything that it builds on."""
     definitions = ",\n".join(f"{name} AS (\n{_insert(text)})" for name, text in _used(statement).items())

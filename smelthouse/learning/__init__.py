@@ -1 +1,6 @@
-"""Models learned from the warehouse. All train on Spark, and all give an answer however little data there is."""
+"""Models learned from the warehouse. All train on Spark, and all answer however little data there is.
+
+Logistic regressions are applied as column expressions made from their coefficients. The model's own
+`transform` would send its training summary to the tasks, and with it the session, which Spark 4.1 cannot
+serialise once anything has used an `Observation`.
+"""

@@ -1,14 +1,18 @@
 """Proposing the product line of products whose code is missing."""
 
-from pyspark.ml import Pipeline
+import json
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smelthouse.functions.codes import UNKNOWN
 from smelthouse.plans.silver import PRODUCT_LINES
 
+# A term counts if it is in one product out of this many. Rarer ones would only be learned by heart.
+_RAREST_TERM = 200
+
 
 def propose_product_lines(dim_products: DataFrame, check_every: int = 5) -> DataFrame:
     """A `predicted_line` for each product without a line, learned from names and categories.
@@ -17,22 +21,35 @@ def propose_product_lines(dim_products: DataFrame, check_every: int = 5) -> Data
     """
     names = F.lit(list(PRODUCT_LINES.values()))
     words = F.regexp_extract_all(F.lower(F.coalesce("product_name", F.lit(""))), F.lit(r"(?U)\w+"), 0)
+    # The constant term keeps the vocabulary from being empty when no word is common.
+    others = F.array(F.concat_ws(" ", F.lit("in category"), "category_id"), F.lit("any product"))
     products = dim_products.select(
         "product_key",
         "product_line",
-        F.array_append(words, F.concat_ws(" ", F.lit("in category"), "category_id")).alias("terms"),
+        F.array_union(words, others).alias("terms"),
         (F.array_position(names, F.col("product_line")) - 1).alias("label"),
     )
     is_asked = (F.col("product_line") == UNKNOWN) | (F.col("product_key") % check_every == 0)
-    training, asked = products.where(~is_asked & (F.col("label") >= 0)), products.where(is_asked)
+    predicted = F.get(names, _learned_label(products.where(~is_asked & (F.col("label") >= 0))))
+    return products.where(is_asked).select("product_key", "product_line", predicted.alias("predicted_line"))
+
 
+def _learned_label(training: DataFrame) -> Column:
+    """The likeliest label for a row's `terms` under a multinomial logistic regression, as an expression."""
     lowest, highest, examples = training.agg(F.min("label"), F.max("label"), F.count("*")).first()
     if lowest == highest:
-        predicted = asked.withColumn("prediction", F.lit(lowest or 0))
-    else:
-        # A term must be in one product in 200 to count; rarer ones would only be learned by heart.
-        terms = CountVectorizer(inputCol="terms", outputCol="features", binary=True, minDF=1 + examples // 200)
-        classifier = LogisticRegression(family="multinomial", regParam=0.05, maxIter=30, tol=1e-4)
-        predicted = Pipeline(stages=[terms, classifier]).fit(training).transform(asked)
-    line = F.get(names, F.col("prediction").cast("int"))
-    return predicted.select("product_key", "product_line", line.alias("predicted_line"))
+        return F.lit(lowest or 0)
+
+    counter = CountVectorizer(inputCol="terms", outputCol="features", minDF=1 + examples // _RAREST_TERM)
+    encoder = counter.fit(training)
+    classifier = LogisticRegression(family="multinomial", regParam=0.05, maxIter=30, tol=1e-4)
+    model = classifier.fit(encoder.transform(training))
+
+    by_term = dict(zip(encoder.vocabulary, model.coefficientMatrix.toArray().T.tolist()))
+    weights = F.from_json(F.lit(json.dumps(by_term)), "map<string, array<double>>")
+    scores = F.aggregate(
+        F.array_compact(F.transform("terms", lambda term: F.try_element_at(weights, term))),
+        F.lit(model.interceptVector.toArray().tolist()).cast("array<double>"),
+        lambda sums, addends: F.zip_with(sums, addends, lambda a, b: a + b),
+    )
+    return (F.array_position(scores, F.array_max(scores)) - 1).cast("int")

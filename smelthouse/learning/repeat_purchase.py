@@ -3,7 +3,7 @@
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,14 +24,20 @@ def predict_repeat_purchases(lines: DataFrame, cutoff: date, horizon_months: int
 
     examples, buyers = training.agg(F.count("*"), F.count_if("bought_again")).first()
     if 0 < buyers < examples:
-        labelled = training.withColumn("label", F.col("bought_again").cast("double"))
-        model = LogisticRegression(regParam=0.001, maxIter=50, tol=1e-4).fit(labelled)
-        customers, probability = model.transform(customers), vector_to_array("probability")[1]
+        probability = _learned_probability(training)
     else:
         probability = F.lit((buyers + 1) / (examples + 2))
     return customers.select("customer_id", probability.alias("probability"), "bought_again")
 
 
+def _learned_probability(training: DataFrame) -> Column:
+    """A logistic regression on `features`, as an expression."""
+    examples = training.select(array_to_vector("features"), F.col("bought_again").cast("int"))
+    model = LogisticRegression(regParam=0.001, maxIter=50, tol=1e-4).fit(examples.toDF("features", "label"))
+    terms = (F.col("features")[index] * float(weight) for index, weight in enumerate(model.coefficients))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+
+
 def _snapshot(days: DataFrame, cutoff: Column, horizon_months: int) -> DataFrame:
     """Each customer's `features` from their order days before `cutoff`, and what they did after it."""
     day = F.col("order_date")
@@ -47,5 +53,5 @@ def _snapshot(days: DataFrame, cutoff: Column, horizon_months: int) -> DataFrame
     silent_share = F.col("recency") / F.col("tenure")
     orders_missed = silent_share * (F.col("orders") - 1)
     logs = map(F.log1p, ("recency", "tenure", "orders", "last_half_year", "last_year", orders_missed))
-    features = array_to_vector(F.array(*logs, silent_share, F.col("recency") / 365))
+    features = F.array(*logs, silent_share, F.col("recency") / 365)
     return history.where("orders > 0").select("customer_id", features.alias("features"), "bought_again")

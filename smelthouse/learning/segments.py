@@ -10,8 +10,8 @@ from smelthouse.storage.scratch import checkpoint
 MEASURES = ("recency_days", "frequency", "monetary")
 
 
-def with_segments(customers: DataFrame, segments: int = 5, starts: int = 2) -> DataFrame:
-    """Add a `segment` from 0 to `segments` - 1, from the tightest of several runs with different `starts`.
+def with_segments(customers: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
+    """Add a `segment` from 0 to `segments` - 1.
 
     The measures are long-tailed and in different units, so they are put on a logarithmic scale, with negative
     spending taken as none, and then standardised.
@@ -27,9 +27,5 @@ def with_segments(customers: DataFrame, segments: int = 5, starts: int = 2) -> D
         for name, value, mean, spread in zip(MEASURES, logs, means, spreads)
     }
     points = VectorAssembler(inputCols=list(axes), outputCol="features").transform(customers.withColumns(axes))
-    runs = (
-        KMeans(k=segments, predictionCol="segment", maxIter=100, tol=0.01, seed=seed).fit(points)
-        for seed in range(starts)
-    )
-    best = min(runs, key=lambda model: model.summary.trainingCost)
-    return best.transform(points).select(*customers.columns, "segment")
+    model = KMeans(k=segments, predictionCol="segment", maxIter=100, tol=0.01, seed=seed).fit(points)
+    return model.transform(points).select(*customers.columns, "segment")

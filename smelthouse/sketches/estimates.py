@@ -18,7 +18,7 @@ _LOG_CELLS = 14
 
 
 def buyer_sketches(star: DataFrame) -> DataFrame:
-    """A HyperLogLog sketch, of about 8 KB at most, of the buyers of each category and month."""
+    """A HyperLogLog sketch, of about 16 KB at most, of the buyers of each category and month."""
     return (
         star.dropna(subset=["customer_id", "order_date"])
         .groupBy(or_unknown("category").alias("category"), month_start("order_date").alias("order_month"))
