@@ -3,94 +3,102 @@
 Orders of every size count, and three things keep the work in bounds without changing the result:
 
 - Sets grow one product at a time, and only from smaller sets that are themselves frequent.
-- Products are taken rarest first, so a best seller ends sets and hardly ever starts one.
+- Products are numbered rarest first, so a best seller ends sets and hardly ever starts one.
 - A set that needs t orders occurs in at least one beyond the t - 1 largest. So the giant orders among those
-  produce no candidates. Each product carries a bit for each giant that holds it, and the giants that hold
-  a set are counted from the bits that its products share.
+  produce no candidates. Each product has a bit for each giant that holds it, and the giants that hold a set
+  are counted from the bits that its products share.
 """
 
-from dataclasses import dataclass
+import math
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smelthouse.operators.frames import union_all
-from smelthouse.operators.joins import lookup
+from smelthouse.operators.joins import Dimension, lookup
+from smelthouse.operators.ordering import surrogate_key
 from smelthouse.operators.pairs import tiled_pairs
 from smelthouse.storage.scratch import checkpoint
 
 _GIANT_BITS = 63
 
 
-@dataclass(frozen=True)
-class _Baskets:
-    """`items` has a row per `order` but the giants, and frequent `item`: struct(orders, product, giants)."""
-
-    items: DataFrame
-    order_count: int
-    needed_orders: int
-
-
 def product_pairs(lines: DataFrame, fewest_orders: int = 3) -> DataFrame:
     """The pairs of products in at least `fewest_orders` orders, and their lift over chance."""
-    baskets = _baskets(lines, fewest_orders)
-    pairs = tiled_pairs(baskets.items, ["order"], "item")
-    in_order = F.col("first.product") < F.col("second.product")
-    a, b = (F.when(test, F.col("first")).otherwise(F.col("second")) for test in (in_order, ~in_order))
-    counted = pairs.groupBy(
-        a["product"].alias("product_a"),
-        b["product"].alias("product_b"),
+    baskets = _Baskets(lines, fewest_orders)
+    sides = ["first", "second"]
+    frequent = baskets.frequent(tiled_pairs(baskets.items, ["order"], "item"), sides)
+    a, b = F.least(*sides), F.greatest(*sides)
+    by_chance = a["orders"].cast("double") * b["orders"]
+    return baskets.named(frequent.rows, sides).select(
+        a["number"].alias("product_a"),
+        b["number"].alias("product_b"),
+        F.col("order_count").alias("pair_orders"),
         a["orders"].alias("orders_a"),
         b["orders"].alias("orders_b"),
-        _shared_giants().alias("giants"),
-    ).agg(F.count("*").alias("others"))
-    frequent = counted.withColumn("pair_orders", F.col("others") + F.bit_count("giants"))
-    by_chance = F.col("orders_a").cast("double") * F.col("orders_b")
-    lift = F.col("pair_orders").cast("double") * baskets.order_count / by_chance
-    return frequent.where(F.col("pair_orders") >= fewest_orders).select(
-        "product_a", "product_b", "pair_orders", "orders_a", "orders_b", lift.alias("lift")
+        (F.col("order_count").cast("double") * baskets.order_count / by_chance).alias("lift"),
     )
 
 
-def product_bundles(
-    lines: DataFrame, largest: int = 4, fewest_orders: int = 5, one_order_in: int = 5000
-) -> DataFrame:
+def product_bundles(lines: DataFrame, largest: int = 4, fewest_orders: int = 5, one_order_in: int = 5000) -> DataFrame:
     """The sets of 2 to `largest` products in at least `fewest_orders` orders, and one in `one_order_in`."""
-    baskets = _baskets(lines, fewest_orders, one_order_in)
-    # A set is its `item`, the commonest member, and a `stem` of the others. Two sets with one stem make the next.
-    found = baskets.items.withColumn("stem", F.array().cast("array<string>"))
-    levels = []
+    baskets = _Baskets(lines, fewest_orders, one_order_in)
+    places = [f"product_{place}" for place in range(1, largest + 1)]
+    found, levels = baskets.items.toDF("order", places[0]), []
     for size in range(2, largest + 1):
-        candidates = tiled_pairs(found, ["order", "stem"], "item").select(
-            "order",
-            F.array_append("stem", F.col("first.product")).alias("stem"),
-            F.col("second").withField("giants", _shared_giants()).alias("item"),
-        )
-        orders = (F.count("*") + F.bit_count("item.giants")).alias("order_count")
-        counted = candidates.groupBy("stem", "item").agg(orders)
-        levels.append(checkpoint(counted.where(F.col("order_count") >= baskets.needed_orders)))
+        # Two frequent sets of one order that differ in their last item make a candidate that is one larger.
+        members = places[:size]
+        candidates = tiled_pairs(found, ["order", *members[:-2]], members[-2]).toDF("order", *members)
         if size < largest:
-            found = checkpoint(lookup(candidates, levels[-1], ["stem", "item"], "semi"))
-
-    members = F.sort_array(F.array_append("stem", F.col("item.product")))
-    products = (F.get(members, index).alias(f"product_{index + 1}") for index in range(largest))
-    return union_all(levels).select(*products, F.size(members).alias("bundle_size"), "order_count")
-
-
-def _baskets(lines: DataFrame, fewest_orders: int, one_order_in: int | None = None) -> _Baskets:
-    contents = checkpoint(lines.select("order_number", "product_number").toDF("order", "product").dropna().distinct())
-    sizes = checkpoint(contents.groupBy("order").count())
-    order_count = sizes.count()
-    needed = max(fewest_orders, -(-order_count // one_order_in)) if one_order_in else fewest_orders
+            candidates = checkpoint(candidates)
+        levels.append(baskets.frequent(candidates, members))
+        if size < largest:
+            found = lookup(candidates, levels[-1].select(*members), members, "semi")
 
-    giants = [row["order"] for row in sizes.orderBy(F.desc("count"), "order").take(min(needed - 1, _GIANT_BITS))]
-    giant_no = F.array_position(F.lit(giants).cast("array<string>"), F.col("order")).cast("int")
-    bit = F.when(giant_no > 0, F.call_function("shiftleft", F.lit(1).cast("bigint"), giant_no - 1)).otherwise(0)
-    products = contents.groupBy("product").agg(F.count("*").alias("orders"), F.bit_or(bit).alias("giants"))
-    items = lookup(contents.where(giant_no == 0), products.where(F.col("orders") >= needed), ["product"], "inner")
-    item = F.struct("orders", "product", "giants").alias("item")
-    return _Baskets(items.select("order", item), order_count, needed)
+    bundles = baskets.named(union_all(level.rows for level in levels), places)
+    numbers = F.sort_array(F.array_compact(F.array(*(f"{place}.number" for place in places))))
+    products = (F.get(numbers, index).alias(place) for index, place in enumerate(places))
+    return bundles.select(*products, F.size(numbers).alias("bundle_size"), "order_count")
 
 
-def _shared_giants() -> Column:
-    return F.col("first.giants").bitwiseAND(F.col("second.giants"))
+class _Baskets:
+    """`items` has a row for each `order` but the giants and each frequent product in it, numbered as `item`."""
+
+    def __init__(self, lines: DataFrame, fewest_orders: int, one_order_in: float = math.inf):
+        contents = lines.select(F.col("order_number").alias("order"), F.col("product_number").alias("number"))
+        contents = checkpoint(contents.dropna().distinct())
+        sizes = checkpoint(contents.groupBy("order").count())
+        self.order_count = sizes.count()
+        self._needed = max(fewest_orders, math.ceil(self.order_count / one_order_in))
+
+        largest = sizes.orderBy(F.desc("count"), "order").take(min(self._needed - 1, _GIANT_BITS))
+        self._giants = [row["order"] for row in largest]
+        is_giant = F.col("order").isin(self._giants)
+        giant_no = F.array_position(F.lit(self._giants).cast("array<string>"), F.col("order")).cast("int")
+        bit = F.when(is_giant, F.call_function("shiftleft", F.lit(1).cast("bigint"), giant_no - 1)).otherwise(0)
+
+        products = contents.groupBy("number").agg(F.count("*").alias("orders"), F.bit_or(bit).alias("giants"))
+        products = surrogate_key(products.where(F.col("orders") >= self._needed), ["orders", "number"], "item")
+        self._products = Dimension.of(products.withColumn("product", F.struct("number", "orders")))
+        numbered = lookup(contents.where(~is_giant), self._products.select("number", "item"), ["number"], "inner")
+        self.items = numbered.select("order", "item")
+
+    def frequent(self, candidates: DataFrame, members: Sequence[str]) -> Dimension:
+        """The sets with enough orders, and their `order_count`, from one candidate row per set and order."""
+        counted = candidates.groupBy(*members).count().where(F.col("count") + len(self._giants) >= self._needed)
+        counted = counted if self._products.fits_broadcast else checkpoint(counted)
+        sets = counted.withColumn("shared", F.lit(2**_GIANT_BITS - 1))
+        for member in members:
+            sets = lookup(sets, self._products.select("giants", **{member: "item"}), [member], skew_like=counted)
+            sets = sets.withColumn("shared", F.col("shared").bitwiseAND(F.col("giants"))).drop("giants")
+        sets = sets.select(*members, (F.col("count") + F.bit_count("shared")).alias("order_count"))
+        return Dimension.of(sets.where(F.col("order_count") >= self._needed))
+
+    def named(self, sets: DataFrame, members: Sequence[str]) -> DataFrame:
+        """The sets with a struct of the product's `number` and `orders` in place of each item."""
+        named = sets
+        for member in members:
+            named = lookup(named, self._products.select("product", **{member: "item"}), [member], skew_like=sets)
+            named = named.drop(member).withColumnRenamed("product", member)
+        return named

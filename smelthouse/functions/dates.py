@@ -9,13 +9,18 @@ from pyspark.sql import functions as F
 def int_to_date(digits: Column) -> Column:
     """The day that an eight-digit integer spells as yyyymmdd, or null if it spells none.
 
-    This is arithmetic, not text parsing, and cannot throw: an impossible month or day rolls over into
-    another month, which gives it away.
+    This is arithmetic, which is several times faster than parsing the digits as text.
     """
-    year = (digits / 10_000).cast("int")
-    month = (digits / 100).cast("int") % 100
-    day = F.date_add(F.add_months(F.lit(date(2000, 1, 1)), (year - 2000) * 12 + month - 1), digits % 100 - 1)
-    return F.when(digits.between(10_000_000, 99_999_999) & (F.month(day) == month), day)
+    year, month_and_day, day = (digits / 10_000).cast("int"), digits % 10_000, digits % 100
+    is_leap_year = F.when(year % 100 == 0, year % 400).otherwise(year % 4) == 0
+    is_real = (
+        digits.between(10_000_000, 99_999_999)
+        & month_and_day.between(101, 1231)
+        & day.between(1, 31)
+        & ~month_and_day.isin(230, 231, 431, 631, 931, 1131)
+        & ((month_and_day != 229) | is_leap_year)
+    )
+    return F.make_date(F.when(is_real, year), (month_and_day / 100).cast("int"), day)
 
 
 def null_if_after(day: Column, last_day: date) -> Column:

@@ -4,7 +4,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smelthouse.sources.schemas import Columns, ddl
@@ -20,6 +20,15 @@ def union_labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
 
 
+def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Like `withColumn`, for a costly value that is going to be filtered on.
+
+    Spark moves a filter below a projection by copying into it every expression behind the columns that it
+    reads. It cannot move one below the generator used here, so each of them is computed once per row.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 def literal_rows(spark: SparkSession, records: Sequence[Mapping[str, object]], columns: Columns) -> DataFrame:
     """A few rows known to the program, such as a run report. Passed as Arrow, they need no Python task."""
     values = {name: [record.get(name) for record in records] for name in columns}

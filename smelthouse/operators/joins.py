@@ -1,13 +1,15 @@
 """Looking rows up in a dimension, by key or by key and day, whatever its size and however hot a key is."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from smelthouse.functions.amounts import total
 from smelthouse.operators.lanes import LANE, Lanes
 from smelthouse.storage.scratch import checkpoint
 
@@ -21,9 +23,35 @@ class DuplicateKey(ValueError):
     """A key that should name one row names several."""
 
 
+@dataclass(frozen=True)
+class Dimension:
+    """Rows to look up, computed once and weighed on the way. Make one to use the same rows several times."""
+
+    rows: DataFrame
+    column_bytes: Mapping[str, int]
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "Dimension":
+        """Compute and weigh `rows`, now."""
+        scale = Observation()
+        weighed = checkpoint(rows.observe(scale, *(_column_bytes(field).alias(field.name) for field in rows.schema)))
+        return cls(weighed, scale.get)
+
+    def select(self, *names: str, **renamed: str) -> "Dimension":
+        """Some of the columns. `new="old"` gives one another name."""
+        sources = {name: name for name in names} | renamed
+        rows = self.rows.select(*sources.values()).toDF(*sources)
+        return Dimension(rows, {name: self.column_bytes[source] for name, source in sources.items()})
+
+    @property
+    def fits_broadcast(self) -> bool:
+        """Whether the measured size is within what the session allows a broadcast."""
+        return sum(self.column_bytes.values()) <= _broadcast_limit(self.rows.sparkSession)
+
+
 def lookup(
     rows: DataFrame,
-    dimension: DataFrame,
+    dimension: DataFrame | Dimension,
     keys: Sequence[str],
     how: Literal["left", "inner", "semi", "anti"] = "left",
     *,
@@ -31,27 +59,23 @@ def lookup(
 ) -> DataFrame:
     """Join `rows` to `dimension` on equal, non-null `keys`. A key that repeats there multiplies rows.
 
-    The dimension is computed once and weighed on the way. If it is small, it is broadcast and `rows` is
-    not shuffled. Otherwise both sides are shuffled, with the hot keys of `rows` split into lanes. Finding
-    those takes a pass over the keys; `skew_like` can name a cheaper DataFrame with the same keys for it.
+    The dimension is computed and weighed at once. If it is small, it is broadcast and `rows` is not
+    shuffled. Otherwise both sides are shuffled, with the hot keys of `rows` split into lanes. Finding those
+    takes a pass over the keys; `skew_like` can name a cheaper DataFrame with the same keys for it.
     """
     keys = list(keys)
-    _require_same_types(rows, dimension, keys)
-    if rows.isStreaming:
-        return rows.join(dimension, keys, how)
-    if how in ("semi", "anti"):
-        dimension = dimension.select(*keys).distinct()
-    columns = rows.columns + [name for name in dimension.columns if name not in keys]
-
-    scale = Observation()
-    weighed = dimension.dropna(subset=keys).observe(scale, F.sum(_row_bytes(dimension)).alias("bytes"))
-    dimension = checkpoint(weighed)
-    if (scale.get["bytes"] or 0) <= _broadcast_limit(rows.sparkSession):
-        return rows.join(F.broadcast(dimension), keys, how).select(*columns)
+    if isinstance(dimension, DataFrame):
+        needed = dimension.select(*keys).distinct() if how in ("semi", "anti") else dimension
+        dimension = Dimension.of(needed.dropna(subset=keys))
+    _require_same_types(rows, dimension.rows, keys)
 
-    lanes = Lanes.measure(rows if skew_like is None else skew_like, keys)
-    joined = lanes.spread(rows).join(lanes.replicate(dimension).hint("merge"), [*keys, LANE], how)
-    return joined.select(*columns)
+    if dimension.fits_broadcast:
+        joined = rows.join(F.broadcast(dimension.rows), keys, how)
+    else:
+        lanes = Lanes.measure(rows if skew_like is None else skew_like, keys)
+        copies = lanes.replicate(dimension.rows.dropna(subset=keys))
+        joined = lanes.spread(rows).join(copies.hint("merge"), [*keys, LANE], how).drop(LANE)
+    return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))
 
 
 def lookup_as_of(rows: DataFrame, versions: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
@@ -67,7 +91,7 @@ def lookup_as_of(rows: DataFrame, versions: DataFrame, keys: Sequence[str], day:
     starts = versions.dropna(subset=[*keys, day]).select(*keys, day, F.struct(*carried).alias("_starts"))
 
     lanes = Lanes.measure(rows, keys)
-    timeline = lanes.spread(rows).unionByName(lanes.replicate(starts), allowMissingColumns=True)
+    timeline = lanes.spread(rows, rows.columns).unionByName(lanes.replicate(starts), allowMissingColumns=True)
     is_row = F.isnull("_starts")
     so_far = Window.partitionBy(*keys, LANE).orderBy(day, is_row).rowsBetween(Window.unboundedPreceding, 0)
     valid = timeline.withColumn("_valid", F.last("_starts", ignorenulls=True).over(so_far))
@@ -90,12 +114,11 @@ def _require_same_types(left: DataFrame, right: DataFrame, keys: Sequence[str])
             raise TypeError(f"{key} is {left_types[key]} on one side and {right_types[key]} on the other")
 
 
-def _row_bytes(rows: DataFrame) -> Column:
-    size = F.lit(_BYTES_PER_VALUE * len(rows.columns)).cast("bigint")
-    for field in rows.schema:
-        if isinstance(field.dataType, _VARIABLE_SIZE):
-            size += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-    return size
+def _column_bytes(field: T.StructField) -> Column:
+    fixed = F.count("*") * _BYTES_PER_VALUE
+    if isinstance(field.dataType, _VARIABLE_SIZE):
+        return fixed + total(F.octet_length(F.col(field.name).cast("string")))
+    return fixed
 
 
 def _broadcast_limit(spark: SparkSession) -> int:

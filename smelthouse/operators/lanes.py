@@ -11,8 +11,9 @@ from smelthouse.functions.arrays import integer_array
 
 LANE = "_lane"
 
-# Keys are counted in this many hash slots, so the census has a fixed size however many keys there are.
-_SLOTS = 4096
+# Keys are counted in hash slots, so the census has a bounded size however many keys there are.
+_FEWEST_SLOTS = 1024
+_MOST_SLOTS = 65_536
 _SMALLEST_LANE = 1000
 
 
@@ -26,22 +27,25 @@ class Lanes:
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> "Lanes":
         """Size the lanes in one pass over the key columns. Null is a key like any other.
 
-        A lane holds at most twice the rows of an average slot. That leaves ordinary slots with one lane,
-        and adds at most half as many lanes as there are slots, which limits what `replicate` adds.
+        There are about two slots per shuffle partition, and a lane holds at most twice the rows of an average
+        slot. That leaves ordinary slots with one lane, and adds at most half as many lanes as there are slots.
         """
-        slot = F.pmod(F.xxhash64(*keys), F.lit(_SLOTS)).cast("int")
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        slots = min(max(2 * partitions, _FEWEST_SLOTS), _MOST_SLOTS)
+        slot = F.pmod(F.xxhash64(*keys), F.lit(slots)).cast("int")
         sizes = dict(rows.groupBy(slot).count().collect())
-        lane_rows = max(2 * sum(sizes.values()) / _SLOTS, _SMALLEST_LANE)
-        counts = [math.ceil(sizes.get(number, 1) / lane_rows) for number in range(_SLOTS)]
+        lane_rows = max(2 * sum(sizes.values()) / slots, _SMALLEST_LANE)
+        counts = [math.ceil(sizes.get(number, 1) / lane_rows) for number in range(slots)]
         return cls(F.get(integer_array(counts), slot))
 
-    def spread(self, rows: DataFrame) -> DataFrame:
+    def spread(self, rows: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
         """Put each row in one `LANE` of its key.
 
-        The lane follows from the partition that the row comes from. Unlike a hash of the row, that also
-        splits identical rows; unlike a random number, it is the same when a lost task runs again.
+        The lane follows from the partition that the row comes from, and from the columns `also_by`. Unlike a
+        hash of the row alone, that splits identical rows; unlike a random number, it is the same when a lost
+        task runs again.
         """
-        return rows.withColumn(LANE, F.spark_partition_id() % self.count)
+        return rows.withColumn(LANE, F.pmod(F.xxhash64(F.spark_partition_id(), *also_by), self.count))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Copy each row to every `LANE` of its key. The key columns must have the measured types."""

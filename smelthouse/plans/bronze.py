@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from smelthouse.functions.fields import parse_field
 from smelthouse.functions.text import names_that_hold
+from smelthouse.operators.frames import with_column_once
 from smelthouse.sources.delimited import FIELDS, STANDARD, Dialect, field_text, split_fields
 from smelthouse.sources.schemas import SOURCES, Columns
 
@@ -29,23 +30,31 @@ def line_warnings(lines: DataFrame, dialect: Dialect = STANDARD) -> DataFrame:
     """The numbered lines that have too few or too many fields, or a field that does not fit its type."""
     if dialect.header:
         lines = lines.where(F.col("line_no") > 1)
-    judged = split_fields(lines.where(F.col("source_name").isin(list(SOURCES))), dialect).withColumns(
-        {
-            "field_count": F.size(FIELDS),
-            "expected_fields": _by_source({name: F.lit(len(columns)) for name, columns in SOURCES.items()}),
-            "bad_columns": _by_source({name: _bad_columns(name, dialect) for name in SOURCES}),
-        }
+    fields = split_fields(lines.where(F.col("source_name").isin(list(SOURCES))), dialect)
+    verdict = F.struct(
+        F.size(FIELDS).alias("field_count"),
+        _by_source({name: F.lit(len(columns)) for name, columns in SOURCES.items()}).alias("expected_fields"),
+        _by_source({name: _bad_columns(name, dialect) for name in SOURCES}).alias("bad_columns"),
     )
+    judged = with_column_once(fields, "verdict", verdict).select("*", "verdict.*")
     return judged.where("field_count != expected_fields OR bad_columns != ''").select(*WARNING_COLUMNS)
 
 
 def _bad_columns(source: str, dialect: Dialect) -> Column:
-    unreadable = {}
-    for position, (name, type_name) in enumerate(SOURCES[source].items()):
-        if type_name != "string":
-            text = field_text(position, dialect)
-            unreadable[name] = (text != "") & parse_field(text, type_name).isNull()
-    return names_that_hold(unreadable)
+    """A loop over the source's typed columns. Unrolled for six sources, it is more than the JVM will compile."""
+    columns = SOURCES[source]
+
+    def is_unreadable(position: Column) -> Column:
+        text = field_text(position, dialect)
+        fails = F.lit(False)
+        for type_name in sorted(set(columns.values()) - {"string"}):
+            places = [place for place, found in enumerate(columns.values()) if found == type_name]
+            fails = F.when(position.isin(places), parse_field(text, type_name).isNull()).otherwise(fails)
+        return (text != "") & fails
+
+    names = F.lit(list(columns))
+    unreadable = F.filter(F.lit(list(range(len(columns)))), is_unreadable)
+    return F.array_join(F.transform(unreadable, lambda position: names[position]), ",")
 
 
 def _by_source(values: Mapping[str, Column]) -> Column:

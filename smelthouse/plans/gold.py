@@ -13,7 +13,7 @@ from smelthouse.functions.amounts import PRICE_TYPE, total
 from smelthouse.functions.codes import survivor
 from smelthouse.functions.text import ascii_upper
 from smelthouse.operators.frames import union_all
-from smelthouse.operators.joins import lookup
+from smelthouse.operators.joins import Dimension, lookup
 from smelthouse.operators.ordering import surrogate_key
 from smelthouse.sources.schemas import Columns
 
@@ -170,15 +170,26 @@ def current_versions(products: DataFrame) -> DataFrame:
 
 
 def build_fact_sales(sales: DataFrame, dim_products: DataFrame, dim_customers: DataFrame) -> DataFrame:
-    """Every order line with the keys of its product and customer, null where the dimension lacks them.
+    """Every order line with the keys of its product and customer, null where the dimension lacks them."""
+    return FactKeys(dim_products, dim_customers).fact_of(sales)
 
-    A product number that repeats in the dimension repeats its lines. Columns that `sales` has beyond those
-    of silver are passed on at the end.
-    """
-    lines = sales.withColumnsRenamed(SALES_NAMES)
-    keyed = lookup(lines, dim_products.select("product_number", "product_key"), ["product_number"])
-    keyed = lookup(keyed, dim_customers.select("customer_id", "customer_key"), ["customer_id"], skew_like=lines)
-    return keyed.select(*GOLD_COLUMNS[FACT_SALES], *(name for name in sales.columns if name not in SALES_NAMES))
+
+class FactKeys:
+    """The surrogate keys of both dimensions, prepared once for keying any number of batches of lines."""
+
+    def __init__(self, dim_products: DataFrame, dim_customers: DataFrame):
+        self._products = Dimension.of(dim_products.select("product_number", "product_key"))
+        self._customers = Dimension.of(dim_customers.select("customer_id", "customer_key"))
+
+    def fact_of(self, sales: DataFrame) -> DataFrame:
+        """The fact rows of silver order lines. A product number that repeats in the dimension repeats its lines.
+
+        Columns that `sales` has beyond those of silver are passed on at the end.
+        """
+        lines = sales.withColumnsRenamed(SALES_NAMES)
+        keyed = lookup(lines, self._products, ["product_number"])
+        keyed = lookup(keyed, self._customers, ["customer_id"], skew_like=lines)
+        return keyed.select(*GOLD_COLUMNS[FACT_SALES], *(name for name in sales.columns if name not in SALES_NAMES))
 
 
 def widen_fact(fact: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:

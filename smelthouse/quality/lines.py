@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from smelthouse.functions.amounts import expected_amount, repair_amount, repair_price, total
 from smelthouse.functions.dates import int_to_date
 from smelthouse.functions.text import is_blank, names_that_hold
+from smelthouse.operators.frames import with_column_once
 from smelthouse.operators.joins import lookup
 from smelthouse.operators.ordering import exact_percentiles
 from smelthouse.plans.silver import SALES_DATES, SILVER_COLUMNS
 from smelthouse.sources.schemas import SALES
+from smelthouse.storage.scratch import checkpoint
 from smelthouse.storage.table import Table
 from smelthouse.storage.warehouse import Warehouse
 
@@ -35,7 +37,7 @@ def split_usable_lines(warehouse: Warehouse, sales: DataFrame) -> tuple[Table, T
     columns = SILVER_COLUMNS[SALES]
     accepted = warehouse.table("silver", "accepted_order_lines", columns)
     quarantined = warehouse.table("quarantine", SALES, {**columns, "reasons": "string"})
-    judged = sales.withColumn("reasons", quarantine_reasons())
+    judged = with_column_once(sales, "reasons", quarantine_reasons())
     staged = accepted.stage(judged.where("reasons = ''").drop("reasons"))
     quarantined.replace(judged.where("reasons != ''"))
     accepted.publish(staged)
@@ -90,19 +92,18 @@ def date_verdicts(raw_sales: DataFrame) -> DataFrame:
 def outlying_prices(sales: DataFrame, factor: int = 3, fewest_lines: int = 10) -> DataFrame:
     """The lines priced over `factor` times above or below the exact median of their product and year.
 
-    Products with fewer than `fewest_lines` priced lines in a year are not judged.
+    Products with fewer than `fewest_lines` priced lines in a year are not judged. It is the distinct prices
+    that are judged, so the lines are joined only to the few that stand out.
     """
     group, price, median = ["sls_prd_key", "order_year"], F.col("sls_price"), F.col("median_price")
-    priced = (
-        sales.dropna(subset=["sls_prd_key", "sls_order_dt"])
-        .where(price > 0)
-        .select("sls_ord_num", "sls_prd_key", "sls_order_dt", price, F.year("sls_order_dt").alias("order_year"))
-    )
-    histogram = priced.groupBy(*group, price).agg(F.count("*").alias("group_lines"))
+    lines = sales.select("sls_ord_num", "sls_prd_key", "sls_order_dt", price)
+    lines = with_column_once(lines, "order_year", F.when(price > 0, F.year("sls_order_dt")))
+    histogram = checkpoint(lines.dropna(subset=group).groupBy(*group, price).agg(F.count("*").alias("group_lines")))
     medians = exact_percentiles(histogram, group, "sls_price", "group_lines", {"median_price": 50})
     judged = medians.where(F.col("group_lines") >= fewest_lines).select(*group, median, "group_lines")
-    compared = lookup(priced, judged, group, "inner")
-    return compared.where((price > median * factor) | (price * factor < median)).drop("order_year")
+    prices = lookup(histogram.drop("group_lines"), judged, group, "inner")
+    outlying = prices.where((price > median * factor) | (price * factor < median))
+    return lookup(lines, outlying, [*group, "sls_price"], "inner").drop("order_year")
 
 
 def _date_verdict(digits: Column) -> Column:

@@ -1,5 +1,6 @@
 """Revenue by time, place, category and kind of customer. `star` is order lines with dimension columns."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,28 +15,30 @@ from smelthouse.operators.ranking import top_per_key
 def revenue_cube(star: DataFrame) -> DataFrame:
     """Sums, and exact numbers of orders and customers, for every subset of year, country and category.
 
-    Each line first yields one row for its order, which carries the sums, and one for its customer. Those
-    are merged within each cell before the cube multiplies them by eight, and again afterwards, so that
-    counting the rows that are left counts distinct orders and customers.
+    Distinct counts under `cube` would shuffle every line 24 times. Here each order and each customer is
+    reduced to the cells that it occurs in, and counts in just one cell of each subtotal. That makes the
+    counts additive, so only the cells, which are few, are repeated for the subtotals.
     """
     axes, measures = ["order_year", "country", "category"], ["line_count", "quantity", "sales_amount"]
-    members = ["order_number", "customer_id"]
-    sums = [total(name).alias(name) for name in measures]
+    members = {"order_count": "order_number", "customer_count": "customer_id"}
     lines = star.withColumns({"order_year": F.year("order_date"), "line_count": F.lit(1)})
     lines = lines.withColumns({name: or_unknown(name) for name in ("country", "category")})
 
     is_order_row = F.grouping("order_number") == 0
-    in_cells = lines.groupingSets([[*axes, member] for member in members], *axes, *members).agg(
+    in_cells = lines.groupingSets([[*axes, member] for member in members.values()], *axes, *members.values()).agg(
         *(F.when(is_order_row, F.sum(name)).alias(name) for name in measures)
     )
-    subsets = [[axis for bit, axis in enumerate(axes) if number >> bit & 1] for number in range(2 ** len(axes))]
-    rolled_up = F.shiftright(F.grouping_id(), len(members)).cast("int").alias("rolled_up")
-    in_groups = in_cells.groupingSets([[*subset, *members] for subset in subsets], *axes, *members)
-    return (
-        in_groups.agg(rolled_up, *sums)
-        .groupBy("rolled_up", *axes)
-        .agg(*sums, F.count("order_number").alias("order_count"), F.count("customer_id").alias("customer_count"))
-    )
+    marked, is_first = _first_in_each_subtotal(in_cells, axes, list(members.values()))
+    counts = [
+        F.array(*(F.count_if(first & F.isnotnull(member)) for first in is_first)).alias(name)
+        for name, member in members.items()
+    ]
+    sums = [total(name).alias(name) for name in measures]
+    cells = marked.groupBy(*axes).agg(*sums, *counts)
+
+    repeated = cells.withColumn("rolled_up", F.explode(F.lit(list(range(len(is_first))))))
+    shown = [F.when(F.col("rolled_up").bitwiseAND(_bit(axis, axes)) == 0, F.col(axis)).alias(axis) for axis in axes]
+    return repeated.groupBy("rolled_up", *shown).agg(*sums, *(F.sum(F.get(n, "rolled_up")).alias(n) for n in members))
 
 
 def monthly_by_category(star: DataFrame, first_day: date, last_day: date, **sums: Column) -> DataFrame:
@@ -93,3 +96,28 @@ def best_sellers(star: DataFrame, count: int = 10) -> DataFrame:
     )
     ranked = top_per_key(sold, market, [F.desc("sales_amount"), "product_number"], count, "sales_rank")
     return ranked.select(*market, "sales_rank", "product_number", "sales_amount", "quantity")
+
+
+def _first_in_each_subtotal(
+    in_cells: DataFrame, axes: Sequence[str], members: Sequence[str]
+) -> tuple[DataFrame, list[Column]]:
+    """The rows, and by `rolled_up` number a test that holds for exactly one of a member's cells in each group.
+
+    Every subset of three axes leads one of their three rotations, so three sorts serve all eight subsets.
+    """
+    tests = {}
+    for start in range(len(axes)):
+        order, previous = [*axes[start:], *axes[:start]], f"previous_{start}"
+        cell_before = F.lag(F.struct(*axes)).over(Window.partitionBy(*members).orderBy(*order))
+        in_cells = in_cells.withColumn(previous, cell_before)
+        rolled_up, is_first = 2 ** len(axes) - 1, F.isnull(previous)
+        tests.setdefault(rolled_up, is_first)
+        for axis in order:
+            rolled_up -= _bit(axis, axes)
+            is_first |= ~F.col(previous)[axis].eqNullSafe(F.col(axis))
+            tests.setdefault(rolled_up, is_first)
+    return in_cells, [tests[rolled_up] for rolled_up in sorted(tests)]
+
+
+def _bit(axis: str, axes: Sequence[str]) -> int:
+    return 2 ** (len(axes) - 1 - axes.index(axis))

@@ -12,6 +12,10 @@ class Files:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def absolute(self, path: str) -> str:
+        """The path in a form that means the same in every process, whatever its working folder."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def matching(self, pattern: str) -> list[str]:
         """The paths that match a glob pattern, in order of name."""
         return [status.getPath().toString() for status in self._glob(pattern)]

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from smelthouse.sources.schemas import Columns
+from smelthouse.storage.files import Files
 from smelthouse.storage.scratch import scratch_folder
 from smelthouse.storage.table import Table, TableNotFound
 
@@ -15,18 +16,22 @@ class Warehouse:
     """The tables under `location`.
 
     With a `catalog_prefix`, which may be empty, each layer is also a database called prefix + layer, and
-    the layer loads keep one view per table in it, so that plain SQL reads the live content.
+    the layer loads keep one view per table in it, so that plain SQL reads the live content. With
+    `temporary_views`, the views end with the session instead, and are called prefix + layer + '_' + table.
     """
 
-    def __init__(self, spark: SparkSession, location: str, catalog_prefix: str | None = None):
+    def __init__(
+        self, spark: SparkSession, location: str, catalog_prefix: str | None = None, *, temporary_views: bool = False
+    ):
         self.spark = spark
-        self.location = location.rstrip("/")
+        self.location = Files(spark, location).absolute(location)
         self.catalog_prefix = catalog_prefix
+        self._temporary_views = temporary_views
 
     @classmethod
     def scratch(cls, spark: SparkSession, catalog_prefix: str | None = None) -> "Warehouse":
-        """A new, empty warehouse in the cluster's shared scratch space."""
-        return cls(spark, scratch_folder(spark, "warehouse"), catalog_prefix)
+        """A new, empty warehouse in the cluster's shared scratch space. It leaves nothing in the catalog."""
+        return cls(spark, scratch_folder(spark, "warehouse"), catalog_prefix, temporary_views=True)
 
     def path(self, layer: str, name: str) -> str:
         """The folder of a table, or of anything else that is kept by layer and name."""
@@ -42,15 +47,20 @@ class Warehouse:
 
     def sql_name(self, layer: str, name: str) -> str:
         """The name under which SQL finds a table or view."""
-        return f"{self._database(layer)}.`{name}`"
+        if self.catalog_prefix is None:
+            raise ValueError("this warehouse has no catalog prefix, so SQL has no names for its tables")
+        database = self.catalog_prefix + layer
+        return f"`{database}_{name}`" if self._temporary_views else f"`{database}`.`{name}`"
 
     def define_view(self, layer: str, name: str, query: str) -> None:
         """Create a view, and its database if need be. Defining it again replaces it."""
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {self._database(layer)} LOCATION :folder",
-            args={"folder": f"{self.location}/{layer}"},
-        )
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.sql_name(layer, name)} AS {query}")
+        view = self.sql_name(layer, name)
+        if self._temporary_views:
+            self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS {query}")
+            return
+        folder = {"folder": f"{self.location}/{layer}"}
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.catalog_prefix}{layer}` LOCATION :folder", args=folder)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
 
     def expose(self, layer: str, name: str) -> None:
         """Point the table's name in the catalog at its live content."""
@@ -64,8 +74,3 @@ class Warehouse:
             nulls = (f"CAST(NULL AS {kind}) AS `{column}`" for column, kind in live.columns.items())
             query = f"SELECT {', '.join(nulls)} WHERE false"
         self.define_view(layer, name, query)
-
-    def _database(self, layer: str) -> str:
-        if self.catalog_prefix is None:
-            raise ValueError("this warehouse has no catalog_prefix, so SQL has no names for its tables")
-        return f"`{self.catalog_prefix}{layer}`"

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from smelthouse.plans.gold import DIM_PRODUCTS
+from smelthouse.plans.gold import FactKeys
 from smelthouse.plans.model import Model
 from smelthouse.sources.exports import deliver_files, stage_files
 from smelthouse.sources.extracts import read_extract
@@ -32,13 +32,12 @@ def stream_sales_files(spark: SparkSession, data_dir: str, waves: int = WAVES) -
 
 
 def stream_fact_sales(spark: SparkSession, data_dir: str, waves: int = WAVES) -> DataFrame:
-    """Turn arriving order lines into fact rows, by keys that are stored before the stream starts."""
+    """Turn arriving order lines into fact rows, by keys that are built once before the stream starts."""
     model, warehouse = Model.of_extracts(spark, data_dir), Warehouse.scratch(spark)
-    products = warehouse.table("gold", DIM_PRODUCTS).replace(model.dim_products).read()
-    customers = warehouse.table("gold", "customer_keys").replace(model.customer_keys).read()
+    keys = FactKeys(model.dim_products, model.customer_keys)
     feeds = _by_arrival(spark, data_dir, waves, SALES_FEED)
-    replay(spark, feeds, lambda feed: sales.append_facts(warehouse, feed, products, customers))
-    return sales.FACT_ROWS.read(warehouse)
+    replay(spark, feeds, lambda feed: sales.append_facts(warehouse, feed, keys))
+    return sales.fact_rows(warehouse).read()
 
 
 def stream_sales_dedupe(spark: SparkSession, data_dir: str, waves: int = WAVES) -> DataFrame:
@@ -46,7 +45,7 @@ def stream_sales_dedupe(spark: SparkSession, data_dir: str, waves: int = WAVES)
     warehouse = Warehouse.scratch(spark)
     feeds = _by_arrival(spark, data_dir, waves, SALES_FEED)
     replay(spark, feeds, lambda feed: sales.append_first_copies(warehouse, feed))
-    return sales.DISTINCT_LINES.read(warehouse)
+    return sales.distinct_lines(warehouse).read()
 
 
 def stream_latest_customers(spark: SparkSession, data_dir: str, waves: int = WAVES) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from smelthouse.plans.gold import DIM_CUSTOMERS, DIM_PRODUCTS
+from smelthouse.plans.gold import DIM_CUSTOMERS, DIM_PRODUCTS, FactKeys
 from smelthouse.sources.schemas import CUSTOMER_FEED, SALES, SALES_FEED
 from smelthouse.storage.warehouse import Warehouse
 from smelthouse.streaming import sales
@@ -38,7 +38,8 @@ def start_stream(name: str, warehouse: Warehouse, inbox: str, every: str | None
         case "sales_dedupe":
             return sales.append_first_copies(warehouse, feed(SALES_FEED), every)
         case "fact_sales":
-            return sales.append_facts(warehouse, feed(SALES_FEED), gold(DIM_PRODUCTS), gold(DIM_CUSTOMERS), every)
+            keys = FactKeys(gold(DIM_PRODUCTS), gold(DIM_CUSTOMERS))
+            return sales.append_facts(warehouse, feed(SALES_FEED), keys, every)
         case "daily_sales":
             return DailySales(warehouse).start(feed(SALES_FEED), gold(DIM_CUSTOMERS), every)
         case "feed_quality":

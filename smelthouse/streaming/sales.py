@@ -1,19 +1,19 @@
 """Streams of order lines that only ever append: loading files, building facts and dropping repeats."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from smelthouse.plans.gold import FACT_SALES, GOLD_COLUMNS, build_fact_sales
+from smelthouse.plans.gold import FACT_SALES, GOLD_COLUMNS, FactKeys
 from smelthouse.plans.silver import SILVER_COLUMNS, sales_columns
 from smelthouse.sources.delimited import STANDARD, Dialect, read_lines, split_fields, typed_columns
 from smelthouse.sources.schemas import RECEIVED, SALES, SOURCES
+from smelthouse.storage.table import Table
 from smelthouse.storage.warehouse import Warehouse
-from smelthouse.streaming.sinks import AppendOnlyTable
+from smelthouse.streaming.sinks import AppendOnlyTable, append_into, start
 
 BRONZE_LINES = AppendOnlyTable("bronze", "streamed_order_lines", {"file_name": "string", **SOURCES[SALES]})
 SILVER_LINES = AppendOnlyTable("silver", "streamed_order_lines", {"file_name": "string", **SILVER_COLUMNS[SALES]})
-DISTINCT_LINES = AppendOnlyTable("bronze", "distinct_order_lines", SOURCES[SALES])
-FACT_ROWS = AppendOnlyTable("gold", "streamed_fact_sales", {**GOLD_COLUMNS[FACT_SALES], **RECEIVED})
 
 
 def load_sales_files(
@@ -33,18 +33,31 @@ def clean_loaded_sales(warehouse: Warehouse, every: str | None = None) -> Stream
     return SILVER_LINES.append(warehouse, rows, every)
 
 
-def append_facts(
-    warehouse: Warehouse, feed: DataFrame, products: DataFrame, customers: DataFrame, every: str | None = None
-) -> StreamingQuery:
-    """Clean every line of the feed, key it by the stored dimensions, and append it to `FACT_ROWS`."""
-    facts = build_fact_sales(feed.select(*sales_columns(), "received_at"), products, customers)
-    return FACT_ROWS.append(warehouse, facts, every)
+def fact_rows(warehouse: Warehouse) -> Table:
+    """The table that `append_facts` writes."""
+    return warehouse.table("gold", "streamed_fact_sales", {**GOLD_COLUMNS[FACT_SALES], **RECEIVED})
+
+
+def append_facts(warehouse: Warehouse, feed: DataFrame, keys: FactKeys, every: str | None = None) -> StreamingQuery:
+    """Clean every line of the feed, look up its `keys`, and append it to `fact_rows`."""
+    lines = feed.select(*sales_columns(), "received_at")
+    return start(append_into(fact_rows(warehouse), lines, keys.fact_of), warehouse, "fact_sales", every)
+
+
+def distinct_lines(warehouse: Warehouse) -> Table:
+    """The table that `append_first_copies` writes."""
+    return warehouse.table("bronze", "distinct_order_lines", SOURCES[SALES])
 
 
 def append_first_copies(warehouse: Warehouse, feed: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Append each distinct line of the feed to `DISTINCT_LINES` when it is first seen.
+    """Append each distinct line of the feed to `distinct_lines` when it is first seen.
+
+    `dropDuplicates` would send all copies of a line to one task, whereas an aggregation merges them before
+    the shuffle. Of the lines that a batch updates, those are new that no other batch has seen.
 
-    A copy may come any time later, so the state holds every distinct line and has no watermark. It is spread
-    evenly, by the whole line. For a large feed, choose Spark's RocksDB state store, which keeps it on disk.
+    A copy may come any time later, so the state holds every distinct line and has no watermark. For a large
+    feed, choose Spark's RocksDB state store, which keeps it on disk.
     """
-    return DISTINCT_LINES.append(warehouse, feed.select(*SOURCES[SALES]).dropDuplicates(), every)
+    seen = feed.withColumn("batch_time", F.current_timestamp()).groupBy(*SOURCES[SALES])
+    new = seen.agg((F.min("batch_time") == F.max("batch_time")).alias("is_new")).where("is_new").drop("is_new")
+    return start(append_into(distinct_lines(warehouse), new).outputMode("update"), warehouse, "sales_dedupe", every)

@@ -1,6 +1,6 @@
 """Where streams write, and how they are started so that they can be stopped and resumed."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from smelthouse.merges.parts import PartedTable
 from smelthouse.sources.schemas import Columns, ddl
+from smelthouse.storage.table import Table
 from smelthouse.storage.warehouse import Warehouse
 
 
@@ -36,6 +37,14 @@ class AppendOnlyTable:
         return warehouse.path(self.layer, self.name)
 
 
+def append_into(
+    table: Table, rows: DataFrame, finish: Callable[[DataFrame], DataFrame] = lambda batch: batch
+) -> DataStreamWriter:
+    """A writer that adds each batch to `table`, after `finish`. A batch run twice is added once."""
+    table.create()
+    return rows.writeStream.foreachBatch(lambda batch, number: table.append(finish(batch), f"batch-{number}"))
+
+
 def upsert_into(table: PartedTable, aggregates: DataFrame, keys: Sequence[str]) -> DataStreamWriter:
     """A writer that puts the groups which a batch changed into `table`. A batch run twice writes the same."""
     table.table.create()
