@@ -1,5 +1,7 @@
 """The history jobs. Those that read no feed take a stored warehouse as well as a folder of extracts."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from smelthouse.merges.products import corrected_versions
 from smelthouse.plans.gold import build_dim_customers, build_dim_products
 from smelthouse.plans.model import FIRST_DAY, LAST_DAY, Model
 from smelthouse.plans.silver import clean_products
+from smelthouse.session import side_by_side
 from smelthouse.sources.schemas import (
     CATEGORIES,
     CUSTOMER_FEED,
@@ -39,9 +42,11 @@ def sales_product_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_cost_as_of(model.silver(SALES), model.silver(PRODUCTS))
 
 
-def catalog_month_end(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_month_end(
+    spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
+) -> DataFrame:
     """Size and cost level of each category's product range as it stood at each month end."""
-    return range_at_month_ends(Model.open(spark, data_dir).silver(PRODUCTS), FIRST_DAY, LAST_DAY)
+    return range_at_month_ends(Model.open(spark, data_dir).silver(PRODUCTS), first_day, last_day)
 
 
 def product_history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,14 +57,21 @@ def product_history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product keys before and after a refresh that takes in the feed, so that old extracts can be mapped."""
     model = Model.of_extracts(spark, data_dir)
-    merged = clean_products(corrected_versions(model.bronze(PRODUCTS), model.bronze(PRODUCT_FEED)))
-    return key_drift(model.dim_products, build_dim_products(merged, model.silver(CATEGORIES)))
+
+    def refreshed() -> DataFrame:
+        merged = clean_products(corrected_versions(model.bronze(PRODUCTS), model.bronze(PRODUCT_FEED)))
+        return build_dim_products(merged, model.silver(CATEGORIES))
+
+    return key_drift(*side_by_side(spark, lambda: model.dim_products, refreshed))
 
 
 def dim_customers_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers that a refresh adds or changes when it takes in the feed, and in which attributes."""
     model = Model.of_extracts(spark, data_dir)
-    merged = merged_customers(model.silver(CUSTOMERS), model.bronze(CUSTOMER_FEED))
-    stamped = merged.withColumn("dwh_create_date", F.lit(model.run_time))
-    refreshed = build_dim_customers(stamped, model.silver(PERSONS), model.silver(LOCATIONS))
-    return dimension_changes(model.dim_customers, refreshed)
+
+    def refreshed() -> DataFrame:
+        merged = merged_customers(model.silver(CUSTOMERS), model.bronze(CUSTOMER_FEED))
+        stamped = merged.withColumn("dwh_create_date", F.lit(model.run_time))
+        return build_dim_customers(stamped, model.silver(PERSONS), model.silver(LOCATIONS))
+
+    return dimension_changes(*side_by_side(spark, lambda: model.dim_customers, refreshed))

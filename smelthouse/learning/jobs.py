@@ -9,7 +9,7 @@ from smelthouse.learning.product_lines import propose_product_lines
 from smelthouse.learning.recommendations import recommend_products
 from smelthouse.learning.repeat_purchase import predict_repeat_purchases
 from smelthouse.learning.segments import with_segments
-from smelthouse.plans.model import LAST_DAY, SNAPSHOT_TIME, Model
+from smelthouse.plans.model import LAST_DAY, SNAPSHOT_DAY, Model
 from smelthouse.reports.customers import rfm_measures
 
 # The models learn from what was ordered before this day, which leaves half a year to check them against.
@@ -18,10 +18,10 @@ CUTOFF = date(2025, 7, 1)
 _SOURCE_NAMES = {"customer_id": "sls_cust_id", "product_number": "sls_prd_key"}
 
 
-def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_segments(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DAY) -> DataFrame:
     """Five customer segments, learned from recency, frequency and spending."""
     model = Model.open(spark, data_dir)
-    return with_segments(rfm_measures(model.lines, model.customer_ids, SNAPSHOT_TIME.date()))
+    return with_segments(rfm_measures(model.lines, model.customer_ids, as_of))
 
 
 def repeat_purchase_model(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:

@@ -1,13 +1,12 @@
 """Proposing the product line of products whose code is missing."""
 
-import json
-
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smelthouse.functions.codes import UNKNOWN
+from smelthouse.functions.constants import constant
 from smelthouse.plans.silver import PRODUCT_LINES
 
 # A term counts if it is in one product out of this many. Rarer ones would only be learned by heart.
@@ -46,7 +45,7 @@ def _learned_label(training: DataFrame) -> Column:
     model = classifier.fit(encoder.transform(training))
 
     by_term = dict(zip(encoder.vocabulary, model.coefficientMatrix.toArray().T.tolist()))
-    weights = F.from_json(F.lit(json.dumps(by_term)), "map<string, array<double>>")
+    weights = constant(by_term, "map<string, array<double>>")
     scores = F.aggregate(
         F.array_compact(F.transform("terms", lambda term: F.try_element_at(weights, term))),
         F.lit(model.interceptVector.toArray().tolist()).cast("array<double>"),

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from smelthouse.merges.deliveries import never_received
 from smelthouse.merges.parts import PartedTable, hash_part, overlay
-from smelthouse.operators.joins import lookup
+from smelthouse.operators.joins import Dimension, lookup
 from smelthouse.operators.ranking import first_per_key
 from smelthouse.plans.silver import customer_columns, customer_precedence
 from smelthouse.sources.schemas import CUSTOMERS, RECEIVED, SOURCES, Columns
@@ -35,20 +36,20 @@ class CustomerTable:
 def merged_customers(customers: DataFrame, records: DataFrame) -> DataFrame:
     """What a `CustomerTable` holds after loading `customers` and merging `records`, without storing it."""
     stored = checkpoint(_as_stored(customers))
-    return overlay(stored, checkpoint(_winners(stored, records)), ["cst_id"])
+    return overlay(stored, Dimension.of(_winners(stored, records)), ["cst_id"])
 
 
 def _as_stored(customers: DataFrame) -> DataFrame:
-    never = F.lit(None).cast(RECEIVED["received_at"])
-    return customers.withColumns({"received_at": never, "outcome": F.lit("kept")}).select(*COLUMNS)
+    return customers.withColumns({"received_at": never_received(), "outcome": F.lit("kept")}).select(*COLUMNS)
 
 
 def _winners(stored: DataFrame, records: DataFrame) -> DataFrame:
     """The best record of each id in the batch, where it has a later date, or else receipt, than the stored."""
     recency = F.struct("cst_create_date", "received_at")
     order = [recency.desc(), *customer_precedence()]
-    offered = first_per_key(records.dropna(subset="cst_id"), ["cst_id"], order)
-    held = lookup(stored, records, ["cst_id"], "semi").select("cst_id", recency.alias("held"), "outcome")
-    winners = offered.join(held, "cst_id", "left").where(F.isnull("held") | (recency > F.col("held")))
+    offered = Dimension.of(first_per_key(records.dropna(subset="cst_id"), ["cst_id"], order))
+    rivals = lookup(stored, offered.select("cst_id"), ["cst_id"], "semi")
+    held = rivals.select("cst_id", recency.alias("held"), "outcome")
+    winners = offered.rows.join(held, "cst_id", "left").where(F.isnull("held") | (recency > F.col("held")))
     outcome = F.when(F.col("outcome").isin("kept", "updated"), "updated").otherwise("inserted")
     return winners.select(*customer_columns(), "received_at", outcome.alias("outcome"))

@@ -2,49 +2,65 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smelthouse.operators.joins import lookup
-from smelthouse.storage.scratch import checkpoint
+from smelthouse.merges.parts import PartedTable
+from smelthouse.operators.joins import Dimension, lookup
+from smelthouse.sources.schemas import RECEIVED
 
 SIGN = "sign"
 
 
 @dataclass(frozen=True)
 class Changes:
-    """`signed` holds the rows that enter a table with `SIGN` 1, and those that leave it with -1."""
+    """The `parts` of a table that a batch touches, and the `content` that they have after it.
 
+    `signed` holds just the difference: the rows that enter with `SIGN` 1, and those that leave with -1.
+    """
+
+    parts: list[str]
+    content: DataFrame
     signed: DataFrame
 
-    @property
-    def added(self) -> DataFrame:
-        """The rows that enter."""
-        return self.signed.where(F.col(SIGN) > 0).drop(SIGN)
 
-    @property
-    def removed(self) -> DataFrame:
-        """The rows that leave."""
-        return self.signed.where(F.col(SIGN) < 0).drop(SIGN)
+def never_received() -> Column:
+    """The time of receipt of a row that came with a full load and not with a feed."""
+    return F.lit(None).cast(RECEIVED["received_at"])
 
 
 def latest_delivery_wins(
-    stored: DataFrame, batch: DataFrame, key: str, *, split_deliveries: bool = False
-) -> Changes:
-    """Replace the stored rows of each key in `batch` by its rows with the latest `received_at`.
+    table: PartedTable, batch: DataFrame, key: str, *, split_deliveries: bool = False
+) -> Changes | None:
+    """Replace the stored rows of each key in `batch` by its rows with the latest `received_at`; None if none are.
 
     A stored row without `received_at` is older than any delivery. A delivery that is older than the stored
     one changes nothing. Nor does one with the same time, which is taken for a repeat, unless
     `split_deliveries` says that it is the rest of a delivery that was cut between batches.
 
-    `stored` is scanned once, and is not shuffled as long as the batch's keys are few enough to broadcast.
+    To find the old rows of a key, which can lie in any part, the table is scanned for keys, times and parts
+    alone. Whole rows are read only from the parts that change.
     """
-    latest = batch.groupBy(key).agg(F.max("received_at").alias("latest"))
-    both = stored.withColumn(SIGN, F.lit(-1)).unionByName(batch.withColumn(SIGN, F.lit(1)))
-    rivals = checkpoint(lookup(both, latest, [key], "inner"))
-
-    is_stored, received = F.col(SIGN) < 0, F.col("received_at")
-    prevails = received > F.col("latest") if split_deliveries else received >= F.col("latest")
-    is_latest = received.eqNullSafe(F.col("latest"))
-    moving = rivals.where(F.when(is_stored, ~is_latest).otherwise(is_latest))
-    return Changes(lookup(moving, rivals.where(is_stored & prevails), [key], "anti").drop("latest"))
+    received, held, latest, is_stored = F.col("received_at"), F.col("held"), F.col("latest"), F.col(SIGN) < 0
+    batch = batch.dropna(subset=key)
+    deliveries = (
+        _signed(lookup(table.read(), batch, [key], "semi"), batch)
+        .groupBy(key)
+        .agg(
+            F.max(F.when(is_stored, received)).alias("held"),
+            F.max(F.when(~is_stored, received)).alias("latest"),
+            F.collect_set(table.part).alias("parts"),
+        )
+    )
+    winners = Dimension.of(deliveries.where(held.isNull() | (latest >= held if split_deliveries else latest > held)))
+    parts = [part for (part,) in winners.rows.select(F.explode("parts")).distinct().collect()]
+    if not parts:
+        return None
+
+    rows = lookup(_signed(table.read(parts), batch), winners.select(key, "latest"), [key])
+    is_live = F.when(latest.isNull(), is_stored).otherwise(received.eqNullSafe(latest))
+    return Changes(parts, rows.where(is_live).drop(SIGN, "latest"), rows.where(is_live != is_stored).drop("latest"))
+
+
+def _signed(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    return stored.withColumn(SIGN, F.lit(-1)).unionByName(batch.withColumn(SIGN, F.lit(1)))

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smelthouse.operators.joins import lookup
+from smelthouse.merges.deliveries import never_received
+from smelthouse.operators.joins import Dimension, lookup
 from smelthouse.operators.ordering import surrogate_key
 from smelthouse.plans.silver import SILVER_COLUMNS
 from smelthouse.sources.schemas import SALES, Columns
@@ -22,18 +23,18 @@ class CustomerKeys:
 
     def load(self, dim_customers: DataFrame) -> None:
         """Start from the keys of the customer dimension."""
-        never = F.lit(None).cast(KEY_COLUMNS["first_received_at"])
-        self.rows.replace(dim_customers.withColumn("first_received_at", never).select(*KEY_COLUMNS))
+        self.rows.replace(dim_customers.withColumn("first_received_at", never_received()).select(*KEY_COLUMNS))
 
     def merge(self, records: DataFrame, batch: str) -> None:
         """Give the next keys to the new ids in a batch of feed records, in order of arrival and then of id."""
         stored = self.rows.read()
-        seen = (
+        seen = Dimension.of(
             records.dropna(subset="cst_id")
             .groupBy(F.col("cst_id").alias("customer_id"))
             .agg(F.min("received_at").alias("first_received_at"))
         )
-        new = seen.join(lookup(stored, seen, ["customer_id"], "semi"), "customer_id", "anti")
+        known = lookup(stored, seen.select("customer_id"), ["customer_id"], "semi")
+        new = seen.rows.join(known, "customer_id", "anti")
         keyed = surrogate_key(new, ["first_received_at", "customer_id"], "customer_key", stored.count() + 1)
         self.rows.append(keyed.select(*KEY_COLUMNS), batch)
 

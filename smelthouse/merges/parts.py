@@ -2,12 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from smelthouse.functions.dates import month_start
-from smelthouse.operators.joins import lookup
-from smelthouse.storage.scratch import checkpoint
+from smelthouse.operators.joins import Dimension, lookup
 from smelthouse.storage.table import PART, Table
 
 # Stored tables depend on this number, so it cannot change without reloading them.
@@ -24,17 +23,17 @@ def month_part(day: Column | str) -> Column:
     return F.coalesce(month_start(day).cast("string"), F.lit("undated"))
 
 
-def overlay(rows: DataFrame, newer: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """`newer`, and those of `rows` whose key it lacks. Rows with a null key always stay."""
-    return lookup(rows, newer, keys, "anti").unionByName(newer)
+def overlay(rows: DataFrame, newer: Dimension, keys: Sequence[str]) -> DataFrame:
+    """`newer`, which has one row per key, and those of `rows` whose key it lacks. Rows with a null key stay."""
+    return lookup(rows, newer.select(*keys), keys, "anti").unionByName(newer.rows)
 
 
 class PartedTable:
-    """A table in which the expression `part` says where each row is kept."""
+    """A table in which the expression `part` says where each row is kept. It must have few values."""
 
     def __init__(self, table: Table, part: Column):
         self.table = table
-        self._part = part
+        self.part = part
 
     def read(self, parts: Sequence[str] | None = None) -> DataFrame:
         """The live rows, of all parts or of those named."""
@@ -48,30 +47,32 @@ class PartedTable:
         """Whether `batch` made the live content."""
         return self.table.label("batch") == batch
 
-    def parts_of(self, rows: DataFrame) -> list[str]:
-        """The names of the parts that `rows` fall into."""
-        return [row[0] for row in rows.select(self._part).distinct().collect()]
-
     def rewrite(self, parts: Sequence[str], rows: DataFrame, batch: str) -> None:
         """Make `rows` the content of `parts`."""
         self.table.replace_parts(parts, self._gathered(rows), {"batch": batch})
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], batch: str) -> None:
         """Put `rows` in place of the stored rows with their keys. The part must follow from the keys."""
-        rows = checkpoint(rows)
-        if parts := self.parts_of(rows):
-            self.rewrite(parts, overlay(self.read(parts), rows, keys), batch)
+        newer, parts = self._located(rows)
+        if parts:
+            self.rewrite(parts, overlay(self.read(parts), newer, keys), batch)
 
     def add(self, deltas: DataFrame, keys: Sequence[str], counter: str, batch: str) -> None:
         """Add `deltas` to the sums in all other columns, once, and drop the groups whose `counter` is then 0."""
         if self.has_applied(batch):
             return
-        deltas = checkpoint(deltas)
-        if parts := self.parts_of(deltas):
+        computed, parts = self._located(deltas)
+        if parts:
             sums = [F.sum(name).alias(name) for name in deltas.columns if name not in keys]
-            summary = self.read(parts).unionByName(deltas).groupBy(*keys).agg(*sums)
+            summary = self.read(parts).unionByName(computed.rows).groupBy(*keys).agg(*sums)
             self.rewrite(parts, summary.where(F.col(counter) != 0), batch)
 
+    def _located(self, rows: DataFrame) -> tuple[Dimension, list[str]]:
+        """Compute `rows` once, and note on the way which parts they fall into."""
+        seen = Observation()
+        computed = Dimension.of(rows.observe(seen, F.collect_set(self.part).alias("parts")))
+        return computed, list(seen.get["parts"])
+
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """Rebalancing gives a small part one file, and splits a large one over as many tasks as it needs."""
-        return rows.withColumn(PART, self._part).hint("rebalance", PART)
+        return rows.withColumn(PART, self.part).hint("rebalance", PART)

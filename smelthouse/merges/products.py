@@ -4,18 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smelthouse.functions.precedence import smallest_first
-from smelthouse.merges.deliveries import latest_delivery_wins
+from smelthouse.merges.deliveries import latest_delivery_wins, never_received
 from smelthouse.merges.parts import PartedTable, hash_part, overlay
-from smelthouse.operators.joins import lookup
+from smelthouse.operators.joins import Dimension, lookup
 from smelthouse.operators.ranking import first_per_key
 from smelthouse.plans.silver import SILVER_COLUMNS, product_columns, with_version_ends
-from smelthouse.sources.schemas import EXTRACTS, PRODUCT_FEED, PRODUCTS, RECEIVED, Columns
+from smelthouse.sources.schemas import EXTRACTS, PRODUCT_FEED, PRODUCTS, RECEIVED, SOURCES, Columns
+from smelthouse.storage.scratch import checkpoint
 from smelthouse.storage.warehouse import Warehouse
 
-_RAW: Columns = EXTRACTS[PRODUCT_FEED]
 COLUMNS: Columns = {
     **SILVER_COLUMNS[PRODUCTS],
-    "raw": f"struct<{','.join(f'{name}:{type_name}' for name, type_name in _RAW.items())}>",
+    **RECEIVED,
+    "raw": f"struct<{','.join(f'{name}:{type_name}' for name, type_name in SOURCES[PRODUCTS].items())}>",
 }
 
 
@@ -28,30 +29,30 @@ class ProductHistory:
 
     def __init__(self, warehouse: Warehouse):
         self.rows = PartedTable(warehouse.table("silver", "product_history", COLUMNS), hash_part("raw.prd_key"))
-        self.quarantine = warehouse.table("quarantine", PRODUCT_FEED, _RAW)
+        self.quarantine = warehouse.table("quarantine", PRODUCT_FEED, EXTRACTS[PRODUCT_FEED])
 
     def load(self, versions: DataFrame) -> None:
         """Start from the raw product versions."""
-        self.rows.load(_cleaned(versions.withColumn("received_at", F.lit(None).cast(RECEIVED["received_at"]))))
+        self.rows.load(_as_stored(with_version_ends(versions).withColumn("received_at", never_received())))
 
     def merge(self, versions: DataFrame, batch: str) -> None:
         """Apply a batch of raw feed rows. Only histories that gain or lose a version get new periods."""
         self.quarantine.append(versions.where(F.isnull("prd_id")), batch)
-        changes = latest_delivery_wins(self.rows.read().select("raw.*"), _latest_of_each_id(versions), "prd_id")
-        changed = changes.signed.select(F.struct(*_RAW).alias("raw"))
-        if not (parts := self.rows.parts_of(changed)):
+        offered = _latest_of_each_id(versions).withColumn("prd_end_dt", F.lit(None).cast("date"))
+        changes = latest_delivery_wins(self.rows, checkpoint(_as_stored(offered)), "prd_id")
+        if changes is None:
             return
         # Unlike the key, its hash is never null. A collision would only recompute one history more.
         history = F.xxhash64("raw.prd_key").alias("history")
-        touched = changed.select(history, F.lit(True).alias("touched")).distinct()
-        stored = lookup(self.rows.read(parts).select("*", history), touched, ["history"])
-        mended = _cleaned(overlay(stored.where("touched").select("raw.*"), changes.added, ["prd_id"]))
-        self.rows.rewrite(parts, stored.where("touched IS NULL").select(*COLUMNS).unionByName(mended), batch)
+        touched = changes.signed.select(history, F.lit(True).alias("touched")).distinct()
+        merged = lookup(changes.content.select("*", history), touched, ["history"])
+        mended = _as_stored(with_version_ends(merged.where("touched").select("raw.*", "received_at")))
+        self.rows.rewrite(changes.parts, merged.where("touched IS NULL").select(*COLUMNS).unionByName(mended), batch)
 
 
 def corrected_versions(versions: DataFrame, feed: DataFrame) -> DataFrame:
     """The raw versions behind a `ProductHistory` after loading `versions` and merging `feed`."""
-    return overlay(versions, _latest_of_each_id(feed).drop("received_at"), ["prd_id"])
+    return overlay(versions, Dimension.of(_latest_of_each_id(feed).drop("received_at")), ["prd_id"])
 
 
 def _latest_of_each_id(feed: DataFrame) -> DataFrame:
@@ -59,5 +60,5 @@ def _latest_of_each_id(feed: DataFrame) -> DataFrame:
     return first_per_key(feed.dropna(subset="prd_id"), ["prd_id"], [F.desc("received_at"), *tie_break])
 
 
-def _cleaned(versions: DataFrame) -> DataFrame:
-    return with_version_ends(versions).select(*product_columns(), F.struct(*_RAW).alias("raw"))
+def _as_stored(ended: DataFrame) -> DataFrame:
+    return ended.select(*product_columns(), "received_at", F.struct(*SOURCES[PRODUCTS]).alias("raw"))

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from smelthouse.functions.amounts import total
 from smelthouse.functions.dates import month_start
-from smelthouse.merges.deliveries import SIGN, latest_delivery_wins
+from smelthouse.merges.deliveries import SIGN, latest_delivery_wins, never_received
 from smelthouse.merges.parts import PartedTable, month_part
-from smelthouse.operators.joins import lookup
 from smelthouse.plans.silver import SILVER_COLUMNS, sales_columns
 from smelthouse.sources.schemas import EXTRACTS, RECEIVED, SALES, SALES_FEED, Columns
 from smelthouse.storage.warehouse import Warehouse
@@ -42,7 +41,7 @@ class OrderLines:
 
     def load(self, sales: DataFrame) -> None:
         """Start from the silver order lines."""
-        self.rows.load(sales.withColumn("received_at", F.lit(None).cast(RECEIVED["received_at"])))
+        self.rows.load(sales.withColumn("received_at", never_received()))
 
     def merge(self, feed_rows: DataFrame, batch: str, summaries: Sequence[Summary] = ()) -> None:
         """Apply a batch of raw feed rows, and pass what it changes on to `summaries`."""
@@ -92,10 +91,7 @@ def replace_orders(
     """
     if stored.has_applied(batch):
         return
-    changes = latest_delivery_wins(stored.read(), delivered, "sls_ord_num", split_deliveries=split_deliveries)
-    if not (parts := stored.parts_of(changes.signed)):
-        return
-    for summary in summaries:
-        summary.apply(changes.signed, batch)
-    kept = lookup(stored.read(parts), changes.removed, ["sls_ord_num"], "anti")
-    stored.rewrite(parts, kept.unionByName(changes.added), batch)
+    if changes := latest_delivery_wins(stored, delivered, "sls_ord_num", split_deliveries=split_deliveries):
+        for summary in summaries:
+            summary.apply(changes.signed, batch)
+        stored.rewrite(changes.parts, changes.content, batch)

@@ -6,6 +6,8 @@ from functools import reduce
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from smelthouse.sources.schemas import Columns, ddl
 
@@ -31,5 +33,5 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 def literal_rows(spark: SparkSession, records: Sequence[Mapping[str, object]], columns: Columns) -> DataFrame:
     """A few rows known to the program, such as a run report. Passed as Arrow, they need no Python task."""
-    values = {name: [record.get(name) for record in records] for name in columns}
-    return spark.createDataFrame(pa.table(values), ddl(columns))
+    schema = StructType.fromDDL(ddl(columns))
+    return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(schema)), schema)

@@ -3,6 +3,7 @@
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
@@ -11,6 +12,7 @@ from pyspark.sql import types as T
 
 from smelthouse.functions.amounts import total
 from smelthouse.operators.lanes import LANE, Lanes
+from smelthouse.session import side_by_side
 from smelthouse.storage.scratch import checkpoint
 
 # Spark holds its broadcast threshold against compressed file sizes, and `lookup` against plain values.
@@ -18,6 +20,9 @@ _COMPRESSION_RATIO = 8
 _BYTES_PER_VALUE = 16
 _VARIABLE_SIZE = (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)
 
+# Rows count as few if the dimension has this many times more.
+_FEW_ROWS_RATIO = 10
+
 
 class DuplicateKey(ValueError):
     """A key that should name one row names several."""
@@ -28,20 +33,28 @@ class Dimension:
     """Rows to look up, computed once and weighed on the way. Make one to use the same rows several times."""
 
     rows: DataFrame
+    row_count: int
     column_bytes: Mapping[str, int]
 
     @classmethod
     def of(cls, rows: DataFrame) -> "Dimension":
         """Compute and weigh `rows`, now."""
         scale = Observation()
-        weighed = checkpoint(rows.observe(scale, *(_column_bytes(field).alias(field.name) for field in rows.schema)))
-        return cls(weighed, scale.get)
+        sizes = (_column_bytes(field).alias(field.name) for field in rows.schema)
+        weighed = checkpoint(rows.observe(scale, F.count("*").alias("_rows"), *sizes))
+        measured = dict(scale.get)
+        return cls(weighed, measured.pop("_rows"), measured)
+
+    @classmethod
+    def of_each(cls, *tables: DataFrame) -> list["Dimension"]:
+        """Compute and weigh several tables side by side."""
+        return side_by_side(tables[0].sparkSession, *(partial(cls.of, rows) for rows in tables)) if tables else []
 
     def select(self, *names: str, **renamed: str) -> "Dimension":
         """Some of the columns. `new="old"` gives one another name."""
         sources = {name: name for name in names} | renamed
         rows = self.rows.select(*sources.values()).toDF(*sources)
-        return Dimension(rows, {name: self.column_bytes[source] for name, source in sources.items()})
+        return Dimension(rows, self.row_count, {name: self.column_bytes[source] for name, source in sources.items()})
 
     @property
     def fits_broadcast(self) -> bool:
@@ -60,8 +73,9 @@ def lookup(
     """Join `rows` to `dimension` on equal, non-null `keys`. A key that repeats there multiplies rows.
 
     The dimension is computed and weighed at once. If it is small, it is broadcast and `rows` is not
-    shuffled. Otherwise both sides are shuffled, with the hot keys of `rows` split into lanes. Finding those
-    takes a pass over the keys; `skew_like` can name a cheaper DataFrame with the same keys for it.
+    shuffled. If it is large but the rows are few, as in a batch of a feed, it is first cut down to their keys.
+    Otherwise both sides are shuffled, with the hot keys of `rows` split into lanes. Counting the rows takes a
+    pass over their keys; `skew_like` can name a cheaper DataFrame with the same keys for it.
     """
     keys = list(keys)
     if isinstance(dimension, DataFrame):
@@ -69,10 +83,13 @@ def lookup(
         dimension = Dimension.of(needed.dropna(subset=keys))
     _require_same_types(rows, dimension.rows, keys)
 
+    lanes = None if dimension.fits_broadcast else Lanes.measure(rows if skew_like is None else skew_like, keys)
+    if lanes and lanes.row_count * _FEW_ROWS_RATIO < dimension.row_count:
+        dimension = Dimension.of(lookup(dimension.rows, rows, keys, "semi"))
+
     if dimension.fits_broadcast:
         joined = rows.join(F.broadcast(dimension.rows), keys, how)
     else:
-        lanes = Lanes.measure(rows if skew_like is None else skew_like, keys)
         copies = lanes.replicate(dimension.rows.dropna(subset=keys))
         joined = lanes.spread(rows).join(copies.hint("merge"), [*keys, LANE], how).drop(LANE)
     return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smelthouse.functions.arrays import integer_array
+from smelthouse.functions.constants import constant
 
 LANE = "_lane"
 
@@ -22,6 +22,7 @@ class Lanes:
     """`count` is an expression on the key columns that gives the number of lanes of a row's key."""
 
     count: Column
+    row_count: int
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> "Lanes":
@@ -34,9 +35,10 @@ class Lanes:
         slots = min(max(2 * partitions, _FEWEST_SLOTS), _MOST_SLOTS)
         slot = F.pmod(F.xxhash64(*keys), F.lit(slots)).cast("int")
         sizes = dict(rows.groupBy(slot).count().collect())
-        lane_rows = max(2 * sum(sizes.values()) / slots, _SMALLEST_LANE)
+        row_count = sum(sizes.values())
+        lane_rows = max(2 * row_count / slots, _SMALLEST_LANE)
         counts = [math.ceil(sizes.get(number, 1) / lane_rows) for number in range(slots)]
-        return cls(F.get(integer_array(counts), slot))
+        return cls(F.get(constant(counts, "array<bigint>"), slot), row_count)
 
     def spread(self, rows: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
         """Put each row in one `LANE` of its key.

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smelthouse.functions.amounts import total
-from smelthouse.functions.arrays import integer_array
+from smelthouse.functions.constants import constant
 from smelthouse.storage.scratch import checkpoint
 
 _RANGE = "_range"
@@ -81,13 +81,11 @@ def _sorted_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
         .sortWithinPartitions(*order)
     )
     position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
-    return checkpoint(
-        ranges.select(*rows.columns, F.spark_partition_id().alias(_RANGE), position.alias(_POSITION))
-    )
+    return checkpoint(ranges.select(*rows.columns, F.spark_partition_id().alias(_RANGE), position.alias(_POSITION)))
 
 
 def _sum_of_earlier_ranges(ranges: DataFrame, measure: Column | str) -> tuple[Column, int]:
     """What the ranges before a row's hold, and the total. One number per range is collected."""
     held = dict(ranges.groupBy(_RANGE).agg(total(measure)).collect())
     before = [0, *accumulate(held.get(number, 0) for number in range(max(held, default=0) + 1))]
-    return F.get(integer_array(before), _RANGE), before[-1]
+    return F.get(constant(before, "array<bigint>"), _RANGE), before[-1]

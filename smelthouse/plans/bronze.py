@@ -4,13 +4,11 @@ Loading is `read_delimited` with the source's declared columns. It takes every l
 module lists the lines that it could not take as written.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smelthouse.functions.fields import parse_field
-from smelthouse.functions.text import names_that_hold
+from smelthouse.functions.constants import constant
+from smelthouse.functions.fields import PARSED_TYPES, parse_field
 from smelthouse.operators.frames import with_column_once
 from smelthouse.sources.delimited import FIELDS, STANDARD, Dialect, field_text, split_fields
 from smelthouse.sources.schemas import SOURCES, Columns
@@ -30,32 +28,27 @@ def line_warnings(lines: DataFrame, dialect: Dialect = STANDARD) -> DataFrame:
     """The numbered lines that have too few or too many fields, or a field that does not fit its type."""
     if dialect.header:
         lines = lines.where(F.col("line_no") > 1)
-    fields = split_fields(lines.where(F.col("source_name").isin(list(SOURCES))), dialect)
+    fields = split_fields(lines.where(F.col("source_name").isin(*SOURCES)), dialect)
+    layout = _layouts()[F.col("source_name")]
+
+    def is_unreadable(column: Column, position: Column) -> Column:
+        text = field_text(position, dialect)
+        fails = (F.when(column["type"] == name, parse_field(text, name).isNull()) for name in PARSED_TYPES)
+        return (text != "") & F.coalesce(*fails)
+
     verdict = F.struct(
         F.size(FIELDS).alias("field_count"),
-        _by_source({name: F.lit(len(columns)) for name, columns in SOURCES.items()}).alias("expected_fields"),
-        _by_source({name: _bad_columns(name, dialect) for name in SOURCES}).alias("bad_columns"),
+        F.size(layout).alias("expected_fields"),
+        F.array_join(F.filter(layout, is_unreadable)["name"], ",").alias("bad_columns"),
     )
     judged = with_column_once(fields, "verdict", verdict).select("*", "verdict.*")
     return judged.where("field_count != expected_fields OR bad_columns != ''").select(*WARNING_COLUMNS)
 
 
-def _bad_columns(source: str, dialect: Dialect) -> Column:
-    """A loop over the source's typed columns. Unrolled for six sources, it is more than the JVM will compile."""
-    columns = SOURCES[source]
-
-    def is_unreadable(position: Column) -> Column:
-        text = field_text(position, dialect)
-        fails = F.lit(False)
-        for type_name in sorted(set(columns.values()) - {"string"}):
-            places = [place for place, found in enumerate(columns.values()) if found == type_name]
-            fails = F.when(position.isin(places), parse_field(text, type_name).isNull()).otherwise(fails)
-        return (text != "") & fails
-
-    names = F.lit(list(columns))
-    unreadable = F.filter(F.lit(list(range(len(columns)))), is_unreadable)
-    return F.array_join(F.transform(unreadable, lambda position: names[position]), ",")
-
-
-def _by_source(values: Mapping[str, Column]) -> Column:
-    return F.coalesce(*(F.when(F.col("source_name") == name, value) for name, value in values.items()))
+def _layouts() -> Column:
+    """The columns of every source as one constant, so that a single scan and expression serve all six."""
+    layouts = {
+        source: [{"name": name, "type": type_name} for name, type_name in columns.items()]
+        for source, columns in SOURCES.items()
+    }
+    return constant(layouts, "map<string, array<struct<name: string, type: string>>>")

@@ -4,12 +4,12 @@ Surrogate keys number a dimension's rows in a fixed order. They are the same whe
 but move when it changes; `merges.keys` keeps customer keys that never move.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smelthouse.functions.amounts import PRICE_TYPE, total
+from smelthouse.functions.amounts import PRICE_TYPE
 from smelthouse.functions.codes import survivor
 from smelthouse.functions.text import ascii_upper
 from smelthouse.operators.frames import union_all
@@ -60,6 +60,8 @@ GOLD_COLUMNS: Mapping[str, Columns] = {
     },
 }
 
+LOOKUP_FLAGS = ("lines_without_product", "lines_without_customer", "rows_added")
+
 # The name that analysts know each silver column by.
 CUSTOMER_NAMES = {
     "cst_id": "customer_id",
@@ -124,27 +126,22 @@ def describe_customers(
     never multiply a customer. The earliest known birth date and the smallest country win. The CRM is the
     master for gender.
     """
-
-    def match_key(name: str) -> Column:
-        return (ascii_upper(F.col(name)) if ignore_case else F.col(name)).alias("match_key")
-
+    cid = _match_key("cid", ignore_case)
     person = F.struct(F.isnull("bdate").alias("undated"), "bdate", "gen").alias("person")
     erp = (
-        union_all([persons.select(match_key("cid"), person), locations.select(match_key("cid"), "cntry")])
+        union_all([persons.select(cid, person), locations.select(cid, "cntry")])
         .groupBy("match_key")
         .agg(F.min("person").alias("person"), F.min("cntry").alias("country"))
         .select("match_key", "person.gen", F.col("person.bdate").alias("birth_date"), "country")
     )
-    crm = renamed(customers, CUSTOMER_NAMES).select("*", match_key("customer_number"))
-    matched = lookup(crm, erp, ["match_key"])
-    return matched.withColumn("gender", survivor(F.col("gender"), F.col("gen"))).drop("match_key", "gen")
+    matched = _with_erp_columns(customers, erp, ignore_case)
+    return matched.withColumn("gender", survivor(F.col("gender"), F.col("gen"))).drop("gen")
 
 
-def locate_customers(customers: DataFrame, locations: DataFrame) -> DataFrame:
+def locate_customers(customers: DataFrame, locations: DataFrame, *, ignore_case: bool = False) -> DataFrame:
     """Just `customer_id` and `country` of the customer dimension, which need no person data."""
-    countries = locations.groupBy(F.col("cid").alias("customer_number")).agg(F.min("cntry").alias("country"))
-    located = lookup(renamed(customers, CUSTOMER_NAMES), countries, ["customer_number"])
-    return located.select("customer_id", "country")
+    countries = locations.groupBy(_match_key("cid", ignore_case)).agg(F.min("cntry").alias("country"))
+    return _with_erp_columns(customers, countries, ignore_case).select("customer_id", "country")
 
 
 def with_customer_key(customers: DataFrame) -> DataFrame:
@@ -174,44 +171,56 @@ def build_fact_sales(sales: DataFrame, dim_products: DataFrame, dim_customers: D
     return FactKeys(dim_products, dim_customers).fact_of(sales)
 
 
+def flagged_fact_sales(sales: DataFrame, dim_products: DataFrame, dim_customers: DataFrame) -> DataFrame:
+    """The fact with the `LOOKUP_FLAGS`, whose counts tell what the lookups did without reading it again.
+
+    Of the rows that a repeated product number makes of a line, the one with the smallest key stands for the line.
+    """
+    firsts = dim_products.groupBy("product_number").agg(F.min("product_key").alias("first_key")).drop("product_number")
+    products = dim_products.join(firsts, F.col("product_key") == F.col("first_key"), "left")
+    keys = FactKeys(products.withColumn("rows_added", F.isnull("first_key")), dim_customers, ["rows_added"])
+    missed = {
+        "lines_without_product": F.isnull("product_key"),
+        "lines_without_customer": F.isnull("customer_key") & ~F.col("rows_added").eqNullSafe(True),
+    }
+    return keys.fact_of(sales).withColumns(missed)
+
+
 class FactKeys:
     """The surrogate keys of both dimensions, prepared once for keying any number of batches of lines."""
 
-    def __init__(self, dim_products: DataFrame, dim_customers: DataFrame):
-        self._products = Dimension.of(dim_products.select("product_number", "product_key"))
-        self._customers = Dimension.of(dim_customers.select("customer_id", "customer_key"))
+    def __init__(self, dim_products: DataFrame, dim_customers: DataFrame, product_columns: Sequence[str] = ()):
+        self._products, self._customers = Dimension.of_each(
+            dim_products.select("product_number", "product_key", *product_columns),
+            dim_customers.select("customer_id", "customer_key"),
+        )
 
     def fact_of(self, sales: DataFrame) -> DataFrame:
         """The fact rows of silver order lines. A product number that repeats in the dimension repeats its lines.
 
-        Columns that `sales` has beyond those of silver are passed on at the end.
+        Columns that `sales` has beyond those of silver, and the `product_columns`, are passed on at the end.
         """
         lines = sales.withColumnsRenamed(SALES_NAMES)
         keyed = lookup(lines, self._products, ["product_number"])
-        keyed = lookup(keyed, self._customers, ["customer_id"], skew_like=lines)
-        return keyed.select(*GOLD_COLUMNS[FACT_SALES], *(name for name in sales.columns if name not in SALES_NAMES))
+        keyed = lookup(keyed, self._customers, ["customer_id"], skew_like=lines).drop("product_number", "customer_id")
+        return keyed.select(*dict.fromkeys([*GOLD_COLUMNS[FACT_SALES], *keyed.columns]))
 
 
 def widen_fact(fact: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """The fact with the other columns of `products` and `customers`, found by surrogate key."""
-    return lookup(lookup(fact, products, ["product_key"]), customers, ["customer_key"], skew_like=fact)
-
-
-def lookup_outcome(sales: DataFrame, dim_customers: DataFrame, fact: DataFrame) -> DataFrame:
-    """One row: how many lines found no product, how many no customer, and how many rows the fact gained."""
-    lines_per_customer = sales.groupBy(F.col("sls_cust_id").alias("customer_id")).count()
-    of_lines = lines_per_customer.join(dim_customers, "customer_id", "left").select(
-        F.col("count").alias("lines"), F.when(F.isnull("customer_key"), F.col("count")).alias("no_customer")
-    )
-    of_fact = fact.select(F.lit(1).alias("rows"), F.isnull("product_key").alias("no_product"))
-    return union_all([of_lines, of_fact]).agg(
-        total("lines").alias("source_lines"),
-        F.count_if("no_product").alias("lines_without_product"),
-        total("no_customer").alias("lines_without_customer"),
-        (total("rows") - total("lines")).alias("rows_added"),
-    )
+    by_product, by_customer = Dimension.of_each(products, customers)
+    return lookup(lookup(fact, by_product, ["product_key"]), by_customer, ["customer_key"], skew_like=fact)
 
 
 def renamed(rows: DataFrame, names: Mapping[str, str]) -> DataFrame:
     """Only the columns that `names` lists, under their new names."""
     return rows.select(*names).toDF(*names.values())
+
+
+def _with_erp_columns(customers: DataFrame, erp: DataFrame, ignore_case: bool) -> DataFrame:
+    crm = renamed(customers, CUSTOMER_NAMES).select("*", _match_key("customer_number", ignore_case))
+    return lookup(crm, erp, ["match_key"]).drop("match_key")
+
+
+def _match_key(number: str, ignore_case: bool) -> Column:
+    return (ascii_upper(F.col(number)) if ignore_case else F.col(number)).alias("match_key")

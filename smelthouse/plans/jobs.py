@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from smelthouse.operators.profile import profile_columns
 from smelthouse.plans.bronze import WARNING_COLUMNS, line_warnings
-from smelthouse.plans.gold import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, GOLD_COLUMNS, widen_fact
+from smelthouse.plans.gold import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, GOLD_COLUMNS, LOOKUP_FLAGS, widen_fact
 from smelthouse.plans.model import SNAPSHOT_TIME, Model, StoredModel
-from smelthouse.plans.refresh import load_bronze, load_gold, load_silver, refresh
+from smelthouse.plans.refresh import DAMAGED_LINES, load_bronze, load_gold, load_silver, refresh
+from smelthouse.plans.runs import TOTAL
 from smelthouse.plans.silver import CURRENT_RULES, SILVER_COLUMNS, label_of
 from smelthouse.plans.views import VIEW_LAYER, WIDE_SALES, define_star_views
 from smelthouse.sources.delimited import STANDARD, VERBATIM, Dialect, read_delimited
@@ -41,6 +42,14 @@ def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def refresh_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh all layers from the exported files, and return each table's rows and what its load found amiss."""
+    folder = restore_files(read_extract(spark, data_dir, EXPORT_LINES))
+    steps = refresh(Warehouse.scratch(spark), folder, SNAPSHOT_TIME).where(F.col("table_name") != TOTAL)
+    findings = (F.col("findings")[name].alias(name) for name in (DAMAGED_LINES, *LOOKUP_FLAGS))
+    return steps.select("layer", "table_name", "rows_written", *findings)
+
+
 def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the exported files of all sources, and count rows, nulls and distinct values of each column."""
     warehouse = Warehouse.scratch(spark)

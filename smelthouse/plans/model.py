@@ -7,15 +7,17 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smelthouse.operators.joins import lookup
+from smelthouse.operators.joins import Dimension, lookup
 from smelthouse.plans import gold
 from smelthouse.plans.silver import CURRENT_RULES, Rules, clean
+from smelthouse.session import side_by_side
 from smelthouse.sources.extracts import read_extract
 from smelthouse.sources.schemas import CATEGORIES, CUSTOMERS, LOCATIONS, PERSONS, PRODUCTS, SALES
 from smelthouse.storage.warehouse import TableReader, Warehouse
 
-# The run time and the reporting period of the ready-made jobs, fixed so that results can be reproduced.
+# The default run time and reporting period of the ready-made jobs, fixed so that results can be reproduced.
 SNAPSHOT_TIME = datetime(2026, 1, 1, tzinfo=UTC)
+SNAPSHOT_DAY = SNAPSHOT_TIME.date()
 FIRST_DAY = date(2021, 1, 1)
 LAST_DAY = date(2025, 12, 31)
 
@@ -66,7 +68,8 @@ class Model:
     @cached_property
     def customer_countries(self) -> DataFrame:
         """`customer_id` and `country` of the customer dimension."""
-        return gold.locate_customers(self.silver(CUSTOMERS), self.silver(LOCATIONS))
+        tables = map(self.silver, (CUSTOMERS, LOCATIONS))
+        return gold.locate_customers(*tables, ignore_case=self.rules.ignore_case)
 
     @cached_property
     def customers(self) -> DataFrame:
@@ -93,7 +96,13 @@ class Model:
     @cached_property
     def fact_sales(self) -> DataFrame:
         """The sales fact."""
-        return gold.build_fact_sales(self.silver(SALES), self.dim_products, self.customer_keys)
+        return self.fact_keys.fact_of(self.silver(SALES))
+
+    @cached_property
+    def fact_keys(self) -> gold.FactKeys:
+        """The keys of both dimensions, ready for keying order lines."""
+        numberings = (lambda: self.dim_products), (lambda: self.customer_keys)
+        return gold.FactKeys(*side_by_side(self.customer_ids.sparkSession, *numberings))
 
     def star(self, product: Sequence[str] = (), customer: Sequence[str] = ()) -> DataFrame:
         """The `lines` with the named columns of each dimension, joined without going through the keys.
@@ -101,34 +110,43 @@ class Model:
         Naming product columns repeats lines as the fact does. All named columns are null where the dimension
         lacks the row; that goes for `product_number` and `customer_id` too, if they are named.
         """
-        wide = self.lines
+        tables = {}
         if product:
-            wide = self._attach(wide, self.products, "product_number", product)
+            tables["product_number"] = _keyed_by("product_number", self.products, product)
         if customer:
             countries_suffice = set(customer) <= {"customer_id", "country"}
             customers = self.customer_countries if countries_suffice else self.customers
-            wide = self._attach(wide, customers, "customer_id", customer)
-        return wide
+            tables["customer_id"] = _keyed_by("customer_id", customers, customer)
 
-    def _attach(self, wide: DataFrame, dimension: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-        attributes = [name for name in columns if name != key]
-        found = dimension.select(key, *attributes, F.lit(True).alias("_found"))
-        wide = lookup(wide, found, [key], skew_like=self.lines)
-        if key in columns:
-            wide = wide.withColumn(key, F.when(F.col("_found"), F.col(key)))
-        return wide.drop("_found")
+        wide = self.lines
+        for key, dimension in zip(tables, Dimension.of_each(*tables.values())):
+            wide = lookup(wide, dimension, [key], skew_like=self.lines)
+            if key in (*product, *customer):
+                wide = wide.withColumn(key, F.when(F.col("_found"), F.col(key)))
+            wide = wide.drop("_found")
+        return wide
 
 
 class StoredModel(Model):
-    """The same DataFrames, read from the published tables of a warehouse instead of being derived."""
+    """The same DataFrames, read from the published tables of a warehouse instead of being derived.
+
+    The gold tables are opened at once, so their keys fit each other even if a refresh follows.
+    """
 
     def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse.reader("bronze"))
-        self.silver = warehouse.reader("silver")
-        read_gold = warehouse.reader("gold")
+        super().__init__(warehouse.reader("bronze"), datetime.now(UTC))
+        self._read_silver, read_gold = warehouse.reader("silver"), warehouse.reader("gold")
         self.dim_customers = self.customers = read_gold(gold.DIM_CUSTOMERS)
         self.dim_products = self.products = read_gold(gold.DIM_PRODUCTS)
         self.fact_sales = read_gold(gold.FACT_SALES)
         self.customer_ids = self.customers.select("customer_id")
         self.customer_keys = self.customers.select("customer_key", "customer_id")
         self.customer_countries = self.customers.select("customer_id", "country")
+
+    def silver(self, name: str) -> DataFrame:
+        """The published silver table of a source."""
+        return self._read_silver(name)
+
+
+def _keyed_by(key: str, dimension: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return dimension.select(*dict.fromkeys([key, *columns]), F.lit(True).alias("_found"))

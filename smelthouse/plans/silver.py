@@ -42,6 +42,7 @@ CATEGORY_LENGTH = 5
 
 CUSTOMER_ATTRIBUTES = ("cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr")
 SALES_DATES = ("sls_order_dt", "sls_ship_dt", "sls_due_dt")
+CLEANED_ROW_BY_ROW = (SALES, PERSONS, LOCATIONS, CATEGORIES)
 
 SILVER_COLUMNS: Mapping[str, Columns] = {
     **SOURCES,

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from smelthouse.functions.amounts import total
 from smelthouse.functions.dates import int_to_date, month_start
 from smelthouse.operators.frames import union_all
-from smelthouse.plans.silver import Rules, clean, row_by_row_columns
-from smelthouse.sources.schemas import CUSTOMERS, PRODUCTS
+from smelthouse.plans.silver import CLEANED_ROW_BY_ROW, Rules, clean, row_by_row_columns
 
 
 def monthly_totals_by_layer(raw_sales: DataFrame, sales: DataFrame, fact: DataFrame) -> DataFrame:
@@ -36,14 +35,14 @@ def compare_rules(name: str, raw: DataFrame, run_time: datetime, current: Rules,
 
     Equal rows are paired one to one, so three copies against one leave two.
     """
-    if name in (CUSTOMERS, PRODUCTS):
+    if name in CLEANED_ROW_BY_ROW:
+        rows = _row_by_row(raw, *(F.struct(*row_by_row_columns(name, run_time, r)) for r in (current, draft)))
+    else:
         sides = {"in_current": current, "in_draft": draft}
         rows = union_all(
             clean(name, raw, run_time, rules).select(F.struct("*").alias("row"), F.lit(1).alias(side))
             for side, rules in sides.items()
         )
-    else:
-        rows = _row_by_row(raw, *(F.struct(*row_by_row_columns(name, run_time, r)) for r in (current, draft)))
     copies = rows.groupBy("row").agg(total("in_current").alias("current"), total("in_draft").alias("draft"))
     surplus = F.col("current") - F.col("draft")
     return copies.agg(

@@ -1,8 +1,11 @@
 """The report jobs. `data_dir` is a folder of extracts or a refreshed warehouse."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from smelthouse.plans.model import FIRST_DAY, LAST_DAY, SNAPSHOT_TIME, Model
+from smelthouse.plans.gold import with_customer_key
+from smelthouse.plans.model import FIRST_DAY, LAST_DAY, SNAPSHOT_DAY, Model
 from smelthouse.reports.customers import lifetime_summary, retention_by_cohort, rfm_measures, with_rfm_scores
 from smelthouse.reports.orders import ORDER_COLUMNS, build_order_fact, daily_backlog, shipping_delays
 from smelthouse.reports.products import abc_analysis
@@ -22,9 +25,11 @@ def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue_cube(Model.open(spark, data_dir).star(["category"], ["customer_id", "country"]))
 
 
-def monthly_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_sales_trend(
+    spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
+) -> DataFrame:
     """Monthly revenue per category, with year to date, moving average and the ratio to a year before."""
-    return revenue_trend(Model.open(spark, data_dir).star(["category"]), FIRST_DAY, LAST_DAY)
+    return revenue_trend(Model.open(spark, data_dir).star(["category"]), first_day, last_day)
 
 
 def sales_by_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +46,8 @@ def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's lifetime orders, spending and buying rhythm."""
     model = Model.open(spark, data_dir)
-    return lifetime_summary(model.lines, model.customer_keys.join(model.customer_countries, "customer_id"))
+    customers = with_customer_key(model.customer_countries).select("customer_id", "customer_key", "country")
+    return lifetime_summary(model.lines, customers)
 
 
 def product_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,10 +56,10 @@ def product_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return abc_analysis(model.lines, model.dim_products)
 
 
-def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_rfm(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DAY) -> DataFrame:
     """Every buying customer scored from 1 to 5 on recency, frequency and spending."""
     model = Model.open(spark, data_dir)
-    return with_rfm_scores(rfm_measures(model.lines, model.customer_ids, SNAPSHOT_TIME.date()))
+    return with_rfm_scores(rfm_measures(model.lines, model.customer_ids, as_of))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +72,8 @@ def shipping_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return shipping_delays(Model.open(spark, data_dir).star(customer=["country"]))
 
 
-def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+def open_order_backlog(
+    spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
+) -> DataFrame:
     """For every day, the lines and revenue that were ordered but not yet shipped."""
-    return daily_backlog(Model.open(spark, data_dir).lines, FIRST_DAY, LAST_DAY)
+    return daily_backlog(Model.open(spark, data_dir).lines, first_day, last_day)

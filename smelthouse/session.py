@@ -1,9 +1,14 @@
-"""A Spark session with the settings that suit these jobs. No result depends on them."""
+"""A Spark session with the settings that suit these jobs, and a way to keep it busy. No result depends on either."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -12,6 +17,11 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let Spark drop a checkpoint once no DataFrame uses it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams here never forget a key, so their state has to be on disk and not on the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -21,3 +31,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or reuse a session. Leave `master` out under spark-submit, which sets it."""
     builder = SparkSession.builder.appName("smelthouse").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, *work: Callable[[], Result]) -> list[Result]:
+    """Submit independent Spark work at once, so that a small table does not leave the cluster idle.
+
+    All of it runs to its end. Then the results are returned in order, or the first error is raised.
+    """
+    if len(work) < 2:
+        return [piece() for piece in work]
+    with ThreadPoolExecutor(len(work)) as threads:
+        pending = [threads.submit(inheritable_thread_target(spark)(piece)) for piece in work]
+    return [piece.result() for piece in pending]

@@ -1,10 +1,8 @@
 """Restoring text files from an export that was shipped as a table with one row per line."""
 
-from collections.abc import Iterable
-from dataclasses import dataclass
-from urllib.parse import unquote
+from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smelthouse.sources.schemas import SOURCES
@@ -14,64 +12,30 @@ from smelthouse.storage.scratch import scratch_folder
 LINES_PER_PIECE = 250_000
 
 
-@dataclass(frozen=True)
-class StagedFile:
-    """A finished text file, and the path below a source folder at which it belongs."""
+def restore_files(lines: DataFrame, sources: Collection[str] = SOURCES, lines_per_piece: int = LINES_PER_PIECE) -> str:
+    """Lay the export out in scratch space, with a subfolder for each of `sources`, and return the folder.
 
-    path: str
-    destination: str
-
-
-def restore_files(
-    lines: DataFrame, sources: Iterable[str] = SOURCES, lines_per_piece: int = LINES_PER_PIECE
-) -> str:
-    """Lay the export out as `<folder>/<source>/<file>` in scratch space and return that folder."""
-    spark, sources = lines.sparkSession, list(sources)
-    folder = scratch_folder(spark, "export")
-    for source in sources:
-        Files(spark, folder).make_folder(f"{folder}/{source}")
-    deliver_files(spark, stage_files(lines, sources, lines_per_piece), folder)
-    return folder
-
-
-def stage_files(
-    lines: DataFrame, sources: Iterable[str], lines_per_piece: int = LINES_PER_PIECE
-) -> list[StagedFile]:
-    """Write the files of `sources` where no loader looks yet.
-
-    No task writes a long file alone. The file continues under the same name in the subfolders `piece-1`,
-    `piece-2` and so on, each time behind a new header, and loads to the same rows as if it were whole.
+    No task writes a long file alone. Each file becomes a folder `file_name=<name>` of pieces. Every piece after
+    the first gets a header of its own, so that together they load to the same rows as the whole file would.
     """
-    sources = list(sources)
     headers = F.create_map(*(F.lit(text) for name in sources for text in (name, ",".join(SOURCES[name]))))
     position = F.col("line_no") - 1
     continues_file = (position > 0) & (position % lines_per_piece == 0)
     text = F.concat_ws("\n", F.when(continues_file, headers[F.col("source_name")]), "line_text")
     piece = ["source_name", "file_name", "piece"]
 
-    staging = scratch_folder(lines.sparkSession, "staging")
+    folder = scratch_folder(lines.sparkSession, "export")
     (
-        lines.where(F.col("source_name").isin(sources))
+        lines.where(F.col("source_name").isin(*sources))
         .withColumn("piece", F.floor(position / lines_per_piece))
         .repartition(*piece)
         .sortWithinPartitions(*piece, "line_no")
         .select(*piece, text)
         .write.partitionBy(*piece)
-        .text(staging, compression="none", lineSep="\n")
+        .text(folder, compression="none", lineSep="\n")
     )
-    written = Files(lines.sparkSession, staging).matching(f"{staging}/*/*/*/part-*")
-    return [StagedFile(path, _destination(path)) for path in written]
-
-
-def deliver_files(spark: SparkSession, staged: Iterable[StagedFile], folder: str) -> None:
-    """Move staged files to their places below `folder`, where each appears complete."""
-    files = Files(spark, folder)
-    for file in staged:
-        files.move(file.path, f"{folder}/{file.destination}")
-
-
-def _destination(path: str) -> str:
-    source, name, piece = (unquote(folder.partition("=")[2]) for folder in path.split("/")[-4:-1])
-    if "/" in name or name.startswith((".", "_")):
-        raise ValueError(f"{name!r} is not a file name that Spark would load")
-    return f"{source}/{name}" if piece == "0" else f"{source}/piece-{piece}/{name}"
+    files = Files(lines.sparkSession, folder)
+    for source in sources:
+        files.make_folder(f"{folder}/source_name={source}")
+        files.move(f"{folder}/source_name={source}", f"{folder}/{source}")
+    return folder

@@ -12,7 +12,7 @@ the rows a text column called `PART`. A table takes one writer at a time.
 
 import json
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from urllib.parse import unquote
 
@@ -97,9 +97,13 @@ class Table:
         if live is None or batch not in live.folders:
             self.replace_parts([], rows.withColumn(PART, F.lit(batch)))
 
-    def stage(
-        self, rows: DataFrame, labels: Labels | None = None, replacing: Collection[str] | None = None
-    ) -> Version:
+    def fold(self, parts: Sequence[str]) -> None:
+        """Make one part of `parts`, under the name of the first. The table's rows and labels stay as they are."""
+        live = self.version()
+        if live and live.folders.keys() & parts[1:]:
+            self.replace_parts(parts, self.read(parts).withColumn(PART, F.lit(parts[0])), live.labels)
+
+    def stage(self, rows: DataFrame, labels: Labels | None = None, replacing: Collection[str] | None = None) -> Version:
         """Write the next version without showing it to readers. By default it replaces every part."""
         live = self.version()
         columns = self._checked_columns(rows, live)

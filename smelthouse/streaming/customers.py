@@ -8,13 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from smelthouse.merges.parts import PartedTable, hash_part
 from smelthouse.operators.frames import union_all
-from smelthouse.operators.joins import lookup
+from smelthouse.operators.joins import Dimension, lookup
 from smelthouse.plans.silver import customer_columns, customer_precedence
 from smelthouse.sources.schemas import CUSTOMERS, RECEIVED, SOURCES, Columns
 from smelthouse.storage.scratch import checkpoint
 from smelthouse.storage.table import PART, Labels
 from smelthouse.storage.warehouse import Warehouse
-from smelthouse.streaming.sinks import start, upsert_into
+from smelthouse.streaming.sinks import batch_name, fold_earlier_batches, start, upsert_into
 
 LATEST_COLUMNS: Columns = {**SOURCES[CUSTOMERS], "record_count": "bigint"}
 ARRIVAL_COLUMNS: Columns = {"sls_cust_id": "bigint", "customer_received_at": "timestamp_ntz"}
@@ -43,7 +43,7 @@ class LatestCustomers:
 
 
 class CustomerWait:
-    """The order lines of unknown customers, each waiting up to `patience` for a record of its customer.
+    """The order lines whose `customer_id` is not `known`, each waiting up to `patience` for a record of it.
 
     A line is 'ready' if the record came first, 'waited' if it came in time, 'expired' if it did not, and
     'waiting' until that is known. Time is told by the customer feed, which must come in order of receipt; the
@@ -56,40 +56,41 @@ class CustomerWait:
 
     _WAITING = "waiting"
 
-    def __init__(self, warehouse: Warehouse, patience: timedelta = timedelta(hours=48)):
+    def __init__(self, warehouse: Warehouse, known: DataFrame, patience: timedelta = timedelta(hours=48)):
         self.rows = warehouse.table("silver", "lines_of_new_customers", WAIT_COLUMNS)
         self._arrivals = warehouse.table("silver", "customer_arrivals", ARRIVAL_COLUMNS)
         self._warehouse = warehouse
+        self._known = Dimension.of(known.select(F.col("customer_id").alias("sls_cust_id")))
         self._deadline = F.col("received_at") + F.lit(patience)
 
-    def start(
-        self, sales_feed: DataFrame, customer_feed: DataFrame, known: DataFrame, every: str | None = None
-    ) -> StreamingQuery:
-        """Follow both feeds. Lines whose `customer_id` is in `known` have nothing to wait for and are left out."""
-        known = known.select(F.col("customer_id").alias("sls_cust_id"))
+    def start(self, sales_feed: DataFrame, customer_feed: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Follow both feeds."""
         records = customer_feed.select("cst_id", "received_at").toDF(*ARRIVAL_COLUMNS)
         events = union_all([sales_feed.select(*LINE_COLUMNS), records]).dropna(subset="sls_cust_id")
         self.rows.create()
         self._arrivals.create()
-        writer = events.writeStream.foreachBatch(lambda rows, number: self._advance(rows, known, f"batch-{number}"))
-        return start(writer, self._warehouse, "customer_wait", every)
+        return start(events.writeStream.foreachBatch(self._advance), self._warehouse, "customer_wait", every)
 
     def close(self) -> None:
         """Expire the lines that still wait, once the feeds have ended and the stream is stopped."""
-        self._settle(self._waiting(), F.lit(True), f"closed-{self.rows.version().number}", self.rows.version().labels)
+        live = self.rows.version()
+        self._settle(self._waiting(), F.lit(True), f"closed-{live.number}", live.labels)
 
-    def _advance(self, events: DataFrame, known: DataFrame, batch: str) -> None:
+    def _advance(self, events: DataFrame, number: int) -> None:
+        batch = batch_name(number)
         if self.rows.label("batch") == batch:
             return
         earlier = F.lit(self.rows.label("clock")).cast("timestamp_ntz")
         clock = events.agg(F.greatest(F.max("customer_received_at"), earlier).cast("string")).first()[0]
-        events = checkpoint(lookup(events, lookup(known, events, ["sls_cust_id"], "semi"), ["sls_cust_id"], "anti"))
+        events = checkpoint(lookup(events, self._known, ["sls_cust_id"], "anti"))
 
         is_record = F.isnotnull("customer_received_at")
         self._arrivals.append(_first_arrivals(events.where(is_record)), batch)
         lines = self._waiting().unionByName(events.where(~is_record).select(*LINE_COLUMNS))
         is_over = self._deadline < F.lit(clock).cast("timestamp_ntz")
         self._settle(lines, is_over, batch, {"batch": batch, "clock": clock})
+        for table in (self._arrivals, self.rows):
+            fold_earlier_batches(table, number)
 
     def _waiting(self) -> DataFrame:
         return self.rows.read([self._WAITING]).select(*LINE_COLUMNS)

@@ -2,18 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from smelthouse.plans.gold import FactKeys
 from smelthouse.plans.model import Model
-from smelthouse.sources.exports import deliver_files, stage_files
 from smelthouse.sources.extracts import read_extract
 from smelthouse.sources.feeds import batches_by_arrival, batches_by_hash
 from smelthouse.sources.schemas import CUSTOMER_FEED, CUSTOMERS, EXPORT_LINES, SALES, SALES_FEED
-from smelthouse.storage.files import Files
-from smelthouse.storage.scratch import scratch_folder
 from smelthouse.storage.warehouse import Warehouse
 from smelthouse.streaming import sales
 from smelthouse.streaming.customers import CustomerWait, LatestCustomers
-from smelthouse.streaming.replay import replay
+from smelthouse.streaming.replay import land_exported_files, replay
 from smelthouse.streaming.summaries import DailySales, FeedQuality
 
 WAVES = 3
@@ -21,20 +17,16 @@ WAVES = 3
 
 def stream_sales_files(spark: SparkSession, data_dir: str, waves: int = WAVES) -> DataFrame:
     """Load and clean the exported order line files as they land in a folder, each file exactly once."""
-    warehouse, inbox = Warehouse.scratch(spark), scratch_folder(spark, "inbox")
-    Files(spark, inbox).make_folder(f"{inbox}/{SALES}")
-    files = stage_files(read_extract(spark, data_dir, EXPORT_LINES), [SALES])
-    for wave in range(waves):
-        deliver_files(spark, files[wave::waves], inbox)
-        sales.load_sales_files(warehouse, f"{inbox}/{SALES}").awaitTermination()
+    warehouse = Warehouse.scratch(spark)
+    for inbox in land_exported_files(read_extract(spark, data_dir, EXPORT_LINES), SALES, waves):
+        sales.load_sales_files(warehouse, inbox).awaitTermination()
         sales.clean_loaded_sales(warehouse).awaitTermination()
     return sales.SILVER_LINES.read(warehouse)
 
 
 def stream_fact_sales(spark: SparkSession, data_dir: str, waves: int = WAVES) -> DataFrame:
     """Turn arriving order lines into fact rows, by keys that are built once before the stream starts."""
-    model, warehouse = Model.of_extracts(spark, data_dir), Warehouse.scratch(spark)
-    keys = FactKeys(model.dim_products, model.customer_keys)
+    keys, warehouse = Model.of_extracts(spark, data_dir).fact_keys, Warehouse.scratch(spark)
     feeds = _by_arrival(spark, data_dir, waves, SALES_FEED)
     replay(spark, feeds, lambda feed: sales.append_facts(warehouse, feed, keys))
     return sales.fact_rows(warehouse).read()
@@ -57,10 +49,8 @@ def stream_latest_customers(spark: SparkSession, data_dir: str, waves: int = WAV
 
 def stream_daily_sales(spark: SparkSession, data_dir: str, waves: int = WAVES) -> DataFrame:
     """Keep daily revenue per country current, booking late orders on their day and taking back corrected ones."""
-    model, warehouse = Model.of_extracts(spark, data_dir), Warehouse.scratch(spark)
-    customers = warehouse.table("gold", "customer_countries").replace(model.customer_countries).read()
-    daily = DailySales(warehouse)
-    replay(spark, _by_arrival(spark, data_dir, waves, SALES_FEED), lambda feed: daily.start(feed, customers))
+    daily = DailySales(Warehouse.scratch(spark), Model.of_extracts(spark, data_dir).customer_countries)
+    replay(spark, _by_arrival(spark, data_dir, waves, SALES_FEED), daily.start)
     return daily.rows.read()
 
 
@@ -73,11 +63,8 @@ def stream_feed_quality(spark: SparkSession, data_dir: str, waves: int = WAVES)
 
 def stream_customer_wait(spark: SparkSession, data_dir: str, waves: int = WAVES) -> DataFrame:
     """Let the order lines of unknown customers wait up to two days for the record from the customer feed."""
-    warehouse = Warehouse.scratch(spark)
-    known = warehouse.table("gold", "customer_ids").replace(Model.of_extracts(spark, data_dir).customer_ids).read()
-    wait = CustomerWait(warehouse)
-    feeds = _by_arrival(spark, data_dir, waves, SALES_FEED, CUSTOMER_FEED)
-    replay(spark, feeds, lambda lines, records: wait.start(lines, records, known))
+    wait = CustomerWait(Warehouse.scratch(spark), Model.of_extracts(spark, data_dir).customer_ids)
+    replay(spark, _by_arrival(spark, data_dir, waves, SALES_FEED, CUSTOMER_FEED), wait.start)
     wait.close()
     return wait.rows.read()
 

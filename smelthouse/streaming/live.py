@@ -8,7 +8,7 @@ from smelthouse.sources.schemas import CUSTOMER_FEED, SALES, SALES_FEED
 from smelthouse.storage.warehouse import Warehouse
 from smelthouse.streaming import sales
 from smelthouse.streaming.customers import CustomerWait, LatestCustomers
-from smelthouse.streaming.replay import read_feed
+from smelthouse.streaming.inputs import read_feed
 from smelthouse.streaming.summaries import DailySales, FeedQuality
 
 STREAM_NAMES = (
@@ -41,11 +41,11 @@ def start_stream(name: str, warehouse: Warehouse, inbox: str, every: str | None
             keys = FactKeys(gold(DIM_PRODUCTS), gold(DIM_CUSTOMERS))
             return sales.append_facts(warehouse, feed(SALES_FEED), keys, every)
         case "daily_sales":
-            return DailySales(warehouse).start(feed(SALES_FEED), gold(DIM_CUSTOMERS), every)
+            return DailySales(warehouse, gold(DIM_CUSTOMERS)).start(feed(SALES_FEED), every)
         case "feed_quality":
             return FeedQuality(warehouse).start(feed(SALES_FEED), every)
         case "latest_customers":
             return LatestCustomers(warehouse).start(feed(CUSTOMER_FEED), every)
         case "customer_wait":
-            return CustomerWait(warehouse).start(feed(SALES_FEED), feed(CUSTOMER_FEED), gold(DIM_CUSTOMERS), every)
+            return CustomerWait(warehouse, gold(DIM_CUSTOMERS)).start(feed(SALES_FEED), feed(CUSTOMER_FEED), every)
     raise KeyError(f"no stream is called {name!r}; there are {', '.join(STREAM_NAMES)}")

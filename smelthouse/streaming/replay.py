@@ -1,23 +1,17 @@
 """Playing recorded input through a stream, to backfill its tables or to try it out."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from smelthouse.sources.schemas import EXTRACTS, ddl
+from smelthouse.sources.exports import restore_files
+from smelthouse.storage.files import Files
 from smelthouse.storage.scratch import scratch_folder
+from smelthouse.streaming.inputs import read_feed
 
 
-def read_feed(spark: SparkSession, folder: str, name: str, max_bytes: int | None = None) -> DataFrame:
-    """The Parquet files that land in or below `folder`, as a stream with the declared schema of `name`."""
-    reader = spark.readStream.schema(ddl(EXTRACTS[name])).option("recursiveFileLookup", True)
-    return (reader.option("maxBytesPerTrigger", max_bytes) if max_bytes else reader).parquet(folder)
-
-
-def replay(
-    spark: SparkSession, waves: Mapping[str, Sequence[DataFrame]], start: Callable[..., StreamingQuery]
-) -> None:
+def replay(spark: SparkSession, waves: Mapping[str, Sequence[DataFrame]], start: Callable[..., StreamingQuery]) -> None:
     """Land one wave of each feed, run the stream until it has caught up, and go on with the next wave.
 
     `start` is given the feeds as streams, in the order of `waves`. It is called once per wave, so the stream
@@ -28,3 +22,16 @@ def replay(
         for name, rows in zip(waves, wave):
             rows.write.parquet(f"{inbox}/{name}/wave-{number}")
         start(*(read_feed(spark, f"{inbox}/{name}", name) for name in waves)).awaitTermination()
+
+
+def land_exported_files(lines: DataFrame, source: str, waves: int) -> Iterator[str]:
+    """Restore the files of one source from an export, land them in a new folder, and yield it after each wave."""
+    spark = lines.sparkSession
+    inbox = scratch_folder(spark, "inbox")
+    files = Files(spark, inbox)
+    files.make_folder(inbox)
+    restored = files.matching(f"{restore_files(lines, [source])}/{source}/*")
+    for wave in range(waves):
+        for path in restored[wave::waves]:
+            files.move(path, f"{inbox}/{path.rpartition('/')[2]}")
+        yield inbox

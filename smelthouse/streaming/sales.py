@@ -10,6 +10,7 @@ from smelthouse.sources.delimited import STANDARD, Dialect, read_lines, split_fi
 from smelthouse.sources.schemas import RECEIVED, SALES, SOURCES
 from smelthouse.storage.table import Table
 from smelthouse.storage.warehouse import Warehouse
+from smelthouse.streaming.inputs import file_stream
 from smelthouse.streaming.sinks import AppendOnlyTable, append_into, start
 
 BRONZE_LINES = AppendOnlyTable("bronze", "streamed_order_lines", {"file_name": "string", **SOURCES[SALES]})
@@ -20,9 +21,7 @@ def load_sales_files(
     warehouse: Warehouse, folder: str, every: str | None = None, dialect: Dialect = STANDARD
 ) -> StreamingQuery:
     """Append each file that lands in `folder` to `BRONZE_LINES`, once. Files must land complete."""
-    # Spark would otherwise ignore a file that was written over a week before the newest one it has seen.
-    reader = warehouse.spark.readStream.option("maxFileAge", "36500d")
-    fields = split_fields(read_lines(reader, folder, dialect), dialect)
+    fields = split_fields(read_lines(file_stream(warehouse.spark), folder, dialect), dialect)
     rows = fields.select("file_name", *typed_columns(SOURCES[SALES], dialect))
     return BRONZE_LINES.append(warehouse, rows, every)
 
@@ -55,8 +54,8 @@ def append_first_copies(warehouse: Warehouse, feed: DataFrame, every: str | None
     `dropDuplicates` would send all copies of a line to one task, whereas an aggregation merges them before
     the shuffle. Of the lines that a batch updates, those are new that no other batch has seen.
 
-    A copy may come any time later, so the state holds every distinct line and has no watermark. For a large
-    feed, choose Spark's RocksDB state store, which keeps it on disk.
+    A copy may come any time later, so the state holds every distinct line and has no watermark. A large feed
+    needs Spark's RocksDB state store, which `build_session` chooses.
     """
     seen = feed.withColumn("batch_time", F.current_timestamp()).groupBy(*SOURCES[SALES])
     new = seen.agg((F.min("batch_time") == F.max("batch_time")).alias("is_new")).where("is_new").drop("is_new")

@@ -10,6 +10,7 @@ from smelthouse.merges.parts import PartedTable
 from smelthouse.sources.schemas import Columns, ddl
 from smelthouse.storage.table import Table
 from smelthouse.storage.warehouse import Warehouse
+from smelthouse.streaming.inputs import file_stream
 
 
 @dataclass(frozen=True)
@@ -31,7 +32,7 @@ class AppendOnlyTable:
 
     def follow(self, warehouse: Warehouse) -> DataFrame:
         """The rows as a stream."""
-        return warehouse.spark.readStream.schema(ddl(self.columns)).parquet(self._path(warehouse))
+        return file_stream(warehouse.spark).schema(ddl(self.columns)).parquet(self._path(warehouse))
 
     def _path(self, warehouse: Warehouse) -> str:
         return warehouse.path(self.layer, self.name)
@@ -41,15 +42,37 @@ def append_into(
     table: Table, rows: DataFrame, finish: Callable[[DataFrame], DataFrame] = lambda batch: batch
 ) -> DataStreamWriter:
     """A writer that adds each batch to `table`, after `finish`. A batch run twice is added once."""
+
+    def add(batch: DataFrame, number: int) -> None:
+        table.append(finish(batch), batch_name(number))
+        fold_earlier_batches(table, number)
+
     table.create()
-    return rows.writeStream.foreachBatch(lambda batch, number: table.append(finish(batch), f"batch-{number}"))
+    return rows.writeStream.foreachBatch(add)
+
+
+def batch_name(number: int) -> str:
+    """What tables call a stream's batch."""
+    return f"batch-{number}"
+
+
+def fold_earlier_batches(table: Table, number: int, every: int = 100) -> None:
+    """Keep a long-running stream from leaving a part and its small files for every batch.
+
+    Each `every` batches become one part, each `every` of those become one in turn, and so on. Batch `number`
+    itself stays apart, since it is the only one that Spark may run again.
+    """
+    span = every
+    while number and number % span == 0:
+        table.fold([batch_name(first) for first in range(number - span, number, span // every)])
+        span *= every
 
 
 def upsert_into(table: PartedTable, aggregates: DataFrame, keys: Sequence[str]) -> DataStreamWriter:
     """A writer that puts the groups which a batch changed into `table`. A batch run twice writes the same."""
     table.table.create()
     writer = aggregates.writeStream.outputMode("update")
-    return writer.foreachBatch(lambda rows, batch_id: table.upsert(rows, keys, str(batch_id)))
+    return writer.foreachBatch(lambda rows, number: table.upsert(rows, keys, batch_name(number)))
 
 
 def start(writer: DataStreamWriter, warehouse: Warehouse, name: str, every: str | None) -> StreamingQuery:

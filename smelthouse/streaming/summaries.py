@@ -10,11 +10,12 @@ from smelthouse.functions.dates import int_to_date
 from smelthouse.merges.deliveries import SIGN
 from smelthouse.merges.parts import PartedTable, month_part
 from smelthouse.merges.sales import replace_orders
-from smelthouse.operators.joins import lookup
+from smelthouse.operators.joins import Dimension, lookup
 from smelthouse.plans.silver import SALES_DATES, sales_columns
 from smelthouse.sources.schemas import RECEIVED, Columns
+from smelthouse.storage.scratch import checkpoint
 from smelthouse.storage.warehouse import Warehouse
-from smelthouse.streaming.sinks import start, upsert_into
+from smelthouse.streaming.sinks import batch_name, start, upsert_into
 
 BOOKING_COLUMNS: Columns = {
     "sls_ord_num": "string",
@@ -44,26 +45,28 @@ class DailySales:
 
     A correction may come years late, and must take back just what was booked, even if the customer has
     moved since. So the booked lines are kept in a table, with their country, and not in the stream's state.
+    `customers` gives the `country` of each `customer_id`.
     """
 
-    def __init__(self, warehouse: Warehouse, late_after_days: int = 3):
+    def __init__(self, warehouse: Warehouse, customers: DataFrame, late_after_days: int = 3):
         self.rows = PartedTable(warehouse.table("gold", "daily_sales", DAILY_COLUMNS), month_part("order_date"))
         booked = warehouse.table("silver", "booked_order_lines", BOOKING_COLUMNS)
         self._booked = PartedTable(booked, month_part("sls_order_dt"))
         self._warehouse = warehouse
+        self._countries = Dimension.of(customers.select(F.col("customer_id").alias("sls_cust_id"), "country"))
         self._late_after_days = late_after_days
 
-    def start(self, feed: DataFrame, customers: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Follow the sales feed. `customers` gives the `country` of each `customer_id`."""
-        countries = customers.select(F.col("customer_id").alias("sls_cust_id"), "country")
+    def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Follow the sales feed. A batch may end in the middle of a delivery."""
 
-        def book(rows: DataFrame, batch_id: int) -> None:
-            lines = lookup(rows.select(*sales_columns(), "received_at"), countries, ["sls_cust_id"])
-            replace_orders(self._booked, lines.select(*BOOKING_COLUMNS), str(batch_id), [self], split_deliveries=True)
+        def book(lines: DataFrame, number: int) -> None:
+            bookings = checkpoint(lookup(lines, self._countries, ["sls_cust_id"]).select(*BOOKING_COLUMNS))
+            replace_orders(self._booked, bookings, batch_name(number), [self], split_deliveries=True)
 
         self.rows.table.create()
         self._booked.table.create()
-        return start(feed.writeStream.foreachBatch(book), self._warehouse, "daily_sales", every)
+        writer = feed.select(*sales_columns(), "received_at").writeStream.foreachBatch(book)
+        return start(writer, self._warehouse, "daily_sales", every)
 
     def apply(self, signed_lines: DataFrame, batch: str) -> None:
         """Book the lines that a batch adds, and take back those that it replaces."""

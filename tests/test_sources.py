@@ -3,11 +3,12 @@
 import gzip
 from datetime import date, datetime
 from pathlib import Path
+from urllib.parse import unquote
 
 import pytest
 from pyspark.errors import AnalysisException
 
-from smelthouse.sources.delimited import STANDARD, VERBATIM, Dialect, read_delimited
+from smelthouse.sources.delimited import STANDARD, VERBATIM, Dialect, read_delimited, read_lines
 from smelthouse.sources.exports import restore_files
 from smelthouse.sources.extracts import read_extract
 from smelthouse.sources.feeds import batches_by_arrival
@@ -93,26 +94,44 @@ def test_a_missing_folder_is_an_error_and_not_an_empty_source(spark, tmp_path):
         read_delimited(spark, str(tmp_path / "missing"), COLUMNS)
 
 
+def test_the_damage_flag_marks_wrong_field_counts_and_unreadable_fields(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("header\n1,a,2024-01-01,b\n2,,\\N,\n3,a,2024-02-30,b\n4,a\n5,a,,b,c\nx,a,,b\n")
+    rows = read_delimited(spark, str(tmp_path), COLUMNS, damage_flag="damaged")
+    assert_rows(rows.select("id", "damaged"), [(1, False), (2, False), (3, True), (4, True), (5, True), (None, True)])
+
+
 def test_restored_files_hold_exactly_the_exported_lines(spark, odd_dir):
     lines = read_extract(spark, odd_dir, EXPORT_LINES)
     expected = {}
     for source, name, _, text in sorted(tuples(lines.where(lines.source_name.isin(*SOURCES)))):
-        expected[Path(source, name)] = expected.get(Path(source, name), b"") + text.encode() + b"\n"
+        place = f"{source}/file_name={name}/piece=0"
+        expected[place] = expected.get(place, b"") + text.encode() + b"\n"
     folder = Path(restore_files(lines))
-    assert {path.relative_to(folder): path.read_bytes() for path in folder.rglob("*.csv")} == expected
+    restored = [(unquote(str(path.parent.relative_to(folder))), path.read_bytes()) for path in folder.rglob("*.txt")]
+    assert sorted(restored) == sorted(expected.items())
 
 
 def test_files_restored_in_pieces_load_to_the_same_rows(spark, odd_dir):
     lines = read_extract(spark, odd_dir, EXPORT_LINES)
     whole, pieces = restore_files(lines, [SALES]), restore_files(lines, [SALES], lines_per_piece=100)
-    assert len(list(Path(pieces).rglob("a.csv"))) == 5
+    assert len(list(Path(pieces).rglob("file_name=a.csv/*/*.txt"))) == 5
     assert_rows(*(read_delimited(spark, f"{folder}/{SALES}", SOURCES[SALES], VERBATIM) for folder in (pieces, whole)))
 
 
-def test_a_file_name_that_spark_would_skip_is_refused(spark):
-    line = {"source_name": SALES, "file_name": "_hidden.csv", "line_no": 1, "line_text": "header"}
-    with pytest.raises(ValueError, match="_hidden"):
-        restore_files(extract(spark, EXPORT_LINES, line))
+def test_restored_files_keep_names_that_spark_would_skip_or_misread(spark):
+    names = ["_hidden.csv", ".dotted", "plain.csv.gz", "at 12:30+1%.csv"]
+    lines = (
+        {"source_name": SALES, "file_name": name, "line_no": number, "line_text": f"line {number}"}
+        for name in names
+        for number in (1, 2)
+    )
+    folder = restore_files(extract(spark, EXPORT_LINES, *lines))
+    assert_rows(read_lines(spark.read, f"{folder}/{SALES}"), [(name, "line 2") for name in names])
+
+
+def test_a_file_of_its_own_is_known_by_its_name(spark, tmp_path):
+    (tmp_path / "b +1%.csv").write_text("header\nline\n")
+    assert_rows(read_lines(spark.read, str(tmp_path)), [("b +1%.csv", "line")])
 
 
 def test_batches_by_arrival_are_in_order_and_lose_nothing(spark):
