@@ -1,16 +1,17 @@
 """Load, merge, stream and analyse a layered sales warehouse."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smelthouse.catalogue import all_jobs
+from smelthouse.catalogue import Job, all_jobs
 from smelthouse.merges.feeds import MergedTables
 from smelthouse.plans.model import StoredModel
 from smelthouse.plans.refresh import LAYERS, load_bronze, load_gold, load_silver, refresh
@@ -86,15 +87,26 @@ def _report(options: Options) -> None:
     _show_report(report_table(_warehouse(options)).read().where(F.col("run_id") == options.run_id))
 
 
+def _unused(options: Options) -> None:
+    """List the folders of replaced and failed writes, which can go once no reader or writer is at work."""
+    for table in _warehouse(options).tables():
+        for folder in table.unused_folders():
+            print(folder)
+
+
 def _jobs(options: Options) -> None:
-    """List the ready-made jobs."""
+    """List the ready-made jobs and their parameters."""
     for name, job in all_jobs().items():
-        print(f"{name:30}{job.__doc__}")
+        defaults = (f"{parameter.name}={parameter.default}" for parameter in _parameters(job).values())
+        print(name, *defaults)
+        print(f"    {job.__doc__}")
 
 
 def _run(options: Options) -> None:
     """Run a ready-made job."""
-    result = all_jobs()[options.job](build_session(), options.folder)
+    job = all_jobs()[options.job]
+    arguments = _arguments(job, options.settings)
+    result = job(build_session(), options.folder, **arguments)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -135,10 +147,12 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="an interval such as '1 minute'; without it, catch up and stop")
     add("status", _status, place)
     add("report", _report, place).add_argument("run_id")
+    add("unused", _unused, place)
     add("jobs", _jobs)
     job = add("run", _run)
     job.add_argument("job", choices=all_jobs(), metavar="job")
     job.add_argument("folder", help="a folder of Parquet extracts or, for the analyses, a refreshed warehouse")
+    job.add_argument("settings", nargs="*", metavar="name=value", help="parameters of the job, as `jobs` lists them")
     job.add_argument("--output", help="a new folder for the whole result; without it, the first rows are shown")
     return parser
 
@@ -155,6 +169,25 @@ def _rules(options: Options) -> Rules:
     return replace(CURRENT_RULES, ignore_case=options.ignore_case, unique_products=options.unique_products)
 
 
+def _parameters(job: Job) -> dict[str, inspect.Parameter]:
+    """What a job takes after the session and the folder."""
+    return dict(list(inspect.signature(job).parameters.items())[2:])
+
+
+def _arguments(job: Job, settings: Sequence[str]) -> dict[str, object]:
+    parameters, arguments = _parameters(job), {}
+    for setting in settings:
+        name, _, text = setting.partition("=")
+        if name not in parameters:
+            raise SystemExit(f"{job.__name__} has no parameter {name!r}; it has {', '.join(parameters) or 'none'}")
+        kind = parameters[name].annotation
+        try:
+            arguments[name] = date.fromisoformat(text) if kind is date else kind(text)
+        except (ValueError, ArithmeticError):
+            raise SystemExit(f"{name} takes a value like {parameters[name].default}, not {text!r}") from None
+    return arguments
+
+
 def _instant(text: str) -> datetime:
     instant = datetime.fromisoformat(text)
     return instant if instant.tzinfo else instant.replace(tzinfo=UTC)

@@ -1,89 +1,84 @@
 """Product recommendations from what customers of the same taste have bought.
 
-A customer's taste is summed up by a few signature products: those they keep coming back to, and that are
-neither too rare to say anything nor bought by everyone. A product scores the share of each signature's
-customers who bought it, plus a little for its overall popularity. The work is a fixed multiple of the
-purchase history; customers are never compared with each other or with the whole catalogue.
+A customer's tastes are named by their signature products: those they keep coming back to, and that are neither
+too rare to say anything nor bought by everyone. All customers also share one general taste. Within a taste, a
+product scores the share of customers who bought it, and for a customer it scores its best share in their tastes.
+
+The picks are exactly the best by that score, though no customer is matched with the whole catalogue. Someone
+who owns k products finds the best ten that they lack within the first k + 10 of each taste's ranking. So the
+work is a fixed multiple of the purchase history.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smelthouse.operators.frames import union_all
-from smelthouse.operators.joins import lookup
+from smelthouse.operators.joins import Dimension, lookup
 from smelthouse.operators.ordering import surrogate_key
 from smelthouse.operators.ranking import top_per_key
 from smelthouse.storage.scratch import checkpoint
 
-_SIGNATURES = 3
-_POPULARITY_WEIGHT = 0.5
+SIGNATURES = 3
+
+# Counted into every taste as customers who bought nothing, so that a rare taste weighs little.
+SMOOTHING = 20
 
-# Counted into every signature as customers who bought nothing, so that a small one weighs little.
-_SMOOTHING = 20
+_GENERAL_TASTE = 0
+_POSITIONS_PER_STRETCH = 10_000
 
 
 def recommend_products(lines: DataFrame, cutoff: date, picks: int = 10) -> DataFrame:
     """For each customer who ordered before `cutoff`, the best `picks` products that they have not bought.
 
-    A customer gets fewer only if fewer such products were ever sold.
+    A customer gets fewer only if fewer such products were ever sold. Ties go to the smaller product number.
     """
-    bought = checkpoint(
+    history = checkpoint(
         lines.where(F.col("order_date") < cutoff)
         .dropna(subset=["customer_id", "product_number"])
         .groupBy("customer_id", "product_number")
         .agg(F.count_distinct("order_date").alias("occasions"))
     )
-    customers = bought.select("customer_id").distinct()
-    customer_count = customers.count()
-
-    # From here on a product is its `item`, its rank by number of buyers.
-    reach = bought.groupBy("product_number").agg(F.count("*").alias("buyers"), (-F.count("*")).alias("rarity"))
-    catalogue = surrogate_key(reach, ["rarity", "product_number"], "item").drop("rarity")
-    history = checkpoint(lookup(bought, catalogue, ["product_number"]).drop("product_number"))
-
-    shortlist = 2 * picks
-    popularity = _POPULARITY_WEIGHT * F.col("buyers") / max(customer_count, 1)
-    best_sellers = catalogue.where(F.col("item") <= shortlist).select("item", popularity.alias("score"))
-    for_everyone = best_sellers.agg(F.collect_list(F.struct("item", "score"))).scalar()
-    candidates = union_all(
-        [
-            _by_taste(history, customer_count, shortlist),
-            customers.withColumn("offers", for_everyone).select("customer_id", F.inline("offers")),
-            _beyond_best_sellers(history, shortlist, picks).where(F.col("item") <= catalogue.count()),
-            history.select("customer_id", "item", F.lit(True).alias("owned")),
-        ]
-    )
-    scored = candidates.groupBy("customer_id", "item").agg(F.sum("score").alias("score"), F.count("owned").alias("owned"))
-    # Rounding keeps the order in which scores were added up from deciding a tie.
-    order = [F.round("score", 9).desc(), "item"]
-    chosen = top_per_key(scored.where("owned = 0"), ["customer_id"], order, picks, "pick_rank")
-    named = lookup(checkpoint(chosen), catalogue.drop("buyers"), ["item"])
-    return named.select("customer_id", "pick_rank", "product_number")
+    members = Dimension.of(_tastes_of_customers(history))
+    liked = lookup(history, members.select("customer_id", "taste"), ["customer_id"]).groupBy("taste", "product_number")
+    rankings = surrogate_key(liked.count(), ["taste", F.desc("count"), "product_number"], "position")
 
+    extents = rankings.groupBy("taste").agg(F.min("position").alias("first"), F.max("position").alias("last"))
+    sizes = members.rows.groupBy("taste").agg(F.count("*").alias("members"), F.max("owned").alias("most_owned"))
+    tastes = Dimension.of(extents.join(sizes, "taste"))
 
-def _by_taste(history: DataFrame, customer_count: int, shortlist: int) -> DataFrame:
-    """For each signature of each customer, the `shortlist` items that most of its customers bought."""
-    telling = F.col("occasions") * F.log("buyers") * F.log(customer_count / F.col("buyers"))
-    signatures = top_per_key(history, ["customer_id"], [telling.desc(), "item"], _SIGNATURES, "place")
-    signatures = checkpoint(signatures.select("customer_id", F.col("item").alias("signature")))
+    def deepest(owned: str) -> Column:
+        return F.least("last", F.col("first") + F.col(owned) + picks - 1)
 
-    together = lookup(history, signatures, ["customer_id"]).where("item != signature").groupBy("signature", "item")
-    liked = top_per_key(together.count(), ["signature"], [F.desc("count"), "item"], shortlist, "place")
-    followers = signatures.groupBy("signature").agg(F.count("*").alias("followers"))
-    share = F.col("count") / (F.col("followers") + _SMOOTHING)
-    offers = liked.join(followers, "signature").select("signature", "item", share.alias("score"))
-    return lookup(signatures, offers, ["signature"], "inner").drop("signature")
+    shares = lookup(rankings, tastes, ["taste"]).withColumn("share", F.col("count") / (F.col("members") + SMOOTHING))
+    reachable = shares.where(F.col("position") <= deepest("most_owned")).select("position", "product_number", "share")
+    wanted = lookup(members.rows, tastes, ["taste"]).select("customer_id", "first", deepest("owned").alias("last"))
+    offers = lookup(_positions(wanted), reachable, ["position"])
 
+    scored = union_all([offers, history]).groupBy("customer_id", "product_number")
+    unbought = scored.agg(F.max("share").alias("score"), F.count("occasions").alias("bought")).where("bought = 0")
+    chosen = top_per_key(unbought, ["customer_id"], [F.desc("score"), "product_number"], picks, "pick_rank")
+    return chosen.select("customer_id", "pick_rank", "product_number")
 
-def _beyond_best_sellers(history: DataFrame, shortlist: int, picks: int) -> DataFrame:
-    """Unscored items for the customers who own so many best sellers that fewer than `picks` are left.
 
-    Each of a customer's first `picks` missing ranks is among the first `picks` ranks, or comes at most that
-    far after a rank which they own. So this finds them even for someone who has bought nearly everything.
-    """
-    owned = history.where(F.col("item") <= shortlist).groupBy("customer_id").count()
-    of_regulars = lookup(history, owned.where(F.col("count") > shortlist - picks), ["customer_id"], "semi")
-    following = F.sequence(F.col("item") + 1, F.col("item") + picks)
-    return of_regulars.select("customer_id", F.explode(following).alias("item"))
+def _tastes_of_customers(history: DataFrame) -> DataFrame:
+    """A row for each customer and `taste` of theirs, with the number of products that they have `owned`."""
+    customers, reach = Dimension.of_each(
+        history.groupBy("customer_id").agg(F.count("*").alias("owned")),
+        history.groupBy("product_number").agg(F.count("*").alias("buyers")),
+    )
+    telling = F.col("occasions") * F.log("buyers") * F.log(customers.row_count / F.col("buyers"))
+    order = [telling.desc(), "product_number"]
+    signatures = top_per_key(lookup(history, reach, ["product_number"]), ["customer_id"], order, SIGNATURES, "place")
+    own_tastes = signatures.groupBy("customer_id").agg(F.collect_list(F.xxhash64("product_number")).alias("tastes"))
+    taste = F.explode(F.array_append("tastes", F.lit(_GENERAL_TASTE).cast("bigint"))).alias("taste")
+    return own_tastes.join(customers.rows, "customer_id").select("customer_id", "owned", taste)
+
+
+def _positions(spans: DataFrame) -> DataFrame:
+    """A row for each `position` from `first` to `last`. A long span is cut up and spread over tasks first."""
+    start = F.explode(F.sequence("first", "last", F.lit(_POSITIONS_PER_STRETCH))).alias("start")
+    stretches = spans.select("customer_id", start, "last").repartition("customer_id", "start")
+    positions = F.sequence("start", F.least("last", F.col("start") + _POSITIONS_PER_STRETCH - 1))
+    return stretches.select("customer_id", F.explode(positions).alias("position"))

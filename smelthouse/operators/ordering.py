@@ -23,7 +23,7 @@ _ORIGIN = "_origin"
 _POSITION_MASK = (1 << 33) - 1
 
 
-def surrogate_key(rows: DataFrame, order: Sequence[str], name: str, first: int = 1) -> DataFrame:
+def surrogate_key(rows: DataFrame, order: Sequence[Column | str], name: str, first: int = 1) -> DataFrame:
     """Put a column `name` in front that numbers the rows in `order`, without gaps."""
     ranges = _sorted_ranges(rows, order)
     rows_before, _ = _sum_of_earlier_ranges(ranges, F.lit(1))

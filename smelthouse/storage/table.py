@@ -95,7 +95,9 @@ class Table:
         """Add `rows` as a part called `batch`. A batch that is already there is not added again."""
         live = self.version()
         if live is None or batch not in live.folders:
-            self.replace_parts([], rows.withColumn(PART, F.lit(batch)))
+            staged = self.stage(rows.withColumn(PART, F.lit(batch)), replacing=[])
+            if live is None or staged.rows_written:
+                self.publish(staged)
 
     def fold(self, parts: Sequence[str]) -> None:
         """Make one part of `parts`, under the name of the first. The table's rows and labels stay as they are."""

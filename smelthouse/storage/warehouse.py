@@ -41,6 +41,11 @@ class Warehouse:
         """A table, which need not exist yet. Writers declare its `columns`; readers can leave them out."""
         return Table(self.spark, self.path(layer, name), columns)
 
+    def tables(self) -> list[Table]:
+        """Every table that something was written to, in order of layer and name."""
+        folders = Files(self.spark, self.location).matching(f"{self.location}/*/*/data")
+        return [Table(self.spark, folder.removesuffix("/data")) for folder in folders]
+
     def reader(self, layer: str) -> TableReader:
         """A function that reads the live content of the layer's tables by name."""
         return lambda name: self.table(layer, name).read()

@@ -4,11 +4,12 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from smelthouse.merges.parts import PartedTable
 from smelthouse.sources.schemas import Columns, ddl
-from smelthouse.storage.table import Table
+from smelthouse.storage.table import PART, Table
 from smelthouse.storage.warehouse import Warehouse
 from smelthouse.streaming.inputs import file_stream
 
@@ -41,10 +42,15 @@ class AppendOnlyTable:
 def append_into(
     table: Table, rows: DataFrame, finish: Callable[[DataFrame], DataFrame] = lambda batch: batch
 ) -> DataStreamWriter:
-    """A writer that adds each batch to `table`, after `finish`. A batch run twice is added once."""
+    """A writer that adds each batch to `table`, after `finish`.
+
+    A batch that runs twice replaces itself. Skipping it would not do, as Spark saves a stream's state only
+    while the batch is being read.
+    """
 
     def add(batch: DataFrame, number: int) -> None:
-        table.append(finish(batch), batch_name(number))
+        part = batch_name(number)
+        table.replace_parts([part], finish(batch).withColumn(PART, F.lit(part)))
         fold_earlier_batches(table, number)
 
     table.create()

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smelthouse.expected import complete
+from smelthouse.expected import complete, expected_sql
 from smelthouse.sources.schemas import EXTRACTS, ddl
 
 AS_IF_LARGE = {
@@ -111,6 +111,11 @@ def failing(rows: DataFrame) -> DataFrame:
     return rows.withColumn(first.name, F.raise_error("made to fail").cast(first.dataType))
 
 
+def assert_as_stated(result: DataFrame, data_dir: str, statement: str) -> None:
+    """The rows that the library's SQL statement of that name gives over a folder of extracts."""
+    assert_rows(result, query(data_dir, expected_sql(statement)))
+
+
 def plan(rows: DataFrame) -> str:
     """The physical plan as text."""
     return rows._jdf.queryExecution().executedPlan().toString()

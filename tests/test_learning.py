@@ -1,6 +1,8 @@
 """The learned jobs, by their accuracy on what they were not shown, and on inputs too small to learn from."""
 
 import math
+import random
+from collections import Counter
 from datetime import date
 
 import numpy as np
@@ -11,7 +13,7 @@ from smelthouse.expected import expected_sql
 from smelthouse.learning import jobs
 from smelthouse.learning.forecast import forecast_demand
 from smelthouse.learning.product_lines import propose_product_lines
-from smelthouse.learning.recommendations import recommend_products
+from smelthouse.learning.recommendations import SIGNATURES, SMOOTHING, recommend_products
 from smelthouse.learning.repeat_purchase import predict_repeat_purchases
 from smelthouse.learning.segments import MEASURES, with_segments
 from smelthouse.plans.model import Model
@@ -152,6 +154,32 @@ def test_recommendations_beat_the_best_sellers(spark, medium_dir):
     assert len({(customer, product) for customer, _, product in picks} & later) > len(baseline & later)
 
 
+def test_recommendations_equal_scoring_every_product_for_every_customer(spark):
+    chance = random.Random(7)
+    catalogue, weights = [f"P{number:02d}" for number in range(70)], [1 / rank for rank in range(1, 71)]
+    history = {customer: set(chance.choices(catalogue, weights, k=chance.choice([1, 5, 90]))) for customer in range(97)}
+    buyers = Counter(product for owned in history.values() for product in owned)
+
+    def tastes(owned):
+        telling = sorted((-math.log(buyers[p]) * math.log(len(history) / buyers[p]), p) for p in owned)
+        return ["general", *(product for _, product in telling[:SIGNATURES])]
+
+    members = {}
+    for owned in history.values():
+        for taste in tastes(owned):
+            members.setdefault(taste, []).append(owned)
+
+    def best(owned):
+        groups = [members[taste] for taste in tastes(owned)]
+        score = {p: max(sum(p in other for other in g) / (len(g) + SMOOTHING) for g in groups) for p in buyers}
+        return sorted(buyers.keys() - owned, key=lambda product: (-score[product], product))[:10]
+
+    lines = [(customer, product, date(2024, 1, 1)) for customer, owned in history.items() for product in owned]
+    rows = spark.createDataFrame(lines, "customer_id bigint, product_number string, order_date date")
+    expected = [(customer, *pick) for customer, owned in history.items() for pick in enumerate(best(owned), 1)]
+    assert_rows(recommend_products(rows, jobs.CUTOFF), expected)
+
+
 def test_a_customer_who_has_bought_nearly_everything_gets_what_is_left(spark):
     catalogue = {f"P{number:03d}" for number in range(300)}
     rarest = set(sorted(catalogue)[-12:])

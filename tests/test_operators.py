@@ -59,6 +59,16 @@ def test_lookup_splits_identical_rows_of_a_hot_key(spark, dimension, as_if_large
     assert largest_task_share(lookup(rows, dimension, ["key"])) < 0.3
 
 
+@pytest.mark.parametrize("how", ["left", "anti"])
+def test_lookup_of_a_few_rows_cuts_a_large_dimension_down_instead_of_shuffling_it(spark, how):
+    large = spark.range(20_000).selectExpr("id % 10000 AS key", "id AS value")
+    rows = spark.range(20).selectExpr("nullif(id * 700, 0) AS key")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+        found = lookup(rows, large, ["key"], how)
+        assert "Exchange hashpartitioning" not in plan(found)
+        assert_rows(found, rows.join(large, "key", how))
+
+
 def test_lookup_refuses_keys_of_different_types(spark, dimension):
     with pytest.raises(TypeError, match="key"):
         lookup(spark.range(1).selectExpr("1 AS key"), dimension, ["key"])
