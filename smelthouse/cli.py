@@ -60,7 +60,7 @@ def _gold(options: Options) -> None:
 
 def _views(options: Options) -> None:
     """Define the star schema as SQL views over silver. This needs --catalog-prefix."""
-    define_star_views(_warehouse(options))
+    define_star_views(_warehouse(options), ignore_case=options.ignore_case)
 
 
 def _merge(options: Options) -> None:
@@ -114,15 +114,15 @@ def _run(options: Options) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    place, files, run, rules, clock = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    place, files, run, case, strict, clock = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     place.add_argument("warehouse", help="the folder that holds the layers")
     place.add_argument("--catalog-prefix", help="also name each table in Spark's catalog, as PREFIXlayer.table")
     files.add_argument("sources", help="a folder with one subfolder of delimited files per source")
     files.add_argument("--separator", default=STANDARD.separator, help="what separates fields")
     files.add_argument("--verbatim", action="store_true", help="keep carriage returns, empty text and blank lines")
     run.add_argument("--run-id", help="a name for the run; give that of a failed run to resume it")
-    rules.add_argument("--ignore-case", action="store_true", help="match ERP ids and country codes in any case")
-    rules.add_argument("--unique-products", action="store_true", help="fail if a product would multiply lines")
+    case.add_argument("--ignore-case", action="store_true", help="match keys and country codes in any case")
+    strict.add_argument("--unique-products", action="store_true", help="fail if a product would multiply lines")
     clock.add_argument("--run-time", type=_instant, help="an ISO time, in UTC if it has no zone; now by default")
 
     parser = argparse.ArgumentParser(prog="smelthouse", description=__doc__)
@@ -133,11 +133,11 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    add("refresh", _refresh, place, files, run, rules, clock)
+    add("refresh", _refresh, place, files, run, case, strict, clock)
     add("bronze", _bronze, place, files, run)
-    add("silver", _silver, place, run, rules, clock)
-    add("gold", _gold, place, run, rules)
-    add("views", _views, place)
+    add("silver", _silver, place, run, case, clock).set_defaults(unique_products=False)
+    add("gold", _gold, place, run, case, strict)
+    add("views", _views, place, case)
     merge = add("merge", _merge, place)
     merge.add_argument("feeds", help="a folder with <feed>.parquet for each of the three feeds")
     merge.add_argument("batch", help="a name for the batch; give the same one when you apply it again")

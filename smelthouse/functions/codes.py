@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from smelthouse.functions.text import ascii_upper, is_blank
+from smelthouse.functions.text import comparable, is_blank
 
 UNKNOWN = "n/a"
 
@@ -18,7 +18,7 @@ def code_map(code: Column, labels: Mapping[str, str]) -> Column:
 def expand_codes(text: Column, labels: Mapping[str, str], *, ignore_case: bool = False) -> Column:
     """Spell out the codes in a column that mixes codes with names. Names are kept, trimmed."""
     trimmed = F.trim(text)
-    label = _label(ascii_upper(trimmed) if ignore_case else trimmed, labels)
+    label = _label(comparable(trimmed, ignore_case), labels)
     return F.when(is_blank(text), UNKNOWN).otherwise(F.coalesce(label, trimmed))
 
 

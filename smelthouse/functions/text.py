@@ -7,9 +7,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def ascii_upper(text: Column) -> Column:
-    """Upper-case the letters a to z and leave every other character alone."""
-    return F.translate(text, string.ascii_lowercase, string.ascii_uppercase)
+def comparable(text: Column | str, ignore_case: bool) -> Column:
+    """The form in which text is compared: as it is or, to `ignore_case`, with only a to z made upper case."""
+    text = F.col(text) if isinstance(text, str) else text
+    return F.translate(text, string.ascii_lowercase, string.ascii_uppercase) if ignore_case else text
 
 
 def is_blank(text: Column) -> Column:
@@ -19,7 +20,7 @@ def is_blank(text: Column) -> Column:
 
 def strip_prefix(text: Column, prefix: str, *, ignore_case: bool = False) -> Column:
     """Remove one leading `prefix`, if it is there."""
-    found = ascii_upper(text).startswith(prefix.upper()) if ignore_case else text.startswith(prefix)
+    found = comparable(text, ignore_case).startswith(comparable(F.lit(prefix), ignore_case))
     return F.when(found, F.substr(text, F.lit(len(prefix) + 1))).otherwise(text)
 
 

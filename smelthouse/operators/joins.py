@@ -115,12 +115,11 @@ def lookup_as_of(rows: DataFrame, versions: DataFrame, keys: Sequence[str], day:
     return valid.where(is_row).select(*rows.columns, "_valid.*")
 
 
-def require_unique(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Return `rows`, or raise `DuplicateKey` if a lookup in them could multiply rows."""
+def require_unique(rows: DataFrame, keys: Sequence[str]) -> None:
+    """Raise `DuplicateKey` if a lookup in `rows` could multiply rows."""
     repeated = rows.dropna(subset=list(keys)).groupBy(*keys).count().where("count > 1").first()
     if repeated is not None:
         raise DuplicateKey(f"{', '.join(keys)} is not unique, for example {repeated.asDict()}")
-    return rows
 
 
 def _require_same_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smelthouse.functions.constants import constant
+from smelthouse.session import shuffle_partitions
 
 LANE = "_lane"
 
@@ -31,8 +32,7 @@ class Lanes:
         There are about two slots per shuffle partition, and a lane holds at most twice the rows of an average
         slot. That leaves ordinary slots with one lane, and adds at most half as many lanes as there are slots.
         """
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        slots = min(max(2 * partitions, _FEWEST_SLOTS), _MOST_SLOTS)
+        slots = min(max(2 * shuffle_partitions(rows.sparkSession), _FEWEST_SLOTS), _MOST_SLOTS)
         slot = F.pmod(F.xxhash64(*keys), F.lit(slots)).cast("int")
         sizes = dict(rows.groupBy(slot).count().collect())
         row_count = sum(sizes.values())

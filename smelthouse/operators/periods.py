@@ -5,11 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_LANES_PER_DAY = 256
+from smelthouse.session import shuffle_partitions
+
+_MOST_LANES_PER_DAY = 256
 
 
 def with_validity_end(
-    versions: DataFrame, keys: Sequence[str], start: str, tie_break: Sequence[str], name: str
+    versions: DataFrame, keys: Sequence[Column | str], start: str, tie_break: Sequence[str], name: str
 ) -> DataFrame:
     """Add a column `name` with the day before the next version of the key starts, null if there is none.
 
@@ -21,7 +23,8 @@ def with_validity_end(
     """
     order = [start, *tie_break]
     day = F.col(start).cast("date")
-    lane = F.pmod(F.xxhash64(*order, F.spark_partition_id()), F.lit(_LANES_PER_DAY))
+    lanes = min(shuffle_partitions(versions.sparkSession), _MOST_LANES_PER_DAY)
+    lane = F.pmod(F.xxhash64(*order, F.spark_partition_id()), F.lit(lanes))
     laned = versions.withColumn("_lane", F.struct(day.alias("day"), lane.alias("number")))
 
     followed = F.lead(F.lit(True)).over(Window.partitionBy(*keys, "_lane").orderBy(*order))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from smelthouse.functions.constants import constant
 from smelthouse.functions.fields import PARSED_TYPES, parse_field
 from smelthouse.operators.frames import with_column_once
-from smelthouse.sources.delimited import FIELDS, STANDARD, Dialect, field_text, split_fields
+from smelthouse.sources.delimited import FIELDS, STANDARD, Dialect, is_filled, split_fields
 from smelthouse.sources.schemas import SOURCES, Columns
 
 WARNING_COLUMNS: Columns = {
@@ -32,9 +32,9 @@ def line_warnings(lines: DataFrame, dialect: Dialect = STANDARD) -> DataFrame:
     layout = _layouts()[F.col("source_name")]
 
     def is_unreadable(column: Column, position: Column) -> Column:
-        text = field_text(position, dialect)
+        text = F.get(FIELDS, position)
         fails = (F.when(column["type"] == name, parse_field(text, name).isNull()) for name in PARSED_TYPES)
-        return (text != "") & F.coalesce(*fails)
+        return is_filled(text, dialect) & F.coalesce(*fails)
 
     verdict = F.struct(
         F.size(FIELDS).alias("field_count"),

@@ -2,6 +2,8 @@
 
 Surrogate keys number a dimension's rows in a fixed order. They are the same whenever silver is the same,
 but move when it changes; `merges.keys` keeps customer keys that never move.
+
+Text keys match exactly. With `ignore_case`, the case of A to Z does not count, and results keep their spelling.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 
 from smelthouse.functions.amounts import PRICE_TYPE
 from smelthouse.functions.codes import survivor
-from smelthouse.functions.text import ascii_upper
+from smelthouse.functions.text import comparable
 from smelthouse.operators.frames import union_all
 from smelthouse.operators.joins import Dimension, lookup
 from smelthouse.operators.ordering import surrogate_key
@@ -149,15 +151,18 @@ def with_customer_key(customers: DataFrame) -> DataFrame:
     return surrogate_key(customers, ["customer_id"], "customer_key")
 
 
-def build_dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
+def build_dim_products(products: DataFrame, categories: DataFrame, *, ignore_case: bool = False) -> DataFrame:
     """The current product versions with their categories, numbered by start date and product number."""
-    return surrogate_key(describe_products(products, categories), PRODUCT_KEY_ORDER, "product_key")
+    described = describe_products(products, categories, ignore_case=ignore_case)
+    return surrogate_key(described, PRODUCT_KEY_ORDER, "product_key")
 
 
-def describe_products(products: DataFrame, categories: DataFrame) -> DataFrame:
+def describe_products(products: DataFrame, categories: DataFrame, *, ignore_case: bool = False) -> DataFrame:
     """The product dimension without its key. A category that is listed twice repeats its products."""
-    current = renamed(current_versions(products), PRODUCT_NAMES)
-    described = lookup(current, renamed(categories, CATEGORY_NAMES), ["category_id"])
+    match_key = _match_key("category_id", ignore_case)
+    current = renamed(current_versions(products), PRODUCT_NAMES).select("*", match_key)
+    listed = renamed(categories, CATEGORY_NAMES).select("*", match_key).drop("category_id")
+    described = lookup(current, listed, ["match_key"])
     return described.select(*(name for name in GOLD_COLUMNS[DIM_PRODUCTS] if name != "product_key"))
 
 
@@ -166,19 +171,19 @@ def current_versions(products: DataFrame) -> DataFrame:
     return products.where(F.isnull("prd_end_dt"))
 
 
-def build_fact_sales(sales: DataFrame, dim_products: DataFrame, dim_customers: DataFrame) -> DataFrame:
-    """Every order line with the keys of its product and customer, null where the dimension lacks them."""
-    return FactKeys(dim_products, dim_customers).fact_of(sales)
-
-
-def flagged_fact_sales(sales: DataFrame, dim_products: DataFrame, dim_customers: DataFrame) -> DataFrame:
-    """The fact with the `LOOKUP_FLAGS`, whose counts tell what the lookups did without reading it again.
+def build_fact_sales(
+    sales: DataFrame, dim_products: DataFrame, dim_customers: DataFrame, *, ignore_case: bool = False
+) -> DataFrame:
+    """Every order line with the keys of its product and customer, null where the dimension lacks them.
 
+    The `LOOKUP_FLAGS` follow the fact's columns. Counting them tells what the lookups did without a second pass.
     Of the rows that a repeated product number makes of a line, the one with the smallest key stands for the line.
     """
-    firsts = dim_products.groupBy("product_number").agg(F.min("product_key").alias("first_key")).drop("product_number")
+    numbers = dim_products.groupBy(_match_key("product_number", ignore_case))
+    firsts = numbers.agg(F.min("product_key").alias("first_key")).select("first_key")
     products = dim_products.join(firsts, F.col("product_key") == F.col("first_key"), "left")
-    keys = FactKeys(products.withColumn("rows_added", F.isnull("first_key")), dim_customers, ["rows_added"])
+    products = products.withColumn("rows_added", F.isnull("first_key"))
+    keys = FactKeys(products, dim_customers, ["rows_added"], ignore_case=ignore_case)
     missed = {
         "lines_without_product": F.isnull("product_key"),
         "lines_without_customer": F.isnull("customer_key") & ~F.col("rows_added").eqNullSafe(True),
@@ -189,9 +194,17 @@ def flagged_fact_sales(sales: DataFrame, dim_products: DataFrame, dim_customers:
 class FactKeys:
     """The surrogate keys of both dimensions, prepared once for keying any number of batches of lines."""
 
-    def __init__(self, dim_products: DataFrame, dim_customers: DataFrame, product_columns: Sequence[str] = ()):
+    def __init__(
+        self,
+        dim_products: DataFrame,
+        dim_customers: DataFrame,
+        product_columns: Sequence[str] = (),
+        *,
+        ignore_case: bool = False,
+    ):
+        self._number = comparable("product_number", ignore_case)
         self._products, self._customers = Dimension.of_each(
-            dim_products.select("product_number", "product_key", *product_columns),
+            dim_products.select(self._number.alias("product_number"), "product_key", *product_columns),
             dim_customers.select("customer_id", "customer_key"),
         )
 
@@ -200,7 +213,7 @@ class FactKeys:
 
         Columns that `sales` has beyond those of silver, and the `product_columns`, are passed on at the end.
         """
-        lines = sales.withColumnsRenamed(SALES_NAMES)
+        lines = sales.withColumnsRenamed(SALES_NAMES).withColumn("product_number", self._number)
         keyed = lookup(lines, self._products, ["product_number"])
         keyed = lookup(keyed, self._customers, ["customer_id"], skew_like=lines).drop("product_number", "customer_id")
         return keyed.select(*dict.fromkeys([*GOLD_COLUMNS[FACT_SALES], *keyed.columns]))
@@ -222,5 +235,5 @@ def _with_erp_columns(customers: DataFrame, erp: DataFrame, ignore_case: bool) -
     return lookup(crm, erp, ["match_key"]).drop("match_key")
 
 
-def _match_key(number: str, ignore_case: bool) -> Column:
-    return (ascii_upper(F.col(number)) if ignore_case else F.col(number)).alias("match_key")
+def _match_key(name: str, ignore_case: bool) -> Column:
+    return comparable(name, ignore_case).alias("match_key")

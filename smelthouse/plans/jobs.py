@@ -1,19 +1,20 @@
 """The layer loads as jobs over a folder of extracts. Each one fills a new scratch warehouse."""
 
 import uuid
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smelthouse.operators.profile import profile_columns
+from smelthouse.plans import gold
 from smelthouse.plans.bronze import WARNING_COLUMNS, line_warnings
-from smelthouse.plans.gold import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, GOLD_COLUMNS, LOOKUP_FLAGS, widen_fact
+from smelthouse.plans.gold import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, GOLD_COLUMNS
 from smelthouse.plans.model import SNAPSHOT_TIME, Model, StoredModel
 from smelthouse.plans.refresh import DAMAGED_LINES, load_bronze, load_gold, load_silver, refresh
 from smelthouse.plans.runs import TOTAL
-from smelthouse.plans.silver import CURRENT_RULES, SILVER_COLUMNS, label_of
+from smelthouse.plans.silver import CASE_BLIND_RULES, SILVER_COLUMNS, label_of
 from smelthouse.plans.views import VIEW_LAYER, WIDE_SALES, define_star_views
+from smelthouse.session import side_by_side
 from smelthouse.sources.delimited import STANDARD, VERBATIM, Dialect, read_delimited
 from smelthouse.sources.exports import restore_files
 from smelthouse.sources.extracts import read_extract
@@ -35,7 +36,7 @@ def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     refresh(warehouse, restore_files(read_extract(spark, data_dir, EXPORT_LINES)), SNAPSHOT_TIME)
     stored = StoredModel(warehouse)
-    return widen_fact(
+    return gold.widen_fact(
         stored.fact_sales,
         stored.dim_products.select("product_key", "product_number", "category"),
         stored.dim_customers.select("customer_key", "customer_id", "gender", "birth_date", "country"),
@@ -46,7 +47,7 @@ def refresh_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh all layers from the exported files, and return each table's rows and what its load found amiss."""
     folder = restore_files(read_extract(spark, data_dir, EXPORT_LINES))
     steps = refresh(Warehouse.scratch(spark), folder, SNAPSHOT_TIME).where(F.col("table_name") != TOTAL)
-    findings = (F.col("findings")[name].alias(name) for name in (DAMAGED_LINES, *LOOKUP_FLAGS))
+    findings = (F.col("findings")[name].alias(name) for name in (DAMAGED_LINES, *gold.LOOKUP_FLAGS))
     return steps.select("layer", "table_name", "rows_written", *findings)
 
 
@@ -125,7 +126,7 @@ def dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_customers_ignore_case(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension as a database would build it whose comparisons ignore case."""
-    return Model.of_extracts(spark, data_dir, replace(CURRENT_RULES, ignore_case=True)).dim_customers
+    return Model.of_extracts(spark, data_dir, CASE_BLIND_RULES).dim_customers
 
 
 def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,6 +142,13 @@ def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.table("gold", FACT_SALES).read()
 
 
+def fact_sales_ignore_case(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact, with product id and category, as a database would build it whose comparisons ignore case."""
+    model = Model.of_extracts(spark, data_dir, CASE_BLIND_RULES)
+    dimensions = side_by_side(spark, lambda: model.dim_products, lambda: model.customer_keys)
+    return gold.FactKeys(*dimensions, ["product_id", "category"], ignore_case=True).fact_of(model.silver(SALES))
+
+
 def sales_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load silver, define the star schema as views over it, and read them as one wide table."""
     model = Model.of_extracts(spark, data_dir)

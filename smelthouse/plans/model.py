@@ -4,9 +4,10 @@ from collections.abc import Sequence
 from datetime import UTC, date, datetime
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smelthouse.functions.text import comparable
 from smelthouse.operators.joins import Dimension, lookup
 from smelthouse.plans import gold
 from smelthouse.plans.silver import CURRENT_RULES, Rules, clean
@@ -80,7 +81,8 @@ class Model:
     @cached_property
     def products(self) -> DataFrame:
         """The product dimension, with or without its key."""
-        return gold.describe_products(self.silver(PRODUCTS), self.silver(CATEGORIES))
+        tables = map(self.silver, (PRODUCTS, CATEGORIES))
+        return gold.describe_products(*tables, ignore_case=self.rules.ignore_case)
 
     @cached_property
     def dim_customers(self) -> DataFrame:
@@ -91,7 +93,8 @@ class Model:
     @cached_property
     def dim_products(self) -> DataFrame:
         """The product dimension."""
-        return gold.build_dim_products(self.silver(PRODUCTS), self.silver(CATEGORIES))
+        tables = map(self.silver, (PRODUCTS, CATEGORIES))
+        return gold.build_dim_products(*tables, ignore_case=self.rules.ignore_case)
 
     @cached_property
     def fact_sales(self) -> DataFrame:
@@ -101,8 +104,9 @@ class Model:
     @cached_property
     def fact_keys(self) -> gold.FactKeys:
         """The keys of both dimensions, ready for keying order lines."""
-        numberings = (lambda: self.dim_products), (lambda: self.customer_keys)
-        return gold.FactKeys(*side_by_side(self.customer_ids.sparkSession, *numberings))
+        spark = self.customer_ids.sparkSession
+        dimensions = side_by_side(spark, lambda: self.dim_products, lambda: self.customer_keys)
+        return gold.FactKeys(*dimensions, ignore_case=self.rules.ignore_case)
 
     def star(self, product: Sequence[str] = (), customer: Sequence[str] = ()) -> DataFrame:
         """The `lines` with the named columns of each dimension, joined without going through the keys.
@@ -110,31 +114,31 @@ class Model:
         Naming product columns repeats lines as the fact does. All named columns are null where the dimension
         lacks the row; that goes for `product_number` and `customer_id` too, if they are named.
         """
-        tables = {}
+        sides: list[tuple[Column, DataFrame, Sequence[str]]] = []
         if product:
-            tables["product_number"] = _keyed_by("product_number", self.products, product)
+            sides.append((comparable("product_number", self.rules.ignore_case), self.products, product))
         if customer:
             countries_suffice = set(customer) <= {"customer_id", "country"}
             customers = self.customer_countries if countries_suffice else self.customers
-            tables["customer_id"] = _keyed_by("customer_id", customers, customer)
+            sides.append((F.col("customer_id"), customers, customer))
+        dimensions = Dimension.of_each(*(table.select(key.alias("_key"), *columns) for key, table, columns in sides))
 
         wide = self.lines
-        for key, dimension in zip(tables, Dimension.of_each(*tables.values())):
-            wide = lookup(wide, dimension, [key], skew_like=self.lines)
-            if key in (*product, *customer):
-                wide = wide.withColumn(key, F.when(F.col("_found"), F.col(key)))
-            wide = wide.drop("_found")
+        for (key, _, columns), dimension in zip(sides, dimensions):
+            keyed = wide.withColumn("_key", key).drop(*columns)
+            wide = lookup(keyed, dimension, ["_key"], skew_like=self.lines.withColumn("_key", key)).drop("_key")
         return wide
 
 
 class StoredModel(Model):
     """The same DataFrames, read from the published tables of a warehouse instead of being derived.
 
-    The gold tables are opened at once, so their keys fit each other even if a refresh follows.
+    The gold tables are opened at once, so their keys fit each other even if a refresh follows. `rules` should
+    be those that the warehouse was loaded with.
     """
 
-    def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse.reader("bronze"), datetime.now(UTC))
+    def __init__(self, warehouse: Warehouse, rules: Rules = CURRENT_RULES):
+        super().__init__(warehouse.reader("bronze"), datetime.now(UTC), rules)
         self._read_silver, read_gold = warehouse.reader("silver"), warehouse.reader("gold")
         self.dim_customers = self.customers = read_gold(gold.DIM_CUSTOMERS)
         self.dim_products = self.products = read_gold(gold.DIM_PRODUCTS)
@@ -146,7 +150,3 @@ class StoredModel(Model):
     def silver(self, name: str) -> DataFrame:
         """The published silver table of a source."""
         return self._read_silver(name)
-
-
-def _keyed_by(key: str, dimension: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return dimension.select(*dict.fromkeys([key, *columns]), F.lit(True).alias("_found"))

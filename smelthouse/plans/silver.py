@@ -15,7 +15,7 @@ from smelthouse.functions.amounts import PRICE_TYPE, repair_amount, repair_price
 from smelthouse.functions.codes import code_map, expand_codes
 from smelthouse.functions.dates import int_to_date, null_if_after
 from smelthouse.functions.precedence import newest_first, smallest_first
-from smelthouse.functions.text import split_key, strip_prefix
+from smelthouse.functions.text import comparable, split_key, strip_prefix
 from smelthouse.operators.periods import with_validity_end
 from smelthouse.operators.ranking import first_per_key
 from smelthouse.sources.schemas import (
@@ -70,8 +70,9 @@ SILVER_COLUMNS: Mapping[str, Columns] = {
 class Rules:
     """The choices in cleaning and conforming the sources.
 
-    `ignore_case` covers the letters A to Z in the person id prefix, in country codes, and in matching ERP
-    rows to customers. `unique_products` fails a gold load in which a product number would multiply lines.
+    `ignore_case` covers the letters A to Z in the person id prefix, in country codes, in the key that makes a
+    product history, and in every lookup by text. `unique_products` fails a gold load in which a product number
+    would multiply lines.
     """
 
     drop_customer_zero: bool = False
@@ -88,6 +89,7 @@ class Rules:
 
 
 CURRENT_RULES = Rules()
+CASE_BLIND_RULES = Rules(ignore_case=True)
 
 # The earlier rules, with their two labels spelled as tables loaded under them hold them.
 DRAFT_RULES = Rules(
@@ -158,13 +160,14 @@ def customer_columns() -> list[Column]:
 
 def clean_products(versions: DataFrame, rules: Rules = CURRENT_RULES) -> DataFrame:
     """Every product version, cleaned, and ended on the day before its successor starts."""
-    return with_version_ends(versions).select(*product_columns(rules))
+    return with_version_ends(versions, rules).select(*product_columns(rules))
 
 
-def with_version_ends(versions: DataFrame) -> DataFrame:
+def with_version_ends(versions: DataFrame, rules: Rules = CURRENT_RULES) -> DataFrame:
     """Raw versions with `prd_end_dt`. A history is one raw key, so it belongs to one category."""
-    tie_break = ["prd_id", "prd_nm", "prd_cost", "prd_line"]
-    return with_validity_end(versions, ["prd_key"], "prd_start_dt", tie_break, "prd_end_dt")
+    history = comparable("prd_key", rules.ignore_case)
+    tie_break = ["prd_id", "prd_nm", "prd_cost", "prd_line", "prd_key"]
+    return with_validity_end(versions, [history], "prd_start_dt", tie_break, "prd_end_dt")
 
 
 def product_columns(rules: Rules = CURRENT_RULES) -> list[Column]:

@@ -33,6 +33,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks a shuffle has at most, and so how many ways it can pay to split a hot key."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def side_by_side(spark: SparkSession, *work: Callable[[], Result]) -> list[Result]:
     """Submit independent Spark work at once, so that a small table does not leave the cluster idle.
 

@@ -1,6 +1,7 @@
 """Reading delimited files, restoring them from an export, and cutting feeds. The damaged files are made up."""
 
 import gzip
+import re
 from datetime import date, datetime
 from pathlib import Path
 from urllib.parse import unquote
@@ -15,6 +16,9 @@ from smelthouse.sources.feeds import batches_by_arrival
 from smelthouse.sources.schemas import EXPORT_LINES, SALES, SALES_FEED, SOURCES
 from tests.support import assert_rows, extract, plan, settings, tuples
 
+# The JVM leaves a method of more bytes than this to its interpreter, which is many times slower.
+LONGEST_COMPILED_METHOD = 8000
+
 COLUMNS = {"id": "int", "name": "string", "day": "date", "code": "string"}
 DAMAGED = (
     b"id,name,day,code\r\n"
@@ -80,6 +84,12 @@ def test_a_long_file_is_split_over_tasks_without_a_shuffle(spark, load):
         assert_rows(rows.select("id"), [(number,) for number in range(1, 3000)])
 
 
+@pytest.mark.parametrize("source", SOURCES)
+def test_the_code_that_spark_generates_for_a_load_is_short_enough_to_be_compiled(spark, tmp_path, capsys, source):
+    read_delimited(spark, str(tmp_path), SOURCES[source], damage_flag="damaged").explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < LONGEST_COMPILED_METHOD
+
+
 def test_a_filter_on_loaded_rows_does_not_change_which_line_is_the_header(load):
     assert_rows(load({"a.csv": b"1\n2\n3\n"}).where("id > 1").select("id"), [(2,), (3,)])
 
