@@ -1,10 +1,10 @@
 """Upserting customer records, so that a stale record never overwrites a newer one."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smelthouse.merges.deliveries import never_received
-from smelthouse.merges.parts import PartedTable, hash_part, overlay
+from smelthouse.merges.parts import PartedTable, overlay
 from smelthouse.operators.joins import Dimension, lookup
 from smelthouse.operators.ranking import first_per_key
 from smelthouse.plans.silver import customer_columns, customer_precedence
@@ -22,32 +22,40 @@ class CustomerTable:
     """
 
     def __init__(self, warehouse: Warehouse):
-        self.rows = PartedTable(warehouse.table("silver", "customers", COLUMNS), hash_part("cst_id"))
+        self.rows = PartedTable.by_hash(warehouse.table("silver", "customers", COLUMNS), "cst_id")
 
     def load(self, customers: DataFrame) -> None:
         """Start from the silver customers."""
         self.rows.load(_as_stored(customers))
 
     def merge(self, records: DataFrame, batch: str) -> None:
-        """Apply a batch of raw feed records."""
-        self.rows.upsert(_winners(self.rows.read(), records), ["cst_id"], batch)
+        """Apply a batch of raw feed records. Only the parts that its ids fall into are read."""
+        offered, parts = self.rows.locate(_best_of_each_id(records))
+        self.rows.upsert(_winners(self.rows.read(parts), offered), ["cst_id"], batch)
 
 
 def merged_customers(customers: DataFrame, records: DataFrame) -> DataFrame:
     """What a `CustomerTable` holds after loading `customers` and merging `records`, without storing it."""
     stored = checkpoint(_as_stored(customers))
-    return overlay(stored, Dimension.of(_winners(stored, records)), ["cst_id"])
+    winners = _winners(stored, Dimension.of(_best_of_each_id(records)))
+    return overlay(stored, Dimension.of(winners), ["cst_id"])
 
 
 def _as_stored(customers: DataFrame) -> DataFrame:
     return customers.withColumns({"received_at": never_received(), "outcome": F.lit("kept")}).select(*COLUMNS)
 
 
-def _winners(stored: DataFrame, records: DataFrame) -> DataFrame:
-    """The best record of each id in the batch, where it has a later date, or else receipt, than the stored."""
-    recency = F.struct("cst_create_date", "received_at")
-    order = [recency.desc(), *customer_precedence()]
-    offered = Dimension.of(first_per_key(records.dropna(subset="cst_id"), ["cst_id"], order))
+def _recency() -> Column:
+    return F.struct("cst_create_date", "received_at")
+
+
+def _best_of_each_id(records: DataFrame) -> DataFrame:
+    return first_per_key(records.dropna(subset="cst_id"), ["cst_id"], [_recency().desc(), *customer_precedence()])
+
+
+def _winners(stored: DataFrame, offered: Dimension) -> DataFrame:
+    """The offered records, cleaned, that have a later date, or else a later receipt, than the stored ones."""
+    recency = _recency()
     rivals = lookup(stored, offered.select("cst_id"), ["cst_id"], "semi")
     held = rivals.select("cst_id", recency.alias("held"), "outcome")
     winners = offered.rows.join(held, "cst_id", "left").where(F.isnull("held") | (recency > F.col("held")))

@@ -1,10 +1,11 @@
 """One call that takes a batch of all three feeds into a warehouse."""
 
 from smelthouse.merges.customers import CustomerTable
-from smelthouse.merges.keys import CustomerKeys
+from smelthouse.merges.keys import CustomerKeys, ProductKeys
 from smelthouse.merges.products import ProductHistory
 from smelthouse.merges.sales import MonthlySales, OrderLines
 from smelthouse.plans.model import Model
+from smelthouse.session import side_by_side
 from smelthouse.sources.schemas import CUSTOMER_FEED, CUSTOMERS, PRODUCT_FEED, PRODUCTS, SALES, SALES_FEED
 from smelthouse.storage.warehouse import TableReader, Warehouse
 
@@ -16,8 +17,10 @@ class MergedTables:
         self.customers = CustomerTable(warehouse)
         self.customer_keys = CustomerKeys(warehouse)
         self.products = ProductHistory(warehouse)
+        self.product_keys = ProductKeys(warehouse)
         self.monthly_sales = MonthlySales(warehouse)
         self.lines = OrderLines(warehouse)
+        self._spark = warehouse.spark
 
     @property
     def is_loaded(self) -> bool:
@@ -26,15 +29,23 @@ class MergedTables:
 
     def load(self, model: Model) -> None:
         """Start every table from the sources as `model` has them."""
-        self.customers.load(model.silver(CUSTOMERS))
-        self.customer_keys.load(model.customer_keys)
-        self.products.load(model.bronze(PRODUCTS))
-        self.monthly_sales.load(model.silver(SALES))
+        side_by_side(
+            self._spark,
+            lambda: self.customers.load(model.silver(CUSTOMERS)),
+            lambda: self.customer_keys.load(model.customer_keys),
+            lambda: self.products.load(model.bronze(PRODUCTS)),
+            lambda: self.product_keys.load(model.dim_products),
+            lambda: self.monthly_sales.load(model.silver(SALES)),
+        )
         self.lines.load(model.silver(SALES))
 
     def merge(self, feeds: TableReader, batch: str) -> None:
         """Apply a batch, whose rows `feeds` reads by name. Orders go last, as they may name what it brings."""
-        self.customers.merge(feeds(CUSTOMER_FEED), batch)
-        self.customer_keys.merge(feeds(CUSTOMER_FEED), batch)
-        self.products.merge(feeds(PRODUCT_FEED), batch)
+        side_by_side(
+            self._spark,
+            lambda: self.customers.merge(feeds(CUSTOMER_FEED), batch),
+            lambda: self.customer_keys.merge(feeds(CUSTOMER_FEED), batch),
+            lambda: self.products.merge(feeds(PRODUCT_FEED), batch),
+            lambda: self.product_keys.merge(feeds(PRODUCT_FEED), batch),
+        )
         self.lines.merge(feeds(SALES_FEED), batch, [self.monthly_sales])

@@ -1,4 +1,6 @@
-"""Customer keys that never change, and order lines that receive theirs when the customer arrives late."""
+"""Surrogate keys that never change, and order lines that receive theirs when the customer arrives late."""
+
+from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,37 +8,63 @@ from pyspark.sql import functions as F
 from smelthouse.merges.deliveries import never_received
 from smelthouse.operators.joins import Dimension, lookup
 from smelthouse.operators.ordering import surrogate_key
-from smelthouse.plans.silver import SILVER_COLUMNS
+from smelthouse.plans.silver import SILVER_COLUMNS, split_product_key
 from smelthouse.sources.schemas import SALES, Columns
 from smelthouse.storage.table import PART
 from smelthouse.storage.warehouse import Warehouse
 
-KEY_COLUMNS: Columns = {"customer_id": "bigint", "customer_key": "bigint", "first_received_at": "timestamp_ntz"}
 KEYED_LINE_COLUMNS: Columns = {**SILVER_COLUMNS[SALES], "customer_key": "bigint"}
 
 
-class CustomerKeys:
-    """The key of every customer id seen so far. Rows are only ever added."""
+class StableKeys(ABC):
+    """The surrogate `key` of every member of a dimension seen so far, by its `identity`. Rows are only added."""
+
+    def __init__(self, warehouse: Warehouse, identity: Columns, key: str):
+        self._identity, self._key = list(identity), key
+        self._columns = {**identity, key: "bigint", "first_received_at": "timestamp_ntz"}
+        self.rows = warehouse.table("gold", f"{key}s", self._columns)
+
+    def load(self, dimension: DataFrame) -> None:
+        """Start from the keys that the dimension has."""
+        self.rows.replace(dimension.withColumn("first_received_at", never_received()).select(*self._columns))
+
+    def merge(self, feed_rows: DataFrame, batch: str) -> None:
+        """Give the next keys to the new members in a batch, in order of arrival and then of identity."""
+        stored, identity = self.rows.read(), self._identity
+        arrivals = self._arrivals(feed_rows).toDF(*identity, "received_at").dropna()
+        seen = Dimension.of(arrivals.groupBy(*identity).agg(F.min("received_at").alias("first_received_at")))
+        new = seen.rows.join(lookup(stored, seen.select(*identity), identity, "semi"), identity, "anti")
+        last_key = stored.agg(F.max(self._key)).first()[0] or 0
+        keyed = surrogate_key(new, ["first_received_at", *identity], self._key, last_key + 1)
+        self.rows.append(keyed.select(*self._columns), batch)
+
+    @abstractmethod
+    def _arrivals(self, feed_rows: DataFrame) -> DataFrame:
+        """The identity of the member that each feed row names, followed by `received_at`."""
+
+
+class CustomerKeys(StableKeys):
+    """A key for each customer id."""
 
     def __init__(self, warehouse: Warehouse):
-        self.rows = warehouse.table("gold", "customer_keys", KEY_COLUMNS)
-
-    def load(self, dim_customers: DataFrame) -> None:
-        """Start from the keys of the customer dimension."""
-        self.rows.replace(dim_customers.withColumn("first_received_at", never_received()).select(*KEY_COLUMNS))
-
-    def merge(self, records: DataFrame, batch: str) -> None:
-        """Give the next keys to the new ids in a batch of feed records, in order of arrival and then of id."""
-        stored = self.rows.read()
-        seen = Dimension.of(
-            records.dropna(subset="cst_id")
-            .groupBy(F.col("cst_id").alias("customer_id"))
-            .agg(F.min("received_at").alias("first_received_at"))
-        )
-        known = lookup(stored, seen.select("customer_id"), ["customer_id"], "semi")
-        new = seen.rows.join(known, "customer_id", "anti")
-        keyed = surrogate_key(new, ["first_received_at", "customer_id"], "customer_key", stored.count() + 1)
-        self.rows.append(keyed.select(*KEY_COLUMNS), batch)
+        super().__init__(warehouse, {"customer_id": "bigint"}, "customer_key")
+
+    def _arrivals(self, feed_rows: DataFrame) -> DataFrame:
+        return feed_rows.select("cst_id", "received_at")
+
+
+class ProductKeys(StableKeys):
+    """A key for each product number of a category. A new version of a product does not get a new key.
+
+    A product that the dimension repeats keeps all of its keys. Feed rows without an id, which a merge sets
+    aside, bring no product.
+    """
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse, {"category_id": "string", "product_number": "string"}, "product_key")
+
+    def _arrivals(self, feed_rows: DataFrame) -> DataFrame:
+        return feed_rows.dropna(subset="prd_id").select(*split_product_key(), "received_at")
 
 
 class KeyedLines:

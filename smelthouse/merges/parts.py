@@ -7,20 +7,10 @@ from pyspark.sql import functions as F
 
 from smelthouse.functions.dates import month_start
 from smelthouse.operators.joins import Dimension, lookup
-from smelthouse.storage.table import PART, Table
+from smelthouse.storage.table import PART, Labels, Table
 
-# Stored tables depend on this number, so it cannot change without reloading them.
-_HASH_PARTS = 16
-
-
-def hash_part(key: Column | str) -> Column:
-    """The part for a table whose changes have no locality."""
-    return F.pmod(F.xxhash64(key), F.lit(_HASH_PARTS)).cast("string")
-
-
-def month_part(day: Column | str) -> Column:
-    """The part for a table whose changes mostly concern recent days."""
-    return F.coalesce(month_start(day).cast("string"), F.lit("undated"))
+_HASH_PARTS = "hash_parts"
+_FEWEST_HASH_PARTS = 8
 
 
 def overlay(rows: DataFrame, newer: Dimension, keys: Sequence[str]) -> DataFrame:
@@ -29,11 +19,26 @@ def overlay(rows: DataFrame, newer: Dimension, keys: Sequence[str]) -> DataFrame
 
 
 class PartedTable:
-    """A table in which the expression `part` says where each row is kept. It must have few values."""
+    """A table in which the expression `part` says where each row is kept. Its values must fit in a list."""
 
-    def __init__(self, table: Table, part: Column):
+    def __init__(self, table: Table, part: Column, labels: Labels | None = None):
         self.table = table
         self.part = part
+        self._labels = dict(labels or {})
+
+    @classmethod
+    def by_month(cls, table: Table, day: Column | str) -> "PartedTable":
+        """For a table whose changes mostly concern recent days."""
+        return cls(table, F.coalesce(month_start(day).cast("string"), F.lit("undated")))
+
+    @classmethod
+    def by_hash(cls, table: Table, key: str) -> "PartedTable":
+        """For a table whose changes have no locality.
+
+        A new table gets one part per core of the cluster. It keeps that number, in a label, on any later cluster.
+        """
+        count = table.label(_HASH_PARTS) or max(table.spark.sparkContext.defaultParallelism, _FEWEST_HASH_PARTS)
+        return cls(table, F.pmod(F.xxhash64(key), F.lit(count)).cast("string"), {_HASH_PARTS: count})
 
     def read(self, parts: Sequence[str] | None = None) -> DataFrame:
         """The live rows, of all parts or of those named."""
@@ -41,7 +46,7 @@ class PartedTable:
 
     def load(self, rows: DataFrame) -> None:
         """Make `rows` the whole content."""
-        self.table.replace(self._gathered(rows))
+        self.table.replace(self._gathered(rows), self._labels)
 
     def has_applied(self, batch: str) -> bool:
         """Whether `batch` made the live content."""
@@ -49,11 +54,11 @@ class PartedTable:
 
     def rewrite(self, parts: Sequence[str], rows: DataFrame, batch: str) -> None:
         """Make `rows` the content of `parts`."""
-        self.table.replace_parts(parts, self._gathered(rows), {"batch": batch})
+        self.table.replace_parts(parts, self._gathered(rows), {**self._labels, "batch": batch})
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], batch: str) -> None:
         """Put `rows` in place of the stored rows with their keys. The part must follow from the keys."""
-        newer, parts = self._located(rows)
+        newer, parts = self.locate(rows)
         if parts:
             self.rewrite(parts, overlay(self.read(parts), newer, keys), batch)
 
@@ -61,13 +66,13 @@ class PartedTable:
         """Add `deltas` to the sums in all other columns, once, and drop the groups whose `counter` is then 0."""
         if self.has_applied(batch):
             return
-        computed, parts = self._located(deltas)
+        computed, parts = self.locate(deltas)
         if parts:
             sums = [F.sum(name).alias(name) for name in deltas.columns if name not in keys]
             summary = self.read(parts).unionByName(computed.rows).groupBy(*keys).agg(*sums)
             self.rewrite(parts, summary.where(F.col(counter) != 0), batch)
 
-    def _located(self, rows: DataFrame) -> tuple[Dimension, list[str]]:
+    def locate(self, rows: DataFrame) -> tuple[Dimension, list[str]]:
         """Compute `rows` once, and note on the way which parts they fall into."""
         seen = Observation()
         computed = Dimension.of(rows.observe(seen, F.collect_set(self.part).alias("parts")))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from smelthouse.functions.precedence import smallest_first
 from smelthouse.merges.deliveries import latest_delivery_wins, never_received
-from smelthouse.merges.parts import PartedTable, hash_part, overlay
+from smelthouse.merges.parts import PartedTable, overlay
 from smelthouse.operators.joins import Dimension, lookup
 from smelthouse.operators.ranking import first_per_key
 from smelthouse.plans.silver import SILVER_COLUMNS, product_columns, with_version_ends
@@ -28,7 +28,7 @@ class ProductHistory:
     """
 
     def __init__(self, warehouse: Warehouse):
-        self.rows = PartedTable(warehouse.table("silver", "product_history", COLUMNS), hash_part("raw.prd_key"))
+        self.rows = PartedTable.by_hash(warehouse.table("silver", "product_history", COLUMNS), "raw.prd_key")
         self.quarantine = warehouse.table("quarantine", PRODUCT_FEED, EXTRACTS[PRODUCT_FEED])
 
     def load(self, versions: DataFrame) -> None:

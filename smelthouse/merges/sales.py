@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from smelthouse.functions.amounts import total
 from smelthouse.functions.dates import month_start
 from smelthouse.merges.deliveries import SIGN, latest_delivery_wins, never_received
-from smelthouse.merges.parts import PartedTable, month_part
+from smelthouse.merges.parts import PartedTable
 from smelthouse.plans.silver import SILVER_COLUMNS, sales_columns
 from smelthouse.sources.schemas import EXTRACTS, RECEIVED, SALES, SALES_FEED, Columns
 from smelthouse.storage.warehouse import Warehouse
@@ -36,7 +36,7 @@ class OrderLines:
 
     def __init__(self, warehouse: Warehouse):
         table = warehouse.table("silver", "order_lines", LINE_COLUMNS)
-        self.rows = PartedTable(table, month_part("sls_order_dt"))
+        self.rows = PartedTable.by_month(table, "sls_order_dt")
         self.quarantine = warehouse.table("quarantine", SALES_FEED, EXTRACTS[SALES_FEED])
 
     def load(self, sales: DataFrame) -> None:
@@ -56,7 +56,7 @@ class MonthlySales:
 
     def __init__(self, warehouse: Warehouse):
         table = warehouse.table("gold", "monthly_sales", MONTHLY_COLUMNS)
-        self.rows = PartedTable(table, month_part("order_month"))
+        self.rows = PartedTable.by_month(table, "order_month")
 
     def load(self, sales: DataFrame) -> None:
         """Start from the silver order lines."""

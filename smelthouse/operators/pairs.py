@@ -24,13 +24,10 @@ def tiled_pairs(rows: DataFrame, group: Sequence[str], item: str, block_size: in
         F.pmod(F.xxhash64(item), blocks).alias("_own"),
         F.explode(F.sequence(F.lit(0), blocks - 1)).alias("_other"),
     )
-    own, other = F.col("_own"), F.col("_other")
-    tiles = placed.groupBy(*group, F.least(own, other).alias("_low"), F.greatest(own, other).alias("_high")).agg(
-        F.collect_list(F.when(own <= other, F.col(item))).alias("_lows"),
-        F.collect_list(F.when(own >= other, F.col(item))).alias("_highs"),
-    )
-    met = tiles.withColumn("_one", F.explode("_lows")).withColumn("_two", F.explode("_highs"))
-    return met.where("_low < _high OR _one < _two").select(
+    tile = [*group, "_low", "_high"]
+    tiled = placed.select(*group, F.least("_own", "_other"), F.greatest("_own", "_other"), "_own", item)
+    met = tiled.toDF(*tile, "_block_one", "_one").join(tiled.toDF(*tile, "_block_two", "_two").hint("merge"), tile)
+    return met.where("if(_low = _high, _one < _two, _block_one < _block_two)").select(
         *group, F.least("_one", "_two").alias("first"), F.greatest("_one", "_two").alias("second")
     )
 

@@ -172,11 +172,9 @@ def with_version_ends(versions: DataFrame, rules: Rules = CURRENT_RULES) -> Data
 
 def product_columns(rules: Rules = CURRENT_RULES) -> list[Column]:
     """An ended version with its key split into category and number, a cost and a named product line."""
-    category, number = split_key(F.col("prd_key"), CATEGORY_LENGTH)
     return [
         F.col("prd_id"),
-        F.replace(category, F.lit("-"), F.lit("_")).alias("cat_id"),
-        number.alias("prd_key"),
+        *split_product_key(),
         F.col("prd_nm"),
         F.coalesce("prd_cost", F.lit(rules.default_cost)).alias("prd_cost"),
         label_of("prd_line", rules).alias("prd_line"),
@@ -185,6 +183,12 @@ def product_columns(rules: Rules = CURRENT_RULES) -> list[Column]:
     ]
 
 
+def split_product_key() -> tuple[Column, Column]:
+    """A raw product key as a category id, spelled as in the ERP, and a product number, as order lines name it."""
+    category, number = split_key(F.col("prd_key"), CATEGORY_LENGTH)
+    return F.replace(category, F.lit("-"), F.lit("_")).alias("cat_id"), number.alias("prd_key")
+
+
 def sales_columns(rules: Rules = CURRENT_RULES) -> list[Column]:
     """An order line with real dates, and with amount and price repaired from each other."""
     measures = F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")

@@ -14,6 +14,7 @@ from smelthouse.quality.integrity import CHECK_COLUMNS, TOLERATED_SHARE, check_s
 from smelthouse.quality.keys import join_fan_out, orphans, source_disagreements
 from smelthouse.quality.lines import date_verdicts, outlying_prices, repair_cases, split_usable_lines
 from smelthouse.quality.reconcile import compare_rules, monthly_totals_by_layer
+from smelthouse.quality.recovery import misspelt_product_numbers, with_recovered_dates
 from smelthouse.sources.schemas import CATEGORIES, CUSTOMERS, LOCATIONS, PERSONS, PRODUCTS, SALES, SOURCES
 from smelthouse.storage.warehouse import Warehouse
 
@@ -45,6 +46,12 @@ def orphan_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_labelled("dimension_name", by_dimension)
 
 
+def product_number_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unknown product numbers on orders that are a current one in another case or with white space."""
+    model = Model.open(spark, data_dir)
+    return misspelt_product_numbers(model.lines, renamed(current_versions(model.silver(PRODUCTS)), PRODUCT_NAMES))
+
+
 def duplicate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeated keys of the lookups that build gold, and how many rows each would add."""
     model = Model.open(spark, data_dir)
@@ -69,6 +76,11 @@ def sales_date_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return date_verdicts(Model.open(spark, data_dir).bronze(SALES))
 
 
+def sales_date_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All order lines, with rejected dates filled in from the other lines of the same order where those agree."""
+    return with_recovered_dates(Model.open(spark, data_dir).silver(SALES))
+
+
 def code_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw spelling of each coded column, with the label that it gets."""
     bronze = Model.open(spark, data_dir).bronze

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from smelthouse.merges.parts import PartedTable, hash_part
+from smelthouse.merges.parts import PartedTable
 from smelthouse.operators.frames import union_all
 from smelthouse.operators.joins import Dimension, lookup
 from smelthouse.plans.silver import customer_columns, customer_precedence
@@ -26,7 +26,7 @@ class LatestCustomers:
     """The cleaned latest record of each customer, and their number of records, in any order of arrival."""
 
     def __init__(self, warehouse: Warehouse):
-        self.rows = PartedTable(warehouse.table("silver", "latest_customers", LATEST_COLUMNS), hash_part("cst_id"))
+        self.rows = PartedTable.by_hash(warehouse.table("silver", "latest_customers", LATEST_COLUMNS), "cst_id")
         self._warehouse = warehouse
 
     def start(self, records: DataFrame, every: str | None = None) -> StreamingQuery:

@@ -8,7 +8,7 @@ from smelthouse.functions.amounts import repair_amount, repair_price, total
 from smelthouse.functions.codes import or_unknown
 from smelthouse.functions.dates import int_to_date
 from smelthouse.merges.deliveries import SIGN
-from smelthouse.merges.parts import PartedTable, month_part
+from smelthouse.merges.parts import PartedTable
 from smelthouse.merges.sales import replace_orders
 from smelthouse.operators.joins import Dimension, lookup
 from smelthouse.plans.silver import SALES_DATES, sales_columns
@@ -49,9 +49,9 @@ class DailySales:
     """
 
     def __init__(self, warehouse: Warehouse, customers: DataFrame, late_after_days: int = 3):
-        self.rows = PartedTable(warehouse.table("gold", "daily_sales", DAILY_COLUMNS), month_part("order_date"))
+        self.rows = PartedTable.by_month(warehouse.table("gold", "daily_sales", DAILY_COLUMNS), "order_date")
         booked = warehouse.table("silver", "booked_order_lines", BOOKING_COLUMNS)
-        self._booked = PartedTable(booked, month_part("sls_order_dt"))
+        self._booked = PartedTable.by_month(booked, "sls_order_dt")
         self._warehouse = warehouse
         self._countries = Dimension.of(customers.select(F.col("customer_id").alias("sls_cust_id"), "country"))
         self._late_after_days = late_after_days
@@ -90,7 +90,7 @@ class FeedQuality:
 
     def __init__(self, warehouse: Warehouse, length: str = "24 hours", slide: str = "6 hours"):
         table = warehouse.table("audit", "feed_quality", QUALITY_COLUMNS)
-        self.rows = PartedTable(table, month_part(F.col("window_start").cast("date")))
+        self.rows = PartedTable.by_month(table, F.col("window_start").cast("date"))
         self._warehouse = warehouse
         self._window = F.window("received_at", length, slide)
 

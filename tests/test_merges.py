@@ -3,14 +3,17 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from smelthouse.merges.feeds import MergedTables
 from smelthouse.merges.keys import KeyedLines
+from smelthouse.merges.parts import PartedTable
 from smelthouse.merges.sales import MonthlySales, OrderLines
 from smelthouse.plans.model import Model
 from smelthouse.plans.silver import sales_columns
 from smelthouse.sources.feeds import batches_by_arrival
 from smelthouse.sources.schemas import CUSTOMER_FEED, PRODUCT_FEED, SALES, SALES_FEED
+from smelthouse.storage.table import PART
 from smelthouse.storage.warehouse import Warehouse
 from tests.support import assert_as_stated, assert_rows, extract
 
@@ -53,6 +56,7 @@ def test_other_batch_sizes_give_the_same_tables(merged, odd_dir):
     assert_as_stated(tables.customers.rows.read(), odd_dir, "merge_customers")
     assert_as_stated(tables.customer_keys.rows.read(), odd_dir, "stable_customer_keys")
     assert_as_stated(tables.products.rows.read().drop("received_at", "raw"), odd_dir, "merge_product_history")
+    assert_as_stated(tables.product_keys.rows.read(), odd_dir, "stable_product_keys")
     assert_as_stated(tables.lines.rows.read(), odd_dir, "merge_sales")
     assert_as_stated(tables.monthly_sales.rows.read(), odd_dir, "merge_monthly_sales")
 
@@ -82,6 +86,17 @@ def test_a_correction_moves_an_order_and_leaves_other_months_files_alone(spark,
     assert february and lines.rows.read(["2025-02-01"]).inputFiles() == february
 
 
+def test_an_upsert_rewrites_one_hash_part_by_the_number_that_the_table_was_made_with(spark, warehouse):
+    rows = spark.range(100).withColumn("value", F.lit("old"))
+    on_another_cluster = rows.withColumn(PART, F.pmod(F.xxhash64("id"), F.lit(3)).cast("string"))
+    table = warehouse.table("silver", "values").replace(on_another_cluster, {"hash_parts": 3})
+    before = table.version()
+    PartedTable.by_hash(table, "id").upsert(spark.sql("SELECT 42L AS id, 'new' AS value"), ["id"], "one row")
+    assert_rows(table.read(), [(key, "new" if key == 42 else "old") for key in range(100)])
+    assert len(table.version().folders.items() & before.folders.items()) == 2
+    assert table.label("hash_parts") == 3
+
+
 def test_a_batch_that_dies_after_its_summary_is_counted_once(spark, warehouse, three_months):
     class Dies:
         def apply(self, signed_lines, batch):
