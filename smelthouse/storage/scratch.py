@@ -14,7 +14,8 @@ _SETTING = "spark.checkpoint.dir"
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, now, and return them without their lineage."""
     _shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # Naming the columns anew keeps Spark from confusing them with their origins when the two are joined.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
