@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from smelthouse.catalogue import Job, all_jobs
 from smelthouse.merges.feeds import MergedTables
+from smelthouse.plans.bronze import file_warnings
 from smelthouse.plans.model import StoredModel
 from smelthouse.plans.refresh import LAYERS, load_bronze, load_gold, load_silver, refresh
 from smelthouse.plans.runs import live_tables, report_table
@@ -40,7 +41,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _refresh(options: Options) -> None:
     """Load bronze, silver and gold from the source files."""
     choices = {"run_id": options.run_id, "dialect": _dialect(options), "rules": _rules(options)}
-    _show_report(refresh(_warehouse(options), options.sources, options.run_time, **choices))
+    report = refresh(_warehouse(options), options.sources, options.run_time, silver_at_once=options.at_once, **choices)
+    _show_report(report)
 
 
 def _bronze(options: Options) -> None:
@@ -50,7 +52,8 @@ def _bronze(options: Options) -> None:
 
 def _silver(options: Options) -> None:
     """Load silver from bronze."""
-    _show_report(load_silver(_warehouse(options), options.run_time, run_id=options.run_id, rules=_rules(options)))
+    choices = {"run_id": options.run_id, "rules": _rules(options), "at_once": options.at_once}
+    _show_report(load_silver(_warehouse(options), options.run_time, **choices))
 
 
 def _gold(options: Options) -> None:
@@ -58,6 +61,11 @@ def _gold(options: Options) -> None:
     _show_report(load_gold(_warehouse(options), run_id=options.run_id, rules=_rules(options)))
 
 
+def _damaged(options: Options) -> None:
+    """List the lines of the source files that a load cannot take as written."""
+    _deliver(file_warnings(build_session(), options.sources, _dialect(options)), options.output)
+
+
 def _views(options: Options) -> None:
     """Define the star schema as SQL views over silver. This needs --catalog-prefix."""
     define_star_views(_warehouse(options), ignore_case=options.ignore_case)
@@ -106,15 +114,11 @@ def _run(options: Options) -> None:
     """Run a ready-made job."""
     job = all_jobs()[options.job]
     arguments = _arguments(job, options.settings)
-    result = job(build_session(), options.folder, **arguments)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        _show(result)
+    _deliver(job(build_session(), options.folder, **arguments), options.output)
 
 
 def _parser() -> argparse.ArgumentParser:
-    place, files, run, case, strict, clock = (argparse.ArgumentParser(add_help=False) for _ in range(6))
+    place, files, run, case, strict, silver, result = (argparse.ArgumentParser(add_help=False) for _ in range(7))
     place.add_argument("warehouse", help="the folder that holds the layers")
     place.add_argument("--catalog-prefix", help="also name each table in Spark's catalog, as PREFIXlayer.table")
     files.add_argument("sources", help="a folder with one subfolder of delimited files per source")
@@ -123,7 +127,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--run-id", help="a name for the run; give that of a failed run to resume it")
     case.add_argument("--ignore-case", action="store_true", help="match keys and country codes in any case")
     strict.add_argument("--unique-products", action="store_true", help="fail if a product would multiply lines")
-    clock.add_argument("--run-time", type=_instant, help="an ISO time, in UTC if it has no zone; now by default")
+    silver.add_argument("--run-time", type=_instant, help="an ISO time, in UTC if it has no zone; now by default")
+    silver.add_argument("--at-once", action="store_true", help="load the silver tables side by side, not in order")
+    result.add_argument("--output", help="a new folder for the whole result; without it, the first rows are shown")
 
     parser = argparse.ArgumentParser(prog="smelthouse", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -133,10 +139,11 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    add("refresh", _refresh, place, files, run, case, strict, clock)
+    add("refresh", _refresh, place, files, run, case, strict, silver)
     add("bronze", _bronze, place, files, run)
-    add("silver", _silver, place, run, case, clock).set_defaults(unique_products=False)
+    add("silver", _silver, place, run, case, silver).set_defaults(unique_products=False)
     add("gold", _gold, place, run, case, strict)
+    add("damaged", _damaged, files, result)
     add("views", _views, place, case)
     merge = add("merge", _merge, place)
     merge.add_argument("feeds", help="a folder with <feed>.parquet for each of the three feeds")
@@ -149,11 +156,10 @@ def _parser() -> argparse.ArgumentParser:
     add("report", _report, place).add_argument("run_id")
     add("unused", _unused, place)
     add("jobs", _jobs)
-    job = add("run", _run)
+    job = add("run", _run, result)
     job.add_argument("job", choices=all_jobs(), metavar="job")
     job.add_argument("folder", help="a folder of Parquet extracts or, for the analyses, a refreshed warehouse")
     job.add_argument("settings", nargs="*", metavar="name=value", help="parameters of the job, as `jobs` lists them")
-    job.add_argument("--output", help="a new folder for the whole result; without it, the first rows are shown")
     return parser
 
 
@@ -193,6 +199,13 @@ def _instant(text: str) -> datetime:
     return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
 
 
+def _deliver(result: DataFrame, folder: str | None) -> None:
+    if folder:
+        result.write.parquet(folder)
+    else:
+        _show(result)
+
+
 def _show_report(report: DataFrame) -> None:
     _show(report.orderBy("attempt", F.array_position(F.lit(list(LAYERS)), F.col("layer")), "step_no"))
 

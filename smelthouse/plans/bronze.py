@@ -4,13 +4,13 @@ Loading is `read_delimited` with the source's declared columns. It takes every l
 module lists the lines that it could not take as written.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smelthouse.functions.constants import constant
 from smelthouse.functions.fields import PARSED_TYPES, parse_field
-from smelthouse.operators.frames import with_column_once
-from smelthouse.sources.delimited import FIELDS, STANDARD, Dialect, is_filled, split_fields
+from smelthouse.operators.frames import union_labelled, with_column_once
+from smelthouse.sources.delimited import FIELDS, STANDARD, Dialect, is_filled, read_lines, split_fields
 from smelthouse.sources.schemas import SOURCES, Columns
 
 WARNING_COLUMNS: Columns = {
@@ -24,10 +24,18 @@ WARNING_COLUMNS: Columns = {
 }
 
 
-def line_warnings(lines: DataFrame, dialect: Dialect = STANDARD) -> DataFrame:
-    """The numbered lines that have too few or too many fields, or a field that does not fit its type."""
-    if dialect.header:
-        lines = lines.where(F.col("line_no") > 1)
+def export_warnings(lines: DataFrame, dialect: Dialect = STANDARD) -> DataFrame:
+    """The lines of an export that have too few or too many fields, or a field that does not fit its type."""
+    return _warnings(lines.where(F.col("line_no") > 1) if dialect.header else lines, dialect)
+
+
+def file_warnings(spark: SparkSession, source_folder: str, dialect: Dialect = STANDARD) -> DataFrame:
+    """The same for the files of a load. Their lines are not numbered, as no task reads a long file from its start."""
+    lines = {name: read_lines(spark.read, f"{source_folder}/{name}", dialect) for name in SOURCES}
+    return _warnings(union_labelled("source_name", lines), dialect)
+
+
+def _warnings(lines: DataFrame, dialect: Dialect) -> DataFrame:
     fields = split_fields(lines.where(F.col("source_name").isin(*SOURCES)), dialect)
     layout = _layouts()[F.col("source_name")]
 
@@ -42,7 +50,8 @@ def line_warnings(lines: DataFrame, dialect: Dialect = STANDARD) -> DataFrame:
         F.array_join(F.filter(layout, is_unreadable)["name"], ",").alias("bad_columns"),
     )
     judged = with_column_once(fields, "verdict", verdict).select("*", "verdict.*")
-    return judged.where("field_count != expected_fields OR bad_columns != ''").select(*WARNING_COLUMNS)
+    damaged = judged.where("field_count != expected_fields OR bad_columns != ''")
+    return damaged.select(*(name for name in WARNING_COLUMNS if name in damaged.columns))
 
 
 def _layouts() -> Column:

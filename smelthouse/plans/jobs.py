@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from smelthouse.operators.profile import profile_columns
 from smelthouse.plans import gold
-from smelthouse.plans.bronze import WARNING_COLUMNS, line_warnings
+from smelthouse.plans.bronze import WARNING_COLUMNS, export_warnings
 from smelthouse.plans.gold import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, GOLD_COLUMNS
 from smelthouse.plans.model import SNAPSHOT_TIME, Model, StoredModel
 from smelthouse.plans.refresh import DAMAGED_LINES, load_bronze, load_gold, load_silver, refresh
-from smelthouse.plans.runs import TOTAL
+from smelthouse.plans.runs import TOTAL, report_table
 from smelthouse.plans.silver import CASE_BLIND_RULES, SILVER_COLUMNS, label_of
 from smelthouse.plans.views import VIEW_LAYER, WIDE_SALES, define_star_views
 from smelthouse.session import side_by_side
@@ -33,9 +33,7 @@ from smelthouse.storage.warehouse import Warehouse
 
 def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh all layers from the exported files, and return the fact with attributes of both dimensions."""
-    warehouse = Warehouse.scratch(spark)
-    refresh(warehouse, restore_files(read_extract(spark, data_dir, EXPORT_LINES)), SNAPSHOT_TIME)
-    stored = StoredModel(warehouse)
+    stored = StoredModel(_refreshed(spark, data_dir))
     return gold.widen_fact(
         stored.fact_sales,
         stored.dim_products.select("product_key", "product_number", "category"),
@@ -45,8 +43,7 @@ def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh all layers from the exported files, and return each table's rows and what its load found amiss."""
-    folder = restore_files(read_extract(spark, data_dir, EXPORT_LINES))
-    steps = refresh(Warehouse.scratch(spark), folder, SNAPSHOT_TIME).where(F.col("table_name") != TOTAL)
+    steps = report_table(_refreshed(spark, data_dir)).read().where(F.col("table_name") != TOTAL)
     findings = (F.col("findings")[name].alias(name) for name in (DAMAGED_LINES, *gold.LOOKUP_FLAGS))
     return steps.select("layer", "table_name", "rows_written", *findings)
 
@@ -77,7 +74,7 @@ def bronze_load_verbatim(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_load_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the exported lines that a load cannot take as written, for the sender to correct."""
     table = Warehouse.scratch(spark).table("audit", "load_warnings", WARNING_COLUMNS)
-    return table.replace(line_warnings(read_extract(spark, data_dir, EXPORT_LINES))).read()
+    return table.replace(export_warnings(read_extract(spark, data_dir, EXPORT_LINES))).read()
 
 
 def silver_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,11 +150,17 @@ def sales_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load silver, define the star schema as views over it, and read them as one wide table."""
     model = Model.of_extracts(spark, data_dir)
     warehouse = Warehouse.scratch(spark, catalog_prefix=f"scratch_{uuid.uuid4().hex[:12]}_")
-    load_silver(warehouse, model.run_time, bronze=model.bronze)
+    load_silver(warehouse, model.run_time, bronze=model.bronze, at_once=True)
     define_star_views(warehouse)
     return spark.table(warehouse.sql_name(VIEW_LAYER, WIDE_SALES))
 
 
+def _refreshed(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse = Warehouse.scratch(spark)
+    refresh(warehouse, restore_files(read_extract(spark, data_dir, EXPORT_LINES)), SNAPSHOT_TIME, silver_at_once=True)
+    return warehouse
+
+
 def _published_bronze(spark: SparkSession, data_dir: str, name: str, dialect: Dialect = STANDARD) -> DataFrame:
     folder = restore_files(read_extract(spark, data_dir, EXPORT_LINES), [name])
     rows = read_delimited(spark, f"{folder}/{name}", SOURCES[name], dialect)

@@ -73,9 +73,11 @@ class Warehouse:
         live = table.version()
         if live is None:
             raise TableNotFound(table.location)
-        if live.folders:
-            query = f"SELECT * FROM parquet.`{table.location}/data/{{{','.join(live.folders.values())}}}`"
+        if self._temporary_views:
+            table.read(version=live).createOrReplaceTempView(self.sql_name(layer, name))
+        elif live.folders:
+            folders = ",".join(live.folders.values())
+            self.define_view(layer, name, f"SELECT * FROM parquet.`{table.location}/data/{{{folders}}}`")
         else:
             nulls = (f"CAST(NULL AS {kind}) AS `{column}`" for column, kind in live.columns.items())
-            query = f"SELECT {', '.join(nulls)} WHERE false"
-        self.define_view(layer, name, query)
+            self.define_view(layer, name, f"SELECT {', '.join(nulls)} WHERE false")
