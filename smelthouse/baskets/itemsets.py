@@ -4,9 +4,9 @@ Orders of every size count, and three things keep the work in bounds without cha
 
 - Sets grow one product at a time, and only from smaller sets that are themselves frequent.
 - Products are numbered rarest first, so a best seller ends sets and hardly ever starts one.
-- A set that needs t orders occurs in at least one beyond the t - 1 largest. So the giant orders among those
-  produce no candidates. Each product has a bit for each giant that holds it, and the giants that hold a set
-  are counted from the bits that its products share.
+- The 63 largest orders are giants. Each product has a bit for each giant that holds it, and the giants that hold
+  a set are counted from the bits that its products share. A set that needs t orders lies in an ordinary order or
+  in t giants. So a giant only has to propose sets of those of its products that t - 1 larger giants hold too.
 """
 
 import math
@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from smelthouse.functions.constants import constant
 from smelthouse.operators.frames import union_all
 from smelthouse.operators.joins import Dimension, lookup
 from smelthouse.operators.ordering import surrogate_key
@@ -63,7 +64,7 @@ def product_bundles(lines: DataFrame, largest: int = 4, fewest_orders: int = 5,
 
 
 class _Baskets:
-    """`items` has a row for each `order` but the giants and each frequent product in it, numbered as `item`."""
+    """`items` has a row for each `order` and each product, numbered as `item`, from which it proposes sets."""
 
     def __init__(self, lines: DataFrame, fewest_orders: int, one_order_in: float = math.inf):
         contents = lines.select(F.col("order_number").alias("order"), F.col("product_number").alias("number"))
@@ -72,21 +73,23 @@ class _Baskets:
         self.order_count = sizes.count()
         self._needed = max(fewest_orders, math.ceil(self.order_count / one_order_in))
 
-        largest = sizes.orderBy(F.desc("count"), "order").take(min(self._needed - 1, _GIANT_BITS))
+        largest = sizes.orderBy(F.desc("count"), "order").take(_GIANT_BITS)
         self._giants = [row["order"] for row in largest]
-        is_giant = F.col("order").isin(self._giants)
-        giant_no = F.array_position(F.lit(self._giants).cast("array<string>"), F.col("order")).cast("int")
-        bit = F.when(is_giant, F.call_function("shiftleft", F.lit(1).cast("bigint"), giant_no - 1)).otherwise(0)
+        self._is_giant = F.col("order").isin(self._giants)
+        giant_no = F.array_position(constant(self._giants, "array<string>"), F.col("order")).cast("int")
+        bit = F.when(self._is_giant, F.call_function("shiftleft", F.lit(1).cast("bigint"), giant_no - 1)).otherwise(0)
 
         products = contents.groupBy("number").agg(F.count("*").alias("orders"), F.bit_or(bit).alias("giants"))
         products = surrogate_key(products.where(F.col("orders") >= self._needed), ["orders", "number"], "item")
         self._products = Dimension.of(products.withColumn("product", F.struct("number", "orders")))
-        numbered = lookup(contents.where(~is_giant), self._products.select("number", "item"), ["number"], "inner")
-        self.items = numbered.select("order", "item")
+        numbered = lookup(contents, self._products.select("number", "item", "giants"), ["number"], "inner")
+        larger_giants = F.bit_count(F.col("giants").bitwiseAND(bit - 1))
+        self.items = numbered.where(~self._is_giant | (larger_giants >= self._needed - 1)).select("order", "item")
 
     def frequent(self, candidates: DataFrame, members: Sequence[str]) -> Dimension:
         """The sets with enough orders, and their `order_count`, from one candidate row per set and order."""
-        counted = candidates.groupBy(*members).count().where(F.col("count") + len(self._giants) >= self._needed)
+        counted = candidates.groupBy(*members).agg(F.count_if(~self._is_giant).alias("count"))
+        counted = counted.where(F.col("count") + len(self._giants) >= self._needed)
         counted = counted if self._products.fits_broadcast else checkpoint(counted)
         sets = counted.withColumn("shared", F.lit(2**_GIANT_BITS - 1))
         for member in members:

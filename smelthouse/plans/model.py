@@ -133,16 +133,22 @@ class Model:
 class StoredModel(Model):
     """The same DataFrames, read from the published tables of a warehouse instead of being derived.
 
-    The gold tables are opened at once, so their keys fit each other even if a refresh follows. `rules` should
-    be those that the warehouse was loaded with.
+    The dimensions are those of the run that wrote the live fact, so the keys fit even while a refresh is switching
+    the three tables, or has died between them. `rules` should be those that the warehouse was loaded with.
     """
 
     def __init__(self, warehouse: Warehouse, rules: Rules = CURRENT_RULES):
         super().__init__(warehouse.reader("bronze"), datetime.now(UTC), rules)
-        self._read_silver, read_gold = warehouse.reader("silver"), warehouse.reader("gold")
+        self._read_silver = warehouse.reader("silver")
+        run_id = warehouse.table("gold", gold.FACT_SALES).label("run_id")
+
+        def read_gold(name: str) -> DataFrame:
+            table = warehouse.table("gold", name)
+            return table.read(version=table.last_version_labelled("run_id", run_id))
+
+        self.fact_sales = read_gold(gold.FACT_SALES)
         self.dim_customers = self.customers = read_gold(gold.DIM_CUSTOMERS)
         self.dim_products = self.products = read_gold(gold.DIM_PRODUCTS)
-        self.fact_sales = read_gold(gold.FACT_SALES)
         self.customer_ids = self.customers.select("customer_id")
         self.customer_keys = self.customers.select("customer_key", "customer_id")
         self.customer_countries = self.customers.select("customer_id", "country")

@@ -59,7 +59,14 @@ class Table:
     def version(self) -> Version | None:
         """The live version, or None for a table that was never published."""
         path = self._files.last_matching(f"{self.location}/versions/*.json")
-        return Version(**json.loads(self._files.read_text(path))) if path else None
+        return self._version_at(path) if path else None
+
+    def last_version_labelled(self, name: str, value: str | int | None) -> Version:
+        """The latest version, live or not, whose label `name` has this value."""
+        for path in reversed(self._files.matching(f"{self.location}/versions/*.json")):
+            if (version := self._version_at(path)).labels.get(name) == value:
+                return version
+        raise TableNotFound(f"{self.location} has no version with {name} {value!r}")
 
     def label(self, name: str) -> str | int | None:
         """A label of the live version, or None."""
@@ -129,6 +136,9 @@ class Table:
         folders = self._files.matching(f"{self.location}/data/*")
         return [folder for folder in folders if folder.rpartition("/")[2] not in used]
 
+    def _version_at(self, path: str) -> Version:
+        return Version(**json.loads(self._files.read_text(path)))
+
     def _checked_columns(self, rows: DataFrame, live: Version | None) -> Columns:
         found = {name: type_name for name, type_name in rows.dtypes if name != PART}
         wanted = self._columns or (live.columns if live else found)

@@ -24,6 +24,15 @@ def test_two_orders_that_hold_the_whole_catalogue_add_to_every_count(spark):
     assert_rows(pairs.drop("lift"), [(*couple, 3, 3, 3) for couple in couples])
 
 
+def test_many_giant_orders_yield_the_pairs_that_only_they_hold(spark):
+    shared, orders = ["A", "B", "C"], {}
+    for giant in range(6):
+        own = [f"P{giant}-{number}" for number in range(10_000)]
+        orders |= {f"giant {giant}": [*own, *shared[: giant // 2 + 1]], f"repeat of giant {giant}": own}
+        orders |= {product: [product] for product in own}
+    assert_rows(product_pairs(as_lines(spark, orders)).drop("lift"), [("A", "B", 4, 6, 4)])
+
+
 @pytest.mark.parametrize("fewest_orders, one_order_in", [(1, 5000), (2, 2)])
 def test_bundles_equal_brute_force_from_the_lowest_to_a_high_threshold(spark, fewest_orders, one_order_in):
     chance = random.Random(4)
