@@ -29,9 +29,10 @@ def repeat_purchase_model(spark: SparkSession, data_dir: str, cutoff: date = CUT
     return predict_repeat_purchases(Model.open(spark, data_dir).lines, cutoff).withColumnsRenamed(_SOURCE_NAMES)
 
 
-def demand_forecast(spark: SparkSession, data_dir: str, year: int = LAST_DAY.year) -> DataFrame:
-    """A year of monthly units per category, forecast from the four years before, beside what was sold."""
-    return forecast_demand(Model.open(spark, data_dir).star(["category"]), year)
+def demand_forecast(spark: SparkSession, data_dir: str, year: int = LAST_DAY.year, history_years: int = 4) -> DataFrame:
+    """A year of monthly units per category, forecast from the years before, beside what was sold."""
+    period = date(year - history_years, 1, 1), date(year, 12, 31)
+    return forecast_demand(Model.open(spark, data_dir).star(["category"], period=period), year, history_years)
 
 
 def product_line_imputation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ def overlay(rows: DataFrame, newer: Dimension, keys: Sequence[str]) -> DataFrame
 
 
 class PartedTable:
-    """A table in which the expression `part` says where each row is kept. Its values must fit in a list."""
+    """A table in which the expression `part` says where each row is kept. Parts are few enough to list."""
 
     def __init__(self, table: Table, part: Column, labels: Labels | None = None):
         self.table = table

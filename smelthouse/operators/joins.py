@@ -17,6 +17,7 @@ from smelthouse.storage.scratch import checkpoint
 
 # Spark holds its broadcast threshold against compressed file sizes, and `lookup` against plain values.
 _COMPRESSION_RATIO = 8
+_LARGEST_BROADCAST = 512 * 2**20
 _BYTES_PER_VALUE = 16
 _VARIABLE_SIZE = (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)
 
@@ -76,6 +77,8 @@ def lookup(
     shuffled. If it is large but the rows are few, as in a batch of a feed, it is first cut down to their keys.
     Otherwise both sides are shuffled, with the hot keys of `rows` split into lanes. Counting the rows takes a
     pass over their keys; `skew_like` can name a cheaper DataFrame with the same keys for it.
+
+    Filter `rows` before the lookup. Spark still prunes unused columns through the lanes, but moves no filter.
     """
     keys = list(keys)
     if isinstance(dimension, DataFrame):
@@ -141,4 +144,5 @@ def _broadcast_limit(spark: SparkSession) -> int:
     """The most bytes to broadcast; negative if the session has broadcasts switched off."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
-    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit) * _COMPRESSION_RATIO
+    threshold = int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+    return min(threshold * _COMPRESSION_RATIO, _LARGEST_BROADCAST)

@@ -108,8 +108,10 @@ class Model:
         dimensions = side_by_side(spark, lambda: self.dim_products, lambda: self.customer_keys)
         return gold.FactKeys(*dimensions, ignore_case=self.rules.ignore_case)
 
-    def star(self, product: Sequence[str] = (), customer: Sequence[str] = ()) -> DataFrame:
-        """The `lines` with the named columns of each dimension, joined without going through the keys.
+    def star(
+        self, product: Sequence[str] = (), customer: Sequence[str] = (), period: tuple[date, date] | None = None
+    ) -> DataFrame:
+        """The `lines`, or those ordered in `period`, with the named columns of each dimension. No key is numbered.
 
         Naming product columns repeats lines as the fact does. All named columns are null where the dimension
         lacks the row; that goes for `product_number` and `customer_id` too, if they are named.
@@ -123,10 +125,10 @@ class Model:
             sides.append((F.col("customer_id"), customers, customer))
         dimensions = Dimension.of_each(*(table.select(key.alias("_key"), *columns) for key, table, columns in sides))
 
-        wide = self.lines
+        wide = lines = self.lines.where(F.col("order_date").between(*period)) if period else self.lines
         for (key, _, columns), dimension in zip(sides, dimensions):
             keyed = wide.withColumn("_key", key).drop(*columns)
-            wide = lookup(keyed, dimension, ["_key"], skew_like=self.lines.withColumn("_key", key)).drop("_key")
+            wide = lookup(keyed, dimension, ["_key"], skew_like=lines.withColumn("_key", key)).drop("_key")
         return wide
 
 

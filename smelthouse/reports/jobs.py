@@ -29,7 +29,8 @@ def monthly_sales_trend(
     spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
 ) -> DataFrame:
     """Monthly revenue per category, with year to date, moving average and the ratio to a year before."""
-    return revenue_trend(Model.open(spark, data_dir).star(["category"]), first_day, last_day)
+    period = first_day, last_day
+    return revenue_trend(Model.open(spark, data_dir).star(["category"], period=period), *period)
 
 
 def sales_by_demographics(spark: SparkSession, data_dir: str) -> DataFrame:

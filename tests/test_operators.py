@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from smelthouse.operators.components import connected_components
-from smelthouse.operators.joins import DuplicateKey, lookup, lookup_as_of, require_unique
+from smelthouse.operators.joins import Dimension, DuplicateKey, lookup, lookup_as_of, require_unique
 from smelthouse.operators.ordering import exact_percentiles, running_total, surrogate_key
 from smelthouse.operators.pairs import one_edit_apart, tiled_pairs
 from smelthouse.operators.periods import change_periods, with_validity_end
@@ -52,6 +52,11 @@ def test_lookup_broadcasts_by_measured_size_not_by_row_count(spark, dimension):
         assert "Broadcast" not in plan(lookup(skewed(spark), wide, ["key"]))
 
 
+def test_no_setting_makes_lookup_broadcast_a_gigabyte(spark, dimension):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4g"}):
+        assert not Dimension(dimension, row_count=2**26, column_bytes={"key": 2**30}).fits_broadcast
+
+
 @pytest.mark.parametrize("hot_key", ["7L", "NULL"])
 def test_lookup_splits_identical_rows_of_a_hot_key(spark, dimension, as_if_large, hot_key):
     rows = skewed(spark, hot_key).drop("id")
