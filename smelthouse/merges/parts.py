@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from smelthouse.functions.dates import month_start
 from smelthouse.operators.joins import Dimension, lookup
+from smelthouse.session import lasting_partitions
 from smelthouse.storage.table import PART, Labels, Table
 
 _HASH_PARTS = "hash_parts"
-_FEWEST_HASH_PARTS = 8
 
 
 def overlay(rows: DataFrame, newer: Dimension, keys: Sequence[str]) -> DataFrame:
@@ -35,9 +35,9 @@ class PartedTable:
     def by_hash(cls, table: Table, key: str) -> "PartedTable":
         """For a table whose changes have no locality.
 
-        A new table gets one part per core of the cluster. It keeps that number, in a label, on any later cluster.
+        A new table gets as many parts as suit the cluster. It keeps that number, in a label, on any later cluster.
         """
-        count = table.label(_HASH_PARTS) or max(table.spark.sparkContext.defaultParallelism, _FEWEST_HASH_PARTS)
+        count = table.label(_HASH_PARTS) or lasting_partitions(table.spark)
         return cls(table, F.pmod(F.xxhash64(key), F.lit(count)).cast("string"), {_HASH_PARTS: count})
 
     def read(self, parts: Sequence[str] | None = None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""A Spark session with the settings that suit these jobs, and a way to keep it busy. No result depends on either."""
+"""A Spark session with the settings that suit these jobs, and how to spread work over it. No result depends on this."""
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -35,12 +35,27 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on this machine alone."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks a shuffle has at most, and so how many ways it can pay to split a hot key."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def lasting_partitions(spark: SparkSession) -> int:
+    """How many partitions to give what keeps that number for good, such as the state of a stream.
+
+    That is one per core. But executors may join a cluster later, so there the cores count only if
+    `spark.default.parallelism` states them, and the shuffle partitions stand in otherwise.
+    """
+    cores_are_known = is_local(spark) or spark.sparkContext.getConf().contains("spark.default.parallelism")
+    return spark.sparkContext.defaultParallelism if cores_are_known else shuffle_partitions(spark)
+
+
 def side_by_side(spark: SparkSession, *work: Callable[[], Result]) -> list[Result]:
     """Submit independent Spark work at once, so that a small table does not leave the cluster idle.
 

@@ -8,6 +8,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from smelthouse.session import is_local
+
 _SETTING = "spark.checkpoint.dir"
 
 
@@ -27,7 +29,7 @@ def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"set {_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="smelthouse-")
     if context.getCheckpointDir() is None:

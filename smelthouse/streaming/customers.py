@@ -14,7 +14,7 @@ from smelthouse.sources.schemas import CUSTOMERS, RECEIVED, SOURCES, Columns
 from smelthouse.storage.scratch import checkpoint
 from smelthouse.storage.table import PART, Labels
 from smelthouse.storage.warehouse import Warehouse
-from smelthouse.streaming.sinks import batch_name, fold_earlier_batches, start, upsert_into
+from smelthouse.streaming.sinks import batch_name, fold_earlier_batches, start, start_stateful, upsert_into
 
 LATEST_COLUMNS: Columns = {**SOURCES[CUSTOMERS], "record_count": "bigint"}
 ARRIVAL_COLUMNS: Columns = {"sls_cust_id": "bigint", "customer_received_at": "timestamp_ntz"}
@@ -39,7 +39,7 @@ class LatestCustomers:
             .select("best.*", "record_count")
             .select(*customer_columns(), "record_count")
         )
-        return start(upsert_into(self.rows, latest, ["cst_id"]), self._warehouse, "latest_customers", every)
+        return start_stateful(upsert_into(self.rows, latest, ["cst_id"]), self._warehouse, "latest_customers", every)
 
 
 class CustomerWait:

@@ -11,7 +11,7 @@ from smelthouse.sources.schemas import RECEIVED, SALES, SOURCES
 from smelthouse.storage.table import Table
 from smelthouse.storage.warehouse import Warehouse
 from smelthouse.streaming.inputs import file_stream
-from smelthouse.streaming.sinks import AppendOnlyTable, append_into, start
+from smelthouse.streaming.sinks import AppendOnlyTable, append_into, start, start_stateful
 
 BRONZE_LINES = AppendOnlyTable("bronze", "streamed_order_lines", {"file_name": "string", **SOURCES[SALES]})
 SILVER_LINES = AppendOnlyTable("silver", "streamed_order_lines", {"file_name": "string", **SILVER_COLUMNS[SALES]})
@@ -59,4 +59,4 @@ def append_first_copies(warehouse: Warehouse, feed: DataFrame, every: str | None
     """
     seen = feed.withColumn("batch_time", F.current_timestamp()).groupBy(*SOURCES[SALES])
     new = seen.agg((F.min("batch_time") == F.max("batch_time")).alias("is_new")).where("is_new").drop("is_new")
-    return start(append_into(distinct_lines(warehouse), new).outputMode("update"), warehouse, "sales_dedupe", every)
+    return start_stateful(append_into(distinct_lines(warehouse), new), warehouse, "sales_dedupe", every)

@@ -2,17 +2,22 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from smelthouse.merges.parts import PartedTable
+from smelthouse.session import lasting_partitions
 from smelthouse.sources.schemas import Columns, ddl
 from smelthouse.storage.table import PART, Table
 from smelthouse.storage.warehouse import Warehouse
 from smelthouse.streaming.inputs import file_stream
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_CHANGING_PARTITIONS = Lock()
+
 
 @dataclass(frozen=True)
 class AppendOnlyTable:
@@ -77,11 +82,28 @@ def fold_earlier_batches(table: Table, number: int, every: int = 100) -> None:
 def upsert_into(table: PartedTable, aggregates: DataFrame, keys: Sequence[str]) -> DataStreamWriter:
     """A writer that puts the groups which a batch changed into `table`. A batch run twice writes the same."""
     table.table.create()
-    writer = aggregates.writeStream.outputMode("update")
-    return writer.foreachBatch(lambda rows, number: table.upsert(rows, keys, batch_name(number)))
+    return aggregates.writeStream.foreachBatch(lambda rows, number: table.upsert(rows, keys, batch_name(number)))
 
 
 def start(writer: DataStreamWriter, warehouse: Warehouse, name: str, every: str | None) -> StreamingQuery:
     """Run a batch at intervals of `every`, such as '1 minute'. Without it, catch up once and stop."""
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", warehouse.path("progress", name)).start()
+
+
+def start_stateful(
+    writer: DataStreamWriter, warehouse: Warehouse, name: str, every: str | None, partitions: int | None = None
+) -> StreamingQuery:
+    """Like `start`, for an aggregation. Its state gets `partitions` when it first runs, by default one per core.
+
+    Every batch commits each partition of the state, and Spark never merges small ones, so the generous number
+    that suits batch shuffles would be wasteful. Spark takes it from the session, which is put back afterwards.
+    """
+    spark = warehouse.spark
+    with _CHANGING_PARTITIONS:
+        usual = spark.conf.get(_PARTITIONS)
+        spark.conf.set(_PARTITIONS, partitions or lasting_partitions(spark))
+        try:
+            return start(writer.outputMode("update"), warehouse, name, every)
+        finally:
+            spark.conf.set(_PARTITIONS, usual)

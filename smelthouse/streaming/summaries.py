@@ -15,7 +15,7 @@ from smelthouse.plans.silver import SALES_DATES, sales_columns
 from smelthouse.sources.schemas import RECEIVED, Columns
 from smelthouse.storage.scratch import checkpoint
 from smelthouse.storage.warehouse import Warehouse
-from smelthouse.streaming.sinks import batch_name, start, upsert_into
+from smelthouse.streaming.sinks import batch_name, start, start_stateful, upsert_into
 
 BOOKING_COLUMNS: Columns = {
     "sls_ord_num": "string",
@@ -88,6 +88,8 @@ class FeedQuality:
     their state stays tiny, and a line that comes late still counts.
     """
 
+    _STATE_PARTITIONS = 4
+
     def __init__(self, warehouse: Warehouse, length: str = "24 hours", slide: str = "6 hours"):
         table = warehouse.table("audit", "feed_quality", QUALITY_COLUMNS)
         self.rows = PartedTable.by_month(table, F.col("window_start").cast("date"))
@@ -108,4 +110,4 @@ class FeedQuality:
             (F.count_if("repaired") / F.count("*")).alias("repaired_share"),
         )
         writer = upsert_into(self.rows, windows.select(*QUALITY_COLUMNS), ["window_start"])
-        return start(writer, self._warehouse, "feed_quality", every)
+        return start_stateful(writer, self._warehouse, "feed_quality", every, self._STATE_PARTITIONS)

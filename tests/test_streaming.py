@@ -75,11 +75,15 @@ def test_daily_sales_take_stale_and_split_deliveries(spark, warehouse, model, od
     assert_as_stated(daily.rows.read(), odd_dir, "stream_daily_sales")
 
 
-def test_quality_windows_take_late_lines(spark, warehouse, model, odd_dir):
+def test_quality_windows_take_late_lines_and_keep_their_state_in_few_partitions(spark, warehouse, model, odd_dir):
     quality = FeedQuality(warehouse)
     replay(spark, shuffled(model, SALES_FEED), crashing(warehouse, quality.start))
     assert_as_stated(quality.rows.read(), odd_dir, "stream_feed_quality")
 
+    state = Path(warehouse.path("progress", "feed_quality").removeprefix("file:"), "state", "0")
+    assert len(list(state.glob("[0-9]*"))) == 4
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
 
 def test_a_line_waits_until_its_customer_arrives_or_its_time_is_over(spark, warehouse, tmp_path):
     wait = CustomerWait(warehouse, known=spark.range(1, 2).toDF("customer_id"))
