@@ -2,12 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smelthouse.operators.joins import lookup
 from smelthouse.storage.scratch import checkpoint
 
+# Deleting each character in turn takes the square of a text's length. From this length on, stretches are deleted.
+_LONG_TEXT = 256
+_STRETCHES = 64
+
 
 def tiled_pairs(rows: DataFrame, group: Sequence[str], item: str, block_size: int = 128) -> DataFrame:
     """The `group` columns, `first` and `second`, for every two items of a group with `first` < `second`.
@@ -39,12 +43,13 @@ def one_edit_apart(rows: DataFrame, block: Sequence[str], text: str, identifier:
     one edit apart only if deleting at most one character from each makes them equal, so each row is filed
     under all its deletions, and only rows that share one are compared. That misses nothing.
     """
-    whole = F.col(text)
-
-    def without(position):
-        return F.xxhash64(*block, F.concat(F.left(whole, position), F.substr(whole, position + 2)))
-
-    deletions = F.array_distinct(F.transform(F.sequence(F.lit(0), F.length(whole)), without))
+    length, nothing = F.length(text), F.array().cast("array<bigint>")
+    by_character = _without_each_character(block, text)
+    by_stretch = F.concat(*(_without_each_stretch(block, text, shorter) for shorter in (length, length - 1)))
+    deletions = F.array_union(
+        F.when(length <= _LONG_TEXT, by_character).otherwise(nothing),
+        F.when(length >= _LONG_TEXT, by_stretch).otherwise(nothing),
+    )
     filed = rows.select(identifier, F.explode(deletions).alias("deletion"))
     shared = checkpoint(lookup(filed, filed.groupBy("deletion").count().where("count > 1"), ["deletion"], "semi"))
 
@@ -52,3 +57,25 @@ def one_edit_apart(rows: DataFrame, block: Sequence[str], text: str, identifier:
     for side in ("first", "second"):
         candidates = lookup(candidates, rows.select(identifier, text).toDF(side, f"{side}_text"), [side])
     return candidates.where(F.levenshtein("first_text", "second_text", 1) == 1).select("first", "second")
+
+
+def _without_each_character(block: Sequence[str], text: str) -> Column:
+    """Hashes of the text with one character deleted, and of the whole text."""
+
+    def without(position: Column) -> Column:
+        return F.xxhash64(*block, F.concat(F.left(text, position), F.substr(text, position + 2)))
+
+    return F.transform(F.sequence(F.lit(0), F.length(text)), without)
+
+
+def _without_each_stretch(block: Sequence[str], text: str, shorter: Column) -> Column:
+    """Hashes of all that precedes and follows each stretch, for a pair whose `shorter` text has that length.
+
+    What follows is counted from the end, so it is the same in both texts for the stretch that holds their edit.
+    """
+    width = F.ceil(shorter / _STRETCHES).cast("int")
+
+    def without(start: Column) -> Column:
+        return F.xxhash64(*block, shorter, F.left(text, start), F.right(text, shorter - start - width))
+
+    return F.transform(F.sequence(F.lit(0), shorter, width), without)

@@ -30,6 +30,11 @@ def noise(salt: int, values: int):
     return F.nullif(F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(values)), F.lit(0)).cast("int")
 
 
+def is_one_edit(one, other):
+    same = next((i for i, (a, b) in enumerate(zip(one, other)) if a != b), min(len(one), len(other)))
+    return any(one[same + i :] == other[same + j :] for i, j in ((1, 1), (1, 0), (0, 1)))
+
+
 @pytest.fixture
 def dimension(spark):
     """Keys below 500 with every tenth listed twice, and a null key."""
@@ -165,16 +170,26 @@ def test_one_edit_apart_finds_exactly_the_pairs_that_brute_force_finds(spark):
     words += ["a" * 3000 + ending for ending in ("", "b", "bb", "ba")]
     rows = [(number, number % 2, word) for number, word in enumerate(words)]
 
-    def is_one_edit(one, other):
-        same = next((i for i, (a, b) in enumerate(zip(one, other)) if a != b), min(len(one), len(other)))
-        return any(one[same + i :] == other[same + j :] for i, j in ((1, 1), (1, 0), (0, 1)))
-
     assert_rows(
         one_edit_apart(spark.createDataFrame(rows, "id bigint, block int, word string"), ["block"], "word", "id"),
         [(a[0], b[0]) for a, b in combinations(rows, 2) if a[1] == b[1] and is_one_edit(a[2], b[2])],
     )
 
 
+def test_one_edit_apart_misses_no_edit_of_a_long_text_and_is_not_held_up_by_a_huge_one(spark):
+    chance = random.Random(6)
+    words = {"z" * 1_000_000}
+    for length in (254, 255, 256, 257, 320, 321):
+        word = "".join(chance.choices("abc\U0001d538", k=length))
+        for place in (0, 3, 4, 5, 100, length - 1, length):
+            words |= {word[:place] + new + word[place + cut :] for new in ("", "x") for cut in (0, 1)}
+    rows = [(number, 0, word) for number, word in enumerate(sorted(words))]
+    assert_rows(
+        one_edit_apart(spark.createDataFrame(rows, "id bigint, block int, word string"), ["block"], "word", "id"),
+        [(a[0], b[0]) for a, b in combinations(rows, 2) if is_one_edit(a[2], b[2])],
+    )
+
+
 def test_connected_components_of_a_long_chain_a_hub_and_random_edges(spark):
     chance = random.Random(3)
     chain = chance.sample(range(-150, 150), 300)
