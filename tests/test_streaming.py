@@ -1,9 +1,11 @@
 """Streams lose and double nothing when a batch runs twice, and do not depend on the order of arrival."""
 
+import os
 from datetime import datetime, timedelta
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from smelthouse.plans.model import Model
@@ -109,6 +111,33 @@ def test_a_line_waits_until_its_customer_arrives_or_its_time_is_over(spark, ware
     assert_rows(wait.rows.read().select("sls_cust_id", "status"), [*settled, (6, "expired")])
 
 
+def test_a_running_stream_works_off_a_backlog_in_batches_and_takes_a_file_that_is_years_old(spark, warehouse, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+
+    def land(name, *orders, written=None):
+        lines = ({"sls_ord_num": order, "received_at": datetime(2026, 1, 1)} for order in orders)
+        pq.write_table(extract(spark, SALES_FEED, *lines).toArrow(), tmp_path / name)
+        if written:
+            os.utime(tmp_path / name, (written.timestamp(), written.timestamp()))
+        (tmp_path / name).rename(inbox / name)
+
+    land("1.parquet", "A", "B")
+    land("2.parquet", "B", "C")
+    stream = sales.append_first_copies(warehouse, read_feed(spark, str(inbox), SALES_FEED, batch_bytes=1), "1 second")
+    try:
+        stream.processAllAvailable()
+        land("3.parquet", "A", "D", written=datetime(2001, 1, 1))
+        # The first wait can be ended by a listing of the inbox that began before the file landed.
+        for _ in range(2):
+            stream.processAllAvailable()
+    finally:
+        stream.stop()
+    table = sales.distinct_lines(warehouse)
+    assert_rows(table.read().select("sls_ord_num"), [("A",), ("B",), ("C",), ("D",)])
+    assert len(table.version().folders) == 3
+
+
 def test_old_batches_are_folded_in_tiers_and_the_last_can_still_run_again(spark, warehouse):
     table = warehouse.table("silver", "numbers", {"id": "bigint"})
     for number in [*range(7), 6]:
