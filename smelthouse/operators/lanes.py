@@ -26,15 +26,16 @@ class Lanes:
     row_count: int
 
     @classmethod
-    def measure(cls, rows: DataFrame, keys: Sequence[str]) -> "Lanes":
+    def measure(cls, rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> "Lanes":
         """Size the lanes in one pass over the key columns. Null is a key like any other.
 
         There are about two slots per shuffle partition, and a lane holds at most twice the rows of an average
         slot. That leaves ordinary slots with one lane, and adds at most half as many lanes as there are slots.
+        If the keys are counted already, `weight` names the column that says how many rows each stands for.
         """
         slots = min(max(2 * shuffle_partitions(rows.sparkSession), _FEWEST_SLOTS), _MOST_SLOTS)
         slot = F.pmod(F.xxhash64(*keys), F.lit(slots)).cast("int")
-        sizes = dict(rows.groupBy(slot).count().collect())
+        sizes = dict(rows.groupBy(slot).agg(F.sum(weight) if weight else F.count("*")).collect())
         row_count = sum(sizes.values())
         lane_rows = max(2 * row_count / slots, _SMALLEST_LANE)
         counts = [math.ceil(sizes.get(number, 1) / lane_rows) for number in range(slots)]

@@ -34,11 +34,15 @@ class Files:
             stream.close()
 
     def create_text(self, path: str, text: str) -> None:
+        """Like `create`, for UTF-8 text."""
+        self.create(path, text.encode())
+
+    def create(self, path: str, content: bytes) -> None:
         """Make a small file appear with all of its content at once. An existing file is an error."""
         draft = self._path(self._path(path).getParent(), f"_draft-{uuid.uuid4().hex}")
         stream = self._system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft.toString(), path)

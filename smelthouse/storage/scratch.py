@@ -8,9 +8,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from smelthouse.session import is_local
+from smelthouse.session import is_local, settings
 
 _SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -20,6 +21,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.toDF(*rows.columns).checkpoint()
 
 
+def scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like `checkpoint`, for rows that are many or wide.
+
+    They are written as Parquet, so they are compressed and later passes read only the columns that they need.
+    The shuffles that led to them are of no further use, and Spark is told to release those at once.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, purpose)
+    with settings(spark, _RELEASE_SHUFFLES):
+        rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new path in the shared folder, for files that only this job needs."""
     return f"{_shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"

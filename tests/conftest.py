@@ -5,10 +5,10 @@ from pathlib import Path
 
 import pytest
 
-from smelthouse.session import build_session
+from smelthouse.session import build_session, settings
 from smelthouse.storage.warehouse import Warehouse
 from tests.odd_tables import odd_tables
-from tests.support import AS_IF_LARGE, settings, write_tables
+from tests.support import AS_IF_LARGE, write_tables
 
 # The tests run many short queries, which the JVM's optimising compiler would only slow down.
 JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"

@@ -2,7 +2,6 @@
 
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
-from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -31,22 +30,6 @@ _ARROW_TYPES = {
 _FILES_PER_TABLE = 2
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]):
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def write_tables(folder: Path, tables: Mapping[str, Sequence[tuple]]) -> str:
     """Write a folder of extracts. Those that `tables` lacks are empty."""
     for name, columns in EXTRACTS.items():

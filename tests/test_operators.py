@@ -15,7 +15,8 @@ from smelthouse.operators.ordering import exact_percentiles, running_total, surr
 from smelthouse.operators.pairs import one_edit_apart, tiled_pairs
 from smelthouse.operators.periods import change_periods, with_validity_end
 from smelthouse.operators.ranking import first_per_key
-from tests.support import assert_rows, largest_task_share, plan, settings, tuples
+from smelthouse.session import settings
+from tests.support import assert_rows, largest_task_share, plan, tuples
 
 ROWS = 24_000
 

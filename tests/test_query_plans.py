@@ -6,8 +6,9 @@ from datetime import date
 import pytest
 
 from smelthouse.plans.model import Model
+from smelthouse.session import settings
 from smelthouse.sources.schemas import SALES
-from tests.support import plan, settings
+from tests.support import plan
 
 
 @pytest.fixture

@@ -9,12 +9,13 @@ from urllib.parse import unquote
 import pytest
 from pyspark.errors import AnalysisException
 
+from smelthouse.session import settings
 from smelthouse.sources.delimited import STANDARD, VERBATIM, Dialect, read_delimited, read_lines
 from smelthouse.sources.exports import restore_files
 from smelthouse.sources.extracts import read_extract
 from smelthouse.sources.feeds import batches_by_arrival
 from smelthouse.sources.schemas import EXPORT_LINES, SALES, SALES_FEED, SOURCES
-from tests.support import assert_rows, extract, plan, settings, tuples
+from tests.support import assert_rows, extract, plan, tuples
 
 # The JVM leaves a method of more bytes than this to its interpreter, which is many times slower.
 LONGEST_COMPILED_METHOD = 8000
