@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 
 from smelthouse.llm.arrays import Lists, combine
-from smelthouse.llm.words import COMMON_WORDS, LETTER_OR_DIGIT, HashIndex, Texts, byte_table
+from smelthouse.llm.words import COMMON_WORDS, LETTER_OR_DIGIT, NOT_SPACE, HashIndex, Texts, Words, byte_table
 
 STATISTICS = (
     "length",
@@ -15,7 +15,7 @@ STATISTICS = (
     "punctuation",
     "exclamations",
     "symbols",
-    "spaces",
+    "separators",
     "common_words",
     "short_words",
     "long_words",
@@ -36,7 +36,6 @@ _BYTE_KINDS = {
     "symbols": byte_table(
         lambda byte: byte.isascii() and not (byte.isalnum() or byte.isspace() or byte in _PUNCTUATION + _EXCLAMATIONS)
     ),
-    "spaces": byte_table(bytes.isspace),
 }
 _LINE_END = byte_table(lambda byte: byte == b"\n")
 _SHORT_WORD, _LONG_WORD = 3, 20
@@ -66,6 +65,7 @@ def text_statistics(array: pa.Array) -> np.ndarray:
         "length": np.log1p(hashes.sizes),
         "word_length": np.log1p(per_word(words.lengths)),
         "line_length": np.log1p(hashes.sizes / bytes_of(_LINE_END)),
+        "separators": _separator_share(texts, words),
         "common_words": per_word(_COMMON.holds(hashes.values)),
         "short_words": per_word(words.lengths <= _SHORT_WORD),
         "long_words": per_word(words.lengths >= _LONG_WORD),
@@ -78,6 +78,14 @@ def text_statistics(array: pa.Array) -> np.ndarray:
     return np.column_stack([measured[name] for name in STATISTICS])
 
 
+def _separator_share(texts: Texts, words: Words) -> np.ndarray:
+    """The share of what stands between spaces that holds no word, such as the bars and bullets of a menu."""
+    tokens = texts.words(NOT_SPACE).starts
+    is_bare = np.ones(len(tokens.values), bool)
+    is_bare[np.searchsorted(tokens.values, words.starts.values, side="right") - 1] = False
+    return tokens.where(is_bare).sizes / np.maximum(tokens.sizes, 1)
+
+
 def _earlier(lists: Lists, places: int) -> np.ndarray:
     """For each value, the one so many places before it in its list, or 0."""
     position = np.arange(len(lists.values)) - lists.bounds[lists.owners]

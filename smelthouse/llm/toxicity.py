@@ -14,21 +14,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smelthouse.llm.arrays import Lists, mix, sigmoid
+from smelthouse.llm.arrays import Lists, sigmoid
 from smelthouse.llm.batches import Values, map_batches, slices, with_text_columns
 from smelthouse.llm.training import bounded_sample, minimise
 from smelthouse.llm.words import LETTER_OR_DIGIT, HashIndex, Texts
 from smelthouse.storage.scratch import scratch_table
 
 # The first bytes of a word stand for its stem, which lets inflected forms share a weight.
-_STEM_BYTES = 5
-_TERMS_PER_WORD = 2
+_STEM_BYTES = (4, 5, 6)
+_TERMS_PER_WORD = 1 + len(_STEM_BYTES)
 
 # Texts shorter than this are treated as if padded with harmless words, so one word never makes a dense text.
 _TYPICAL_WORDS = 100
 _FEWEST_TEXTS = 2
-_PENALTY = 0.1
-_COUNTING_BYTES = 2**23
+_PENALTY = 0.01
+_COUNTING_BYTES = 2**22
 
 
 @dataclass(frozen=True)
@@ -79,7 +79,7 @@ def fit_severity(
     are ignored, and an id with several grades has the highest. Without toxic examples, nothing is judged toxic.
 
     Where annotators gave only a flag of 0 or 1, `split_flags_into` asks for that many toxic grades. The flagged
-    texts are then ranked by how much of each is toxic under a first fit to the flags, and cut into equal groups.
+    texts are then ranked by the weight of their terms under a first fit to the flags, and cut into equal groups.
     """
     known = grades.where("doc_id IS NOT NULL AND grade >= 0").groupBy("doc_id").agg(F.max("grade").alias("grade"))
     sample = bounded_sample(known.select("doc_id", F.col("grade").cast("long")), max_examples, "doc_id")
@@ -87,54 +87,56 @@ def fit_severity(
     examples = examples.groupBy("doc_id", "grade").agg(F.coalesce(F.max("text"), F.lit("")).alias("text"))
     examples = scratch_table(examples, "graded")
 
-    terms, leanings = _telling_terms(examples, max_terms)
+    terms, evidence = _telling_terms(examples, max_terms)
     features, levels = _collect_features(examples, terms)
-    weights, thresholds = _fit_ordinal(features, levels, leanings)
+    weights, thresholds = _fit_ordinal(features, levels, evidence)
     if split_flags_into and levels.any():
         flagged = levels > 0
-        amounts = features.times(np.maximum(weights, 0), features.densities)[flagged]
+        amounts = features.times(np.maximum(weights, 0))[flagged]
         levels = np.zeros_like(levels)
         levels[flagged] = 1 + np.searchsorted(np.sort(amounts), amounts) * split_flags_into // len(amounts)
-        weights, thresholds = _fit_ordinal(features, levels, leanings)
+        weights, thresholds = _fit_ordinal(features, levels, evidence)
     return SeverityModel(terms, weights, thresholds)
 
 
 @dataclass(frozen=True)
 class _Features:
-    """A sparse matrix with a row per text: the numbers of the terms in it, and their occurrences per word."""
+    """A sparse matrix with a row per text: the numbers of the terms in it, and their values.
+
+    A value is the fourth root of the term's density, so it counts mostly for being there, and somewhat for being
+    frequent.
+    """
 
     terms: Lists
-    densities: np.ndarray
+    values: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array, index: HashIndex) -> "_Features":
         hashes = _terms(texts)
         numbers = index.positions(hashes.values)
         terms, counts = Lists(numbers, hashes.bounds).where(numbers >= 0).counted()
-        return cls(terms, counts / np.maximum(hashes.sizes / _TERMS_PER_WORD, _TYPICAL_WORDS)[terms.owners])
-
-    @cached_property
-    def values(self) -> np.ndarray:
-        """The fourth root lets a term count mostly for being there, and somewhat for being frequent."""
-        return (_TYPICAL_WORDS * self.densities) ** 0.25
+        relative_lengths = np.maximum(hashes.sizes / _TERMS_PER_WORD / _TYPICAL_WORDS, 1)
+        return cls(terms, (counts / relative_lengths[terms.owners]) ** 0.25)
 
-    def times(self, weights: np.ndarray, values: np.ndarray | None = None) -> np.ndarray:
-        values = self.values if values is None else values
-        return np.bincount(self.terms.owners, values * weights[self.terms.values], len(self.terms)).astype(float)
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self.terms.owners, self.values * weights[self.terms.values], len(self.terms)).astype(float)
 
     def transposed_times(self, per_text: np.ndarray, term_count: int) -> np.ndarray:
         return np.bincount(self.terms.values, self.values * per_text[self.terms.owners], term_count)
 
 
 def _terms(texts: pa.Array) -> Lists:
-    """For every word of each text, a hash of the word and one of its stem."""
+    """For every word of each text, a hash of the word and one of each of its stems."""
     words = Texts.of(texts).lower().words(LETTER_OR_DIGIT)
-    stems = mix(words.texts.hash_spans(words.starts.values, np.minimum(words.lengths, _STEM_BYTES)))
-    return Lists(np.column_stack([words.hashes.values, stems]).ravel(), words.starts.bounds * _TERMS_PER_WORD)
+    stems = (words.texts.hash_spans(words.starts.values, np.minimum(words.lengths, size)) + size for size in _STEM_BYTES)
+    return Lists(np.column_stack([words.hashes.values, *stems]).ravel(), words.starts.bounds * _TERMS_PER_WORD)
 
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
-    """Terms that toxic texts hold much more often than harmless ones, and the logarithm of how much more."""
+    """The terms that most clearly go with toxic texts, and the evidence for each.
+
+    That is the logarithm of how much more often toxic texts hold the term, times the root of how many do.
+    """
 
     def count_texts(batch: pa.RecordBatch) -> Iterator[Values]:
         for rows in slices(batch["text"], limit=_COUNTING_BYTES):
@@ -148,9 +150,9 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> tuple[np.ndarray, np.
     counts = map_batches(examples, count_texts, "term long, toxic long, harmless long").groupBy("term")
     counts = counts.agg(F.sum("toxic").alias("toxic"), F.sum("harmless").alias("harmless"))
     leaning = F.log(F.col("toxic") / (toxic_texts + 1) * (harmless_texts + 1) / (F.col("harmless") + 1))
-    telling = counts.where(F.col("toxic") >= _FEWEST_TEXTS).withColumn("leaning", leaning).where("leaning > 0")
-    best = telling.orderBy((F.col("toxic") * F.col("leaning") ** 2).desc(), "term").limit(max_terms).toArrow()
-    return best["term"].to_numpy().view(np.uint64), best["leaning"].to_numpy()
+    telling = counts.where(F.col("toxic") >= _FEWEST_TEXTS).withColumn("evidence", leaning * F.sqrt("toxic"))
+    best = telling.where("evidence > 0").orderBy(F.desc("evidence"), "term").limit(max_terms).toArrow()
+    return best["term"].to_numpy().view(np.uint64), best["evidence"].to_numpy()
 
 
 def _collect_features(examples: DataFrame, terms: np.ndarray) -> tuple[_Features, np.ndarray]:
@@ -158,23 +160,23 @@ def _collect_features(examples: DataFrame, terms: np.ndarray) -> tuple[_Features
 
     def describe(texts: pa.Array) -> Values:
         features = _Features.of(texts, index)
-        return features.terms.to_lists(), Lists(features.densities, features.terms.bounds).to_lists()
+        return features.terms.to_lists(), Lists(features.values, features.terms.bounds).to_lists()
 
-    described = with_text_columns(examples, describe, "terms array<int>, densities array<double>")
+    described = with_text_columns(examples, describe, "terms array<int>, values array<double>")
     table = described.drop("text").toArrow().sort_by("doc_id")
-    held, densities = (Lists.from_arrow(table[name].combine_chunks()) for name in ("terms", "densities"))
-    return _Features(held, densities.values), table["grade"].to_numpy()
+    held, amounts = (Lists.from_arrow(table[name].combine_chunks()) for name in ("terms", "values"))
+    return _Features(held, amounts.values), table["grade"].to_numpy()
 
 
-def _fit_ordinal(features: _Features, grades: np.ndarray, leanings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _fit_ordinal(features: _Features, grades: np.ndarray, evidence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The weights and thresholds of greatest penalised likelihood.
 
     The gaps between thresholds are fitted as logarithms, which keeps them in order. A weight is penalised less the
-    more its term leans to toxic texts.
+    more evidence there is for its term.
     """
     if not grades.any():
-        return np.zeros(len(leanings)), np.array([np.log(len(grades) + 2.0)])
-    scales = (leanings / leanings.max(initial=1e-9)) ** 2
+        return np.zeros(len(evidence)), np.array([np.log(len(grades) + 2.0)])
+    scales = evidence / evidence.max(initial=1e-9)
 
     def unpack(parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         scaled, first, gaps = np.split(parameters, [len(scales), len(scales) + 1])

@@ -20,7 +20,7 @@ def test_each_stage_takes_effect_and_clean_documents_reach_the_end(spark, rng, m
     # The address is made up for the test.
     texts = [
         f"{banner}\n{first}",
-        " ".join(f"{word.upper()}!!" for word in third.split()),
+        " ".join(f"{word.upper()}!!" for word in third.split()[:30] * 10),
         f"{banner}\n{first}",
         f"{second}\n{banner[:-1]}?!",
         second.replace(" ", "\n", 1).replace(". ", ".\n", 3),
