@@ -31,21 +31,16 @@ def tiles(entries: DataFrame, entry: Column, seeks: Column, identifier: str, blo
     `members`, and `is_whole`, which tells that `reach` was enough to meet every member of the bucket.
     """
     member_blocks, seeker_blocks = (F.ceil(F.col(count) / block_size) for count in ("members", "seekers"))
-    step = F.col("step")
-    as_seeker, as_member = (F.pmod(F.xxhash64(identifier), blocks) for blocks in (seeker_blocks, member_blocks))
+    row, column = (F.pmod(F.xxhash64(identifier), blocks) for blocks in (seeker_blocks, member_blocks))
+    steps = F.sequence(F.lit(0), F.least(member_blocks, F.lit(reach)) - 1)
 
     def place(row: Column, column: Column, is_seeker: bool) -> Column:
         return F.struct(row.alias("row"), column.alias("column"), F.lit(is_seeker).alias("is_seeker"))
 
-    places = F.array(
-        place(F.when(seeks, as_seeker), F.pmod(as_seeker + step, member_blocks), True),
-        place(F.pmod(as_member - step, member_blocks), as_member, False),
-    )
-    placed = (
-        entries.withColumn("step", F.explode(F.sequence(F.lit(0), F.least(member_blocks, F.lit(reach)) - 1)))
-        .select("*", F.inline(places))
-        .where(F.col("row") < seeker_blocks)
-    )
+    as_seeker = F.transform(steps, lambda step: place(row, F.pmod(row + step, member_blocks), True))
+    as_member = F.transform(steps, lambda step: place(F.pmod(column - step, member_blocks), column, False))
+    as_member = F.filter(as_member, lambda tile: tile.row < seeker_blocks)
+    placed = entries.select("*", F.inline(F.when(seeks, F.concat(as_seeker, as_member)).otherwise(as_member)))
     blocks = placed.groupBy("key", "row", "column", (member_blocks <= reach).alias("is_whole")).agg(
         F.collect_list(F.when(F.col("is_seeker"), entry)).alias("seekers"),
         F.collect_list(F.when(~F.col("is_seeker"), entry)).alias("members"),
