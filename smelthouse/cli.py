@@ -3,9 +3,11 @@
 import argparse
 import inspect
 import logging
+import posixpath
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import UTC, date, datetime
+from decimal import Decimal
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,14 +16,18 @@ from pyspark.sql import functions as F
 from smelthouse.catalogue import Job, all_jobs
 from smelthouse.merges.feeds import MergedTables
 from smelthouse.plans.bronze import file_warnings
+from smelthouse.plans.erasure import erase_customers, inactive_customers
 from smelthouse.plans.model import StoredModel
 from smelthouse.plans.refresh import LAYERS, load_bronze, load_gold, load_silver, refresh
+from smelthouse.plans.releases import TOLERATED_RISE, release_gold, restore_release
 from smelthouse.plans.runs import live_tables, report_table
-from smelthouse.plans.silver import CURRENT_RULES, Rules
+from smelthouse.plans.silver import Rules
+from smelthouse.plans.stored_rules import rules_for_loading
 from smelthouse.plans.views import define_star_views
 from smelthouse.session import build_session
 from smelthouse.sources.delimited import STANDARD, VERBATIM, Dialect
 from smelthouse.sources.extracts import read_extract
+from smelthouse.sources.schemas import SOURCES
 from smelthouse.storage.warehouse import Warehouse
 from smelthouse.streaming.live import STREAM_NAMES, start_stream
 
@@ -40,42 +46,63 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _refresh(options: Options) -> None:
     """Load bronze, silver and gold from the source files."""
-    choices = {"run_id": options.run_id, "dialect": _dialect(options), "rules": _rules(options)}
-    report = refresh(_warehouse(options), options.sources, options.run_time, silver_at_once=options.at_once, **choices)
-    _show_report(report)
+    warehouse = _warehouse(options)
+    choices = {"run_id": options.run_id, "dialect": _dialect(options), "rules": _rules(warehouse, options)}
+    _show_report(refresh(warehouse, _files(options), options.run_time, silver_at_once=options.at_once, **choices))
 
 
 def _bronze(options: Options) -> None:
     """Load bronze from the source files."""
-    _show_report(load_bronze(_warehouse(options), options.sources, run_id=options.run_id, dialect=_dialect(options)))
+    _show_report(load_bronze(_warehouse(options), _files(options), run_id=options.run_id, dialect=_dialect(options)))
 
 
 def _silver(options: Options) -> None:
     """Load silver from bronze."""
-    choices = {"run_id": options.run_id, "rules": _rules(options), "at_once": options.at_once}
-    _show_report(load_silver(_warehouse(options), options.run_time, **choices))
+    warehouse = _warehouse(options)
+    choices = {"run_id": options.run_id, "rules": _rules(warehouse, options), "at_once": options.at_once}
+    _show_report(load_silver(warehouse, options.run_time, **choices))
 
 
 def _gold(options: Options) -> None:
     """Load gold from silver."""
-    _show_report(load_gold(_warehouse(options), run_id=options.run_id, rules=_rules(options)))
+    warehouse = _warehouse(options)
+    _show_report(load_gold(warehouse, run_id=options.run_id, rules=_rules(warehouse, options)))
+
+
+def _release(options: Options) -> None:
+    """Load gold from silver, and let it go live only if no check is much worse than for the live star."""
+    decision = release_gold(_warehouse(options), options.run_id, tolerated_rise=options.tolerated_rise)
+    if decision.worse_checks:
+        raise SystemExit(f"release {options.run_id} is rejected by {', '.join(decision.worse_checks)}")
+
+
+def _restore(options: Options) -> None:
+    """Make the star of an earlier run live again."""
+    restore_release(_warehouse(options), options.run_id)
+
+
+def _erase(options: Options) -> None:
+    """Erase the personal data of inactive customers, and list the folders of earlier writes that still hold it."""
+    warehouse = _warehouse(options)
+    for folder in erase_customers(warehouse, inactive_customers(warehouse, options.inactive_before)):
+        print(folder)
 
 
 def _damaged(options: Options) -> None:
     """List the lines of the source files that a load cannot take as written."""
-    _deliver(file_warnings(build_session(), options.sources, _dialect(options)), options.output)
+    _deliver(file_warnings(build_session(), _files(options), _dialect(options)), options.output)
 
 
 def _views(options: Options) -> None:
-    """Define the star schema as SQL views over silver. This needs --catalog-prefix."""
-    define_star_views(_warehouse(options), ignore_case=options.ignore_case)
+    """Define the star schema as SQL views over silver. The warehouse needs a catalog prefix."""
+    define_star_views(_warehouse(options))
 
 
 def _merge(options: Options) -> None:
-    """Merge a batch of the three feeds. The first one starts from the refreshed tables."""
+    """Merge a batch of the three feeds. The first one after a refresh starts from the refreshed tables."""
     warehouse = _warehouse(options)
     tables = MergedTables(warehouse)
-    if not tables.is_loaded:
+    if not tables.is_current:
         tables.load(StoredModel(warehouse))
     tables.merge(partial(read_extract, warehouse.spark, options.feeds), options.batch)
 
@@ -92,7 +119,11 @@ def _status(options: Options) -> None:
 
 def _report(options: Options) -> None:
     """Show the steps of a run, with the error if it failed."""
-    _show_report(report_table(_warehouse(options)).read().where(F.col("run_id") == options.run_id))
+    report = report_table(_warehouse(options)).read().where(F.col("run_id") == options.run_id)
+    if options.output:
+        report.write.parquet(options.output)
+    else:
+        _show_report(report)
 
 
 def _unused(options: Options) -> None:
@@ -122,14 +153,22 @@ def _parser() -> argparse.ArgumentParser:
     place.add_argument("warehouse", help="the folder that holds the layers")
     place.add_argument("--catalog-prefix", help="also name each table in Spark's catalog, as PREFIXlayer.table")
     files.add_argument("sources", help="a folder with one subfolder of delimited files per source")
+    files.add_argument(
+        "--source",
+        action="append",
+        default=[],
+        metavar="NAME=PATH",
+        help="read a source from this file, pattern or folder instead; a relative one lies in the sources folder",
+    )
     files.add_argument("--separator", default=STANDARD.separator, help="what separates fields")
     files.add_argument("--verbatim", action="store_true", help="keep carriage returns, empty text and blank lines")
     run.add_argument("--run-id", help="a name for the run; give that of a failed run to resume it")
-    case.add_argument("--ignore-case", action="store_true", help="match keys and country codes in any case")
-    strict.add_argument("--unique-products", action="store_true", help="fail if a product would multiply lines")
+    remembered = argparse.BooleanOptionalAction
+    case.add_argument("--ignore-case", action=remembered, help="from now on, match keys and country codes in any case")
+    strict.add_argument("--unique-products", action=remembered, help="from now on, fail if a product multiplies lines")
     silver.add_argument("--run-time", type=_instant, help="an ISO time, in UTC if it has no zone; now by default")
     silver.add_argument("--at-once", action="store_true", help="load the silver tables side by side, not in order")
-    result.add_argument("--output", help="a new folder for the whole result; without it, the first rows are shown")
+    result.add_argument("--output", help="a new folder for the whole result, instead of showing it")
 
     parser = argparse.ArgumentParser(prog="smelthouse", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -141,10 +180,15 @@ def _parser() -> argparse.ArgumentParser:
 
     add("refresh", _refresh, place, files, run, case, strict, silver)
     add("bronze", _bronze, place, files, run)
-    add("silver", _silver, place, run, case, silver).set_defaults(unique_products=False)
+    add("silver", _silver, place, run, case, silver).set_defaults(unique_products=None)
     add("gold", _gold, place, run, case, strict)
+    release = add("release", _release, place)
+    release.add_argument("run_id", help="a name for the release")
+    release.add_argument("--tolerated-rise", type=Decimal, default=TOLERATED_RISE, help="in a check's failed share")
+    add("restore", _restore, place).add_argument("run_id")
+    add("erase", _erase, place).add_argument("inactive_before", type=date.fromisoformat, help="an ISO date")
     add("damaged", _damaged, files, result)
-    add("views", _views, place, case)
+    add("views", _views, place)
     merge = add("merge", _merge, place)
     merge.add_argument("feeds", help="a folder with <feed>.parquet for each of the three feeds")
     merge.add_argument("batch", help="a name for the batch; give the same one when you apply it again")
@@ -153,7 +197,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("inbox", help="a folder with one subfolder per source or feed, in which files land")
     stream.add_argument("--every", help="an interval such as '1 minute'; without it, catch up and stop")
     add("status", _status, place)
-    add("report", _report, place).add_argument("run_id")
+    add("report", _report, place, result).add_argument("run_id")
     add("unused", _unused, place)
     add("jobs", _jobs)
     job = add("run", _run, result)
@@ -171,8 +215,18 @@ def _dialect(options: Options) -> Dialect:
     return replace(VERBATIM if options.verbatim else STANDARD, separator=options.separator)
 
 
-def _rules(options: Options) -> Rules:
-    return replace(CURRENT_RULES, ignore_case=options.ignore_case, unique_products=options.unique_products)
+def _files(options: Options) -> dict[str, str]:
+    paths = {name: name for name in SOURCES} | dict(source.partition("=")[::2] for source in options.source)
+    if unknown := paths.keys() - SOURCES.keys():
+        raise SystemExit(f"no source is called {min(unknown)!r}; there are {', '.join(SOURCES)}")
+    return {name: path if ":/" in path else posixpath.join(options.sources, path) for name, path in paths.items()}
+
+
+def _rules(warehouse: Warehouse, options: Options) -> Rules | None:
+    """The warehouse's rules with the choices that the options state; None if they state none."""
+    choices = {name: getattr(options, name) for name in ("ignore_case", "unique_products")}
+    stated = {name: choice for name, choice in choices.items() if choice is not None}
+    return replace(rules_for_loading(warehouse), **stated) if stated else None
 
 
 def _parameters(job: Job) -> dict[str, inspect.Parameter]:
@@ -207,7 +261,9 @@ def _deliver(result: DataFrame, folder: str | None) -> None:
 
 
 def _show_report(report: DataFrame) -> None:
-    _show(report.orderBy("attempt", F.array_position(F.lit(list(LAYERS)), F.col("layer")), "step_no"))
+    """A report has a few rows per attempt, so it is shown whole, with every word of its errors."""
+    in_order = report.orderBy("attempt", F.array_position(F.lit(list(LAYERS)), F.col("layer")), "step_no")
+    in_order.show(report.count(), truncate=False)
 
 
 def _show(rows: DataFrame) -> None:

@@ -13,6 +13,11 @@ def comparable(text: Column | str, ignore_case: bool) -> Column:
     return F.translate(text, string.ascii_lowercase, string.ascii_uppercase) if ignore_case else text
 
 
+def never_null(text: Column) -> Column:
+    """A key that tells the same texts apart, and under which the null ones match each other too."""
+    return F.coalesce(F.concat(F.lit("="), text), F.lit(""))
+
+
 def is_blank(text: Column) -> Column:
     """True for null, empty text and text made of spaces."""
     return text.isNull() | (F.trim(text) == "")

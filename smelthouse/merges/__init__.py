@@ -1,5 +1,7 @@
 """Keeping stored tables current from the CRM's feeds, batch by batch, instead of reloading them.
 
-Every batch has a name, goes live whole or not at all, and changes nothing when it is applied again. If a
-batch fails, apply it again before the next one.
+The tables lie in the layer `merged`. Every batch has a name, goes live in all of them together or not at all, and
+changes nothing when it is applied again. It reads and writes what its own keys concern, not the whole tables.
 """
+
+LAYER = "merged"

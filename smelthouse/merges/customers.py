@@ -3,16 +3,18 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from smelthouse.merges import LAYER
 from smelthouse.merges.deliveries import never_received
-from smelthouse.merges.parts import PartedTable, overlay
+from smelthouse.merges.parts import overlay
 from smelthouse.operators.joins import Dimension, lookup
 from smelthouse.operators.ranking import first_per_key
-from smelthouse.plans.silver import customer_columns, customer_precedence
-from smelthouse.sources.schemas import CUSTOMERS, RECEIVED, SOURCES, Columns
+from smelthouse.plans.silver import CURRENT_RULES, SILVER_COLUMNS, Rules, customer_columns, customer_precedence
+from smelthouse.sources.schemas import CUSTOMERS, RECEIVED, Columns
 from smelthouse.storage.scratch import checkpoint
+from smelthouse.storage.sorted_table import KeyedTable
 from smelthouse.storage.warehouse import Warehouse
 
-COLUMNS: Columns = {**SOURCES[CUSTOMERS], **RECEIVED, "outcome": "string"}
+COLUMNS: Columns = {**SILVER_COLUMNS[CUSTOMERS], **RECEIVED, "outcome": "string"}
 
 
 class CustomerTable:
@@ -21,23 +23,26 @@ class CustomerTable:
     `outcome` tells what has happened to a customer since `load`: 'kept', 'updated' or 'inserted'.
     """
 
-    def __init__(self, warehouse: Warehouse):
-        self.rows = PartedTable.by_hash(warehouse.table("silver", "customers", COLUMNS), "cst_id")
+    def __init__(self, warehouse: Warehouse, rules: Rules = CURRENT_RULES):
+        self.rows = KeyedTable(warehouse, LAYER, "customers", COLUMNS, "cst_id")
+        self._rules = rules
 
     def load(self, customers: DataFrame) -> None:
         """Start from the silver customers."""
         self.rows.load(_as_stored(customers))
 
-    def merge(self, records: DataFrame, batch: str) -> None:
-        """Apply a batch of raw feed records. Only the parts that its ids fall into are read."""
-        offered, parts = self.rows.locate(_best_of_each_id(records))
-        self.rows.upsert(_winners(self.rows.read(parts), offered), ["cst_id"], batch)
+    def merge(self, records: DataFrame, batch: str) -> DataFrame:
+        """Apply a batch of raw feed records, and return the customers that it has changed."""
+        offered = checkpoint(_best_of_each_id(records.where(self._rules.accepts_customer_id())))
+        winners = checkpoint(_winners(self.rows.rows_of(offered.select("cst_id")), offered))
+        self.rows.add(winners, {"batch": batch})
+        return winners
 
 
 def merged_customers(customers: DataFrame, records: DataFrame) -> DataFrame:
     """What a `CustomerTable` holds after loading `customers` and merging `records`, without storing it."""
-    stored = checkpoint(_as_stored(customers))
-    winners = _winners(stored, Dimension.of(_best_of_each_id(records)))
+    stored, offered = checkpoint(_as_stored(customers)), Dimension.of(_best_of_each_id(records))
+    winners = _winners(lookup(stored, offered.select("cst_id"), ["cst_id"], "semi"), offered.rows)
     return overlay(stored, Dimension.of(winners), ["cst_id"])
 
 
@@ -53,11 +58,10 @@ def _best_of_each_id(records: DataFrame) -> DataFrame:
     return first_per_key(records.dropna(subset="cst_id"), ["cst_id"], [_recency().desc(), *customer_precedence()])
 
 
-def _winners(stored: DataFrame, offered: Dimension) -> DataFrame:
-    """The offered records, cleaned, that have a later date, or else a later receipt, than the stored ones."""
+def _winners(rivals: DataFrame, offered: DataFrame) -> DataFrame:
+    """The offered records, cleaned, that have a later date, or else a later receipt, than their stored rivals."""
     recency = _recency()
-    rivals = lookup(stored, offered.select("cst_id"), ["cst_id"], "semi")
     held = rivals.select("cst_id", recency.alias("held"), "outcome")
-    winners = offered.rows.join(held, "cst_id", "left").where(F.isnull("held") | (recency > F.col("held")))
+    winners = offered.join(held, "cst_id", "left").where(F.isnull("held") | (recency > F.col("held")))
     outcome = F.when(F.col("outcome").isin("kept", "updated"), "updated").otherwise("inserted")
-    return winners.select(*customer_columns(), "received_at", outcome.alias("outcome"))
+    return winners.select(*customer_columns(), F.current_timestamp(), "received_at", outcome).toDF(*COLUMNS)

@@ -1,66 +1,38 @@
 """Working out what a batch changes in a table whose rows are replaced a whole delivery at a time."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smelthouse.merges.parts import PartedTable
-from smelthouse.operators.joins import Dimension, lookup
+from smelthouse.operators.joins import lookup
 from smelthouse.sources.schemas import RECEIVED
+from smelthouse.storage.scratch import checkpoint
+from smelthouse.storage.sorted_table import KeyedTable
 
 SIGN = "sign"
 
 
-@dataclass(frozen=True)
-class Changes:
-    """The `parts` of a table that a batch touches, and the `content` that they have after it.
-
-    `signed` holds just the difference: the rows that enter with `SIGN` 1, and those that leave with -1.
-    """
-
-    parts: list[str]
-    content: DataFrame
-    signed: DataFrame
-
-
 def never_received() -> Column:
     """The time of receipt of a row that came with a full load and not with a feed."""
     return F.lit(None).cast(RECEIVED["received_at"])
 
 
-def latest_delivery_wins(
-    table: PartedTable, batch: DataFrame, key: str, *, split_deliveries: bool = False
-) -> Changes | None:
-    """Replace the stored rows of each key in `batch` by its rows with the latest `received_at`; None if none are.
+def latest_delivery_wins(table: KeyedTable, batch: DataFrame, *, split_deliveries: bool = False) -> DataFrame:
+    """All rows of the keys that `batch` changes, with a `SIGN`: 1 if they enter, -1 if they leave, 0 if they stay.
 
-    A stored row without `received_at` is older than any delivery. A delivery that is older than the stored
-    one changes nothing. Nor does one with the same time, which is taken for a repeat, unless
-    `split_deliveries` says that it is the rest of a delivery that was cut between batches.
+    A key ends with the rows that have its latest `received_at`. A stored row without one is older than any delivery.
+    A delivery that is older than the stored one changes nothing. Nor does one with the same time, which is taken for
+    a repeat, unless `split_deliveries` says that it is the rest of a delivery that was cut between batches.
 
-    To find the old rows of a key, which can lie in any part, the table is scanned for keys, times and parts
-    alone. Whole rows are read only from the parts that change.
+    The result is computed once, now, for all who use it.
     """
-    received, held, latest, is_stored = F.col("received_at"), F.col("held"), F.col("latest"), F.col(SIGN) < 0
-    batch = batch.dropna(subset=key)
-    deliveries = (
-        _signed(lookup(table.read(), batch, [key], "semi"), batch)
-        .groupBy(key)
-        .agg(
-            F.max(F.when(is_stored, received)).alias("held"),
-            F.max(F.when(~is_stored, received)).alias("latest"),
-            F.collect_set(table.part).alias("parts"),
-        )
+    key, received, held, latest = table.key, F.col("received_at"), F.col("held"), F.col("latest")
+    offered = batch.dropna(subset=key).withColumn(SIGN, F.lit(1))
+    rows = checkpoint(table.rows_of(offered.select(key)).withColumn(SIGN, F.lit(0)).unionByName(offered))
+    deliveries = rows.groupBy(key).agg(
+        F.max(F.when(F.col(SIGN) == 0, received)).alias("held"),
+        F.max(F.when(F.col(SIGN) == 1, received)).alias("latest"),
     )
-    winners = Dimension.of(deliveries.where(held.isNull() | (latest >= held if split_deliveries else latest > held)))
-    parts = [part for (part,) in winners.rows.select(F.explode("parts")).distinct().collect()]
-    if not parts:
-        return None
-
-    rows = lookup(_signed(table.read(parts), batch), winners.select(key, "latest"), [key])
-    is_live = F.when(latest.isNull(), is_stored).otherwise(received.eqNullSafe(latest))
-    return Changes(parts, rows.where(is_live).drop(SIGN, "latest"), rows.where(is_live != is_stored).drop("latest"))
-
-
-def _signed(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    return stored.withColumn(SIGN, F.lit(-1)).unionByName(batch.withColumn(SIGN, F.lit(1)))
+    winners = deliveries.where(held.isNull() | (latest >= held if split_deliveries else latest > held))
+    sign = F.when(received.eqNullSafe(latest), F.col(SIGN)).when(F.col(SIGN) == 0, -1)
+    judged = lookup(rows, winners.select(key, "latest"), [key], "inner").withColumn(SIGN, sign)
+    return checkpoint(judged.dropna(subset=SIGN).drop("latest"))

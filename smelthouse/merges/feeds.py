@@ -1,51 +1,137 @@
-"""One call that takes a batch of all three feeds into a warehouse."""
+"""One call that takes a batch of all three feeds into a warehouse: its silver tables, its star and its summary."""
 
+from typing import TYPE_CHECKING
+
+from pyspark.sql import DataFrame
+
+from smelthouse.merges import LAYER, star
 from smelthouse.merges.customers import CustomerTable
-from smelthouse.merges.keys import CustomerKeys, ProductKeys
+from smelthouse.merges.keys import CustomerKeys
 from smelthouse.merges.products import ProductHistory
-from smelthouse.merges.sales import MonthlySales, OrderLines
-from smelthouse.plans.model import Model
+from smelthouse.merges.sales import ORDER_KEY, MonthlySales, OrderLines
+from smelthouse.plans.gold import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, GOLD_COLUMNS
+from smelthouse.plans.silver import SILVER_COLUMNS
+from smelthouse.plans.stored_rules import loaded_rules
 from smelthouse.session import side_by_side
-from smelthouse.sources.schemas import CUSTOMER_FEED, CUSTOMERS, PRODUCT_FEED, PRODUCTS, SALES, SALES_FEED
+from smelthouse.sources.schemas import (
+    CATEGORIES,
+    CUSTOMER_FEED,
+    CUSTOMERS,
+    LOCATIONS,
+    PERSONS,
+    PRODUCT_FEED,
+    PRODUCTS,
+    SALES,
+    SALES_FEED,
+)
 from smelthouse.storage.warehouse import TableReader, Warehouse
 
+if TYPE_CHECKING:
+    from smelthouse.plans.model import Model
+
 
 class MergedTables:
-    """The tables that follow the feeds. They lie beside those of the full refresh, which they leave alone."""
+    """The tables that follow the feeds, under the rules of the warehouse.
+
+    They start as a copy of a full refresh, sorted for merging. From then on they are what reports and the SQL names
+    of gold show, until the next full refresh takes over again.
+    """
 
     def __init__(self, warehouse: Warehouse):
-        self.customers = CustomerTable(warehouse)
+        self._warehouse, self._rules = warehouse, loaded_rules(warehouse)
+        self.customers = CustomerTable(warehouse, self._rules)
         self.customer_keys = CustomerKeys(warehouse)
-        self.products = ProductHistory(warehouse)
-        self.product_keys = ProductKeys(warehouse)
+        self.products = ProductHistory(warehouse, self._rules)
+        self.lines = OrderLines(warehouse, self._rules)
         self.monthly_sales = MonthlySales(warehouse)
-        self.lines = OrderLines(warehouse)
-        self._spark = warehouse.spark
+        self.dim_customers = star.CustomerDimension(warehouse, self._rules)
+        self.dim_products = star.ProductDimension(warehouse, self._rules)
+        self.fact = star.Fact(warehouse, self._rules)
+        self._origin = warehouse.table(LAYER, "origin", {})
+        self._stand_ins = {
+            CUSTOMERS: self.customers.rows,
+            PRODUCTS: self.products.rows,
+            SALES: self.lines.rows,
+            DIM_CUSTOMERS: self.dim_customers.rows,
+            DIM_PRODUCTS: self.dim_products.rows,
+            FACT_SALES: self.fact.rows,
+        }
 
     @property
-    def is_loaded(self) -> bool:
-        """Whether `load` has run to its end."""
-        return self.lines.rows.table.version() is not None
-
-    def load(self, model: Model) -> None:
-        """Start every table from the sources as `model` has them."""
-        side_by_side(
-            self._spark,
-            lambda: self.customers.load(model.silver(CUSTOMERS)),
-            lambda: self.customer_keys.load(model.customer_keys),
-            lambda: self.products.load(model.bronze(PRODUCTS)),
-            lambda: self.product_keys.load(model.dim_products),
-            lambda: self.monthly_sales.load(model.silver(SALES)),
-        )
-        self.lines.load(model.silver(SALES))
+    def is_current(self) -> bool:
+        """Whether the tables were loaded, and no gold has gone live since."""
+        return self._origin.label("gold_version") == self._gold_version()
+
+    def load(self, model: "Model") -> None:
+        """Start every table from the warehouse as `model` has it."""
+        spark = self._warehouse.spark
+
+        def customers() -> None:
+            self.dim_customers.load(model.dim_customers, model.silver(PERSONS), model.silver(LOCATIONS))
+            self.customer_keys.load(self.dim_customers.rows.read())
+
+        def products() -> None:
+            self.products.load(model.bronze(PRODUCTS))
+            self.dim_products.load(self.products.rows.read(), model.silver(CATEGORIES))
+
+        def lines() -> None:
+            self.lines.load(model.silver(SALES))
+            self.monthly_sales.load(self.lines.rows.read())
+
+        with self._warehouse.together(LAYER):
+            self._origin.clear({"gold_version": self._gold_version()})
+            side_by_side(spark, customers, products, lines, lambda: self.customers.load(model.silver(CUSTOMERS)))
+            self.fact.load(self.lines.rows.read(), self.dim_products.rows.read(), self.customer_keys.rows.read())
+        self._expose()
 
     def merge(self, feeds: TableReader, batch: str) -> None:
-        """Apply a batch, whose rows `feeds` reads by name. Orders go last, as they may name what it brings."""
-        side_by_side(
-            self._spark,
-            lambda: self.customers.merge(feeds(CUSTOMER_FEED), batch),
-            lambda: self.customer_keys.merge(feeds(CUSTOMER_FEED), batch),
-            lambda: self.products.merge(feeds(PRODUCT_FEED), batch),
-            lambda: self.product_keys.merge(feeds(PRODUCT_FEED), batch),
-        )
-        self.lines.merge(feeds(SALES_FEED), batch, [self.monthly_sales])
+        """Apply a batch, whose rows `feeds` reads by name."""
+        spark = self._warehouse.spark
+
+        def new_customers() -> DataFrame:
+            records = feeds(CUSTOMER_FEED).where(self._rules.accepts_customer_id())
+            changed, new = self.customers.merge(records, batch), self.customer_keys.merge(records, batch)
+            self.dim_customers.merge(changed, self.customer_keys.rows.rows_of(changed.select("cst_id")))
+            return new.select("customer_id")
+
+        with self._warehouse.together(LAYER):
+            customer_ids, product_numbers, delivered = side_by_side(
+                spark,
+                new_customers,
+                lambda: self.dim_products.merge(self.products.merge(feeds(PRODUCT_FEED), batch)),
+                lambda: self.lines.merge(feeds(SALES_FEED), batch, [self.monthly_sales]),
+            )
+            orders = self.fact.orders_naming(product_numbers, customer_ids).union(delivered.select(ORDER_KEY))
+            lines = self.lines.of_orders(orders)
+            dimensions = side_by_side(
+                spark,
+                lambda: self.dim_products.rows.rows_of(lines.select(self.dim_products.stored_number("sls_prd_key"))),
+                lambda: self.customer_keys.rows.rows_of(lines.select("sls_cust_id")),
+            )
+            self.fact.merge(lines, *dimensions)
+        self._expose()
+
+    def reader(self, otherwise: TableReader) -> TableReader:
+        """Reads the silver CRM tables and the star as they all are now, and any other table through `otherwise`."""
+        versions = self._warehouse.live(LAYER)
+
+        def read(name: str) -> DataFrame:
+            if name not in self._stand_ins:
+                return otherwise(name)
+            rows = self._stand_ins[name].read(versions[self._stand_ins[name].table.name])
+            return rows.where(_shown_rows(name)).select(*(SILVER_COLUMNS | GOLD_COLUMNS)[name])
+
+        return read
+
+    def _gold_version(self) -> int:
+        live = self._warehouse.table("gold", FACT_SALES).version()
+        return live.number if live else 0
+
+    def _expose(self) -> None:
+        if self._warehouse.catalog_prefix is not None:
+            queries = {name: self._stand_ins[name].as_sql(GOLD_COLUMNS[name], _shown_rows(name)) for name in GOLD_COLUMNS}
+            self._warehouse.define_views_together("gold", queries)
+
+
+def _shown_rows(name: str) -> str:
+    return star.IS_IN_USE if name == DIM_PRODUCTS else "true"

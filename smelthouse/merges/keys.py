@@ -5,11 +5,14 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from smelthouse.merges import LAYER
 from smelthouse.merges.deliveries import never_received
-from smelthouse.operators.joins import Dimension, lookup
+from smelthouse.operators.joins import lookup
 from smelthouse.operators.ordering import surrogate_key
 from smelthouse.plans.silver import SILVER_COLUMNS, split_product_key
 from smelthouse.sources.schemas import SALES, Columns
+from smelthouse.storage.scratch import checkpoint
+from smelthouse.storage.sorted_table import SortedTable
 from smelthouse.storage.table import PART
 from smelthouse.storage.warehouse import Warehouse
 
@@ -21,22 +24,23 @@ class StableKeys(ABC):
 
     def __init__(self, warehouse: Warehouse, identity: Columns, key: str):
         self._identity, self._key = list(identity), key
-        self._columns = {**identity, key: "bigint", "first_received_at": "timestamp_ntz"}
-        self.rows = warehouse.table("gold", f"{key}s", self._columns)
+        columns = {**identity, key: "bigint", "first_received_at": "timestamp_ntz"}
+        self.rows = SortedTable(warehouse, LAYER, f"{key}s", columns, self._identity[-1])
 
     def load(self, dimension: DataFrame) -> None:
         """Start from the keys that the dimension has."""
-        self.rows.replace(dimension.withColumn("first_received_at", never_received()).select(*self._columns))
+        last_key = dimension.agg(F.max(self._key)).first()[0] or 0
+        self.rows.load(dimension.withColumn("first_received_at", never_received()), {"last_key": last_key})
 
-    def merge(self, feed_rows: DataFrame, batch: str) -> None:
-        """Give the next keys to the new members in a batch, in order of arrival and then of identity."""
-        stored, identity = self.rows.read(), self._identity
+    def merge(self, feed_rows: DataFrame, batch: str) -> DataFrame:
+        """Give the next keys to the new members in a batch, in order of arrival and then of identity. Return those."""
+        identity, last_key = self._identity, self.rows.table.label("last_key")
         arrivals = self._arrivals(feed_rows).toDF(*identity, "received_at").dropna()
-        seen = Dimension.of(arrivals.groupBy(*identity).agg(F.min("received_at").alias("first_received_at")))
-        new = seen.rows.join(lookup(stored, seen.select(*identity), identity, "semi"), identity, "anti")
-        last_key = stored.agg(F.max(self._key)).first()[0] or 0
+        seen = checkpoint(arrivals.groupBy(*identity).agg(F.min("received_at").alias("first_received_at")))
+        new = seen.join(self.rows.rows_of(seen.select(self.rows.key)), identity, "anti")
         keyed = surrogate_key(new, ["first_received_at", *identity], self._key, last_key + 1)
-        self.rows.append(keyed.select(*self._columns), batch)
+        self.rows.add(keyed, {"batch": batch, "last_key": last_key + keyed.count()})
+        return keyed
 
     @abstractmethod
     def _arrivals(self, feed_rows: DataFrame) -> DataFrame:
@@ -77,7 +81,7 @@ class KeyedLines:
     _PENDING = "pending"
 
     def __init__(self, warehouse: Warehouse):
-        self.rows = warehouse.table("gold", "keyed_order_lines", KEYED_LINE_COLUMNS)
+        self.rows = warehouse.table(LAYER, "keyed_order_lines", KEYED_LINE_COLUMNS)
 
     def load(self, sales: DataFrame, keys: DataFrame) -> None:
         """Start from the silver order lines, with the `keys` known so far."""

@@ -1,4 +1,4 @@
-"""What all merges share: storing a table in parts, and rewriting only the parts that a batch touches."""
+"""Summaries that are stored by month, so that a batch rewrites only the months that it touches."""
 
 from collections.abc import Sequence
 
@@ -7,10 +7,7 @@ from pyspark.sql import functions as F
 
 from smelthouse.functions.dates import month_start
 from smelthouse.operators.joins import Dimension, lookup
-from smelthouse.session import lasting_partitions
-from smelthouse.storage.table import PART, Labels, Table
-
-_HASH_PARTS = "hash_parts"
+from smelthouse.storage.table import PART, Table
 
 
 def overlay(rows: DataFrame, newer: Dimension, keys: Sequence[str]) -> DataFrame:
@@ -18,27 +15,12 @@ def overlay(rows: DataFrame, newer: Dimension, keys: Sequence[str]) -> DataFrame
     return lookup(rows, newer.select(*keys), keys, "anti").unionByName(newer.rows)
 
 
-class PartedTable:
-    """A table in which the expression `part` says where each row is kept. Parts are few enough to list."""
+class MonthlyTable:
+    """A table with a part for each month of `day`."""
 
-    def __init__(self, table: Table, part: Column, labels: Labels | None = None):
+    def __init__(self, table: Table, day: Column | str):
         self.table = table
-        self.part = part
-        self._labels = dict(labels or {})
-
-    @classmethod
-    def by_month(cls, table: Table, day: Column | str) -> "PartedTable":
-        """For a table whose changes mostly concern recent days."""
-        return cls(table, F.coalesce(month_start(day).cast("string"), F.lit("undated")))
-
-    @classmethod
-    def by_hash(cls, table: Table, key: str) -> "PartedTable":
-        """For a table whose changes have no locality.
-
-        A new table gets as many parts as suit the cluster. It keeps that number, in a label, on any later cluster.
-        """
-        count = table.label(_HASH_PARTS) or lasting_partitions(table.spark)
-        return cls(table, F.pmod(F.xxhash64(key), F.lit(count)).cast("string"), {_HASH_PARTS: count})
+        self._part = F.coalesce(month_start(day).cast("string"), F.lit("undated"))
 
     def read(self, parts: Sequence[str] | None = None) -> DataFrame:
         """The live rows, of all parts or of those named."""
@@ -46,38 +28,33 @@ class PartedTable:
 
     def load(self, rows: DataFrame) -> None:
         """Make `rows` the whole content."""
-        self.table.replace(self._gathered(rows), self._labels)
-
-    def has_applied(self, batch: str) -> bool:
-        """Whether `batch` made the live content."""
-        return self.table.label("batch") == batch
-
-    def rewrite(self, parts: Sequence[str], rows: DataFrame, batch: str) -> None:
-        """Make `rows` the content of `parts`."""
-        self.table.replace_parts(parts, self._gathered(rows), {**self._labels, "batch": batch})
+        self.table.replace(self._gathered(rows))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], batch: str) -> None:
-        """Put `rows` in place of the stored rows with their keys. The part must follow from the keys."""
-        newer, parts = self.locate(rows)
+        """Put `rows` in place of the stored rows with their keys. The month must follow from the keys."""
+        newer, parts = self._locate(rows)
         if parts:
-            self.rewrite(parts, overlay(self.read(parts), newer, keys), batch)
+            self._rewrite(parts, overlay(self.read(parts), newer, keys), batch)
 
     def add(self, deltas: DataFrame, keys: Sequence[str], counter: str, batch: str) -> None:
         """Add `deltas` to the sums in all other columns, once, and drop the groups whose `counter` is then 0."""
-        if self.has_applied(batch):
+        if self.table.label("batch") == batch:
             return
-        computed, parts = self.locate(deltas)
+        computed, parts = self._locate(deltas)
         if parts:
             sums = [F.sum(name).alias(name) for name in deltas.columns if name not in keys]
             summary = self.read(parts).unionByName(computed.rows).groupBy(*keys).agg(*sums)
-            self.rewrite(parts, summary.where(F.col(counter) != 0), batch)
+            self._rewrite(parts, summary.where(F.col(counter) != 0), batch)
+
+    def _rewrite(self, parts: Sequence[str], rows: DataFrame, batch: str) -> None:
+        self.table.replace_parts(parts, self._gathered(rows), {"batch": batch})
 
-    def locate(self, rows: DataFrame) -> tuple[Dimension, list[str]]:
+    def _locate(self, rows: DataFrame) -> tuple[Dimension, list[str]]:
         """Compute `rows` once, and note on the way which parts they fall into."""
         seen = Observation()
-        computed = Dimension.of(rows.observe(seen, F.collect_set(self.part).alias("parts")))
+        computed = Dimension.of(rows.observe(seen, F.collect_set(self._part).alias("parts")))
         return computed, list(seen.get["parts"])
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """Rebalancing gives a small part one file, and splits a large one over as many tasks as it needs."""
-        return rows.withColumn(PART, self.part).hint("rebalance", PART)
+        return rows.withColumn(PART, self._part).hint("rebalance", PART)

@@ -1,53 +1,87 @@
 """Merging new, back-dated and corrected product versions into the stored history."""
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smelthouse.functions.precedence import smallest_first
-from smelthouse.merges.deliveries import latest_delivery_wins, never_received
-from smelthouse.merges.parts import PartedTable, overlay
+from smelthouse.functions.text import comparable, never_null
+from smelthouse.merges import LAYER
+from smelthouse.merges.deliveries import SIGN, latest_delivery_wins, never_received
+from smelthouse.merges.parts import overlay
 from smelthouse.operators.joins import Dimension, lookup
 from smelthouse.operators.ranking import first_per_key
-from smelthouse.plans.silver import SILVER_COLUMNS, product_columns, with_version_ends
+from smelthouse.plans.silver import CURRENT_RULES, SILVER_COLUMNS, Rules, product_columns, with_version_ends
+from smelthouse.session import side_by_side
 from smelthouse.sources.schemas import EXTRACTS, PRODUCT_FEED, PRODUCTS, RECEIVED, SOURCES, Columns
 from smelthouse.storage.scratch import checkpoint
+from smelthouse.storage.sorted_table import KeyedTable
 from smelthouse.storage.warehouse import Warehouse
 
 COLUMNS: Columns = {
     **SILVER_COLUMNS[PRODUCTS],
-    **RECEIVED,
+    "history": "string",
     "raw": f"struct<{','.join(f'{name}:{type_name}' for name, type_name in SOURCES[PRODUCTS].items())}>",
 }
+_PLACE_COLUMNS: Columns = {"prd_id": "bigint", "history": "string", **RECEIVED}
+
+
+@dataclass(frozen=True)
+class MendedHistories:
+    """All versions of the histories that a batch has touched, `before` it and `after`."""
+
+    before: DataFrame
+    after: DataFrame
 
 
 class ProductHistory:
-    """The cleaned product versions with their validity periods.
+    """The cleaned product versions with their validity periods, stored by `history`.
 
     Each version keeps the row that it came from in `raw`, because its place among versions that arrive
-    later depends on what cleaning removes: the whole key, the time of day, a missing cost.
+    later depends on what cleaning removes: the whole key, the time of day, a missing cost. A correction names a
+    version by its id alone, so a second table tells in which history each id is.
     """
 
-    def __init__(self, warehouse: Warehouse):
-        self.rows = PartedTable.by_hash(warehouse.table("silver", "product_history", COLUMNS), "raw.prd_key")
+    def __init__(self, warehouse: Warehouse, rules: Rules = CURRENT_RULES):
+        self.rows = KeyedTable(warehouse, LAYER, "product_history", COLUMNS, "history")
         self.quarantine = warehouse.table("quarantine", PRODUCT_FEED, EXTRACTS[PRODUCT_FEED])
+        self._places = KeyedTable(warehouse, LAYER, "product_version_places", _PLACE_COLUMNS, "prd_id")
+        self._warehouse, self._rules = warehouse, rules
 
     def load(self, versions: DataFrame) -> None:
         """Start from the raw product versions."""
-        self.rows.load(_as_stored(with_version_ends(versions).withColumn("received_at", never_received())))
+        places = self._placed(versions.dropna(subset="prd_id").withColumn("received_at", never_received()))
+        with self._warehouse.together(LAYER):
+            side_by_side(self._warehouse.spark, lambda: self.rows.load(self._ended(versions)), lambda: self._places.load(places))
 
-    def merge(self, versions: DataFrame, batch: str) -> None:
+    def merge(self, versions: DataFrame, batch: str) -> MendedHistories:
         """Apply a batch of raw feed rows. Only histories that gain or lose a version get new periods."""
         self.quarantine.append(versions.where(F.isnull("prd_id")), batch)
-        offered = _latest_of_each_id(versions).withColumn("prd_end_dt", F.lit(None).cast("date"))
-        changes = latest_delivery_wins(self.rows, checkpoint(_as_stored(offered)), "prd_id")
-        if changes is None:
-            return
-        # Unlike the key, its hash is never null. A collision would only recompute one history more.
-        history = F.xxhash64("raw.prd_key").alias("history")
-        touched = changes.signed.select(history, F.lit(True).alias("touched")).distinct()
-        merged = lookup(changes.content.select("*", history), touched, ["history"])
-        mended = _as_stored(with_version_ends(merged.where("touched").select("raw.*", "received_at")))
-        self.rows.rewrite(changes.parts, merged.where("touched IS NULL").select(*COLUMNS).unionByName(mended), batch)
+        offered = checkpoint(_latest_of_each_id(versions))
+        moves = latest_delivery_wins(self._places, self._placed(offered))
+        arrivals = moves.where(F.col(SIGN) > 0)
+        winners = Dimension.of(lookup(offered, arrivals, ["prd_id"], "semi").drop("received_at"))
+
+        before = checkpoint(self.rows.rows_of(moves.select("history")))
+        after = checkpoint(self._ended(overlay(before.select("raw.*"), winners, ["prd_id"])))
+        with self._warehouse.together(LAYER):
+            side_by_side(
+                self._warehouse.spark,
+                lambda: self.rows.put(after, before.select("history"), {"batch": batch}),
+                lambda: self._places.add(arrivals, {"batch": batch}),
+            )
+        return MendedHistories(before, after)
+
+    def _history(self) -> Column:
+        return never_null(comparable("prd_key", self._rules.ignore_case)).alias("history")
+
+    def _placed(self, versions: DataFrame) -> DataFrame:
+        return versions.select("prd_id", self._history(), "received_at")
+
+    def _ended(self, versions: DataFrame) -> DataFrame:
+        raw = F.struct(*SOURCES[PRODUCTS]).alias("raw")
+        return with_version_ends(versions, self._rules).select(*product_columns(self._rules), self._history(), raw)
 
 
 def corrected_versions(versions: DataFrame, feed: DataFrame) -> DataFrame:
@@ -58,7 +92,3 @@ def corrected_versions(versions: DataFrame, feed: DataFrame) -> DataFrame:
 def _latest_of_each_id(feed: DataFrame) -> DataFrame:
     tie_break = smallest_first("prd_key", "prd_nm", "prd_cost", "prd_line", "prd_start_dt")
     return first_per_key(feed.dropna(subset="prd_id"), ["prd_id"], [F.desc("received_at"), *tie_break])
-
-
-def _as_stored(ended: DataFrame) -> DataFrame:
-    return ended.select(*product_columns(), "received_at", F.struct(*SOURCES[PRODUCTS]).alias("raw"))

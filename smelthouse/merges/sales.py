@@ -8,13 +8,18 @@ from pyspark.sql import functions as F
 
 from smelthouse.functions.amounts import total
 from smelthouse.functions.dates import month_start
+from smelthouse.functions.text import never_null
+from smelthouse.merges import LAYER
 from smelthouse.merges.deliveries import SIGN, latest_delivery_wins, never_received
-from smelthouse.merges.parts import PartedTable
-from smelthouse.plans.silver import SILVER_COLUMNS, sales_columns
+from smelthouse.merges.parts import MonthlyTable
+from smelthouse.plans.silver import CURRENT_RULES, SILVER_COLUMNS, Rules, sales_columns
 from smelthouse.sources.schemas import EXTRACTS, RECEIVED, SALES, SALES_FEED, Columns
+from smelthouse.storage.scratch import checkpoint
+from smelthouse.storage.sorted_table import KeyedTable
 from smelthouse.storage.warehouse import Warehouse
 
-LINE_COLUMNS: Columns = {**SILVER_COLUMNS[SALES], **RECEIVED}
+ORDER_KEY = "order_key"
+LINE_COLUMNS: Columns = {**SILVER_COLUMNS[SALES], **RECEIVED, ORDER_KEY: "string"}
 MONTHLY_COLUMNS: Columns = {
     "order_month": "date",
     "sls_prd_key": "string",
@@ -32,21 +37,36 @@ class Summary(Protocol):
 
 
 class OrderLines:
-    """The cleaned lines of the latest delivery of each order, stored by order month."""
+    """The cleaned lines of the latest delivery of each order, sorted by `ORDER_KEY`.
 
-    def __init__(self, warehouse: Warehouse):
-        table = warehouse.table("silver", "order_lines", LINE_COLUMNS)
-        self.rows = PartedTable.by_month(table, "sls_order_dt")
+    That follows the order number, so new orders fall behind all stored files, and corrections into few. Stored
+    lines without a number are filed under their product and customer, where the fact can find them again.
+    """
+
+    def __init__(self, warehouse: Warehouse, rules: Rules = CURRENT_RULES):
+        self.rows = KeyedTable(warehouse, LAYER, "order_lines", LINE_COLUMNS, ORDER_KEY)
         self.quarantine = warehouse.table("quarantine", SALES_FEED, EXTRACTS[SALES_FEED])
+        self._rules = rules
 
     def load(self, sales: DataFrame) -> None:
         """Start from the silver order lines."""
-        self.rows.load(sales.withColumn("received_at", never_received()))
+        self.rows.load(self._keyed(sales.withColumn("received_at", never_received())))
 
-    def merge(self, feed_rows: DataFrame, batch: str, summaries: Sequence[Summary] = ()) -> None:
-        """Apply a batch of raw feed rows, and pass what it changes on to `summaries`."""
+    def merge(self, feed_rows: DataFrame, batch: str, summaries: Sequence[Summary] = ()) -> DataFrame:
+        """Apply a batch of raw feed rows, pass what it changes on to `summaries`, and return the lines it brings."""
         self.quarantine.append(feed_rows.where(F.isnull("sls_ord_num")), batch)
-        replace_orders(self.rows, feed_rows.select(*sales_columns(), "received_at"), batch, summaries)
+        delivered = feed_rows.dropna(subset="sls_ord_num").select(*sales_columns(self._rules), "received_at")
+        return replace_orders(self.rows, self._keyed(delivered), batch, summaries)
+
+    def of_orders(self, order_keys: DataFrame) -> DataFrame:
+        """The lines of some orders, computed once."""
+        return checkpoint(self.rows.rows_of(order_keys))
+
+    @staticmethod
+    def _keyed(lines: DataFrame) -> DataFrame:
+        unnumbered = F.concat_ws(" ", F.lit("!"), "sls_prd_key", "sls_cust_id")
+        number = F.col("sls_ord_num")
+        return lines.withColumn(ORDER_KEY, F.when(number.isNull(), unnumbered).otherwise(never_null(number)))
 
 
 class MonthlySales:
@@ -55,8 +75,7 @@ class MonthlySales:
     _KEYS = ("order_month", "sls_prd_key")
 
     def __init__(self, warehouse: Warehouse):
-        table = warehouse.table("gold", "monthly_sales", MONTHLY_COLUMNS)
-        self.rows = PartedTable.by_month(table, "order_month")
+        self.rows = MonthlyTable(warehouse.table(LAYER, "monthly_sales", MONTHLY_COLUMNS), "order_month")
 
     def load(self, sales: DataFrame) -> None:
         """Start from the silver order lines."""
@@ -77,21 +96,23 @@ class MonthlySales:
 
 
 def replace_orders(
-    stored: PartedTable,
+    stored: KeyedTable,
     delivered: DataFrame,
     batch: str,
     summaries: Sequence[Summary] = (),
     *,
     split_deliveries: bool = False,
-) -> None:
-    """Put the latest delivery of each order in place of its stored lines, in whichever parts those lie.
+) -> DataFrame:
+    """Put the latest delivery of each order in place of its stored lines. Return the lines of the changed orders.
 
     The summaries are updated first. If the job dies before the lines are, the next attempt finds the same
     changes again, and a summary that already has them knows the batch by its name.
     """
-    if stored.has_applied(batch):
-        return
-    if changes := latest_delivery_wins(stored, delivered, "sls_ord_num", split_deliveries=split_deliveries):
-        for summary in summaries:
-            summary.apply(changes.signed, batch)
-        stored.rewrite(changes.parts, changes.content, batch)
+    if stored.table.label("batch") == batch:
+        return delivered.limit(0)
+    changes = latest_delivery_wins(stored, delivered, split_deliveries=split_deliveries)
+    for summary in summaries:
+        summary.apply(changes.where(F.col(SIGN) != 0), batch)
+    lines = changes.where(F.col(SIGN) >= 0).drop(SIGN)
+    stored.add(lines, {"batch": batch})
+    return lines

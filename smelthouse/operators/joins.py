@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from smelthouse.functions.amounts import total
 from smelthouse.operators.lanes import LANE, Lanes
 from smelthouse.session import side_by_side
-from smelthouse.storage.scratch import checkpoint
+from smelthouse.storage.scratch import checkpoint, is_stored
 
 # Spark holds its broadcast threshold against compressed file sizes, and `lookup` against plain values.
 _COMPRESSION_RATIO = 8
@@ -39,10 +39,15 @@ class Dimension:
 
     @classmethod
     def of(cls, rows: DataFrame) -> "Dimension":
-        """Compute and weigh `rows`, now."""
+        """Compute and weigh `rows`, now. Rows that are stored already are weighed where they lie."""
         scale = Observation()
         sizes = (_column_bytes(field).alias(field.name) for field in rows.schema)
-        weighed = checkpoint(rows.observe(scale, F.count("*").alias("_rows"), *sizes))
+        observed = rows.observe(scale, F.count("*").alias("_rows"), *sizes)
+        if is_stored(rows):
+            observed.write.format("noop").mode("append").save()
+            weighed = rows.toDF(*rows.columns)
+        else:
+            weighed = checkpoint(observed)
         measured = dict(scale.get)
         return cls(weighed, measured.pop("_rows"), measured)
 
@@ -69,14 +74,14 @@ def lookup(
     keys: Sequence[str],
     how: Literal["left", "inner", "semi", "anti"] = "left",
     *,
-    skew_like: DataFrame | None = None,
+    skew_like: DataFrame | Lanes | None = None,
 ) -> DataFrame:
     """Join `rows` to `dimension` on equal, non-null `keys`. A key that repeats there multiplies rows.
 
     The dimension is computed and weighed at once. If it is small, it is broadcast and `rows` is not
     shuffled. If it is large but the rows are few, as in a batch of a feed, it is first cut down to their keys.
     Otherwise both sides are shuffled, with the hot keys of `rows` split into lanes. Counting the rows takes a
-    pass over their keys; `skew_like` can name a cheaper DataFrame with the same keys for it.
+    pass over their keys; `skew_like` can name a cheaper DataFrame with the same keys for it, or give its result.
 
     Filter `rows` before the lookup. Spark still prunes unused columns through the lanes, but moves no filter.
     """
@@ -86,9 +91,10 @@ def lookup(
         dimension = Dimension.of(needed.dropna(subset=keys))
     _require_same_types(rows, dimension.rows, keys)
 
-    lanes = None if dimension.fits_broadcast else Lanes.measure(rows if skew_like is None else skew_like, keys)
-    if lanes and lanes.row_count * _FEW_ROWS_RATIO < dimension.row_count:
-        dimension = Dimension.of(lookup(dimension.rows, rows, keys, "semi"))
+    if not dimension.fits_broadcast:
+        lanes = skew_like if isinstance(skew_like, Lanes) else Lanes.measure(skew_like or rows, keys)
+        if lanes.row_count * _FEW_ROWS_RATIO < dimension.row_count:
+            dimension = Dimension.of(lookup(dimension.rows, rows, keys, "semi"))
 
     if dimension.fits_broadcast:
         joined = rows.join(F.broadcast(dimension.rows), keys, how)
@@ -98,6 +104,15 @@ def lookup(
     return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))
 
 
+def lookup_each(rows: DataFrame, dimensions: Mapping[str, Dimension]) -> DataFrame:
+    """Left-join `rows` to several dimensions, each on one of its columns. One pass counts the keys for all of them."""
+    large = [key for key, dimension in dimensions.items() if not dimension.fits_broadcast]
+    lanes = dict(zip(large, Lanes.measure_each(rows, [[key] for key in large])))
+    for key, dimension in dimensions.items():
+        rows = lookup(rows, dimension, [key], skew_like=lanes.get(key))
+    return rows
+
+
 def lookup_as_of(rows: DataFrame, versions: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
     """Add to each row the columns of the last version of its key that began on or before its `day`.
 

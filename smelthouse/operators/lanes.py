@@ -33,13 +33,26 @@ class Lanes:
         slot. That leaves ordinary slots with one lane, and adds at most half as many lanes as there are slots.
         If the keys are counted already, `weight` names the column that says how many rows each stands for.
         """
-        slots = min(max(2 * shuffle_partitions(rows.sparkSession), _FEWEST_SLOTS), _MOST_SLOTS)
-        slot = F.pmod(F.xxhash64(*keys), F.lit(slots)).cast("int")
-        sizes = dict(rows.groupBy(slot).agg(F.sum(weight) if weight else F.count("*")).collect())
-        row_count = sum(sizes.values())
-        lane_rows = max(2 * row_count / slots, _SMALLEST_LANE)
-        counts = [math.ceil(sizes.get(number, 1) / lane_rows) for number in range(slots)]
-        return cls(F.get(constant(counts, "array<bigint>"), slot), row_count)
+        return cls.measure_each(rows, [keys], weight)[0]
+
+    @classmethod
+    def measure_each(cls, rows: DataFrame, key_sets: Sequence[Sequence[str]], weight: str | None = None) -> list["Lanes"]:
+        """Like `measure`, for several joins of the same rows in one pass."""
+        if not key_sets:
+            return []
+        slot_count = min(max(2 * shuffle_partitions(rows.sparkSession), _FEWEST_SLOTS), _MOST_SLOTS)
+        slots = [F.pmod(F.xxhash64(*keys), F.lit(slot_count)).cast("int") for keys in key_sets]
+        slotted = rows.select(F.posexplode(F.array(*slots)), F.col(weight) if weight else F.lit(1))
+        census = slotted.toDF("join", "slot", "rows").groupBy("join", "slot").sum("rows").collect()
+
+        def lanes(join: int) -> "Lanes":
+            sizes = {slot: size for number, slot, size in census if number == join}
+            row_count = sum(sizes.values())
+            lane_rows = max(2 * row_count / slot_count, _SMALLEST_LANE)
+            counts = [math.ceil(sizes.get(slot, 1) / lane_rows) for slot in range(slot_count)]
+            return cls(F.get(constant(counts, "array<bigint>"), slots[join]), row_count)
+
+        return [lanes(join) for join in range(len(slots))]
 
     def spread(self, rows: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
         """Put each row in one `LANE` of its key.

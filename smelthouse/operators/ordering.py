@@ -8,11 +8,12 @@ first, and text goes by code point.
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from smelthouse.functions.amounts import total
 from smelthouse.functions.constants import constant
+from smelthouse.session import shuffle_partitions
 from smelthouse.storage.scratch import checkpoint
 
 _RANGE = "_range"
@@ -22,23 +23,29 @@ _ORIGIN = "_origin"
 # `monotonically_increasing_id` counts the rows of a partition in its lower 33 bits.
 _POSITION_MASK = (1 << 33) - 1
 
+# The most values that `approx_top_k` can track.
+_LARGEST_SKETCH = 1_000_000
+
 
 def surrogate_key(rows: DataFrame, order: Sequence[Column | str], name: str, first: int = 1) -> DataFrame:
     """Put a column `name` in front that numbers the rows in `order`, without gaps."""
-    ranges = _sorted_ranges(rows, order)
-    rows_before, _ = _sum_of_earlier_ranges(ranges, F.lit(1))
-    return ranges.select((rows_before + F.col(_POSITION) + first).alias(name), *rows.columns)
+    # The sizes of the ranges are noted while they are stored. A sketch with room for every range counts exactly.
+    room, census = min(2 * shuffle_partitions(rows.sparkSession), _LARGEST_SKETCH), Observation()
+    sketch = F.expr(f"approx_top_k({_RANGE}, {room}, {room})").alias("sizes")
+    ranges = checkpoint(_in_ranges(rows, order).observe(census, sketch))
+    sizes = dict(census.get["sizes"] if room < _LARGEST_SKETCH else ranges.groupBy(_RANGE).count().collect())
+    return ranges.select((_sum_of_earlier_ranges(sizes) + F.col(_POSITION) + first).alias(name), *rows.columns)
 
 
 def running_total(
     rows: DataFrame, order: Sequence[Column | str], measure: Column | str, name: str
 ) -> tuple[DataFrame, int]:
     """Add a column `name` with the sum of an integer measure over all earlier rows. Also return its total."""
-    ranges = _sorted_ranges(rows, order)
-    earlier_ranges, grand_total = _sum_of_earlier_ranges(ranges, measure)
+    ranges = checkpoint(_in_ranges(rows, order))
+    held = dict(ranges.groupBy(_RANGE).agg(total(measure)).collect())
     earlier_rows = Window.partitionBy(_RANGE).orderBy(_POSITION).rowsBetween(Window.unboundedPreceding, -1)
-    before = earlier_ranges + F.coalesce(F.sum(measure).over(earlier_rows), F.lit(0))
-    return ranges.select(*rows.columns, before.alias(name)), grand_total
+    before = _sum_of_earlier_ranges(held) + F.coalesce(F.sum(measure).over(earlier_rows), F.lit(0))
+    return ranges.select(*rows.columns, before.alias(name)), sum(held.values())
 
 
 def exact_percentiles(
@@ -49,7 +56,7 @@ def exact_percentiles(
     `weight` tells how often each non-null value occurs under each non-null key. The percentile p of n values
     is the value at position p * n / 100, rounded up. A key may have any number of distinct values.
     """
-    ranges = _sorted_ranges(histogram, [*keys, value])
+    ranges = checkpoint(_in_ranges(histogram, [*keys, value]))
     whole_key = Window.partitionBy(*keys)
     stretches = ranges.groupBy(*keys, _RANGE).agg(F.sum(weight).alias("_held"))
     stretches = stretches.select(
@@ -69,10 +76,10 @@ def exact_percentiles(
     return reached.groupBy(*keys).agg(*sums, *(percentile(p).alias(name) for name, p in percents.items()))
 
 
-def _sorted_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def _in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """The rows with their range of the order and their position in it.
 
-    Spark picks the bounds from a sample, so they differ between evaluations; the checkpoint fixes them.
+    Spark picks the bounds from a sample, so they differ between evaluations until a checkpoint fixes them.
     Sorting last by the partition of origin lets a bound fall inside a long run of equal rows.
     """
     ranges = (
@@ -81,11 +88,10 @@ def _sorted_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
         .sortWithinPartitions(*order)
     )
     position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
-    return checkpoint(ranges.select(*rows.columns, F.spark_partition_id().alias(_RANGE), position.alias(_POSITION)))
+    return ranges.select(*rows.columns, F.spark_partition_id().alias(_RANGE), position.alias(_POSITION))
 
 
-def _sum_of_earlier_ranges(ranges: DataFrame, measure: Column | str) -> tuple[Column, int]:
-    """What the ranges before a row's hold, and the total. One number per range is collected."""
-    held = dict(ranges.groupBy(_RANGE).agg(total(measure)).collect())
-    before = [0, *accumulate(held.get(number, 0) for number in range(max(held, default=0) + 1))]
-    return F.get(constant(before, "array<bigint>"), _RANGE), before[-1]
+def _sum_of_earlier_ranges(held: Mapping[int, int]) -> Column:
+    """What the ranges before a row's hold, given one number per range."""
+    before = [0, *accumulate(held.get(number, 0) for number in range(max(held, default=0)))]
+    return F.get(constant(before, "array<bigint>"), _RANGE)

@@ -17,8 +17,9 @@ def tiled_pairs(rows: DataFrame, group: Sequence[str], item: str, block_size: in
     """The `group` columns, `first` and `second`, for every two items of a group with `first` < `second`.
 
     Items are distinct within their group, and no column is null. A large group is cut by hash into blocks
-    of about `block_size` items, and each two blocks meet in a tile of their own. So no task ever holds a
-    whole group, and the work of a large one is spread over the cluster. `rows` is read twice.
+    of about `block_size` items, and each two blocks meet in a tile of their own, which is one row with two
+    arrays. So nothing is joined to itself, no task ever holds a whole group, and the work of a large one is spread
+    over the cluster. `rows` is read twice.
     """
     sizes = rows.groupBy(*group).agg(F.ceil(F.count("*") / block_size).alias("_blocks"))
     blocks = F.coalesce("_blocks", F.lit(1))
@@ -28,10 +29,13 @@ def tiled_pairs(rows: DataFrame, group: Sequence[str], item: str, block_size: in
         F.pmod(F.xxhash64(item), blocks).alias("_own"),
         F.explode(F.sequence(F.lit(0), blocks - 1)).alias("_other"),
     )
-    tile = [*group, "_low", "_high"]
-    tiled = placed.select(*group, F.least("_own", "_other"), F.greatest("_own", "_other"), "_own", item)
-    met = tiled.toDF(*tile, "_block_one", "_one").join(tiled.toDF(*tile, "_block_two", "_two").hint("merge"), tile)
-    return met.where("if(_low = _high, _one < _two, _block_one < _block_two)").select(
+    low, high = F.least("_own", "_other"), F.greatest("_own", "_other")
+    tiles = placed.groupBy(*group, low.alias("_low"), high.alias("_high")).agg(
+        F.collect_list(F.when(F.col("_own") == low, F.col(item))).alias("_ones"),
+        F.collect_list(F.when(F.col("_own") == high, F.col(item))).alias("_twos"),
+    )
+    met = tiles.withColumn("_one", F.explode("_ones")).withColumn("_two", F.explode("_twos"))
+    return met.where("_low < _high OR _one < _two").select(
         *group, F.least("_one", "_two").alias("first"), F.greatest("_one", "_two").alias("second")
     )
 

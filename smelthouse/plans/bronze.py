@@ -10,7 +10,16 @@ from pyspark.sql import functions as F
 from smelthouse.functions.constants import constant
 from smelthouse.functions.fields import PARSED_TYPES, parse_field
 from smelthouse.operators.frames import union_labelled, with_column_once
-from smelthouse.sources.delimited import FIELDS, STANDARD, Dialect, is_filled, read_lines, split_fields
+from smelthouse.sources.delimited import (
+    FIELDS,
+    STANDARD,
+    Dialect,
+    SourceFiles,
+    is_filled,
+    path_of,
+    read_lines,
+    split_fields,
+)
 from smelthouse.sources.schemas import SOURCES, Columns
 
 WARNING_COLUMNS: Columns = {
@@ -29,9 +38,9 @@ def export_warnings(lines: DataFrame, dialect: Dialect = STANDARD) -> DataFrame:
     return _warnings(lines.where(F.col("line_no") > 1) if dialect.header else lines, dialect)
 
 
-def file_warnings(spark: SparkSession, source_folder: str, dialect: Dialect = STANDARD) -> DataFrame:
+def file_warnings(spark: SparkSession, files: SourceFiles, dialect: Dialect = STANDARD) -> DataFrame:
     """The same for the files of a load. Their lines are not numbered, as no task reads a long file from its start."""
-    lines = {name: read_lines(spark.read, f"{source_folder}/{name}", dialect) for name in SOURCES}
+    lines = {name: read_lines(spark.read, path_of(files, name), dialect) for name in SOURCES}
     return _warnings(union_labelled("source_name", lines), dialect)
 
 

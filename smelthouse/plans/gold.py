@@ -1,7 +1,7 @@
 """The gold layer: a customer and a product dimension, and a sales fact that points at both.
 
 Surrogate keys number a dimension's rows in a fixed order. They are the same whenever silver is the same,
-but move when it changes; `merges.keys` keeps customer keys that never move.
+but move when it changes; `merges` keeps a star whose keys never move.
 
 Text keys match exactly. With `ignore_case`, the case of A to Z does not count, and results keep their spelling.
 """
@@ -15,7 +15,7 @@ from smelthouse.functions.amounts import PRICE_TYPE
 from smelthouse.functions.codes import survivor
 from smelthouse.functions.text import comparable
 from smelthouse.operators.frames import union_all
-from smelthouse.operators.joins import Dimension, lookup
+from smelthouse.operators.joins import Dimension, lookup, lookup_each
 from smelthouse.operators.ordering import surrogate_key
 from smelthouse.sources.schemas import Columns
 
@@ -157,13 +157,15 @@ def build_dim_products(products: DataFrame, categories: DataFrame, *, ignore_cas
     return surrogate_key(described, PRODUCT_KEY_ORDER, "product_key")
 
 
-def describe_products(products: DataFrame, categories: DataFrame, *, ignore_case: bool = False) -> DataFrame:
-    """The product dimension without its key. A category that is listed twice repeats its products."""
+def describe_products(
+    products: DataFrame, categories: DataFrame, carried: Sequence[str] = (), *, ignore_case: bool = False
+) -> DataFrame:
+    """The product dimension without its key, and any `carried` columns. A category listed twice repeats its products."""
     match_key = _match_key("category_id", ignore_case)
-    current = renamed(current_versions(products), PRODUCT_NAMES).select("*", match_key)
+    current = renamed(current_versions(products), PRODUCT_NAMES | dict(zip(carried, carried))).select("*", match_key)
     listed = renamed(categories, CATEGORY_NAMES).select("*", match_key).drop("category_id")
     described = lookup(current, listed, ["match_key"])
-    return described.select(*(name for name in GOLD_COLUMNS[DIM_PRODUCTS] if name != "product_key"))
+    return described.select(*(name for name in GOLD_COLUMNS[DIM_PRODUCTS] if name != "product_key"), *carried)
 
 
 def current_versions(products: DataFrame) -> DataFrame:
@@ -214,15 +216,14 @@ class FactKeys:
         Columns that `sales` has beyond those of silver, and the `product_columns`, are passed on at the end.
         """
         lines = sales.withColumnsRenamed(SALES_NAMES).withColumn("product_number", self._number)
-        keyed = lookup(lines, self._products, ["product_number"])
-        keyed = lookup(keyed, self._customers, ["customer_id"], skew_like=lines).drop("product_number", "customer_id")
+        dimensions = {"product_number": self._products, "customer_id": self._customers}
+        keyed = lookup_each(lines, dimensions).drop(*dimensions)
         return keyed.select(*dict.fromkeys([*GOLD_COLUMNS[FACT_SALES], *keyed.columns]))
 
 
 def widen_fact(fact: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """The fact with the other columns of `products` and `customers`, found by surrogate key."""
-    by_product, by_customer = Dimension.of_each(products, customers)
-    return lookup(lookup(fact, by_product, ["product_key"]), by_customer, ["customer_key"], skew_like=fact)
+    return lookup_each(fact, dict(zip(("product_key", "customer_key"), Dimension.of_each(products, customers))))
 
 
 def renamed(rows: DataFrame, names: Mapping[str, str]) -> DataFrame:

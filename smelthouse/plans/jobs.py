@@ -1,18 +1,25 @@
-"""The layer loads as jobs over a folder of extracts. Each one fills a new scratch warehouse."""
+"""The layer loads as jobs over a folder of extracts. Each fills the warehouse `target`, or else one in scratch."""
 
-import uuid
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smelthouse.functions.amounts import total
+from smelthouse.functions.codes import or_unknown
+from smelthouse.operators.frames import union_labelled
+from smelthouse.operators.joins import lookup
 from smelthouse.operators.profile import profile_columns
 from smelthouse.plans import gold
 from smelthouse.plans.bronze import WARNING_COLUMNS, export_warnings
+from smelthouse.plans.erasure import erase_customers, erasure_log, inactive_customers
 from smelthouse.plans.gold import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, GOLD_COLUMNS
+from smelthouse.plans.lineage import publish_lineage
 from smelthouse.plans.model import SNAPSHOT_TIME, Model, StoredModel
 from smelthouse.plans.refresh import DAMAGED_LINES, load_bronze, load_gold, load_silver, refresh
 from smelthouse.plans.runs import TOTAL, report_table
-from smelthouse.plans.silver import CASE_BLIND_RULES, SILVER_COLUMNS, label_of
+from smelthouse.plans.silver import CASE_BLIND_RULES, CURRENT_RULES, SILVER_COLUMNS, label_of
+from smelthouse.plans.stored_rules import set_rules
 from smelthouse.plans.views import VIEW_LAYER, WIDE_SALES, define_star_views
 from smelthouse.session import side_by_side
 from smelthouse.sources.delimited import STANDARD, VERBATIM, Dialect, read_delimited
@@ -28,6 +35,7 @@ from smelthouse.sources.schemas import (
     SALES,
     SOURCES,
 )
+from smelthouse.storage.scratch import checkpoint
 from smelthouse.storage.warehouse import Warehouse
 
 
@@ -71,9 +79,9 @@ def bronze_load_verbatim(spark: SparkSession, data_dir: str) -> DataFrame:
     return _published_bronze(spark, data_dir, PERSONS, VERBATIM).withColumn("gen_label", label_of("gen"))
 
 
-def bronze_load_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_load_warnings(spark: SparkSession, data_dir: str, target: str = "") -> DataFrame:
     """Store and return the exported lines that a load cannot take as written, for the sender to correct."""
-    table = Warehouse.scratch(spark).table("audit", "load_warnings", WARNING_COLUMNS)
+    table = Warehouse.for_results(spark, data_dir, target).table("audit", "load_warnings", WARNING_COLUMNS)
     return table.replace(export_warnings(read_extract(spark, data_dir, EXPORT_LINES))).read()
 
 
@@ -149,12 +157,58 @@ def fact_sales_ignore_case(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load silver, define the star schema as views over it, and read them as one wide table."""
     model = Model.of_extracts(spark, data_dir)
-    warehouse = Warehouse.scratch(spark, catalog_prefix=f"scratch_{uuid.uuid4().hex[:12]}_")
+    warehouse = Warehouse.scratch(spark).with_session_views()
     load_silver(warehouse, model.run_time, bronze=model.bronze, at_once=True)
     define_star_views(warehouse)
     return spark.table(warehouse.sql_name(VIEW_LAYER, WIDE_SALES))
 
 
+def warehouse_case_switch(spark: SparkSession, data_dir: str, target: str = "") -> DataFrame:
+    """Switch a warehouse to comparisons that ignore case, and show by category and country where revenue moves."""
+    model, warehouse = Model.of_extracts(spark, data_dir), Warehouse.for_results(spark, data_dir, target)
+    refresh(warehouse, model.bronze, model.run_time, rules=CURRENT_RULES, silver_at_once=True)
+    define_star_views(warehouse.with_session_views())
+    sides = {"before": _revenue_in_views(Warehouse(spark, warehouse.location))}
+
+    set_rules(warehouse, CASE_BLIND_RULES)
+    refresh(Warehouse(spark, warehouse.location), model.bronze, model.run_time, silver_at_once=True)
+    sides["after"] = _revenue_in_views(Warehouse(spark, warehouse.location))
+
+    figures = (
+        total(F.when(F.col("side") == side, F.col(name))).alias(f"{name}_{side}")
+        for name in ("lines", "no_product", "amount")
+        for side in sides
+    )
+    return union_labelled("side", sides).groupBy("category", "country").agg(*figures)
+
+
+def customer_erasure(
+    spark: SparkSession, data_dir: str, inactive_before: date = date(2023, 1, 1), target: str = ""
+) -> DataFrame:
+    """Build all layers, erase the customers last seen before a day, and return the dimension with what was erased."""
+    model, warehouse = Model.of_extracts(spark, data_dir), Warehouse.for_results(spark, data_dir, target)
+    refresh(warehouse, model.bronze, model.run_time, silver_at_once=True)
+    erase_customers(warehouse, inactive_customers(warehouse, inactive_before))
+    customers = warehouse.table("gold", DIM_CUSTOMERS).read().drop("create_date")
+    deleted = F.col("erp_rows_deleted")
+    return lookup(customers, erasure_log(warehouse).read(), ["customer_id"]).select(
+        *customers.columns, deleted.isNotNull().alias("erased"), F.zeroifnull(deleted).alias("erp_rows_deleted")
+    )
+
+
+def fact_lineage(spark: SparkSession, data_dir: str, target: str = "") -> DataFrame:
+    """Trace every fact row back to the lines of the exported files that made it."""
+    files = restore_files(read_extract(spark, data_dir, EXPORT_LINES))
+    return publish_lineage(Warehouse.for_results(spark, data_dir, target), files, SNAPSHOT_TIME).read()
+
+
+def _revenue_in_views(warehouse: Warehouse) -> DataFrame:
+    rows = warehouse.spark.table(warehouse.sql_name(VIEW_LAYER, WIDE_SALES))
+    groups = rows.groupBy(*(or_unknown(name).alias(name) for name in ("category", "country")))
+    unmatched = F.count_if(F.isnull("product_number"))
+    return checkpoint(groups.agg(F.count("*").alias("lines"), unmatched.alias("no_product"), total("sales_amount").alias("amount")))
+
+
 def _refreshed(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
     refresh(warehouse, restore_files(read_extract(spark, data_dir, EXPORT_LINES)), SNAPSHOT_TIME, silver_at_once=True)

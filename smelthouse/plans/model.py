@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smelthouse.functions.text import comparable
-from smelthouse.operators.joins import Dimension, lookup
+from smelthouse.merges.feeds import MergedTables
+from smelthouse.operators.joins import Dimension, lookup_each
 from smelthouse.plans import gold
 from smelthouse.plans.silver import CURRENT_RULES, Rules, clean
+from smelthouse.plans.stored_rules import loaded_rules
 from smelthouse.session import side_by_side
 from smelthouse.sources.extracts import read_extract
 from smelthouse.sources.schemas import CATEGORIES, CUSTOMERS, LOCATIONS, PERSONS, PRODUCTS, SALES
@@ -41,10 +43,9 @@ class Model:
 
     @staticmethod
     def open(spark: SparkSession, folder: str) -> "Model":
-        """The model over the refreshed warehouse in `folder` if there is one, else over its extracts."""
+        """The model over the warehouse in `folder` if that has been refreshed, else over its extracts."""
         warehouse = Warehouse(spark, folder)
-        is_refreshed = warehouse.table("gold", gold.FACT_SALES).version() is not None
-        return StoredModel(warehouse) if is_refreshed else Model.of_extracts(spark, folder)
+        return StoredModel(warehouse) if gold.FACT_SALES in warehouse.live("gold") else Model.of_extracts(spark, folder)
 
     def silver(self, name: str) -> DataFrame:
         """The cleaned table of a source."""
@@ -116,45 +117,47 @@ class Model:
         Naming product columns repeats lines as the fact does. All named columns are null where the dimension
         lacks the row; that goes for `product_number` and `customer_id` too, if they are named.
         """
-        sides: list[tuple[Column, DataFrame, Sequence[str]]] = []
+        sides: dict[str, tuple[Column, DataFrame, Sequence[str]]] = {}
         if product:
-            sides.append((comparable("product_number", self.rules.ignore_case), self.products, product))
+            sides["_product"] = comparable("product_number", self.rules.ignore_case), self.products, product
         if customer:
             countries_suffice = set(customer) <= {"customer_id", "country"}
             customers = self.customer_countries if countries_suffice else self.customers
-            sides.append((F.col("customer_id"), customers, customer))
-        dimensions = Dimension.of_each(*(table.select(key.alias("_key"), *columns) for key, table, columns in sides))
+            sides["_customer"] = F.col("customer_id"), customers, customer
+        dimensions = Dimension.of_each(*(rows.select(key.alias(name), *shown) for name, (key, rows, shown) in sides.items()))
 
-        wide = lines = self.lines.where(F.col("order_date").between(*period)) if period else self.lines
-        for (key, _, columns), dimension in zip(sides, dimensions):
-            keyed = wide.withColumn("_key", key).drop(*columns)
-            wide = lookup(keyed, dimension, ["_key"], skew_like=lines.withColumn("_key", key)).drop("_key")
-        return wide
+        lines = self.lines.where(F.col("order_date").between(*period)) if period else self.lines
+        keyed = lines.withColumns({name: key for name, (key, _, _) in sides.items()}).drop(*product, *customer)
+        return lookup_each(keyed, dict(zip(sides, dimensions))).drop(*sides)
 
 
 class StoredModel(Model):
-    """The same DataFrames, read from the published tables of a warehouse instead of being derived.
+    """The same DataFrames, read from the published tables of a warehouse, under the rules that it was loaded with.
 
-    The dimensions are those of the run that wrote the live fact, so the keys fit even while a refresh is switching
-    the three tables, or has died between them. `rules` should be those that the warehouse was loaded with.
+    The three gold tables are those of one moment, so their keys fit whatever is published meanwhile. If batches have
+    been merged since the last refresh, the model shows the CRM tables and the star as they have left them.
     """
 
-    def __init__(self, warehouse: Warehouse, rules: Rules = CURRENT_RULES):
-        super().__init__(warehouse.reader("bronze"), datetime.now(UTC), rules)
-        self._read_silver = warehouse.reader("silver")
-        run_id = warehouse.table("gold", gold.FACT_SALES).label("run_id")
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse.reader("bronze"), datetime.now(UTC), loaded_rules(warehouse))
+        star, merged = warehouse.live("gold"), MergedTables(warehouse)
 
-        def read_gold(name: str) -> DataFrame:
-            table = warehouse.table("gold", name)
-            return table.read(version=table.last_version_labelled("run_id", run_id))
+        def read_refreshed(name: str) -> DataFrame:
+            is_gold = name in gold.GOLD_COLUMNS
+            return warehouse.table("gold" if is_gold else "silver", name).read(version=star.get(name))
 
-        self.fact_sales = read_gold(gold.FACT_SALES)
-        self.dim_customers = self.customers = read_gold(gold.DIM_CUSTOMERS)
-        self.dim_products = self.products = read_gold(gold.DIM_PRODUCTS)
+        self._read = merged.reader(read_refreshed) if merged.is_current else read_refreshed
+        self.dim_customers = self.customers = self._read(gold.DIM_CUSTOMERS)
+        self.dim_products = self.products = self._read(gold.DIM_PRODUCTS)
         self.customer_ids = self.customers.select("customer_id")
         self.customer_keys = self.customers.select("customer_key", "customer_id")
         self.customer_countries = self.customers.select("customer_id", "country")
 
     def silver(self, name: str) -> DataFrame:
         """The published silver table of a source."""
-        return self._read_silver(name)
+        return self._read(name)
+
+    @cached_property
+    def fact_sales(self) -> DataFrame:
+        """The published sales fact."""
+        return self._read(gold.FACT_SALES)

@@ -4,7 +4,7 @@ Each table's columns are computed in one `select`, so every rule reads raw value
 another rule.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
@@ -163,10 +163,10 @@ def clean_products(versions: DataFrame, rules: Rules = CURRENT_RULES) -> DataFra
     return with_version_ends(versions, rules).select(*product_columns(rules))
 
 
-def with_version_ends(versions: DataFrame, rules: Rules = CURRENT_RULES) -> DataFrame:
-    """Raw versions with `prd_end_dt`. A history is one raw key, so it belongs to one category."""
+def with_version_ends(versions: DataFrame, rules: Rules = CURRENT_RULES, then_by: Sequence[str] = ()) -> DataFrame:
+    """Raw versions with `prd_end_dt`. A history is one raw key. `then_by` orders versions that are wholly equal."""
     history = comparable("prd_key", rules.ignore_case)
-    tie_break = ["prd_id", "prd_nm", "prd_cost", "prd_line", "prd_key"]
+    tie_break = ["prd_id", "prd_nm", "prd_cost", "prd_line", "prd_key", *then_by]
     return with_validity_end(versions, [history], "prd_start_dt", tie_break, "prd_end_dt")
 
 
@@ -204,7 +204,7 @@ def person_columns(run_time: datetime, rules: Rules = CURRENT_RULES) -> list[Col
     """An ERP person with a plain customer number, no birth date after the run's day, and a gender label."""
     return _with_changes(
         PERSONS,
-        cid=strip_prefix(F.col("cid"), PERSON_ID_PREFIX, ignore_case=rules.ignore_case),
+        cid=erp_customer_number(PERSONS, rules),
         bdate=null_if_after(F.col("bdate"), run_time.astimezone(UTC).date()),
         gen=label_of("gen"),
     )
@@ -212,7 +212,14 @@ def person_columns(run_time: datetime, rules: Rules = CURRENT_RULES) -> list[Col
 
 def location_columns(rules: Rules = CURRENT_RULES) -> list[Column]:
     """An ERP location with a customer number free of dashes, and a country name."""
-    return _with_changes(LOCATIONS, cid=F.replace("cid", F.lit("-")), cntry=label_of("cntry", rules))
+    return _with_changes(LOCATIONS, cid=erp_customer_number(LOCATIONS, rules), cntry=label_of("cntry", rules))
+
+
+def erp_customer_number(source: str, rules: Rules = CURRENT_RULES) -> Column:
+    """The raw `cid` of the ERP's persons or locations, spelled as the CRM spells customer numbers."""
+    if source == PERSONS:
+        return strip_prefix(F.col("cid"), PERSON_ID_PREFIX, ignore_case=rules.ignore_case)
+    return F.replace("cid", F.lit("-"))
 
 
 def _with_changes(source: str, **changed: Column) -> list[Column]:

@@ -1,4 +1,7 @@
-"""The quality jobs. `data_dir` is a folder of extracts or a refreshed warehouse."""
+"""The quality jobs. `data_dir` is a folder of extracts or a refreshed warehouse.
+
+A job that stores tables puts them in the warehouse `target`, or else in the one that it reads.
+"""
 
 from decimal import Decimal
 
@@ -20,18 +23,20 @@ from smelthouse.storage.warehouse import Warehouse
 
 
 def gold_integrity_checks(
-    spark: SparkSession, data_dir: str, tolerated_share: Decimal = TOLERATED_SHARE
+    spark: SparkSession, data_dir: str, tolerated_share: Decimal = TOLERATED_SHARE, target: str = ""
 ) -> DataFrame:
     """Test the star schema against its rules, and store and return the results."""
     model = Model.open(spark, data_dir)
     customers = renamed(model.silver(CUSTOMERS), CUSTOMER_NAMES)
     results = check_star(customers, model.dim_products, model.fact_sales, tolerated_share)
-    return Warehouse.scratch(spark).table("audit", "integrity_checks", CHECK_COLUMNS).replace(results).read()
+    table = Warehouse.for_results(spark, data_dir, target).table("audit", "integrity_checks", CHECK_COLUMNS)
+    return table.replace(results).read()
 
 
-def sales_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_quarantine(spark: SparkSession, data_dir: str, target: str = "") -> DataFrame:
     """Store usable and unusable order lines apart, and return the unusable ones with their reasons."""
-    _, quarantined = split_usable_lines(Warehouse.scratch(spark), Model.open(spark, data_dir).silver(SALES))
+    warehouse = Warehouse.for_results(spark, data_dir, target)
+    _, quarantined = split_usable_lines(warehouse, Model.open(spark, data_dir).silver(SALES))
     return quarantined.read()
 
 

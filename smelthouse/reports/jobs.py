@@ -1,4 +1,7 @@
-"""The report jobs. `data_dir` is a folder of extracts or a refreshed warehouse."""
+"""The report jobs. `data_dir` is a folder of extracts or a refreshed warehouse.
+
+A job that stores tables puts them in the warehouse `target`, or else in the one that it reads.
+"""
 
 from datetime import date
 
@@ -13,10 +16,10 @@ from smelthouse.reports.sales import best_sellers, buyers_by_product_line, reven
 from smelthouse.storage.warehouse import Warehouse
 
 
-def order_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_fact(spark: SparkSession, data_dir: str, target: str = "") -> DataFrame:
     """Publish the order lines rolled up to one row per order."""
     model = Model.open(spark, data_dir)
-    table = Warehouse.scratch(spark).table("gold", "fact_orders", ORDER_COLUMNS)
+    table = Warehouse.for_results(spark, data_dir, target).table("gold", "fact_orders", ORDER_COLUMNS)
     return table.replace(build_order_fact(model.lines, model.customer_keys)).read()
 
 

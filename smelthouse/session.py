@@ -10,12 +10,14 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+# Split a skewed join of the SQL views even if that costs another shuffle further on.
+SPLIT_HOT_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # Split a skewed join of the SQL views even if that costs another shuffle further on.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    SPLIT_HOT_JOINS: "true",
     # Let Spark drop a checkpoint once no DataFrame uses it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams here never forget a key, so their state has to be on disk and not on the executors' heaps.

@@ -1,4 +1,7 @@
-"""The estimating jobs. `data_dir` is a folder of extracts or a refreshed warehouse."""
+"""The estimating jobs. `data_dir` is a folder of extracts or a refreshed warehouse.
+
+A job that stores tables puts them in the warehouse `target`, or else in the one that it reads.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,9 +20,9 @@ from smelthouse.sources.schemas import CATEGORIES, CUSTOMERS, LOCATIONS, PERSONS
 from smelthouse.storage.warehouse import Warehouse
 
 
-def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_customers(spark: SparkSession, data_dir: str, target: str = "") -> DataFrame:
     """Store a sketch of the buyers of each category and month, and estimate every period from those."""
-    table = Warehouse.scratch(spark).table("gold", "buyer_sketches", BUYER_SKETCH_COLUMNS)
+    table = Warehouse.for_results(spark, data_dir, target).table("gold", "buyer_sketches", BUYER_SKETCH_COLUMNS)
     table.replace(buyer_sketches(Model.open(spark, data_dir).star(["category"])))
     return buyers_per_period(table.read())
 

@@ -6,11 +6,12 @@ from pyspark.sql import SparkSession
 
 
 class Files:
-    """The Hadoop file system that holds `location`. There is deliberately no way to delete."""
+    """The Hadoop file system that holds `location`. It can delete nothing but folders that it has named itself."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._own_folders: set[str] = set()
 
     def absolute(self, path: str) -> str:
         """The path in a form that means the same in every process, whatever its working folder."""
@@ -18,12 +19,11 @@ class Files:
 
     def matching(self, pattern: str) -> list[str]:
         """The paths that match a glob pattern, in order of name."""
-        return [status.getPath().toString() for status in self._glob(pattern)]
+        return [status.getPath().toString() for status in self._system.globStatus(self._path(pattern)) or []]
 
-    def last_matching(self, pattern: str) -> str | None:
-        """The last of the paths that `matching` gives, without fetching the others."""
-        found = self._glob(pattern)
-        return found[len(found) - 1].getPath().toString() if found else None
+    def exists(self, path: str) -> bool:
+        """Whether there is such a file or folder."""
+        return self._system.exists(self._path(path))
 
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
@@ -60,5 +60,12 @@ class Files:
         if not self._system.rename(self._path(source), destination):
             raise OSError(f"could not move {source} to {target}")
 
-    def _glob(self, pattern: str):
-        return self._system.globStatus(self._path(pattern)) or []
+    def new_folder(self, parent: str) -> str:
+        """A path in `parent` with a fresh, random name, for the caller to write to."""
+        folder = f"{parent}/{uuid.uuid4().hex}"
+        self._own_folders.add(folder)
+        return folder
+
+    def delete_if_own(self, folder: str) -> bool:
+        """Delete a folder if this object's `new_folder` gave it, and tell whether it did."""
+        return folder in self._own_folders and self._system.delete(self._path(folder), True)

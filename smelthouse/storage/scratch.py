@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from smelthouse.session import is_local, settings
 
 _SETTING = "spark.checkpoint.dir"
+_READING_STEPS = {"LogicalRelation", "LogicalRDD", "LocalRelation", "Project", "Filter", "Union"}
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -21,6 +22,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.toDF(*rows.columns).checkpoint()
 
 
+def is_stored(rows: DataFrame) -> bool:
+    """Whether `rows` only select from files or checkpoints, so that reading them again is as good as a copy."""
+
+    def only_reads(plan) -> bool:
+        children = plan.children()
+        return plan.nodeName() in _READING_STEPS and all(only_reads(children.apply(n)) for n in range(children.size()))
+
+    plan = rows._jdf.queryExecution().analyzed()
+    return plan.deterministic() and only_reads(plan)
+
+
 def scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
     """Like `checkpoint`, for rows that are many or wide.
 

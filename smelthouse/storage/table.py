@@ -10,10 +10,9 @@ A table may consist of named parts, so that a merge rewrites some and keeps the
 the rows a text column called `PART`. A table takes one writer at a time.
 """
 
-import json
-import uuid
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
+from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -21,11 +20,12 @@ from pyspark.sql import functions as F
 
 from smelthouse.sources.schemas import Columns, ddl
 from smelthouse.storage.files import Files
+from smelthouse.storage.log import Log
 
 PART = "table_part"
 _WHOLE = "whole"
 
-Labels = Mapping[str, str | int | None]
+Labels = Mapping[str, Any]
 
 
 class SchemaMismatch(ValueError):
@@ -48,27 +48,39 @@ class Version:
 
 
 class Table:
-    """The table at `location`. Rows must have `columns` if given, else those of the live version."""
-
-    def __init__(self, spark: SparkSession, location: str, columns: Columns | None = None):
+    """The table at `location`. Rows must have `columns` if given, else those of the live version.
+
+    Its versions are kept in `log`. Tables that have to go live together share one.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        columns: Columns | None = None,
+        log: Log | None = None,
+        files: Files | None = None,
+    ):
         self.spark = spark
         self.location = location
+        self.name = location.rpartition("/")[2]
+        self.files = files or Files(spark, location)
         self._columns = columns
-        self._files = Files(spark, location)
+        self._log = log or Log(spark, f"{location}/versions")
 
     def version(self) -> Version | None:
         """The live version, or None for a table that was never published."""
-        path = self._files.last_matching(f"{self.location}/versions/*.json")
-        return self._version_at(path) if path else None
+        live = self._log.read().get(self.name)
+        return Version(**live) if live else None
 
     def last_version_labelled(self, name: str, value: str | int | None) -> Version:
         """The latest version, live or not, whose label `name` has this value."""
-        for path in reversed(self._files.matching(f"{self.location}/versions/*.json")):
-            if (version := self._version_at(path)).labels.get(name) == value:
-                return version
+        for versions in self._log.history():
+            if self.name in versions and versions[self.name]["labels"].get(name) == value:
+                return Version(**versions[self.name])
         raise TableNotFound(f"{self.location} has no version with {name} {value!r}")
 
-    def label(self, name: str) -> str | int | None:
+    def label(self, name: str) -> Any:
         """A label of the live version, or None."""
         live = self.version()
         return live.labels.get(name) if live else None
@@ -78,16 +90,32 @@ class Table:
         version = version or self.version()
         if version is None:
             raise TableNotFound(self.location)
-        wanted = [folder for part, folder in version.folders.items() if parts is None or part in parts]
-        paths = [f"{self.location}/data/{folder}" for folder in wanted]
+        paths = [self.folder(part, version) for part in version.folders if parts is None or part in parts]
         return self.spark.read.schema(ddl(version.columns)).parquet(*paths)
 
+    def as_sql(self, parts: Collection[str] | None = None) -> str:
+        """A query for the rows that `read` gives now."""
+        live = self.version()
+        folders = [folder for part, folder in live.folders.items() if parts is None or part in parts]
+        if folders:
+            return f"SELECT * FROM parquet.`{self.location}/data/{{{','.join(folders)}}}`"
+        return f"SELECT {', '.join(f'CAST(NULL AS {kind}) AS `{name}`' for name, kind in live.columns.items())} LIMIT 0"
+
+    def folder(self, part: str, version: Version) -> str:
+        """Where the files of a part lie."""
+        return f"{self.location}/data/{version.folders[part]}"
+
     def create(self) -> None:
         """Publish the table with its declared columns and no rows, unless it exists."""
+        if self.version() is None:
+            self.clear()
+
+    def clear(self, labels: Labels | None = None) -> None:
+        """Publish the table with its declared columns and no rows."""
         if self._columns is None:
             raise ValueError(f"{self.location} cannot be created without columns")
-        if self.version() is None:
-            self.publish(Version(1, self._columns, folders={}, rows_written=0, labels={}))
+        live = self.version()
+        self.publish(Version(live.number + 1 if live else 1, self._columns, {}, 0, dict(labels or {})))
 
     def replace(self, rows: DataFrame, labels: Labels | None = None) -> "Table":
         """Make `rows` the whole content."""
@@ -126,19 +154,22 @@ class Table:
 
     def publish(self, version: Version) -> None:
         """Switch readers to a staged version. Fails if another writer has published since it was staged."""
-        path = f"{self.location}/versions/{version.number:010d}.json"
-        self._files.create_text(path, json.dumps(asdict(version)))
+        live = self.version()
+        if version.number != (live.number if live else 0) + 1:
+            raise FileExistsError(f"{self.location} has got another version {version.number} in the meantime")
+        self._log.update({self.name: asdict(version)})
+
+    def restore(self, version: Version) -> None:
+        """Make an earlier version live again. No row is written."""
+        self.publish(replace(version, number=self.version().number + 1))
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or failed writes, which can go once no reader or writer is at work."""
         live = self.version()
         used = {folder.partition("/")[0] for folder in live.folders.values()} if live else set()
-        folders = self._files.matching(f"{self.location}/data/*")
+        folders = self.files.matching(f"{self.location}/data/*")
         return [folder for folder in folders if folder.rpartition("/")[2] not in used]
 
-    def _version_at(self, path: str) -> Version:
-        return Version(**json.loads(self._files.read_text(path)))
-
     def _checked_columns(self, rows: DataFrame, live: Version | None) -> Columns:
         found = {name: type_name for name, type_name in rows.dtypes if name != PART}
         wanted = self._columns or (live.columns if live else found)
@@ -148,13 +179,13 @@ class Table:
 
     def _write(self, rows: DataFrame) -> tuple[dict[str, str], int]:
         """Write to a new folder, and return the folder of each part and the number of rows."""
-        name = uuid.uuid4().hex
-        path = f"{self.location}/data/{name}"
+        path = self.files.new_folder(f"{self.location}/data")
+        name = path.rpartition("/")[2]
         counter = Observation()
         writer = rows.observe(counter, F.count("*").alias("rows")).write
         if PART not in rows.columns:
             writer.parquet(path)
             return {_WHOLE: name}, counter.get["rows"]
         writer.partitionBy(PART).parquet(path)
-        parts = [found.rpartition("=")[2] for found in self._files.matching(f"{path}/{PART}=*")]
+        parts = [found.rpartition("=")[2] for found in self.files.matching(f"{path}/{PART}=*")]
         return {unquote(part): f"{name}/{PART}={part}" for part in parts}, counter.get["rows"]

@@ -1,16 +1,23 @@
 """A warehouse: one folder per layer, one folder per table, and optionally names in Spark's catalog."""
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterable, Mapping
+from contextlib import AbstractContextManager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from smelthouse.sources.schemas import Columns
 from smelthouse.storage.files import Files
+from smelthouse.storage.log import Log
 from smelthouse.storage.scratch import scratch_folder
-from smelthouse.storage.table import Table, TableNotFound
+from smelthouse.storage.table import Table, TableNotFound, Version
 
 TableReader = Callable[[str], DataFrame]
 
+# The tables of each of these layers refer to each other, so they share one log and can go live in one move.
+_LINKED_LAYERS = ("gold", "merged")
+
 
 class Warehouse:
     """The tables under `location`.
@@ -18,38 +25,68 @@ class Warehouse:
     With a `catalog_prefix`, which may be empty, each layer is also a database called prefix + layer, and
     the layer loads keep one view per table in it, so that plain SQL reads the live content. With
     `temporary_views`, the views end with the session instead, and are called prefix + layer + '_' + table.
+
+    The warehouse remembers both choices in its `settings`, from the first view on. Whoever opens it by its location
+    alone thus keeps the views current too.
     """
 
     def __init__(
         self, spark: SparkSession, location: str, catalog_prefix: str | None = None, *, temporary_views: bool = False
     ):
         self.spark = spark
-        self.location = Files(spark, location).absolute(location)
+        self.files = Files(spark, location)
+        self.location = self.files.absolute(location)
+        self.settings = Log(spark, f"{self.location}/settings")
+        if catalog_prefix is None:
+            catalog_prefix, temporary_views = self.settings.read().get("catalog", (None, temporary_views))
         self.catalog_prefix = catalog_prefix
         self._temporary_views = temporary_views
+        self._layer_logs = {layer: self._log(layer, f"{self.location}/{layer}") for layer in _LINKED_LAYERS}
 
     @classmethod
     def scratch(cls, spark: SparkSession, catalog_prefix: str | None = None) -> "Warehouse":
         """A new, empty warehouse in the cluster's shared scratch space. It leaves nothing in the catalog."""
         return cls(spark, scratch_folder(spark, "warehouse"), catalog_prefix, temporary_views=True)
 
+    @classmethod
+    def for_results(cls, spark: SparkSession, data_dir: str, target: str = "") -> "Warehouse":
+        """Where a job stores its tables: in `target`, or else in `data_dir` if that is a warehouse, or in scratch."""
+        if target:
+            return cls(spark, target)
+        source = cls(spark, data_dir)
+        return source if source.live("gold") else cls.scratch(spark)
+
+    def with_session_views(self) -> "Warehouse":
+        """This warehouse if SQL has names for its tables, else the same with temporary names that no other has."""
+        if self.catalog_prefix is not None:
+            return self
+        return Warehouse(self.spark, self.location, f"scratch_{uuid.uuid4().hex[:12]}_", temporary_views=True)
+
     def path(self, layer: str, name: str) -> str:
         """The folder of a table, or of anything else that is kept by layer and name."""
         return f"{self.location}/{layer}/{name}"
 
     def table(self, layer: str, name: str, columns: Columns | None = None) -> Table:
         """A table, which need not exist yet. Writers declare its `columns`; readers can leave them out."""
-        return Table(self.spark, self.path(layer, name), columns)
+        log = self._layer_logs.get(layer) or self._log(layer, self.path(layer, name))
+        return Table(self.spark, self.path(layer, name), columns, log, self.files)
 
     def tables(self) -> list[Table]:
         """Every table that something was written to, in order of layer and name."""
-        folders = Files(self.spark, self.location).matching(f"{self.location}/*/*/data")
-        return [Table(self.spark, folder.removesuffix("/data")) for folder in folders]
+        return [self.table(*folder.split("/")[-3:-1]) for folder in self.files.matching(f"{self.location}/*/*/data")]
 
     def reader(self, layer: str) -> TableReader:
         """A function that reads the live content of the layer's tables by name."""
         return lambda name: self.table(layer, name).read()
 
+    def live(self, layer: str) -> dict[str, Version]:
+        """The live versions of all tables of `gold` or `merged`, as they were at one moment."""
+        return {name: Version(**version) for name, version in self._layer_logs[layer].read().items()}
+
+    def together(self, layer: str) -> AbstractContextManager[None]:
+        """A block whose writes to `gold` or `merged` go live at its end, all in one move. Only it sees them before."""
+        return self._layer_logs[layer].together()
+
     def sql_name(self, layer: str, name: str) -> str:
         """The name under which SQL finds a table or view."""
         if self.catalog_prefix is None:
@@ -60,24 +97,60 @@ class Warehouse:
     def define_view(self, layer: str, name: str, query: str) -> None:
         """Create a view, and its database if need be. Defining it again replaces it."""
         view = self.sql_name(layer, name)
+        self.settings.update({"catalog": [self.catalog_prefix, self._temporary_views]})
         if self._temporary_views:
             self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS {query}")
             return
         folder = {"folder": f"{self.location}/{layer}"}
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.catalog_prefix}{layer}` LOCATION :folder", args=folder)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
-
-    def expose(self, layer: str, name: str) -> None:
-        """Point the table's name in the catalog at its live content."""
-        table = self.table(layer, name)
-        live = table.version()
-        if live is None:
-            raise TableNotFound(table.location)
-        if self._temporary_views:
-            table.read(version=live).createOrReplaceTempView(self.sql_name(layer, name))
-        elif live.folders:
-            folders = ",".join(live.folders.values())
-            self.define_view(layer, name, f"SELECT * FROM parquet.`{table.location}/data/{{{folders}}}`")
+        # Replacing a view drops it first. Altering it leaves no moment in which it is missing.
+        self.spark.sql(f"{'ALTER' if self.spark.catalog.tableExists(view) else 'CREATE'} VIEW {view} AS {query}")
+
+    def define_views_together(self, layer: str, queries: Mapping[str, str]) -> None:
+        """Define views that no reader ever sees partly redefined.
+
+        The catalog changes one view at a time. So one view, `_all`, holds the rows of all, and the others select
+        theirs from it. Spark drops the branches that a query does not ask for.
+        """
+
+        def branch(name: str) -> str:
+            rows = (f"{'struct(*)' if other == name else 'NULL'} AS `{other}`" for other in queries)
+            return f"SELECT '{name}' AS view_name, {', '.join(rows)} FROM ({queries[name]})"
+
+        self.define_view(layer, "_all", " UNION ALL ".join(map(branch, queries)))
+        for name in queries:
+            own_rows = f"SELECT `{name}`.* FROM {self.sql_name(layer, '_all')} WHERE view_name = '{name}'"
+            self.define_view(layer, name, own_rows)
+
+    def expose(self, layer: str, *names: str) -> None:
+        """Give tables names in the catalog, which from now on follow every new version."""
+        self.settings.update({f"exposed/{layer}/{name}": True for name in self._point_at_live(layer, names)})
+
+    def is_exposed(self, layer: str, name: str) -> bool:
+        """Whether the table was ever given to `expose`."""
+        return f"exposed/{layer}/{name}" in self.settings.read()
+
+    def _log(self, layer: str, folder: str) -> Log:
+        return Log(self.spark, f"{folder}/versions", partial(self._follow, layer))
+
+    def _follow(self, layer: str, changed: list[str]) -> None:
+        if exposed := [name for name in changed if self.is_exposed(layer, name)]:
+            # Another process may have named the tables since this one opened the warehouse.
+            named = self if self.catalog_prefix is not None else Warehouse(self.spark, self.location)
+            named._point_at_live(layer, exposed)
+
+    def _point_at_live(self, layer: str, names: Iterable[str]) -> list[str]:
+        is_linked = layer in _LINKED_LAYERS
+        companions = [name for name in self.live(layer) if self.is_exposed(layer, name)] if is_linked else []
+        queries = {}
+        for name in sorted({*names, *companions}):
+            table = self.table(layer, name)
+            if table.version() is None:
+                raise TableNotFound(f"{table.location} has no content for {self.sql_name(layer, name)} to show")
+            queries[name] = table.as_sql()
+        if is_linked:
+            self.define_views_together(layer, queries)
         else:
-            nulls = (f"CAST(NULL AS {kind}) AS `{column}`" for column, kind in live.columns.items())
-            self.define_view(layer, name, f"SELECT {', '.join(nulls)} WHERE false")
+            for name, query in queries.items():
+                self.define_view(layer, name, query)
+        return list(queries)

@@ -1,20 +1,21 @@
 """Streams about customers: their latest record, and order lines that wait for it."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from smelthouse.merges.parts import PartedTable
-from smelthouse.operators.frames import union_all
+from smelthouse.operators.frames import union_all, union_labelled
 from smelthouse.operators.joins import Dimension, lookup
 from smelthouse.plans.silver import customer_columns, customer_precedence
 from smelthouse.sources.schemas import CUSTOMERS, RECEIVED, SOURCES, Columns
 from smelthouse.storage.scratch import checkpoint
+from smelthouse.storage.sorted_table import KeyedTable, SortedTable
 from smelthouse.storage.table import PART, Labels
 from smelthouse.storage.warehouse import Warehouse
-from smelthouse.streaming.sinks import batch_name, fold_earlier_batches, start, start_stateful, upsert_into
+from smelthouse.streaming.sinks import batch_name, fold_earlier_batches, start, start_stateful
 
 LATEST_COLUMNS: Columns = {**SOURCES[CUSTOMERS], "record_count": "bigint"}
 ARRIVAL_COLUMNS: Columns = {"sls_cust_id": "bigint", "customer_received_at": "timestamp_ntz"}
@@ -26,7 +27,7 @@ class LatestCustomers:
     """The cleaned latest record of each customer, and their number of records, in any order of arrival."""
 
     def __init__(self, warehouse: Warehouse):
-        self.rows = PartedTable.by_hash(warehouse.table("silver", "latest_customers", LATEST_COLUMNS), "cst_id")
+        self.rows = KeyedTable(warehouse, "silver", "latest_customers", LATEST_COLUMNS, "cst_id")
         self._warehouse = warehouse
 
     def start(self, records: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -39,15 +40,19 @@ class LatestCustomers:
             .select("best.*", "record_count")
             .select(*customer_columns(), "record_count")
         )
-        return start_stateful(upsert_into(self.rows, latest, ["cst_id"]), self._warehouse, "latest_customers", every)
+        self.rows.table.create()
+        # A batch adds just the customers that it changed. Run twice, it adds the same ones in their own place.
+        writer = latest.writeStream.foreachBatch(lambda changed, _: self.rows.add(checkpoint(changed)))
+        return start_stateful(writer, self._warehouse, "latest_customers", every)
 
 
 class CustomerWait:
     """The order lines whose `customer_id` is not `known`, each waiting up to `patience` for a record of it.
 
     A line is 'ready' if the record came first, 'waited' if it came in time, 'expired' if it did not, and
-    'waiting' until that is known. Time is told by the customer feed, which must come in order of receipt; the
-    sales feed may run ahead of it or behind it by any amount.
+    'waiting' until that is known. Time is told by the latest record of the customer feed. Both feeds may come in any
+    order and in any batches: a record that is older than that time has the lines of its customer judged again, even
+    expired ones.
 
     Spark's stream-to-stream join does not fit: a record makes lines ready for ever after, so its state could
     never be trimmed, and all waiting lines of one account would sit in one task. They wait in a part of the
@@ -58,7 +63,7 @@ class CustomerWait:
 
     def __init__(self, warehouse: Warehouse, known: DataFrame, patience: timedelta = timedelta(hours=48)):
         self.rows = warehouse.table("silver", "lines_of_new_customers", WAIT_COLUMNS)
-        self._arrivals = warehouse.table("silver", "customer_arrivals", ARRIVAL_COLUMNS)
+        self._arrivals = SortedTable(warehouse, "silver", "customer_arrivals", ARRIVAL_COLUMNS, "sls_cust_id")
         self._warehouse = warehouse
         self._known = Dimension.of(known.select(F.col("customer_id").alias("sls_cust_id")))
         self._deadline = F.col("received_at") + F.lit(patience)
@@ -68,13 +73,13 @@ class CustomerWait:
         records = customer_feed.select("cst_id", "received_at").toDF(*ARRIVAL_COLUMNS)
         events = union_all([sales_feed.select(*LINE_COLUMNS), records]).dropna(subset="sls_cust_id")
         self.rows.create()
-        self._arrivals.create()
+        self._arrivals.table.create()
         return start(events.writeStream.foreachBatch(self._advance), self._warehouse, "customer_wait", every)
 
     def close(self) -> None:
         """Expire the lines that still wait, once the feeds have ended and the stream is stopped."""
         live = self.rows.version()
-        self._settle(self._waiting(), F.lit(True), f"closed-{live.number}", live.labels)
+        self._settle([self._WAITING], self.rows.read([self._WAITING]), F.lit(True), f"closed-{live.number}", live.labels)
 
     def _advance(self, events: DataFrame, number: int) -> None:
         batch = batch_name(number)
@@ -85,18 +90,33 @@ class CustomerWait:
         events = checkpoint(lookup(events, self._known, ["sls_cust_id"], "anti"))
 
         is_record = F.isnotnull("customer_received_at")
-        self._arrivals.append(_first_arrivals(events.where(is_record)), batch)
-        lines = self._waiting().unionByName(events.where(~is_record).select(*LINE_COLUMNS))
+        self._arrivals.add(_first_arrivals(events.where(is_record)))
+        parts = [self._WAITING, *self._parts_overtaken_by(events.where(is_record), earlier)]
+        lines = union_all([self.rows.read(parts), events.where(~is_record)])
         is_over = self._deadline < F.lit(clock).cast("timestamp_ntz")
-        self._settle(lines, is_over, batch, {"batch": batch, "clock": clock})
-        for table in (self._arrivals, self.rows):
-            fold_earlier_batches(table, number)
-
-    def _waiting(self) -> DataFrame:
-        return self.rows.read([self._WAITING]).select(*LINE_COLUMNS)
-
-    def _settle(self, lines: DataFrame, is_over: Column, part: str, labels: Labels) -> None:
-        arrivals = _first_arrivals(lookup(self._arrivals.read(), lines, ["sls_cust_id"], "semi"))
+        self._settle(parts, lines, is_over, batch, {"batch": batch, "clock": clock})
+        fold_earlier_batches(self.rows, number)
+
+    def _parts_overtaken_by(self, records: DataFrame, clock: Column) -> list[str]:
+        """The settled parts with a line for which one of `records` is earlier than what it was judged by.
+
+        No record from `clock` on can be such, unless `close` has expired lines before their time. So a feed that
+        comes in order reads no settled line.
+        """
+        settled = [part for part in self.rows.version().folders if part != self._WAITING]
+        if records.where(F.col("customer_received_at") < clock).isEmpty():
+            settled = [part for part in settled if part.startswith("closed-")]
+        if not settled:
+            return []
+        lines = union_labelled("part", {part: self.rows.read([part]) for part in settled})
+        rivals = lookup(lines, _first_arrivals(records).toDF("sls_cust_id", "rival"), ["sls_cust_id"], "inner")
+        overtakes = F.coalesce(F.col("rival") < F.col("customer_received_at"), F.col("rival") <= self._deadline)
+        return [part for (part,) in rivals.where(overtakes).select("part").distinct().collect()]
+
+    def _settle(self, parts: Sequence[str], lines: DataFrame, is_over: Column, part: str, labels: Labels) -> None:
+        """Judge `lines`, and put them in place of `parts`: the settled ones as `part`, and the others to wait on."""
+        lines = lines.select(*LINE_COLUMNS)
+        arrivals = _first_arrivals(self._arrivals.rows_of(lines.select("sls_cust_id")))
         arrived = F.col("customer_received_at")
         status = (
             F.when(arrived <= F.col("received_at"), "ready")
@@ -110,7 +130,7 @@ class CustomerWait:
             status.alias("status"),
             F.when(status == self._WAITING, self._WAITING).otherwise(part).alias(PART),
         )
-        self.rows.replace_parts([self._WAITING], judged, labels)
+        self.rows.replace_parts(parts, judged, labels)
 
 
 def _first_arrivals(records: DataFrame) -> DataFrame:

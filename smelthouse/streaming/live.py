@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from smelthouse.plans.gold import DIM_CUSTOMERS, DIM_PRODUCTS, FactKeys
+from smelthouse.plans.model import StoredModel
 from smelthouse.sources.schemas import CUSTOMER_FEED, SALES, SALES_FEED
 from smelthouse.storage.warehouse import Warehouse
 from smelthouse.streaming import sales
@@ -29,7 +29,6 @@ def start_stream(name: str, warehouse: Warehouse, inbox: str, every: str | None
     def feed(feed_name: str) -> DataFrame:
         return read_feed(warehouse.spark, f"{inbox}/{feed_name}", feed_name)
 
-    gold = warehouse.reader("gold")
     match name:
         case "load_sales_files":
             return sales.load_sales_files(warehouse, f"{inbox}/{SALES}", every)
@@ -38,14 +37,14 @@ def start_stream(name: str, warehouse: Warehouse, inbox: str, every: str | None
         case "sales_dedupe":
             return sales.append_first_copies(warehouse, feed(SALES_FEED), every)
         case "fact_sales":
-            keys = FactKeys(gold(DIM_PRODUCTS), gold(DIM_CUSTOMERS))
-            return sales.append_facts(warehouse, feed(SALES_FEED), keys, every)
+            return sales.append_facts(warehouse, feed(SALES_FEED), StoredModel(warehouse).fact_keys, every)
         case "daily_sales":
-            return DailySales(warehouse, gold(DIM_CUSTOMERS)).start(feed(SALES_FEED), every)
+            return DailySales(warehouse, StoredModel(warehouse).customer_countries).start(feed(SALES_FEED), every)
         case "feed_quality":
             return FeedQuality(warehouse).start(feed(SALES_FEED), every)
         case "latest_customers":
             return LatestCustomers(warehouse).start(feed(CUSTOMER_FEED), every)
         case "customer_wait":
-            return CustomerWait(warehouse, gold(DIM_CUSTOMERS)).start(feed(SALES_FEED), feed(CUSTOMER_FEED), every)
+            wait = CustomerWait(warehouse, StoredModel(warehouse).customer_ids)
+            return wait.start(feed(SALES_FEED), feed(CUSTOMER_FEED), every)
     raise KeyError(f"no stream is called {name!r}; there are {', '.join(STREAM_NAMES)}")

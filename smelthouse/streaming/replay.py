@@ -8,10 +8,15 @@ from pyspark.sql.streaming import StreamingQuery
 from smelthouse.sources.exports import restore_files
 from smelthouse.storage.files import Files
 from smelthouse.storage.scratch import scratch_folder
-from smelthouse.streaming.inputs import read_feed
+from smelthouse.streaming.inputs import BATCH_BYTES, read_feed
 
 
-def replay(spark: SparkSession, waves: Mapping[str, Sequence[DataFrame]], start: Callable[..., StreamingQuery]) -> None:
+def replay(
+    spark: SparkSession,
+    waves: Mapping[str, Sequence[DataFrame]],
+    start: Callable[..., StreamingQuery],
+    batch_bytes: int = BATCH_BYTES,
+) -> None:
     """Land one wave of each feed, run the stream until it has caught up, and go on with the next wave.
 
     `start` is given the feeds as streams, in the order of `waves`. It is called once per wave, so the stream
@@ -21,7 +26,7 @@ def replay(spark: SparkSession, waves: Mapping[str, Sequence[DataFrame]], start:
     for number, wave in enumerate(zip(*waves.values(), strict=True)):
         for name, rows in zip(waves, wave):
             rows.write.parquet(f"{inbox}/{name}/wave-{number}")
-        start(*(read_feed(spark, f"{inbox}/{name}", name) for name in waves)).awaitTermination()
+        start(*(read_feed(spark, f"{inbox}/{name}", name, batch_bytes) for name in waves)).awaitTermination()
 
 
 def land_exported_files(lines: DataFrame, source: str, waves: int) -> Iterator[str]:

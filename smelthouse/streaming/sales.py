@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from smelthouse.plans.gold import FACT_SALES, GOLD_COLUMNS, FactKeys
 from smelthouse.plans.silver import SILVER_COLUMNS, sales_columns
+from smelthouse.plans.stored_rules import loaded_rules
 from smelthouse.sources.delimited import STANDARD, Dialect, read_lines, split_fields, typed_columns
 from smelthouse.sources.schemas import RECEIVED, SALES, SOURCES
 from smelthouse.storage.table import Table
@@ -28,7 +29,7 @@ def load_sales_files(
 
 def clean_loaded_sales(warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Follow `BRONZE_LINES`, and append its new rows, cleaned, to `SILVER_LINES`."""
-    rows = BRONZE_LINES.follow(warehouse).select("file_name", *sales_columns())
+    rows = BRONZE_LINES.follow(warehouse).select("file_name", *sales_columns(loaded_rules(warehouse)))
     return SILVER_LINES.append(warehouse, rows, every)
 
 
@@ -39,7 +40,7 @@ def fact_rows(warehouse: Warehouse) -> Table:
 
 def append_facts(warehouse: Warehouse, feed: DataFrame, keys: FactKeys, every: str | None = None) -> StreamingQuery:
     """Clean every line of the feed, look up its `keys`, and append it to `fact_rows`."""
-    lines = feed.select(*sales_columns(), "received_at")
+    lines = feed.select(*sales_columns(loaded_rules(warehouse)), "received_at")
     return start(append_into(fact_rows(warehouse), lines, keys.fact_of), warehouse, "fact_sales", every)
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from smelthouse.merges.parts import PartedTable
-from smelthouse.session import lasting_partitions
+from smelthouse.merges.parts import MonthlyTable
+from smelthouse.session import lasting_partitions, settings
 from smelthouse.sources.schemas import Columns, ddl
 from smelthouse.storage.table import PART, Table
 from smelthouse.storage.warehouse import Warehouse
@@ -79,7 +79,7 @@ def fold_earlier_batches(table: Table, number: int, every: int = 100) -> None:
         span *= every
 
 
-def upsert_into(table: PartedTable, aggregates: DataFrame, keys: Sequence[str]) -> DataStreamWriter:
+def upsert_into(table: MonthlyTable, aggregates: DataFrame, keys: Sequence[str]) -> DataStreamWriter:
     """A writer that puts the groups which a batch changed into `table`. A batch run twice writes the same."""
     table.table.create()
     return aggregates.writeStream.foreachBatch(lambda rows, number: table.upsert(rows, keys, batch_name(number)))
@@ -100,10 +100,5 @@ def start_stateful(
     that suits batch shuffles would be wasteful. Spark takes it from the session, which is put back afterwards.
     """
     spark = warehouse.spark
-    with _CHANGING_PARTITIONS:
-        usual = spark.conf.get(_PARTITIONS)
-        spark.conf.set(_PARTITIONS, partitions or lasting_partitions(spark))
-        try:
-            return start(writer.outputMode("update"), warehouse, name, every)
-        finally:
-            spark.conf.set(_PARTITIONS, usual)
+    with _CHANGING_PARTITIONS, settings(spark, {_PARTITIONS: str(partitions or lasting_partitions(spark))}):
+        return start(writer.outputMode("update"), warehouse, name, every)

@@ -8,12 +8,14 @@ from smelthouse.functions.amounts import repair_amount, repair_price, total
 from smelthouse.functions.codes import or_unknown
 from smelthouse.functions.dates import int_to_date
 from smelthouse.merges.deliveries import SIGN
-from smelthouse.merges.parts import PartedTable
+from smelthouse.merges.parts import MonthlyTable
 from smelthouse.merges.sales import replace_orders
 from smelthouse.operators.joins import Dimension, lookup
 from smelthouse.plans.silver import SALES_DATES, sales_columns
+from smelthouse.plans.stored_rules import loaded_rules
 from smelthouse.sources.schemas import RECEIVED, Columns
 from smelthouse.storage.scratch import checkpoint
+from smelthouse.storage.sorted_table import KeyedTable
 from smelthouse.storage.warehouse import Warehouse
 from smelthouse.streaming.sinks import batch_name, start, start_stateful, upsert_into
 
@@ -49,9 +51,8 @@ class DailySales:
     """
 
     def __init__(self, warehouse: Warehouse, customers: DataFrame, late_after_days: int = 3):
-        self.rows = PartedTable.by_month(warehouse.table("gold", "daily_sales", DAILY_COLUMNS), "order_date")
-        booked = warehouse.table("silver", "booked_order_lines", BOOKING_COLUMNS)
-        self._booked = PartedTable.by_month(booked, "sls_order_dt")
+        self.rows = MonthlyTable(warehouse.table("gold", "daily_sales", DAILY_COLUMNS), "order_date")
+        self._booked = KeyedTable(warehouse, "silver", "booked_order_lines", BOOKING_COLUMNS, "sls_ord_num")
         self._warehouse = warehouse
         self._countries = Dimension.of(customers.select(F.col("customer_id").alias("sls_cust_id"), "country"))
         self._late_after_days = late_after_days
@@ -65,8 +66,8 @@ class DailySales:
 
         self.rows.table.create()
         self._booked.table.create()
-        writer = feed.select(*sales_columns(), "received_at").writeStream.foreachBatch(book)
-        return start(writer, self._warehouse, "daily_sales", every)
+        lines = feed.select(*sales_columns(loaded_rules(self._warehouse)), "received_at")
+        return start(lines.writeStream.foreachBatch(book), self._warehouse, "daily_sales", every)
 
     def apply(self, signed_lines: DataFrame, batch: str) -> None:
         """Book the lines that a batch adds, and take back those that it replaces."""
@@ -92,7 +93,7 @@ class FeedQuality:
 
     def __init__(self, warehouse: Warehouse, length: str = "24 hours", slide: str = "6 hours"):
         table = warehouse.table("audit", "feed_quality", QUALITY_COLUMNS)
-        self.rows = PartedTable.by_month(table, F.col("window_start").cast("date"))
+        self.rows = MonthlyTable(table, F.col("window_start").cast("date"))
         self._warehouse = warehouse
         self._window = F.window("received_at", length, slide)
 

@@ -1,21 +1,29 @@
 """Merges give the same tables however the feed is cut, survive repeats and failures, and rewrite little."""
 
 from datetime import date, datetime
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from smelthouse.merges import jobs
+from smelthouse.merges.customers import CustomerTable
 from smelthouse.merges.feeds import MergedTables
-from smelthouse.merges.keys import KeyedLines
-from smelthouse.merges.parts import PartedTable
-from smelthouse.merges.sales import MonthlySales, OrderLines
-from smelthouse.plans.model import Model
-from smelthouse.plans.silver import sales_columns
+from smelthouse.merges.journal import RevenueJournal
+from smelthouse.merges.keys import KeyedLines, ProductKeys
+from smelthouse.merges.products import ProductHistory
+from smelthouse.merges.sales import ORDER_KEY, MonthlySales, OrderLines
+from smelthouse.plans.gold import GOLD_COLUMNS
+from smelthouse.plans.model import Model, StoredModel
+from smelthouse.plans.refresh import load_gold, refresh
+from smelthouse.plans.silver import CASE_BLIND_RULES, sales_columns
+from smelthouse.session import settings
 from smelthouse.sources.feeds import batches_by_arrival
-from smelthouse.sources.schemas import CUSTOMER_FEED, PRODUCT_FEED, SALES, SALES_FEED
-from smelthouse.storage.table import PART
+from smelthouse.sources.schemas import CUSTOMER_FEED, CUSTOMERS, EXTRACTS, PRODUCT_FEED, PRODUCTS, SALES, SALES_FEED
+from smelthouse.storage.sorted_table import SortedTable
 from smelthouse.storage.warehouse import Warehouse
-from tests.support import assert_as_stated, assert_rows, extract
+from tests.support import assert_as_stated, assert_rows, extract, failing, tuples
 
 BATCHES = 3
 
@@ -34,8 +42,9 @@ def batches(model):
 
 @pytest.fixture(scope="module")
 def merged(spark, tmp_path_factory, model, batches) -> Warehouse:
-    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("merged")))
-    MergedTables(warehouse).load(model)
+    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("merged")), catalog_prefix="merged_")
+    refresh(warehouse, model.bronze, model.run_time, silver_at_once=True)
+    MergedTables(warehouse).load(StoredModel(warehouse))
     for name, feeds in batches.items():
         MergedTables(warehouse).merge(feeds.get, name)
     return warehouse
@@ -53,14 +62,71 @@ def three_months(spark):
 
 def test_other_batch_sizes_give_the_same_tables(merged, odd_dir):
     tables = MergedTables(merged)
-    assert_as_stated(tables.customers.rows.read(), odd_dir, "merge_customers")
+    assert_as_stated(tables.customers.rows.read().drop("dwh_create_date"), odd_dir, "merge_customers")
     assert_as_stated(tables.customer_keys.rows.read(), odd_dir, "stable_customer_keys")
-    assert_as_stated(tables.products.rows.read().drop("received_at", "raw"), odd_dir, "merge_product_history")
-    assert_as_stated(tables.product_keys.rows.read(), odd_dir, "stable_product_keys")
-    assert_as_stated(tables.lines.rows.read(), odd_dir, "merge_sales")
+    assert_as_stated(tables.products.rows.read().drop("history", "raw"), odd_dir, "merge_product_history")
+    assert_as_stated(tables.lines.rows.read().drop(ORDER_KEY), odd_dir, "merge_sales")
     assert_as_stated(tables.monthly_sales.rows.read(), odd_dir, "merge_monthly_sales")
 
 
+def test_other_batch_sizes_give_the_same_product_keys(warehouse, model, batches, odd_dir):
+    keys = ProductKeys(warehouse)
+    keys.load(model.dim_products)
+    for name, feeds in batches.items():
+        keys.merge(feeds[PRODUCT_FEED], name)
+    assert_as_stated(keys.rows.read(), odd_dir, "stable_product_keys")
+
+
+def test_reports_and_sql_see_a_merged_star_that_equals_a_rebuild_and_keeps_its_keys(spark, merged, model, odd_dir):
+    stored = Model.open(spark, merged.location)
+    described = stored.fact_sales.join(stored.dim_products, "product_key", "left").join(stored.dim_customers, "customer_key", "left")
+    named = ["product_id", "category_id", "product_number", "customer_id", "marital_status", "country"]
+    described = described.select(*GOLD_COLUMNS["fact_sales"], *named).drop("product_key")
+    assert_as_stated(described, odd_dir, "merged_fact_by_natural_keys")
+    shown = ["order_number", "sales_amount", "product_id", "country"]
+    assert_rows(stored.star(["product_id"], ["country"]).select(*shown), described.select(*shown))
+    for name in GOLD_COLUMNS:
+        assert_rows(spark.table(f"merged_gold.{name}"), getattr(stored, name))
+
+    before, after = (tuples(one.dim_products.select("product_key", "category_id", "product_number")) for one in (model, stored))
+    assert len({key for key, *_ in after}) == len(after)
+    assert {row for row in after if row[0] <= len(before)} <= set(before)
+
+
+def test_the_fact_job_on_the_sample_tables(spark, small_dir):
+    assert_as_stated(jobs.merge_fact_sales(spark, small_dir).drop("product_key"), small_dir, "merged_fact_by_natural_keys")
+
+
+def test_old_lines_follow_their_product_through_batches_a_failure_and_a_refresh(spark, warehouse):
+    def tables_of(**rows):
+        return lambda name: extract(spark, name, *rows.get(name, []))
+
+    def versions(day, *keys):
+        rows = [{"prd_id": n, "prd_key": key, "received_at": datetime(2026, 1, day)} for n, key in enumerate(keys, 1)]
+        return tables_of(crm_prd_feed=rows)
+
+    def product_keys():
+        return sorted(key or 0 for (key,) in tuples(Model.open(spark, warehouse.location).fact_sales.select("product_key")))
+
+    sources = tables_of(crm_prd_info=[{"prd_id": 1, "prd_key": "AA-AA-p"}], crm_sales_details=[line(None, 0, 5)])
+    refresh(warehouse, sources, rules=CASE_BLIND_RULES, silver_at_once=True)
+    tables = MergedTables(Warehouse(spark, warehouse.location))
+    tables.load(StoredModel(warehouse))
+    tables.merge(versions(1, "AA-AA-Q"), "moves away")
+    assert product_keys() == [0]
+
+    returning, live = versions(2, "AA-AA-p", "BB-BB-P"), warehouse.live("merged")
+    broken = failing(extract(spark, SALES_FEED, line("B", 0, 1, received_at=datetime(2026, 1, 2))))
+    with pytest.raises(Exception, match="made to fail"):
+        tables.merge(lambda name: broken if name == SALES_FEED else returning(name), "returns twice")
+    assert warehouse.live("merged") == live
+    tables.merge(returning, "returns twice")
+    assert product_keys() == [1, 3]
+
+    load_gold(warehouse)
+    assert product_keys() == [1] and not tables.is_current
+
+
 def test_feed_rows_without_a_key_are_quarantined(merged, model):
     tables = MergedTables(merged)
     assert_rows(tables.products.quarantine.read(), model.bronze(PRODUCT_FEED).where("prd_id IS NULL"))
@@ -75,26 +141,68 @@ def test_applying_an_old_or_the_last_batch_again_writes_nothing(merged, batches)
     assert [table.version() for table in merged.tables()] == before
 
 
-def test_a_correction_moves_an_order_and_leaves_other_months_files_alone(spark, warehouse, three_months):
+def test_a_correction_replaces_an_order_and_a_stale_one_does_not(spark, warehouse, three_months):
     lines = OrderLines(warehouse)
     lines.load(three_months)
-    february = lines.rows.read(["2025-02-01"]).inputFiles()
     lines.merge(extract(spark, SALES_FEED, line("A", 20250309, 16, received_at=datetime(2026, 1, 2))), "newer")
     lines.merge(extract(spark, SALES_FEED, line("A", 20250209, 32, received_at=datetime(2026, 1, 1))), "stale")
     assert_rows(lines.rows.read().select("sls_ord_num", "sls_sales"), [("A", 16), ("B", 4), ("C", 8)])
-    assert sorted(lines.rows.table.version().folders) == ["2025-02-01", "2025-03-01"]
-    assert february and lines.rows.read(["2025-02-01"]).inputFiles() == february
-
-
-def test_an_upsert_rewrites_one_hash_part_by_the_number_that_the_table_was_made_with(spark, warehouse):
-    rows = spark.range(100).withColumn("value", F.lit("old"))
-    on_another_cluster = rows.withColumn(PART, F.pmod(F.xxhash64("id"), F.lit(3)).cast("string"))
-    table = warehouse.table("silver", "values").replace(on_another_cluster, {"hash_parts": 3})
-    before = table.version()
-    PartedTable.by_hash(table, "id").upsert(spark.sql("SELECT 42L AS id, 'new' AS value"), ["id"], "one row")
-    assert_rows(table.read(), [(key, "new" if key == 42 else "old") for key in range(100)])
-    assert len(table.version().folders.items() & before.folders.items()) == 2
-    assert table.label("hash_parts") == 3
+
+
+@pytest.mark.parametrize(
+    "kind, source, feed",
+    [(OrderLines, SALES, SALES_FEED), (CustomerTable, CUSTOMERS, CUSTOMER_FEED), (ProductHistory, PRODUCTS, PRODUCT_FEED)],
+)
+def test_a_batch_of_1000_keys_reads_and_writes_no_more_in_a_tenfold_table(spark, tmp_path, monkeypatch, kind, source, feed):
+    def rows_of(name, first, last):
+        values = {"string": F.format_string("AA-AA-%08d", "id"), "timestamp_ntz": F.lit("2026-01-01"), "date": F.lit(None)}
+        columns = (values.get(type_name, F.col("id")).cast(type_name).alias(c) for c, type_name in EXTRACTS[name].items())
+        return spark.range(first, last).select(*columns)
+
+    def rows_in(files):
+        return sum(pq.read_metadata(str(path).removeprefix("file:")).num_rows for path in files)
+
+    def noting_files(*arguments):
+        found = find_files(*arguments)
+        opened.extend(path for paths in found.values() for path in paths)
+        return found
+
+    find_files, costs = SortedTable._files_holding, []
+    monkeypatch.setattr(SortedTable, "_files_holding", noting_files)
+    for size in (10_000, 100_000):
+        folder, opened = Path(tmp_path, str(size)), []
+        table, raw = kind(Warehouse(spark, str(folder))), rows_of(source, 0, size)
+        with settings(spark, {"spark.sql.files.maxRecordsPerFile": "1000"}):
+            table.load(raw if source == PRODUCTS else Model(lambda _: raw).silver(source))
+        before = set(folder.rglob("*.parquet"))
+        table.merge(rows_of(feed, size - 500, size + 500), "half old and half new")
+        assert table.rows.read().count() == size + 500
+        costs.append((rows_in(opened), rows_in(set(folder.rglob("*.parquet")) - before)))
+    assert all(500 <= read <= 4000 and 1000 <= written <= 2500 for read, written in costs)
+
+
+def test_the_journal_leaves_booked_days_alone(spark, warehouse, three_months):
+    def delivery(order, digits, amount, day, hour=0):
+        return line(order, digits, amount, received_at=datetime(2026, 1, day, hour))
+
+    journal = RevenueJournal(warehouse)
+    journal.load(three_months)
+    first = extract(spark, SALES_FEED, delivery("A", 20250105, 99, 1), delivery("A", 20250209, 16, 1, 9), delivery("N", 0, 7, 1))
+    journal.book(first)
+    files = journal.entries.read().inputFiles()
+    journal.book(first.union(extract(spark, SALES_FEED, delivery("N", 0, None, 2), delivery(None, 0, 1, 2))))
+    journal.book(first)
+    assert set(files) < set(journal.entries.read().inputFiles())
+    day_one, day_two = date(2026, 1, 1), date(2026, 1, 2)
+    assert_rows(
+        journal.restatements(),
+        [
+            (day_one, date(2025, 1, 1), 3, 0, 3, 0, 0),
+            (day_one, date(2025, 2, 1), 4, 0, 0, 16, 20),
+            (day_one, None, 0, 7, 0, 0, 7),
+            (day_two, None, 7, 0, 7, 0, 0),
+        ],
+    )
 
 
 def test_a_batch_that_dies_after_its_summary_is_counted_once(spark, warehouse, three_months):

@@ -1,5 +1,7 @@
 """Tables change whole or not at all, and intermediate data goes to the shared folder."""
 
+import random
+from itertools import pairwise
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,7 +9,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from smelthouse.storage.files import Files
+from smelthouse.storage.log import Log
 from smelthouse.storage.scratch import checkpoint, scratch_folder
+from smelthouse.storage.sorted_table import KeyedTable
 from smelthouse.storage.table import PART, SchemaMismatch, TableNotFound
 from smelthouse.storage.warehouse import Warehouse
 from tests.support import assert_rows, failing
@@ -99,6 +104,38 @@ def test_sql_reads_an_exposed_table_whether_it_is_empty_or_in_parts(spark, tmp_p
     assert_rows(spark.sql("SELECT * FROM exposed_silver.numbers"), spark.range(5))
 
 
+def test_the_newest_of_many_versions_is_found_in_few_looks(spark, tmp_path, monkeypatch):
+    for number in range(1, 3001):
+        (tmp_path / f"{number:010d}.json").write_text(f'{{"number": {number}}}')
+    looks, exists = [], Files.exists
+    monkeypatch.setattr(Files, "exists", lambda files, path: looks.append(path) or exists(files, path))
+    monkeypatch.delattr(Files, "matching")
+    assert Log(spark, str(tmp_path)).read() == {"number": 3000} and len(looks) < 25
+
+
+def test_a_keyed_table_behaves_like_a_dictionary_and_keeps_few_runs(spark, warehouse, as_if_large):
+    def frame(content):
+        return spark.createDataFrame(rows(content), "key bigint, value bigint")
+
+    def rows(content):
+        return [(key, value) for key, values in content.items() for value in values]
+
+    chance, content = random.Random(2), {key: [0] for key in range(200)} | {None: [0], 7: [0] * 100}
+    table = KeyedTable(warehouse, "silver", "values", {"key": "bigint", "value": "bigint"}, "key")
+    table.load(frame(content))
+    for step in range(1, 7):
+        changes = {key: [step] * chance.randrange(3) for key in chance.sample(range(8, 60), 24 // step**2 + 1)}
+        table.put(frame(changes), frame(dict.fromkeys(changes, [0])).select("key"))
+        content |= changes
+        sizes = [table.table.label(run) for run in sorted(table.table.version().folders)]
+        assert all(older >= 4 * newer for older, newer in pairwise(sizes))
+    assert_rows(table.read(), rows(content))
+    assert_rows(spark.sql(table.as_sql(["key", "value"])), rows(content))
+    assert_rows(table.rows_of(spark.range(7, 40)), rows({key: content[key] for key in range(7, 40)}))
+    table.compact()
+    assert_rows(table.table.read().select("key", "value"), rows(content))
+
+
 def test_scratch_data_goes_to_the_folder_that_the_session_names(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     before = set(Path(shared).glob("*/rdd-*"))

@@ -110,6 +110,21 @@ def test_a_line_waits_until_its_customer_arrives_or_its_time_is_over(spark, ware
     wait.close()
     assert_rows(wait.rows.read().select("sls_cust_id", "status"), [*settled, (6, "expired")])
 
+    land(CUSTOMER_FEED, "cst_id", (3, 9), (5, 20), (6, 59))
+    assert_rows(statuses_after(wait.start), [(2, "ready"), (3, "ready"), (4, "expired"), (5, "waited"), (6, "waited")])
+
+
+def test_waiting_does_not_depend_on_batches_or_on_the_order_of_files(spark, warehouse, model, odd_dir):
+    wait = CustomerWait(warehouse, model.customer_ids)
+    waves = {
+        name: [wave.repartitionByRange(2, "received_at") for wave in reversed(batches_by_arrival(model.bronze(name), 2))]
+        for name in (SALES_FEED, CUSTOMER_FEED)
+    }
+    replay(spark, {**waves, SALES_FEED: waves[SALES_FEED][::-1]}, crashing(warehouse, wait.start), batch_bytes=1)
+    wait.close()
+    assert wait.rows.label("batch") == batch_name(3)
+    assert_as_stated(wait.rows.read(), odd_dir, "stream_customer_wait")
+
 
 def test_a_running_stream_works_off_a_backlog_in_batches_and_takes_a_file_that_is_years_old(spark, warehouse, tmp_path):
     inbox = tmp_path / "inbox"
