@@ -4,32 +4,36 @@ Orders of every size count, and three things keep the work in bounds without cha
 
 - Sets grow one product at a time, and only from smaller sets that are themselves frequent.
 - Products are numbered rarest first, so a best seller ends sets and hardly ever starts one.
-- The 63 largest orders are giants. Each product has a bit for each giant that holds it, and the giants that hold
-  a set are counted from the bits that its products share. A set that needs t orders lies in an ordinary order or
-  in t giants. So a giant only has to propose sets of those of its products that t - 1 larger giants hold too.
+- Orders of more than `LARGEST_ORDINARY` products are giants, however many there are. Each product has a bit for
+  each giant that holds it, and the giants that hold a set are counted from the bits that its products share. A set
+  that needs t orders lies in an ordinary order or in t giants. So a giant only has to propose sets of those of its
+  products that t - 1 larger giants hold too.
 """
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from smelthouse.functions.constants import constant
+from smelthouse.functions.amounts import total
 from smelthouse.operators.frames import union_all
-from smelthouse.operators.joins import Dimension, lookup
+from smelthouse.operators.joins import Dimension, lookup, lookup_each
 from smelthouse.operators.ordering import surrogate_key
 from smelthouse.operators.pairs import tiled_pairs
 from smelthouse.storage.scratch import checkpoint
 
-_GIANT_BITS = 63
+LARGEST_ORDINARY = 64
+
+_GIANTS_PER_BLOCK = 63
+_ORDER = ["order", "is_giant"]
 
 
 def product_pairs(lines: DataFrame, fewest_orders: int = 3) -> DataFrame:
     """The pairs of products in at least `fewest_orders` orders, and their lift over chance."""
     baskets = _Baskets(lines, fewest_orders)
     sides = ["first", "second"]
-    frequent = baskets.frequent(tiled_pairs(baskets.items, ["order"], "item"), sides)
+    frequent = baskets.frequent(tiled_pairs(baskets.items, _ORDER, "item"), sides)
     a, b = F.least(*sides), F.greatest(*sides)
     by_chance = a["orders"].cast("double") * b["orders"]
     return baskets.named(frequent.rows, sides).select(
@@ -46,16 +50,15 @@ def product_bundles(lines: DataFrame, largest: int = 4, fewest_orders: int = 5,
     """The sets of 2 to `largest` products in at least `fewest_orders` orders, and one in `one_order_in`."""
     baskets = _Baskets(lines, fewest_orders, one_order_in)
     places = [f"product_{place}" for place in range(1, largest + 1)]
-    found, levels = baskets.items.toDF("order", places[0]), []
+    found, levels = baskets.items.toDF(*_ORDER, places[0]), []
     for size in range(2, largest + 1):
         # Two frequent sets of one order that differ in their last item make a candidate that is one larger.
         members = places[:size]
-        candidates = tiled_pairs(found, ["order", *members[:-2]], members[-2]).toDF("order", *members)
-        if size < largest:
-            candidates = checkpoint(candidates)
+        candidates = tiled_pairs(found, [*_ORDER, *members[:-2]], members[-2]).toDF(*_ORDER, *members)
         levels.append(baskets.frequent(candidates, members))
         if size < largest:
-            found = lookup(candidates, levels[-1].select(*members), members, "semi")
+            # Candidates are far more than their sources, so they are formed again rather than stored.
+            found = checkpoint(lookup(candidates, levels[-1].select(*members), members, "semi"))
 
     bundles = baskets.named(union_all(level.rows for level in levels), places)
     numbers = F.sort_array(F.array_compact(F.array(*(f"{place}.number" for place in places))))
@@ -73,29 +76,40 @@ class _Baskets:
         self.order_count = sizes.count()
         self._needed = max(fewest_orders, math.ceil(self.order_count / one_order_in))
 
-        largest = sizes.orderBy(F.desc("count"), "order").take(_GIANT_BITS)
-        self._giants = [row["order"] for row in largest]
-        self._is_giant = F.col("order").isin(self._giants)
-        giant_no = F.array_position(constant(self._giants, "array<string>"), F.col("order")).cast("int")
-        bit = F.when(self._is_giant, F.call_function("shiftleft", F.lit(1).cast("bigint"), giant_no - 1)).otherwise(0)
-
-        products = contents.groupBy("number").agg(F.count("*").alias("orders"), F.bit_or(bit).alias("giants"))
+        products = contents.groupBy("number").agg(F.count("*").alias("orders"))
         products = surrogate_key(products.where(F.col("orders") >= self._needed), ["orders", "number"], "item")
         self._products = Dimension.of(products.withColumn("product", F.struct("number", "orders")))
-        numbered = lookup(contents, self._products.select("number", "item", "giants"), ["number"], "inner")
-        larger_giants = F.bit_count(F.col("giants").bitwiseAND(bit - 1))
-        self.items = numbered.where(~self._is_giant | (larger_giants >= self._needed - 1)).select("order", "item")
+        giants = surrogate_key(sizes.where(F.col("count") > LARGEST_ORDINARY), [F.desc("count"), "order"], "giant", 0)
+        dimensions = {"number": self._products.select("number", "item"), "order": Dimension.of(giants.drop("count"))}
+        numbered = checkpoint(lookup_each(contents, dimensions).dropna(subset="item").drop("number"))
+
+        # A product's bits are kept in a row per block of giants, and only for the blocks in which it has any.
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.col("giant") % _GIANTS_PER_BLOCK).cast("int"))
+        in_giants = numbered.dropna(subset="giant").withColumn("block", F.floor(F.col("giant") / _GIANTS_PER_BLOCK))
+        masks = in_giants.groupBy("item", "block").agg(F.bit_or(bit).alias("mask"))
+        so_far = F.sum(F.bit_count("mask")).over(Window.partitionBy("item").orderBy("block"))
+        self._masks = Dimension.of(masks.withColumn("so_far", so_far))
+        self._giant_counts = Dimension.of(self._masks.rows.groupBy("item").agg(F.max("so_far").alias("giants")))
+
+        larger_giants = F.col("so_far") - F.bit_count(F.col("mask").bitwiseAND(-bit))
+        proposing = checkpoint(lookup(in_giants, self._masks, ["item", "block"]).where(larger_giants >= self._needed - 1))
+        items = union_all([numbered.where(F.isnull("giant")), proposing])
+        self.items = items.select("order", F.isnotnull("giant").alias("is_giant"), "item")
 
     def frequent(self, candidates: DataFrame, members: Sequence[str]) -> Dimension:
         """The sets with enough orders, and their `order_count`, from one candidate row per set and order."""
-        counted = candidates.groupBy(*members).agg(F.count_if(~self._is_giant).alias("count"))
-        counted = counted.where(F.col("count") + len(self._giants) >= self._needed)
-        counted = counted if self._products.fits_broadcast else checkpoint(counted)
-        sets = counted.withColumn("shared", F.lit(2**_GIANT_BITS - 1))
-        for member in members:
-            sets = lookup(sets, self._products.select("giants", **{member: "item"}), [member], skew_like=counted)
-            sets = sets.withColumn("shared", F.col("shared").bitwiseAND(F.col("giants"))).drop("giants")
-        sets = sets.select(*members, (F.col("count") + F.bit_count("shared")).alias("order_count"))
+        rarest, *others = members
+        counted = candidates.groupBy(*members).agg(F.count_if(~F.col("is_giant")).alias("count"))
+        bounded = lookup(counted, self._giant_counts.select("giants", **{rarest: "item"}), [rarest])
+        possible = checkpoint(bounded.where(F.col("count") + F.zeroifnull("giants") >= self._needed).drop("giants"))
+
+        sets = blocks = lookup(possible, self._masks.select("block", shared="mask", **{rarest: "item"}), [rarest])
+        for member in others:
+            masks = self._masks.select("block", "mask", **{member: "item"})
+            sets = lookup(sets, masks, [member, "block"], skew_like=blocks)
+            sets = sets.withColumn("shared", F.col("shared").bitwiseAND(F.col("mask"))).drop("mask")
+        order_count = F.max("count") + total(F.bit_count("shared"))
+        sets = sets.groupBy(*members).agg(order_count.alias("order_count"))
         return Dimension.of(sets.where(F.col("order_count") >= self._needed))
 
     def named(self, sets: DataFrame, members: Sequence[str]) -> DataFrame:

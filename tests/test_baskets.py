@@ -7,6 +7,7 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
+from smelthouse.baskets import itemsets
 from smelthouse.baskets.itemsets import product_bundles, product_pairs
 from tests.support import assert_rows
 
@@ -33,8 +34,28 @@ def test_many_giant_orders_yield_the_pairs_that_only_they_hold(spark):
     assert_rows(product_pairs(as_lines(spark, orders)).drop("lift"), [("A", "B", 4, 6, 4)])
 
 
+def test_200_large_orders_equal_brute_force_and_propose_few_candidates(spark, monkeypatch):
+    chance, orders = random.Random(5), {}
+    for number in range(200):
+        own = [f"P{(number * 50 + place) % 10_000}" for place in range(100)]
+        orders |= {f"large {number}": own + chance.sample("abcdefghijkl", 3), f"small {number}": [*own[:2], "a"]}
+    orders |= {f"single {number}": [f"P{number}"] for number in range(10_000)}
+    counts = Counter(pair for held in orders.values() for pair in combinations(sorted(held), 2))
+
+    def counting(*arguments):
+        proposed.append((candidates := pairs_of(*arguments)).count())
+        return candidates
+
+    pairs_of, proposed = itemsets.tiled_pairs, []
+    monkeypatch.setattr(itemsets, "tiled_pairs", counting)
+    found = product_pairs(as_lines(spark, orders)).select("product_a", "product_b", "pair_orders")
+    assert_rows(found, [(*pair, count) for pair, count in counts.items() if count >= 3])
+    assert sum(proposed) <= 400 * 3 < counts.total() / 800
+
+
 @pytest.mark.parametrize("fewest_orders, one_order_in", [(1, 5000), (2, 2)])
-def test_bundles_equal_brute_force_from_the_lowest_to_a_high_threshold(spark, fewest_orders, one_order_in):
+def test_bundles_equal_brute_force_from_the_lowest_to_a_high_threshold(spark, monkeypatch, fewest_orders, one_order_in):
+    monkeypatch.setattr(itemsets, "LARGEST_ORDINARY", 4)
     chance = random.Random(4)
     orders = {f"O{number}": chance.choices("abcdefg", [9, 9, 9, 9, 3, 1, 1], k=9) for number in range(150)}
     counts = Counter(
