@@ -1,24 +1,27 @@
-"""A seasonal forecast of monthly units per category."""
+"""A seasonal forecast of monthly units per category.
+
+Nothing is clipped. A mistyped quantity is outvoted by medians instead: over the years for the season, and over the
+months for a year's level. A peak that comes every year is forecast at its full height.
+"""
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smelthouse.functions.amounts import total
 from smelthouse.reports.sales import monthly_by_category
 from smelthouse.storage.scratch import checkpoint
 
-# A month counts as at most this many typical months, so that one mistyped quantity does not become a season.
-_OUTLIER_FACTOR = 3
+# A category's own season begins to count where it differs from the pooled one by this many of its yearly swings.
+_SWINGS = 2
 
 
 def forecast_demand(star: DataFrame, year: int, history_years: int = 4, damping: float = 0.5) -> DataFrame:
     """Actual and forecast units for each month of `year` and each category that sold in the years before.
 
-    The forecast is the category's last year, times its latest growth to the power of `damping`, spread over
-    the months by a seasonal profile. The profile is pooled over all categories and years, which gives a
-    small category a steadier one than its own sales could.
+    The forecast is the category's level in its last year, times its median growth to the power of `damping`, times
+    the month's seasonal share.
     """
     units, month = F.col("quantity"), F.month("order_month").alias("month")
     monthly = checkpoint(
@@ -26,32 +29,39 @@ def forecast_demand(star: DataFrame, year: int, history_years: int = 4, damping:
             star, date(year - history_years, 1, 1), date(year, 12, 31), quantity=total(units), lines=F.count("*")
         ).select("*", month, (year - F.year("order_month")).alias("years_back"))
     )
-    typical = F.median(F.when(units > 0, units)).over(Window.partitionBy("category", "years_back"))
-    history = monthly.where("years_back > 0").withColumn(
-        "demand", F.greatest(F.least(units, typical * _OUTLIER_FACTOR), F.lit(0.0))
-    )
+    history = monthly.where("years_back > 0").withColumn("demand", F.greatest(units, F.lit(0)))
+    seasons = checkpoint(_seasonal_shares(history))
 
-    def demand_in(years_back: int):
-        return F.sum(F.when(F.col("years_back") == years_back, F.col("demand")))
+    quartiles = F.percentile(F.try_divide("demand", "share"), [0.25, 0.5, 0.75])
+    years = history.join(seasons, ["category", "month"]).groupBy("category", "years_back")
+    years = years.agg(F.zeroifnull(sum(quartiles[n] for n in range(3)) / 3).alias("level"), total("lines").alias("lines"))
+    year_before = F.lead("level").over(Window.partitionBy("category").orderBy("years_back"))
+    categories = years.withColumn("growth", F.try_divide("level", year_before)).groupBy("category")
+    expected = F.min_by("level", "years_back") * F.coalesce(F.median("growth"), F.lit(1.0)) ** damping
+    levels = categories.agg(expected.alias("level"), total("lines").alias("known_lines")).where("known_lines > 0")
 
-    growth = F.least(F.coalesce(F.try_divide(demand_in(1), demand_in(2)), F.lit(1.0)), F.lit(_OUTLIER_FACTOR))
-    levels = (
-        history.groupBy("category")
-        .agg((demand_in(1) * growth**damping).alias("yearly"), F.sum("lines").alias("known_lines"))
-        .where("known_lines > 0")
-    )
-    all_demand = history.agg(F.sum("demand")).scalar()
-    profile = history.groupBy("month").agg(F.sum("demand").alias("demand"))
-    profile = profile.select("month", F.zeroifnull(F.try_divide("demand", all_demand)).alias("share"))
-
-    return (
-        monthly.where("years_back = 0")
-        .join(levels, "category")
-        .join(F.broadcast(profile), "month")
-        .select(
-            "category",
-            "order_month",
-            units.alias("actual_quantity"),
-            (F.col("yearly") * F.col("share")).alias("forecast_quantity"),
-        )
-    )
+    forecast = monthly.where("years_back = 0").join(levels, "category").join(seasons, ["category", "month"])
+    predicted = F.col("level") * F.col("share")
+    return forecast.select("category", "order_month", units.alias("actual_quantity"), predicted.alias("forecast_quantity"))
+
+
+def _seasonal_shares(history: DataFrame) -> DataFrame:
+    """Each category's `share` of a year's demand in each `month`.
+
+    It starts from the share over all categories, which is steadier than a small category's own could be. It moves to
+    the category's own as far as their difference stands out from how much that swings between years.
+    """
+    overall = history.groupBy("years_back", "month").agg(F.sum("demand").alias("demand"))
+    pooled = overall.withColumn("share", _share_of_year()).groupBy("month").agg(F.median("share").alias("pooled"))
+
+    shares = history.withColumn("share", _share_of_year("category"))
+    shares = shares.withColumn("own", F.median("share").over(Window.partitionBy("category", "month")))
+    shares = shares.withColumn("swing", F.median(F.abs(F.col("share") - F.col("own"))).over(Window.partitionBy("category")))
+    gap = F.col("own") - F.col("pooled")
+    trust = F.greatest(1 - F.try_divide(_SWINGS * F.col("swing"), gap) ** 2, F.lit(0.0))
+    share = F.zeroifnull("pooled") + F.zeroifnull(trust * gap)
+    return shares.where("years_back = 1").join(F.broadcast(pooled), "month").select("category", "month", share.alias("share"))
+
+
+def _share_of_year(*keys: str) -> Column:
+    return F.try_divide("demand", F.sum("demand").over(Window.partitionBy(*keys, "years_back")))

@@ -1,16 +1,23 @@
-"""Proposing the product line of products whose code is missing."""
+"""Proposing the product line of products whose code is missing, by naive Bayes.
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import Column, DataFrame
+The model is a table of how often each term occurs with each line. It is applied by a join, so every word and every
+category counts, however rare it is and however many there are.
+"""
+
+import math
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from smelthouse.functions.codes import UNKNOWN
-from smelthouse.functions.constants import constant
+from smelthouse.operators.joins import Dimension, lookup
 from smelthouse.plans.silver import PRODUCT_LINES
 
-# A term counts if it is in one product out of this many. Rarer ones would only be learned by heart.
-_RAREST_TERM = 200
+# Each term is credited with this many products, spread over the lines as all products are. Rare terms thus say little.
+_SMOOTHING = 4
+
+# Every product has this term, so its counts are those of the lines themselves.
+_ANY_PRODUCT = "any product"
 
 
 def propose_product_lines(dim_products: DataFrame, check_every: int = 5) -> DataFrame:
@@ -18,37 +25,23 @@ def propose_product_lines(dim_products: DataFrame, check_every: int = 5) -> Data
 
     Every `check_every`-th key is held out of training and predicted too, to show how far to trust the rest.
     """
-    names = F.lit(list(PRODUCT_LINES.values()))
+    lines = list(PRODUCT_LINES.values())
     words = F.regexp_extract_all(F.lower(F.coalesce("product_name", F.lit(""))), F.lit(r"(?U)\w+"), 0)
-    # The constant term keeps the vocabulary from being empty when no word is common.
-    others = F.array(F.concat_ws(" ", F.lit("in category"), "category_id"), F.lit("any product"))
-    products = dim_products.select(
-        "product_key",
-        "product_line",
-        F.array_union(words, others).alias("terms"),
-        (F.array_position(names, F.col("product_line")) - 1).alias("label"),
-    )
+    others = F.array(F.concat_ws(" ", F.lit("in category"), "category_id"), F.lit(_ANY_PRODUCT))
+    terms = dim_products.select("product_key", "product_line", F.explode(F.array_union(words, others)).alias("term"))
     is_asked = (F.col("product_line") == UNKNOWN) | (F.col("product_key") % check_every == 0)
-    predicted = F.get(names, _learned_label(products.where(~is_asked & (F.col("label") >= 0))))
-    return products.where(is_asked).select("product_key", "product_line", predicted.alias("predicted_line"))
-
-
-def _learned_label(training: DataFrame) -> Column:
-    """The likeliest label for a row's `terms` under a multinomial logistic regression, as an expression."""
-    lowest, highest, examples = training.agg(F.min("label"), F.max("label"), F.count("*")).first()
-    if lowest == highest:
-        return F.lit(lowest or 0)
-
-    counter = CountVectorizer(inputCol="terms", outputCol="features", minDF=1 + examples // _RAREST_TERM)
-    encoder = counter.fit(training)
-    classifier = LogisticRegression(family="multinomial", regParam=0.05, maxIter=30, tol=1e-4)
-    model = classifier.fit(encoder.transform(training))
-
-    by_term = dict(zip(encoder.vocabulary, model.coefficientMatrix.toArray().T.tolist()))
-    weights = constant(by_term, "map<string, array<double>>")
-    scores = F.aggregate(
-        F.array_compact(F.transform("terms", lambda term: F.try_element_at(weights, term))),
-        F.lit(model.interceptVector.toArray().tolist()).cast("array<double>"),
-        lambda sums, addends: F.zip_with(sums, addends, lambda a, b: a + b),
-    )
-    return (F.array_position(scores, F.array_max(scores)) - 1).cast("int")
+
+    overall, is_overall = Observation(), F.col("term") == _ANY_PRODUCT
+    counts = terms.where(~is_asked).groupBy("term").agg(*(F.count_if(F.col("product_line") == x).alias(x) for x in lines))
+    model = Dimension.of(counts.observe(overall, *(F.max(F.when(is_overall, F.col(x))).alias(x) for x in lines)))
+    sizes = {line: (size or 0) + 1 for line, size in overall.get.items()}
+
+    def score(line: str) -> Column:
+        prior = sizes[line] / sum(sizes.values())
+        # Decimals add up to the same in any order, so products with the same terms get the same line.
+        evidence = F.log1p(F.col(line) / (_SMOOTHING * prior)).cast("decimal(18,9)")
+        return F.zeroifnull(F.sum(evidence)) + math.log(prior)
+
+    scored = lookup(terms.where(is_asked), model, ["term"]).groupBy("product_key", "product_line")
+    best = F.greatest(*(F.struct(score(line).alias("score"), F.lit(line).alias("line")) for line in lines))
+    return scored.agg(best["line"].alias("predicted_line"))

@@ -1,8 +1,8 @@
 """Product recommendations from what customers of the same taste have bought.
 
-A customer's tastes are named by their signature products: those they keep coming back to, and that are neither
-too rare to say anything nor bought by everyone. All customers also share one general taste. Within a taste, a
-product scores the share of customers who bought it, and for a customer it scores its best share in their tastes.
+A customer has the taste that best explains all that they have bought, and shares one general taste with everyone.
+Within a taste, a product scores the share of customers who bought it, and for a customer it scores the better of its
+shares in their two tastes.
 
 The picks are exactly the best by that score, though no customer is matched with the whole catalogue. Someone
 who owns k products finds the best ten that they lack within the first k + 10 of each taste's ranking. So the
@@ -14,33 +14,29 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from smelthouse.learning.tastes import learn_tastes
 from smelthouse.operators.frames import union_all
 from smelthouse.operators.joins import Dimension, lookup
 from smelthouse.operators.ordering import surrogate_key
 from smelthouse.operators.ranking import top_per_key
 from smelthouse.storage.scratch import checkpoint
 
-SIGNATURES = 3
-
 # Counted into every taste as customers who bought nothing, so that a rare taste weighs little.
 SMOOTHING = 20
 
-_GENERAL_TASTE = 0
+_GENERAL_TASTE = -1
 _POSITIONS_PER_STRETCH = 10_000
 
 
-def recommend_products(lines: DataFrame, cutoff: date, picks: int = 10) -> DataFrame:
+def recommend_products(lines: DataFrame, cutoff: date, picks: int = 10, taste_count: int = 16) -> DataFrame:
     """For each customer who ordered before `cutoff`, the best `picks` products that they have not bought.
 
     A customer gets fewer only if fewer such products were ever sold. Ties go to the smaller product number.
     """
-    history = checkpoint(
-        lines.where(F.col("order_date") < cutoff)
-        .dropna(subset=["customer_id", "product_number"])
-        .groupBy("customer_id", "product_number")
-        .agg(F.count_distinct("order_date").alias("occasions"))
-    )
-    members = Dimension.of(_tastes_of_customers(history))
+    purchases = lines.where(F.col("order_date") < cutoff).select("customer_id", "product_number")
+    history = checkpoint(purchases.dropna().distinct())
+    both_tastes = F.explode(F.array("taste", F.lit(_GENERAL_TASTE)))
+    members = Dimension.of(learn_tastes(history, taste_count).withColumn("taste", both_tastes))
     liked = lookup(history, members.select("customer_id", "taste"), ["customer_id"]).groupBy("taste", "product_number")
     rankings = surrogate_key(liked.count(), ["taste", F.desc("count"), "product_number"], "position")
 
@@ -57,25 +53,11 @@ def recommend_products(lines: DataFrame, cutoff: date, picks: int = 10) -> DataF
     offers = lookup(_positions(wanted), reachable, ["position"])
 
     scored = union_all([offers, history]).groupBy("customer_id", "product_number")
-    unbought = scored.agg(F.max("share").alias("score"), F.count("occasions").alias("bought")).where("bought = 0")
+    unbought = scored.agg(F.max("share").alias("score"), F.max(F.isnull("share")).alias("bought")).where("NOT bought")
     chosen = top_per_key(unbought, ["customer_id"], [F.desc("score"), "product_number"], picks, "pick_rank")
     return chosen.select("customer_id", "pick_rank", "product_number")
 
 
-def _tastes_of_customers(history: DataFrame) -> DataFrame:
-    """A row for each customer and `taste` of theirs, with the number of products that they have `owned`."""
-    customers, reach = Dimension.of_each(
-        history.groupBy("customer_id").agg(F.count("*").alias("owned")),
-        history.groupBy("product_number").agg(F.count("*").alias("buyers")),
-    )
-    telling = F.col("occasions") * F.log("buyers") * F.log(customers.row_count / F.col("buyers"))
-    order = [telling.desc(), "product_number"]
-    signatures = top_per_key(lookup(history, reach, ["product_number"]), ["customer_id"], order, SIGNATURES, "place")
-    own_tastes = signatures.groupBy("customer_id").agg(F.collect_list(F.xxhash64("product_number")).alias("tastes"))
-    taste = F.explode(F.array_append("tastes", F.lit(_GENERAL_TASTE).cast("bigint"))).alias("taste")
-    return own_tastes.join(customers.rows, "customer_id").select("customer_id", "owned", taste)
-
-
 def _positions(spans: DataFrame) -> DataFrame:
     """A row for each `position` from `first` to `last`. A long span is cut up and spread over tasks first."""
     start = F.explode(F.sequence("first", "last", F.lit(_POSITIONS_PER_STRETCH))).alias("start")

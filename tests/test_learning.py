@@ -13,9 +13,10 @@ from smelthouse.expected import expected_sql
 from smelthouse.learning import jobs
 from smelthouse.learning.forecast import forecast_demand
 from smelthouse.learning.product_lines import propose_product_lines
-from smelthouse.learning.recommendations import SIGNATURES, SMOOTHING, recommend_products
+from smelthouse.learning.recommendations import SMOOTHING, recommend_products
 from smelthouse.learning.repeat_purchase import predict_repeat_purchases
 from smelthouse.learning.segments import MEASURES, with_segments
+from smelthouse.learning.tastes import learn_tastes
 from smelthouse.plans.model import Model
 from smelthouse.plans.silver import PRODUCT_LINES
 from tests.support import assert_rows, query, tuples
@@ -123,6 +124,24 @@ def test_the_forecast_follows_the_season_and_ignores_the_year_that_it_predicts(s
     assert_rows(forecast, [*tents, *(("n/a", date(2025, month, 1), 0, 0.0) for month in range(1, 13))])
 
 
+def test_a_yearly_fivefold_peak_is_forecast_and_a_single_mistyped_month_is_not(spark):
+    def units(category, month):
+        return 500 if (category, month) == ("Sledges", 12) else 100
+
+    lines = [(c, date(y, m, 9), units(c, m)) for c in ("Sledges", "Socks") for y in range(2021, 2025) for m in range(1, 13)]
+    star = spark.createDataFrame([*lines, ("Socks", date(2024, 5, 1), 99_999)], "category string, order_date date, quantity int")
+    for category, month, _, forecast in tuples(forecast_demand(star, 2025)):
+        assert forecast == pytest.approx(units(category, month.month))
+
+
+def test_every_one_of_301_categories_is_learned(spark):
+    lines = list(PRODUCT_LINES.values())
+    products = [(key, "Part", f"C{key % 301}", lines[key % 301 % 4]) for key in range(1, 3011)]
+    schema = "product_key bigint, product_name string, category_id string, product_line string"
+    result = tuples(propose_product_lines(spark.createDataFrame(products, schema)))
+    assert len(result) == 602 and all(line == predicted for _, line, predicted in result)
+
+
 def test_product_lines_are_mostly_right_on_held_out_products(spark, medium_dir):
     result = jobs.product_line_imputation(spark, medium_dir)
     products = tuples(query(medium_dir, expected_sql("dim_products")).select(["product_key", "product_line"]))
@@ -160,24 +179,28 @@ def test_recommendations_equal_scoring_every_product_for_every_customer(spark):
     history = {customer: set(chance.choices(catalogue, weights, k=chance.choice([1, 5, 90]))) for customer in range(97)}
     buyers = Counter(product for owned in history.values() for product in owned)
 
-    def tastes(owned):
-        telling = sorted((-math.log(buyers[p]) * math.log(len(history) / buyers[p]), p) for p in owned)
-        return ["general", *(product for _, product in telling[:SIGNATURES])]
-
-    members = {}
-    for owned in history.values():
-        for taste in tastes(owned):
-            members.setdefault(taste, []).append(owned)
+    lines = [(customer, product, date(2024, 1, 1)) for customer, owned in history.items() for product in owned]
+    rows = spark.createDataFrame(lines, "customer_id bigint, product_number string, order_date date")
+    tastes = dict(tuples(learn_tastes(rows.drop("order_date"), 4).drop("owned")))
 
-    def best(owned):
-        groups = [members[taste] for taste in tastes(owned)]
+    def best(customer):
+        groups = [list(history.values()), [owned for other, owned in history.items() if tastes[other] == tastes[customer]]]
         score = {p: max(sum(p in other for other in g) / (len(g) + SMOOTHING) for g in groups) for p in buyers}
-        return sorted(buyers.keys() - owned, key=lambda product: (-score[product], product))[:10]
+        return sorted(buyers.keys() - history[customer], key=lambda product: (-score[product], product))[:10]
+
+    expected = [(customer, *pick) for customer in history for pick in enumerate(best(customer), 1)]
+    assert_rows(recommend_products(rows, jobs.CUTOFF, taste_count=4), expected)
+
 
+def test_a_fourth_product_changes_a_customers_picks(spark):
+    chance, staples = random.Random(1), ["bell", "lock", "pump"]
+    history = {1: [*staples, "road 0"], 2: [*staples, "trail 0"]}
+    for customer in range(10, 210):
+        history[customer] = staples + [f"{'road' if customer % 2 else 'trail'} {n}" for n in chance.sample(range(8), 4)]
     lines = [(customer, product, date(2024, 1, 1)) for customer, owned in history.items() for product in owned]
     rows = spark.createDataFrame(lines, "customer_id bigint, product_number string, order_date date")
-    expected = [(customer, *pick) for customer, owned in history.items() for pick in enumerate(best(owned), 1)]
-    assert_rows(recommend_products(rows, jobs.CUTOFF), expected)
+    picks = tuples(recommend_products(rows, jobs.CUTOFF, picks=3, taste_count=4).where("customer_id < 3"))
+    assert {(customer, product.split()[0]) for customer, _, product in picks} == {(1, "road"), (2, "trail")}
 
 
 def test_a_customer_who_has_bought_nearly_everything_gets_what_is_left(spark):
