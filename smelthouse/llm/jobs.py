@@ -34,7 +34,7 @@ def archived_pages(spark: SparkSession, data_dir: str, archive: str | None = Non
     measured = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha1("payload")}
     records = scratch_table(warc.read_archive(spark, archive).withColumns(measured).drop("payload", "url"), "records")
     resolved = warc.resolve_revisits(records, *measured)
-    return resolved.select("page_id", *measured, "record_type", F.col("refers_to_page").alias("refers_to"), "record_id")
+    return resolved.select("page_id", *measured, "record_type", F.col("refers_to_page").alias("refers_to"))
 
 
 def quality_filter(docs: DataFrame, labels: DataFrame) -> quality.QualityFilter:
@@ -50,16 +50,20 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted", "strength")
 
 
-def sequence_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document goes in training, with a CRC-32 in place of its ids."""
+def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None, with_ids: bool = True) -> DataFrame:
+    """A row for each piece of each document: where it goes in training, a CRC-32 of its ids, and those `with_ids`.
+
+    The ids are as large as the corpus, so they are computed a second time rather than kept in between.
+    """
     pieces = packing.decompose(docs, _tokenizer_file(tokenizer_dir, PACKING_TOKENIZER), END_OF_DOCUMENT)
-    digested = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return packing.bucket_by_length(digested).select(*digested.columns, "sequence_id", "offset", "bucket", "batch")
+    pieces = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids")
+    sequences = packing.bucket_by_length(pieces if with_ids else scratch_table(pieces.drop("ids"), "pieces"))
+    return sequences.select(*dict.fromkeys([*pieces.columns[:-1], "sequence_id", "offset", *sequences.columns]))
 
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Cut every document into sequences of up to 2048 tokens that need no padding."""
-    return sequence_plan(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    """Cut every document into sequences of up to 2048 tokens that need no padding, and list them without their ids."""
+    return training_sequences(read_table(spark, data_dir, "documents"), tokenizer_dir, with_ids=False)
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,18 +11,18 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from smelthouse.functions.constants import constant
 from smelthouse.llm.arrays import Lists, bounds_of
-from smelthouse.llm.batches import Values, map_batches, slices
+from smelthouse.llm.batches import Values, map_batches, slices, unused_name
 from smelthouse.llm.word_cache import WordCache
 from smelthouse.llm.words import NOT_SPACE, Texts
-from smelthouse.operators.ordering import surrogate_key
-from smelthouse.storage.scratch import scratch_table
+from smelthouse.session import shuffle_partitions
 
+_MOST_SHARD_BITS = 16
 _SPACING_PROBE = " It's  one\ttest,\r\n\x0b\x0c 12 3 ! ? o n e\n"
 
 
@@ -67,16 +67,24 @@ def bucket_by_length(pieces: DataFrame, batch_tokens: int = 2**16) -> DataFrame:
     Bucket b holds the sequences of 2 ** b tokens. Sequences are numbered from 0 without gaps, bucket by bucket, and
     within a bucket in a reproducible, shuffled order. `batch` counts from 0 in each bucket, and every batch but a
     bucket's last holds `batch_tokens` tokens. The columns of `pieces` pass through, unless named like the new ones.
+
+    The order is that of a hash of each row, so its leading bits cut a bucket into even shards without any sampling.
+    `pieces` is read twice: to count the shards, and to number their rows in one shuffle.
     """
     _require_power_of_two(batch_tokens, "batch_tokens")
-    pieces = pieces.drop("sequence_id").withColumn("bucket", F.bit_count(F.col("length") - 1))
-    pieces = scratch_table(pieces, "pieces")
-    sizes = dict(pieces.groupBy("bucket").count().collect())
-    first_ids = bounds_of([sizes.get(bucket, 0) for bucket in range(max(sizes, default=0))]).tolist()
-
-    numbered = surrogate_key(pieces, ["bucket", F.xxhash64("doc_id", "start"), "doc_id", "start"], "sequence_id", 0)
-    tokens_before = (F.col("sequence_id") - F.get(constant(first_ids, "array<long>"), "bucket")) * F.col("length")
-    batch = F.shiftright(tokens_before, batch_tokens.bit_length() - 1)
+    bits = min((4 * shuffle_partitions(pieces.sparkSession)).bit_length(), _MOST_SHARD_BITS)
+    order, shard = unused_name(), unused_name()
+    pieces = pieces.withColumn(order, F.xxhash64("*")).withColumn("bucket", F.bit_count(F.col("length") - 1))
+    leading_bits = (F.shiftright(order, 64 - bits) + 2 ** (bits - 1)).cast("int")
+    pieces = pieces.withColumn(shard, F.shiftleft("bucket", bits) + leading_bits)
+
+    shards, sizes = (column.to_numpy() for column in pieces.groupBy(shard).count().toArrow().columns)
+    first_ids = constant(bounds_of(np.bincount(shards, sizes)).tolist(), "array<long>")
+    in_shard = F.row_number().over(Window.partitionBy(shard).orderBy(order, "doc_id", "start")) - 1
+    numbered = pieces.withColumn("sequence_id", F.get(first_ids, shard) + in_shard).drop(order, shard)
+
+    in_bucket = F.col("sequence_id") - F.get(first_ids, F.shiftleft("bucket", bits))
+    batch = F.shiftright(in_bucket * F.col("length"), batch_tokens.bit_length() - 1)
     return numbered.withColumns({"offset": F.lit(0).cast("long"), "batch": batch})
 
 

@@ -26,7 +26,9 @@ def test_the_pieces_of_a_document_join_up_to_its_ids(spark, rng, tokenizer_dir,
     jumbles = ["".join(rng.choices([*TRICKY.split(" "), *"   .,!'|<>śé9"], k=40)) for _ in range(200)]
     texts = [*ODD_TEXTS, TRICKY, prose(rng, 50), prose(rng, 30_000), *jumbles]
     joined = defaultdict(list)
-    for piece in decompose(documents(spark, texts), str(tokenizer_dir / name), 1, 64).orderBy("doc_id", "start").collect():
+    for piece in decompose(
+        documents(spark, texts), str(tokenizer_dir / name), 1, 64
+    ).orderBy("doc_id", "start").collect():
         assert piece.start == len(joined[piece.doc_id]) and piece.length in (1, 2, 4, 8, 16, 32, 64)
         joined[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
         assert len(joined[piece.doc_id]) == piece.start + piece.length <= piece.doc_tokens
@@ -37,7 +39,9 @@ def test_the_pieces_of_a_document_join_up_to_its_ids(spark, rng, tokenizer_dir,
 def test_the_job_gives_every_id_one_place_in_a_sequence_of_its_own(spark, small_dir, tokenizer_dir):
     tokenizer = Tokenizer.from_file(str(tokenizer_dir / jobs.PACKING_TOKENIZER))
     texts = by_id(jobs.read_table(spark, small_dir, "documents"), "text")
-    ids = {key: np.array(tokenizer.encode(text, add_special_tokens=False).ids + [1], "<u4") for key, text in texts.items()}
+    ids = {
+        key: np.array(tokenizer.encode(text, add_special_tokens=False).ids + [1], "<u4") for key, text in texts.items()
+    }
     pieces, covered = jobs.packed_sequences(spark, small_dir).orderBy("doc_id", "start").collect(), Counter()
     for piece in pieces:
         assert (piece.start, piece.doc_tokens, piece.offset) == (covered[piece.doc_id], len(ids[piece.doc_id]), 0)
@@ -60,9 +64,9 @@ def test_batches_hold_equally_many_tokens_whatever_the_partitioning(spark, rng,
 
 def test_repeated_rows_missing_ids_and_clashing_columns(spark):
     docs = documents(spark, ["a", "a", None], [1, 1, None]).withColumns({"length": F.lit("x"), "bucket": F.lit(9)})
-    found = jobs.sequence_plan(docs).select("doc_id", "length", "sequence_id")
+    found = jobs.training_sequences(docs).select("doc_id", "length", "sequence_id")
     assert_rows(found, [(None, 1, 0), (1, 2, 1), (1, 2, 2)])
 
 
 def test_an_empty_table(spark):
-    assert jobs.sequence_plan(documents(spark, [])).isEmpty()
+    assert jobs.training_sequences(documents(spark, [])).isEmpty()

@@ -33,7 +33,9 @@ def test_frames_are_read_singly_or_as_one_stream():
     reader = SeekableReader(io.BytesIO(content))
     assert [reader.frame(number) for number in (2, 0, 1)] == [b"third" * 1000, b"first", b""]
     assert content.endswith(struct.pack("<IBI", 3, 0x80, 0x8F92EAB1))
-    assert zstandard.ZstdDecompressor().stream_reader(content, read_across_frames=True).read() == b"first" + b"third" * 1000
+    assert zstandard.ZstdDecompressor().stream_reader(
+        content, read_across_frames=True
+    ).read() == b"first" + b"third" * 1000
 
 
 @pytest.mark.parametrize("place", [10, -1, -9, -12, -20, -29])
@@ -49,10 +51,12 @@ def test_the_job_equals_its_sql_on_copies_and_odd_pages(spark, tmp_path, as_if_l
     # A page made up to look like the end of one record and the start of another.
     lookalike = "\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n"
     payloads = [*ODD_TEXTS, "a" * 999, "a" * 1000, "é" * 500, lookalike * 40] * 3 + ["hot" * 400] * 300
-    rows = [(number * 7 % 1000, None if number % 5 else "http://a.example/", html) for number, html in enumerate(payloads)]
+    rows = [
+        (number * 7 % 1000, None if number % 5 else "http://a.example/", html) for number, html in enumerate(payloads)
+    ]
     pages(spark, rows).write.parquet(f"{tmp_path}/pages.parquet")
     found = jobs.archived_pages(spark, str(tmp_path), f"{tmp_path}/an archive")
-    assert_rows(found.drop("record_id"), stated(str(tmp_path), "archived_pages"))
+    assert_rows(found, stated(str(tmp_path), "archived_pages"))
 
 
 def test_every_row_comes_back_with_its_payload(spark, rng, tmp_path):
