@@ -25,7 +25,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents without lines that repeat earlier ones. One that loses all of its lines goes; an empty one stays."""
+    """The documents without lines that repeat earlier ones. One that loses all its lines goes; an empty one stays."""
     shortened = line_dedup.deduplicate_lines(docs)
     return _recounted(shortened.where("n_removed = 0 OR n_removed < n_lines"))
 
@@ -41,8 +41,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row for each training sequence: one piece of one document. A null text packs like an empty one."""
-    return jobs.sequence_plan(docs)
+    """A row for each training sequence: one piece of one document, with its token `ids`. Null packs like empty."""
+    return jobs.training_sequences(docs)
 
 
 STAGES = [
