@@ -24,7 +24,8 @@ def within_edits(one: Column, other: Column, max_edits: int) -> Column:
 
     def compare(texts: Column) -> Column:
         longer, shorter = texts[0], texts[1]
-        glance = F.array(F.left(longer, _GLANCE + F.length(longer) - F.length(shorter)), F.left(shorter, F.lit(_GLANCE)))
+        surplus = F.length(longer) - F.length(shorter)
+        glance = F.array(F.left(longer, surplus + _GLANCE), F.left(shorter, F.lit(_GLANCE)))
         return _let(glance, is_close) & _let(_without_common(texts, F.right, F.left), is_close)
 
     def is_close(texts: Column) -> Column:
@@ -52,7 +53,8 @@ def _banded_distance(rows: Column, columns: Column, max_edits: int) -> Column:
     surplus = F.size(rows) - F.size(columns)
 
     def state(rises: Column, falls: Column, distance: Column) -> Column:
-        return F.struct(rises.cast("long").alias("rises"), falls.cast("long").alias("falls"), distance.alias("distance"))
+        vectors = rises.cast("long").alias("rises"), falls.cast("long").alias("falls")
+        return F.struct(*vectors, distance.alias("distance"))
 
     def matches(column: Column) -> Column:
         is_equal = (F.get(rows, column + bit - max_edits) == F.get(columns, column) for bit in range(width))

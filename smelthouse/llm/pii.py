@@ -62,7 +62,8 @@ def mask_personal_data(docs: DataFrame, tagger: Field | None = None) -> DataFram
     tagger, masked = tagger or default_tagger(), unused_name()
 
     def mask(texts: pa.Array) -> Values:
-        return [[_masked(text.as_py(), spans) if spans else None for text, spans in zip(texts, spans_of(texts, tagger))]]
+        found = zip(texts, spans_of(texts, tagger))
+        return [[_masked(text.as_py(), spans) if spans else None for text, spans in found]]
 
     return with_text_columns(docs, mask, f"{masked} string").withColumn("text", F.coalesce(masked, "text")).drop(masked)
 

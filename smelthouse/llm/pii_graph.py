@@ -19,7 +19,9 @@ CUES = {
     "greeting": "dear hello thanks regards sincerely bonjour cordialement hallo grüße estimado estimada".split(),
     "role": "name author patient customer contact employee nom auteur kunde autor nombre cliente".split(),
     "login": "user username login handle nickname utilisateur benutzer benutzername usuario".split(),
-    "secret": "password passwd pwd passphrase token secret apikey api_key access_key bearer passwort contraseña".split(),
+    "secret": (
+        "password passwd pwd passphrase token secret apikey api_key access_key bearer passwort contraseña"
+    ).split(),
     "number": "phone tel mobile fax ssn passport iban account téléphone telefon konto teléfono dni".split(),
 }
 LINKING_WORDS = "is ist est es number no".split()
@@ -43,8 +45,8 @@ _SHAPE = byte_table(
 )
 _SHAPES = 2 * _CAPITALISED
 
-# The capitals from À to Þ are this byte and one of these in UTF-8.
-_LATIN_LEAD, _LATIN_CAPITALS = 0xC3, range(0x80, 0x9F)
+# The capitals from À to Þ are this byte in UTF-8, and then one up to that.
+_LATIN_LEAD, _LAST_LATIN_CAPITAL = 0xC3, 0x9E
 
 # What lies between two tokens is known by its most telling byte. The empty entry stands for all unlisted bytes.
 _GAPS = (b" ", b"", b"()", b"\n", b",;", b".", b"!?", b":=")
@@ -165,7 +167,7 @@ def _shapes(words: Words, content: np.ndarray) -> np.ndarray:
     starts = words.starts.values
     kinds = words.texts.map_bytes(_SHAPE).copy()
     second = content[starts + 1]
-    is_latin_capital = (content[starts] == _LATIN_LEAD) & (second >= _LATIN_CAPITALS.start) & (second < _LATIN_CAPITALS.stop)
+    is_latin_capital = (content[starts] == _LATIN_LEAD) & (second <= _LAST_LATIN_CAPITAL)
     kinds[starts[(kinds[starts] == _UPPER) | is_latin_capital]] = _CAPITALISED
     return np.bitwise_or.reduceat(kinds, np.column_stack([starts, starts + words.lengths]).ravel())[::2]
 
@@ -183,7 +185,7 @@ def _similarity_keys(words: Words, lowered: np.ndarray, shapes: np.ndarray) -> n
 def _matched_kinds(words: Words, positions: _CodePoints, matches: Sequence[Sequence[Span]]) -> np.ndarray:
     """For each token that lies wholly in a match, the number from 1 of the match's kind."""
     kinds = np.zeros(len(words.lengths), np.int8)
-    spans = [(text, PATTERN_KINDS.index(kind) + 1, *ends) for text, found in enumerate(matches) for kind, *ends in found]
+    spans = [(n, PATTERN_KINDS.index(kind) + 1, *ends) for n, found in enumerate(matches) for kind, *ends in found]
     if spans:
         text, kind, start, end = np.array(spans).T
         first = np.searchsorted(words.starts.values, positions.to_bytes(text, start))
@@ -199,7 +201,8 @@ def _gaps_before(words: Words, nodes: np.ndarray) -> np.ndarray:
     sizes = starts[nodes] - previous_ends
     gaps = np.where(nodes > 0, 0, _GAP[ord("\n")])
     between = np.frombuffer(words.texts.content, np.uint8)[ranges(previous_ends, sizes)]
-    np.maximum.at(gaps, np.repeat(np.arange(len(nodes)), sizes), np.frombuffer(_GAP, np.uint8)[between].astype(np.int64))
+    kinds = np.frombuffer(_GAP, np.uint8)[between].astype(np.int64)
+    np.maximum.at(gaps, np.repeat(np.arange(len(nodes)), sizes), kinds)
     return gaps
 
 
@@ -223,7 +226,8 @@ def _features(
     def least_of_mentions(values: np.ndarray) -> np.ndarray:
         shared = values.astype(np.int64)
         firsts = np.flatnonzero(np.concatenate([[True], ~is_repeat])[: len(mentions)])
-        shared[mentions] = np.repeat(np.minimum.reduceat(shared[mentions], firsts), np.diff(firsts, append=len(mentions)))
+        least = np.minimum.reduceat(shared[mentions], firsts)
+        shared[mentions] = np.repeat(least, np.diff(firsts, append=len(mentions)))
         return shared
 
     templates = (

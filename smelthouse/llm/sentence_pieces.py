@@ -31,7 +31,7 @@ class PieceCodec:
         self._begins_word = np.array([piece.startswith(SPACE) for piece in self._vocabulary.pieces])
 
     def encode(self, texts: pa.Array) -> Lists:
-        """The ids of each text. A word is a run of spaces and all up to the next; each distinct one is searched once."""
+        """The ids of each text. A word runs from one run of spaces to the next; each is searched only once."""
         normalise = self._vocabulary.processor.normalize
         laid = Lists.from_arrow(pa.array([normalise(text).replace(SPACE, " ") for text in texts.tolist()], pa.string()))
         is_space = laid.values == ord(" ")

@@ -116,7 +116,7 @@ def similar_documents(
 
     A text without words has no links. A row without an id has no class, and rows that share an id share a class.
     """
-    signed = with_text_columns(docs.select("text"), lambda texts: [method.signatures(texts).to_lists()], "set array<long>")
+    signed = with_text_columns(docs, lambda texts: [method.signatures(texts).to_lists()], "set array<long>")
     counts = signed.select(F.explode("set").alias("signature")).groupBy("signature").count().where("count > 2")
     commonest = counts.orderBy(F.desc("count"), "signature").limit(ranked_signatures).toArrow()["signature"]
     rarest_first = commonest.to_numpy().view(np.uint64)[::-1]

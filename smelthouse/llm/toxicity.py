@@ -128,7 +128,8 @@ class _Features:
 def _terms(texts: pa.Array) -> Lists:
     """For every word of each text, a hash of the word and one of each of its stems."""
     words = Texts.of(texts).lower().words(LETTER_OR_DIGIT)
-    stems = (words.texts.hash_spans(words.starts.values, np.minimum(words.lengths, size)) + size for size in _STEM_BYTES)
+    starts = words.starts.values
+    stems = (words.texts.hash_spans(starts, np.minimum(words.lengths, size)) + size for size in _STEM_BYTES)
     return Lists(np.column_stack([words.hashes.values, *stems]).ravel(), words.starts.bounds * _TERMS_PER_WORD)
 
 

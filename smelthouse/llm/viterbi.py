@@ -107,13 +107,14 @@ class _MergeOrder:
         ids = {vocabulary.pieces[piece]: piece for piece in vocabulary.normal_ids.tolist()}
         priorities = dict(zip(ids, vocabulary.scores[vocabulary.normal_ids].tolist()))
         unknown = vocabulary.processor.unk_id()
-        histories = [_merge_history(piece, priorities) if piece in ids else [(-np.inf, "", "")] for piece in vocabulary.pieces]
+        pieces, unmerged = vocabulary.pieces, [(-np.inf, "", "")]
+        histories = [_merge_history(piece, priorities) if piece in ids else unmerged for piece in pieces]
 
         self._start = bounds_of([len(history) for history in histories])[:-1]
         priority, first, last = zip(*(step for history in histories for step in history))
         self._priority = np.array(priority)
         self._first, self._last = (np.array([ids.get(piece, unknown) for piece in ends]) for ends in (first, last))
-        self._is_reachable = np.array([steps[-1][1] in (piece, "") for steps, piece in zip(histories, vocabulary.pieces)])
+        self._is_reachable = np.array([steps[-1][1] in (piece, "") for steps, piece in zip(histories, pieces)])
         self._verdicts = np.full(2**_VERDICT_BITS, -1, np.int64)
 
     def keeps_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:

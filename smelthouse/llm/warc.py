@@ -106,7 +106,7 @@ def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
     """
     revisits = records.where("refers_to IS NOT NULL").drop(*columns)
     responses = records.where("refers_to IS NULL")
-    targets = responses.select(F.col("record_id").alias("refers_to"), F.col("page_id").alias("refers_to_page"), *columns)
+    targets = responses.select("record_id", "page_id", *columns).toDF("refers_to", "refers_to_page", *columns)
     targets = lookup(targets, revisits, ["refers_to"], "semi").distinct()
     return responses.unionByName(lookup(revisits, targets, ["refers_to"]), allowMissingColumns=True)
 

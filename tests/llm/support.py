@@ -55,7 +55,9 @@ def documents(spark: SparkSession, texts: Sequence[str | None], ids: Sequence[in
 
 def by_id(result: DataFrame, *columns: str) -> dict:
     """One column, or a tuple of several, by `doc_id`."""
-    return {row[0]: row[1] if len(columns) == 1 else tuple(row[1:]) for row in result.select("doc_id", *columns).collect()}
+    return {
+        row[0]: row[1] if len(columns) == 1 else tuple(row[1:]) for row in result.select("doc_id", *columns).collect()
+    }
 
 
 def smallest_reachable(count: int, links: Iterable[tuple[int, int]]) -> list[int]:

@@ -70,7 +70,9 @@ def test_odd_vectors_take_no_part_and_few_rows_are_all_returned(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("-inf")], [1.0, 2.0, 3.0]]
     rows = vectors(spark, [*usable, (None, [1.0, 1.0]), *enumerate(odd, 10)]).withColumn("leaf", F.lit("mine"))
     result = nearest_neighbours(build_index(rows, leaf_rows=1), rows).select("query_id", "rank", "vec_id", "score")
-    assert_rows(result, [(1, 1, 2, 0.0), (1, 2, 3, -0.6), (2, 1, 3, 0.8), (2, 2, 1, 0.0), (3, 1, 2, 0.8), (3, 2, 1, -0.6)])
+    assert_rows(
+        result, [(1, 1, 2, 0.0), (1, 2, 3, -0.6), (2, 1, 3, 0.8), (2, 2, 1, 0.0), (3, 1, 2, 0.8), (3, 2, 1, -0.6)]
+    )
 
 
 @pytest.mark.parametrize("table", [[], [(0, [1.0, 2.0])]])

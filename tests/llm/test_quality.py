@@ -47,7 +47,10 @@ def test_held_out_labels_change_no_score(corpus, learned):
 
 def test_an_order_is_learned_from_comparisons_alone(spark, rng):
     shouted = [rng.random() for _ in range(240)]
-    texts = [" ".join(word.upper() if rng.random() < share else word for word in prose(rng, 300).split()) for share in shouted]
+    texts = [
+        " ".join(word.upper() if rng.random() < share else word for word in prose(rng, 300).split())
+        for share in shouted
+    ]
     pairs = [sorted(rng.sample(range(160), 2), key=shouted.__getitem__) for _ in range(1000)] + [(None, 1), (1, 999)]
     docs = documents(spark, texts)
     strengths = by_id(fit_ranker(docs, spark.createDataFrame(pairs, "winner long, loser long")).rank(docs), "strength")
@@ -74,6 +77,8 @@ def test_the_whole_text_counts_and_odd_texts_get_scores(spark, rng, learned):
 
 @pytest.mark.parametrize("labels", [[], [(0, 1), (1, 1), (1, 1), (3, None), (None, 0)]])
 def test_without_two_kinds_of_labels_every_document_passes(spark, labels):
-    docs, labels = documents(spark, ["a", "b", "b", None], [0, 1, 1, None]), spark.createDataFrame(labels, "doc_id long, quality int")
+    docs, labels = documents(
+        spark, ["a", "b", "b", None], [0, 1, 1, None]
+    ), spark.createDataFrame(labels, "doc_id long, quality int")
     assert jobs.quality_filter(docs, labels).score(docs).where("predicted = 1").count() == 4
     assert jobs.quality_filter(docs.limit(0), labels).score(docs.limit(0)).isEmpty()

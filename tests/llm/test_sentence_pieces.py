@@ -25,17 +25,34 @@ def field(number: int, content: bytes) -> bytes:
 
 def small_model(rng, kind: int) -> bytes:
     """A model file made up for the test: random pieces over a few letters, with random scores and no byte pieces."""
-    texts = sorted({rng.choice(["", "▁"]) + "".join(rng.choices("abcé", k=rng.randint(1, 4))) for _ in range(150)} | {"▁", *"abcé"})
+    texts = sorted(
+        {rng.choice(["", "▁"]) + "".join(rng.choices("abcé", k=rng.randint(1, 4))) for _ in range(150)} | {"▁", *"abcé"}
+    )
     pieces = [("<unk>", 0, 2), ("<s>", 0, 3), ("</s>", 0, 3)] + [(text, -rng.uniform(1, 9), 1) for text in texts]
-    listed = (field(1, text.encode()) + b"\x15" + struct.pack("<f", score) + bytes([0x18, role]) for text, score, role in pieces)
-    return b"".join(field(1, piece) for piece in listed) + field(2, bytes([0x18, kind])) + field(3, field(1, b"identity"))
+    listed = (
+        field(1, text.encode()) + b"\x15" + struct.pack("<f", score) + bytes([0x18, role])
+        for text, score, role in pieces
+    )
+    return b"".join(
+        field(1, piece) for piece in listed
+    ) + field(2, bytes([0x18, kind])) + field(3, field(1, b"identity"))
 
 
 def test_a_public_bpe_model_encodes_and_decodes_as_in_the_library(rng, model_path):
     library, codec = SentencePieceProcessor(str(model_path)), PieceCodec(model_path.read_bytes())
-    random_ids = [[rng.randrange(rng.choice([300, 2000, 32_000])) for _ in range(rng.randrange(12))] for _ in range(3000)]
+    random_ids = [
+        [rng.randrange(rng.choice([300, 2000, 32_000])) for _ in range(rng.randrange(12))] for _ in range(3000)
+    ]
     jumbles = ["".join(rng.choices("  =-.\n\taaeeinst▁é0漢\U00010348", k=60)) for _ in range(500)]
-    texts = [*library.decode(random_ids), *jumbles, *ODD_TEXTS[1:], " " * 70, "=" * 999, "the" * 700, prose(rng, 20_000)]
+    texts = [
+        *library.decode(random_ids),
+        *jumbles,
+        *ODD_TEXTS[1:],
+        " " * 70,
+        "=" * 999,
+        "the" * 700,
+        prose(rng, 20_000),
+    ]
     expected = library.encode(texts)
     assert codec.encode(pa.array(texts)).to_lists().tolist() == expected
     with_controls = [[1, *ids, 0, 2] for ids in expected]
@@ -61,7 +78,9 @@ def test_a_unigram_model_gets_paths_as_likely_as_the_library_finds(rng):
 
 def test_the_job_encodes_whole_documents(spark, small_dir, model_path):
     library = SentencePieceProcessor(str(model_path))
-    ids = {key: library.encode(text) for key, text in by_id(jobs.read_table(spark, small_dir, "documents"), "text").items()}
+    ids = {
+        key: library.encode(text) for key, text in by_id(jobs.read_table(spark, small_dir, "documents"), "text").items()
+    }
     found = by_id(jobs.piece_encodings(spark, small_dir), "ids", "n_tokens", "round_trip")
     assert found == {doc_id: (expected, len(expected), True) for doc_id, expected in ids.items()}
 

@@ -28,12 +28,16 @@ def signatures(text, method=SpotSigs()):
 
 def test_likeness_is_the_jaccard_similarity_of_the_signatures(spark, rng):
     texts = [prose(rng, words) for words in (10, 80, 400, 30_000)] + ["the " + " | ".join(map(str, range(99)))]
-    pairs = [(text, reworded(rng, text, 5)) for text in texts] + [(one, other) for one in ODD_TEXTS for other in ODD_TEXTS]
+    pairs = [(text, reworded(rng, text, 5)) for text in texts] + [
+        (one, other) for one in ODD_TEXTS for other in ODD_TEXTS
+    ]
     rows = spark.createDataFrame(pairs, "text string, other string").withColumn("near", F.lit("replaced"))
     found = with_fingerprints(rows, {"first": "text", "second": "other"}, {"near": ("text", "other")}).collect()
     for row in found:
         one, other = signatures(row.text), signatures(row.other)
-        assert row.near == likeness(row.first, row.second) == (len(one & other) / len(one | other) if one | other else 1)
+        assert row.near == likeness(row.first, row.second) == (
+            len(one & other) / len(one | other) if one | other else 1
+        )
         assert (row.first == row.second) == (one == other)
 
 
@@ -49,7 +53,9 @@ def test_pruning_loses_no_link(spark, rng, percent):
     passage, texts = prose(rng, 60), list(ODD_TEXTS)
     for _ in range(30):
         text = f"{prose(rng, rng.choice([20, 100, 300]))} {passage}"
-        texts += [reworded(rng, text, rng.randrange(12))[: rng.randint(len(text) // 3, len(text) * 2)] for _ in range(5)]
+        texts += [
+            reworded(rng, text, rng.randrange(12))[: rng.randint(len(text) // 3, len(text) * 2)] for _ in range(5)
+        ]
     sets = [signatures(text) for text in texts]
     roots = smallest_reachable(len(sets), similar_pairs(sets, percent))
     assert 15 < len(set(roots)) < 140

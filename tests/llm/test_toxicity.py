@@ -15,7 +15,9 @@ INSULTS = ["", "zwibble", "quorxat", "vyxnurg"]
 
 def test_held_out_flags_are_predicted(spark, large_dir):
     scores = jobs.toxicity_severities(spark, large_dir)
-    rows = scores.join(jobs.read_table(spark, large_dir, "labels").toDF("doc_id", "quality", "flag"), "doc_id").collect()
+    rows = scores.join(
+        jobs.read_table(spark, large_dir, "labels").toDF("doc_id", "quality", "flag"), "doc_id"
+    ).collect()
     assert {row.grade for row in rows} == {0, 1, 2, 3}
     assert all(0 <= row.score <= row.severity <= 3 and row.toxic == (row.score >= 0.5) for row in rows)
     # One in twenty flagged texts holds no word that sets it apart, so no model of words can find them all.
