@@ -92,7 +92,8 @@ class _Baskets:
         self._giant_counts = Dimension.of(self._masks.rows.groupBy("item").agg(F.max("so_far").alias("giants")))
 
         larger_giants = F.col("so_far") - F.bit_count(F.col("mask").bitwiseAND(-bit))
-        proposing = checkpoint(lookup(in_giants, self._masks, ["item", "block"]).where(larger_giants >= self._needed - 1))
+        masked = lookup(in_giants, self._masks, ["item", "block"])
+        proposing = checkpoint(masked.where(larger_giants >= self._needed - 1))
         items = union_all([numbered.where(F.isnull("giant")), proposing])
         self.items = items.select("order", F.isnotnull("giant").alias("is_giant"), "item")
 

@@ -34,15 +34,16 @@ def forecast_demand(star: DataFrame, year: int, history_years: int = 4, damping:
 
     quartiles = F.percentile(F.try_divide("demand", "share"), [0.25, 0.5, 0.75])
     years = history.join(seasons, ["category", "month"]).groupBy("category", "years_back")
-    years = years.agg(F.zeroifnull(sum(quartiles[n] for n in range(3)) / 3).alias("level"), total("lines").alias("lines"))
+    level = F.zeroifnull(sum(quartiles[number] for number in range(3)) / 3)
+    years = years.agg(level.alias("level"), total("lines").alias("lines"))
     year_before = F.lead("level").over(Window.partitionBy("category").orderBy("years_back"))
     categories = years.withColumn("growth", F.try_divide("level", year_before)).groupBy("category")
     expected = F.min_by("level", "years_back") * F.coalesce(F.median("growth"), F.lit(1.0)) ** damping
     levels = categories.agg(expected.alias("level"), total("lines").alias("known_lines")).where("known_lines > 0")
 
     forecast = monthly.where("years_back = 0").join(levels, "category").join(seasons, ["category", "month"])
-    predicted = F.col("level") * F.col("share")
-    return forecast.select("category", "order_month", units.alias("actual_quantity"), predicted.alias("forecast_quantity"))
+    predicted = (F.col("level") * F.col("share")).alias("forecast_quantity")
+    return forecast.select("category", "order_month", units.alias("actual_quantity"), predicted)
 
 
 def _seasonal_shares(history: DataFrame) -> DataFrame:
@@ -56,11 +57,12 @@ def _seasonal_shares(history: DataFrame) -> DataFrame:
 
     shares = history.withColumn("share", _share_of_year("category"))
     shares = shares.withColumn("own", F.median("share").over(Window.partitionBy("category", "month")))
-    shares = shares.withColumn("swing", F.median(F.abs(F.col("share") - F.col("own"))).over(Window.partitionBy("category")))
+    swing = F.median(F.abs(F.col("share") - F.col("own"))).over(Window.partitionBy("category"))
+    months = shares.withColumn("swing", swing).where("years_back = 1")
     gap = F.col("own") - F.col("pooled")
     trust = F.greatest(1 - F.try_divide(_SWINGS * F.col("swing"), gap) ** 2, F.lit(0.0))
     share = F.zeroifnull("pooled") + F.zeroifnull(trust * gap)
-    return shares.where("years_back = 1").join(F.broadcast(pooled), "month").select("category", "month", share.alias("share"))
+    return months.join(F.broadcast(pooled), "month").select("category", "month", share.alias("share"))
 
 
 def _share_of_year(*keys: str) -> Column:

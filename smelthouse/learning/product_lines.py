@@ -32,8 +32,10 @@ def propose_product_lines(dim_products: DataFrame, check_every: int = 5) -> Data
     is_asked = (F.col("product_line") == UNKNOWN) | (F.col("product_key") % check_every == 0)
 
     overall, is_overall = Observation(), F.col("term") == _ANY_PRODUCT
-    counts = terms.where(~is_asked).groupBy("term").agg(*(F.count_if(F.col("product_line") == x).alias(x) for x in lines))
-    model = Dimension.of(counts.observe(overall, *(F.max(F.when(is_overall, F.col(x))).alias(x) for x in lines)))
+    per_line = (F.count_if(F.col("product_line") == line).alias(line) for line in lines)
+    counts = terms.where(~is_asked).groupBy("term").agg(*per_line)
+    of_all = (F.max(F.when(is_overall, F.col(line))).alias(line) for line in lines)
+    model = Dimension.of(counts.observe(overall, *of_all))
     sizes = {line: (size or 0) + 1 for line, size in overall.get.items()}
 
     def score(line: str) -> Column:

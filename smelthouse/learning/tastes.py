@@ -29,7 +29,8 @@ def learn_tastes(purchases: DataFrame, taste_count: int) -> DataFrame:
     by_customer, by_product = Lanes.measure_each(purchases, [["customer_id"], ["product_number"]])
     sums = [F.sum(taste).alias(taste) for taste in tastes]
     first_guess = F.pmod(F.xxhash64("customer_id"), F.lit(taste_count))
-    leaning = purchases.withColumns({taste: _in_units((first_guess == n).cast("int")) for n, taste in enumerate(tastes)})
+    guessed = {taste: _in_units((first_guess == number).cast("int")) for number, taste in enumerate(tastes)}
+    leaning = purchases.withColumns(guessed)
 
     for _ in range(_PASSES):
         totals = Observation()

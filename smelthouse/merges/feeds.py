@@ -129,7 +129,9 @@ class MergedTables:
 
     def _expose(self) -> None:
         if self._warehouse.catalog_prefix is not None:
-            queries = {name: self._stand_ins[name].as_sql(GOLD_COLUMNS[name], _shown_rows(name)) for name in GOLD_COLUMNS}
+            queries = {
+                name: self._stand_ins[name].as_sql(columns, _shown_rows(name)) for name, columns in GOLD_COLUMNS.items()
+            }
             self._warehouse.define_views_together("gold", queries)
 
 

@@ -42,8 +42,9 @@ class RevenueJournal:
     def book(self, feed_rows: DataFrame) -> None:
         """Book whole days of the raw feed, any number at once. Days up to the last one booked are ignored."""
         day, booked_until = F.col("received_date"), F.lit(self._known.table.label("booked_until")).cast("date")
-        cleaned = feed_rows.dropna(subset="sls_ord_num").select(*sales_columns(loaded_rules(self._warehouse)), "received_at")
-        delivered = cleaned.withColumn("received_date", F.to_date("received_at")).where(booked_until.isNull() | (day > booked_until))
+        columns = *sales_columns(loaded_rules(self._warehouse)), "received_at"
+        cleaned = feed_rows.select(*columns, F.to_date("received_at").alias("received_date"))
+        delivered = cleaned.dropna(subset="sls_ord_num").where(booked_until.isNull() | (day > booked_until))
         last_day = delivered.agg(F.max(day).cast("string")).first()[0]
         if last_day is None:
             return

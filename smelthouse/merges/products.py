@@ -51,9 +51,10 @@ class ProductHistory:
 
     def load(self, versions: DataFrame) -> None:
         """Start from the raw product versions."""
+        ended = self._ended(versions)
         places = self._placed(versions.dropna(subset="prd_id").withColumn("received_at", never_received()))
         with self._warehouse.together(LAYER):
-            side_by_side(self._warehouse.spark, lambda: self.rows.load(self._ended(versions)), lambda: self._places.load(places))
+            side_by_side(self._warehouse.spark, lambda: self.rows.load(ended), lambda: self._places.load(places))
 
     def merge(self, versions: DataFrame, batch: str) -> MendedHistories:
         """Apply a batch of raw feed rows. Only histories that gain or lose a version get new periods."""

@@ -26,6 +26,9 @@ from smelthouse.storage.warehouse import Warehouse
 # A product row that has gone stays behind as its key alone, with no history, in case the product returns.
 IS_IN_USE = "history IS NOT NULL"
 
+_FACT_COLUMNS = {**GOLD_COLUMNS[FACT_SALES], ORDER_KEY: "string"}
+_MENTION_COLUMNS = {"name": "string", ORDER_KEY: "string"}
+
 
 class CustomerDimension:
     """The customer dimension, and the ERP rows by customer number, which describe customers who change."""
@@ -88,7 +91,8 @@ class ProductDimension:
         return never_null(comparable(column, self._ignore_case))
 
     def _described(self, versions: DataFrame) -> DataFrame:
-        described = gold.describe_products(versions, self._categories.read(), ["history"], ignore_case=self._ignore_case)
+        categories = self._categories.read()
+        described = gold.describe_products(versions, categories, ["history"], ignore_case=self._ignore_case)
         return described.withColumn("number", self.stored_number("product_number"))
 
 
@@ -96,8 +100,8 @@ class Fact:
     """The sales fact, stored by order, and an index of the orders that name a product, or an unknown customer."""
 
     def __init__(self, warehouse: Warehouse, rules: Rules):
-        self.rows = KeyedTable(warehouse, LAYER, FACT_SALES, {**GOLD_COLUMNS[FACT_SALES], ORDER_KEY: "string"}, ORDER_KEY)
-        self._mentions = SortedTable(warehouse, LAYER, "order_mentions", {"name": "string", ORDER_KEY: "string"}, "name")
+        self.rows = KeyedTable(warehouse, LAYER, FACT_SALES, _FACT_COLUMNS, ORDER_KEY)
+        self._mentions = SortedTable(warehouse, LAYER, "order_mentions", _MENTION_COLUMNS, "name")
         self._spark, self._ignore_case = warehouse.spark, rules.ignore_case
 
     def load(self, lines: DataFrame, products: DataFrame, customer_keys: DataFrame) -> None:
@@ -113,7 +117,8 @@ class Fact:
     def orders_naming(self, product_numbers: DataFrame, customer_ids: DataFrame) -> DataFrame:
         """The key of every order that names one of these products or new customers, and of some that once did."""
         products = product_numbers.select(self._product_name(*product_numbers.columns))
-        return self._mentions.rows_of(products.union(customer_ids.select(_customer_name(*customer_ids.columns)))).drop("name")
+        customers = customer_ids.select(_customer_name(*customer_ids.columns))
+        return self._mentions.rows_of(products.union(customers)).select(ORDER_KEY)
 
     def _keyed(self, lines: DataFrame, products: DataFrame, customer_keys: DataFrame) -> tuple[DataFrame, DataFrame]:
         keys = gold.FactKeys(products.where(IS_IN_USE), customer_keys, ignore_case=self._ignore_case)

@@ -36,7 +36,9 @@ class Lanes:
         return cls.measure_each(rows, [keys], weight)[0]
 
     @classmethod
-    def measure_each(cls, rows: DataFrame, key_sets: Sequence[Sequence[str]], weight: str | None = None) -> list["Lanes"]:
+    def measure_each(
+        cls, rows: DataFrame, key_sets: Sequence[Sequence[str]], weight: str | None = None
+    ) -> list["Lanes"]:
         """Like `measure`, for several joins of the same rows in one pass."""
         if not key_sets:
             return []

@@ -53,7 +53,8 @@ def consolidate(
 
     branch = dict(zip(SOURCES, side_by_side(spark, *(partial(admitted, name) for name in SOURCES))))
     refresh(warehouse, lambda name: main(name).unionByName(branch[name]), run_time, silver_at_once=True)
-    lines = union_labelled("origin", {"main": main(SALES), "branch": branch[SALES]}).select(*sales_columns(rules), "origin")
+    raw_lines = union_labelled("origin", {"main": main(SALES), "branch": branch[SALES]})
+    lines = raw_lines.select(*sales_columns(rules), "origin")
     return fact_by_office(warehouse).replace(StoredModel(warehouse).fact_keys.fact_of(lines))
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from smelthouse.functions.amounts import total
 from smelthouse.functions.codes import UNKNOWN
 from smelthouse.functions.text import comparable
-from smelthouse.merges.customers import CustomerTable
 from smelthouse.operators.frames import union_all
 from smelthouse.operators.joins import Dimension, lookup
 from smelthouse.plans.gold import DIM_CUSTOMERS
@@ -50,13 +49,12 @@ def erase_customers(warehouse: Warehouse, customer_ids: DataFrame) -> list[str]:
     is finished by running it again, and one that was finished changes nothing.
 
     Replaced folders that were written through this `warehouse` object are deleted. Those of earlier runs are not
-    this run's to delete. They are returned, and the erasure is complete only once the caller has removed them.
+    this run's to delete. They are returned, together with any other table that has personal columns, such as the
+    copies that merges and streams keep. The erasure is complete only once the caller has removed or rebuilt those.
     """
-    if CustomerTable(warehouse).rows.table.version():
-        raise ValueError("this warehouse has merged tables, whose copies of the customers an erasure does not reach")
     erased, log = Dimension.of(customer_ids.dropna().distinct()), erasure_log(warehouse)
     log.create()
-    records = lookup(warehouse.table("bronze", CUSTOMERS).read(), erased.select(cst_id="customer_id"), ["cst_id"], "semi")
+    records = lookup(warehouse.reader("bronze")(CUSTOMERS), erased.select(cst_id="customer_id"), ["cst_id"], "semi")
     unlogged = erased.rows.join(log.read(), "customer_id", "anti")
     if not (records.dropna("all", subset=CUSTOMER_ATTRIBUTES).isEmpty() and unlogged.isEmpty()):
         _delete_erp_rows(warehouse, erased, records, unlogged)
@@ -64,7 +62,9 @@ def erase_customers(warehouse: Warehouse, customer_ids: DataFrame) -> list[str]:
             _blank(warehouse.table(layer, name), erased.rows.toDF(key), blanks)
 
     tables = [warehouse.table(layer, name) for layer, name, *_ in (*_BLANKS, *_ERP_TABLES)]
-    return [folder for table in tables for folder in table.unused_folders() if not table.files.delete_if_own(folder)]
+    replaced = [folder for table in tables for folder in table.unused_folders()]
+    others = {table.location for table in warehouse.tables() if _is_personal(table)} - {t.location for t in tables}
+    return [folder for folder in replaced if not warehouse.files.delete_if_own(folder)] + sorted(others)
 
 
 def erasure_log(warehouse: Warehouse) -> Table:
@@ -77,7 +77,7 @@ def _delete_erp_rows(warehouse: Warehouse, erased: Dimension, records: DataFrame
     rules = loaded_rules(warehouse)
     number = comparable("cst_key", rules.ignore_case).alias("_number")
     former = checkpoint(records.select(F.col("cst_id").alias("customer_id"), number).dropna().distinct())
-    staying = lookup(warehouse.table("silver", CUSTOMERS).read(), erased.select(cst_id="customer_id"), ["cst_id"], "anti")
+    staying = lookup(warehouse.reader("silver")(CUSTOMERS), erased.select(cst_id="customer_id"), ["cst_id"], "anti")
     freed = Dimension.of(former.select("_number").distinct().join(staying.select(number).distinct(), "_number", "anti"))
 
     def numbered(layer: str, name: str) -> DataFrame:
@@ -96,6 +96,11 @@ def _delete_erp_rows(warehouse: Warehouse, erased: Dimension, records: DataFrame
         table.replace(lookup(numbered(layer, name), freed, ["_number"], "anti").drop("_number"), table.version().labels)
 
 
+def _is_personal(table: Table) -> bool:
+    live = table.version()
+    return bool(live and live.columns.keys() & {"cst_key", "customer_number", "cid"})
+
+
 def _blank(table: Table, ids: DataFrame, blanks: dict[str, str | None]) -> None:
     marked = lookup(table.read(), ids.withColumn("_erased", F.lit(True)), ids.columns)
     blanked = {name: F.when(F.col("_erased"), blank).otherwise(F.col(name)) for name, blank in blanks.items()}

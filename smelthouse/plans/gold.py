@@ -160,7 +160,7 @@ def build_dim_products(products: DataFrame, categories: DataFrame, *, ignore_cas
 def describe_products(
     products: DataFrame, categories: DataFrame, carried: Sequence[str] = (), *, ignore_case: bool = False
 ) -> DataFrame:
-    """The product dimension without its key, and any `carried` columns. A category listed twice repeats its products."""
+    """The product dimension without its key, but with the `carried` columns. A repeated category repeats products."""
     match_key = _match_key("category_id", ignore_case)
     current = renamed(current_versions(products), PRODUCT_NAMES | dict(zip(carried, carried))).select("*", match_key)
     listed = renamed(categories, CATEGORY_NAMES).select("*", match_key).drop("category_id")

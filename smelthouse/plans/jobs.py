@@ -206,7 +206,8 @@ def _revenue_in_views(warehouse: Warehouse) -> DataFrame:
     rows = warehouse.spark.table(warehouse.sql_name(VIEW_LAYER, WIDE_SALES))
     groups = rows.groupBy(*(or_unknown(name).alias(name) for name in ("category", "country")))
     unmatched = F.count_if(F.isnull("product_number"))
-    return checkpoint(groups.agg(F.count("*").alias("lines"), unmatched.alias("no_product"), total("sales_amount").alias("amount")))
+    figures = groups.agg(F.count("*"), unmatched, total("sales_amount"))
+    return checkpoint(figures.toDF("category", "country", "lines", "no_product", "amount"))
 
 
 def _refreshed(spark: SparkSession, data_dir: str) -> Warehouse:

@@ -124,7 +124,8 @@ class Model:
             countries_suffice = set(customer) <= {"customer_id", "country"}
             customers = self.customer_countries if countries_suffice else self.customers
             sides["_customer"] = F.col("customer_id"), customers, customer
-        dimensions = Dimension.of_each(*(rows.select(key.alias(name), *shown) for name, (key, rows, shown) in sides.items()))
+        narrowed = (rows.select(key.alias(name), *shown) for name, (key, rows, shown) in sides.items())
+        dimensions = Dimension.of_each(*narrowed)
 
         lines = self.lines.where(F.col("order_date").between(*period)) if period else self.lines
         keyed = lines.withColumns({name: key for name, (key, _, _) in sides.items()}).drop(*product, *customer)

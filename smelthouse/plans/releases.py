@@ -92,5 +92,6 @@ def _failed_share(checked_rows: int, failed_rows: int) -> Fraction:
 def _recorded(warehouse: Warehouse, decision: Decision) -> Decision:
     table = decision_table(warehouse)
     number = live.number + 1 if (live := table.version()) else 1
-    table.append(literal_rows(warehouse.spark, [{"decision_no": number, **vars(decision)}], DECISION_COLUMNS), str(number))
+    row = literal_rows(warehouse.spark, [{"decision_no": number, **vars(decision)}], DECISION_COLUMNS)
+    table.append(row, str(number))
     return decision

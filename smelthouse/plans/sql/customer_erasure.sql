@@ -2,7 +2,9 @@
 -- uses: silver_sales, silver_customers
 WITH inactive AS (
     SELECT cst_id
-    FROM (SELECT cst_id, cst_create_date FROM crm_cust_info UNION ALL SELECT sls_cust_id, sls_order_dt FROM silver_sales)
+    FROM (
+        SELECT cst_id, cst_create_date FROM crm_cust_info UNION ALL SELECT sls_cust_id, sls_order_dt FROM silver_sales
+    )
     SEMI JOIN crm_cust_info USING (cst_id)
     GROUP BY cst_id HAVING max(cst_create_date) < DATE '2023-01-01'
 ),

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -10,6 +11,8 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+_CHANGING_SETTINGS = Lock()
+
 # Split a skewed join of the SQL views even if that costs another shuffle further on.
 SPLIT_HOT_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
@@ -40,11 +43,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
+    """Change session settings for the length of a block.
+
+    A setting that has its value already is left alone, so blocks that overlap in two threads still leave none behind.
+    """
+    with _CHANGING_SETTINGS:
+        before = {name: old for name, value in values.items() if (old := spark.conf.get(name, None)) != value}
+        for name in before:
+            spark.conf.set(name, values[name])
     try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
         yield
     finally:
         for name, value in before.items():

@@ -12,14 +12,15 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smelthouse.operators.frames import union_all
+from smelthouse.operators.frames import union_all, union_labelled
 from smelthouse.operators.joins import Dimension, lookup
 from smelthouse.operators.ordering import running_total
 from smelthouse.sources.schemas import Columns, ddl
 from smelthouse.storage.table import PART, Labels, Version
 from smelthouse.storage.warehouse import Warehouse
 
-_RANGES = "_key_ranges"
+# Spark skips a folder whose name starts with an underscore when it reads the run around it.
+_RANGES = "_index/key_ranges"
 _GONE, _RUN = "_gone", "_run"
 _GROWTH_PER_RUN = 4
 
@@ -99,7 +100,8 @@ class SortedTable:
         folder = self.table.folder(run, version) if version.rows_written else None
         if folder and len(self.table.files.matching(f"{folder}/*.parquet")) > 1:
             files = self.table.read([run], version).groupBy(F.col("_metadata.file_name").alias("file"))
-            files.agg(F.min(self.key).alias("low"), F.max(self.key).alias("high")).write.parquet(f"{folder}/{_RANGES}/all")
+            ranges = files.agg(F.min(self.key).alias("low"), F.max(self.key).alias("high"))
+            ranges.write.parquet(f"{folder}/{_RANGES}")
         kept = {name: value for name, value in labels.items() if name not in replacing}
         return replace(version, labels={**kept, run: version.rows_written})
 
@@ -107,7 +109,7 @@ class SortedTable:
         """For each folder, the files whose range holds a key: those with more keys before their end than start."""
         key_type = self.columns[self.key]
         reader = self.table.spark.read.schema(f"file string, low {key_type}, high {key_type}")
-        ranges = union_all(reader.parquet(f"{folder}/{_RANGES}/all").withColumn("folder", F.lit(folder)) for folder in folders)
+        ranges = union_labelled("folder", {folder: reader.parquet(f"{folder}/{_RANGES}") for folder in folders})
         ends = ranges.dropna().selectExpr("folder", "file", "stack(2, low, -1, high, 1) AS (value, side)")
         events = union_all([ends, keys.toDF("value").withColumn("side", F.lit(0))])
         counted, _ = running_total(events, ["value", "side"], (F.col("side") == 0).cast("int"), "keys_before")
@@ -133,7 +135,7 @@ class KeyedTable(SortedTable):
     def as_sql(self, columns: Sequence[str], condition: str = "true") -> str:
         """A query for some columns of the rows that are live now and meet a condition."""
         runs = self._runs(self.table.version()) or [""]
-        numbered = [f"SELECT *, {number} AS {_RUN} FROM ({self.table.as_sql([run])})" for number, run in enumerate(runs)]
+        numbered = [f"SELECT *, {n} AS {_RUN} FROM ({self.table.as_sql([run])})" for n, run in enumerate(runs)]
         rows = f"({' UNION ALL '.join(numbered)}) AS own"
         if len(runs) > 1:
             is_newer = f"own.{self.key} = newer.{self.key} AND own.{_RUN} < newer.{_RUN}"
@@ -147,4 +149,5 @@ class KeyedTable(SortedTable):
             return runs[0]
         numbered = [rows.withColumn(_RUN, F.lit(number)) for number, rows in enumerate(runs)]
         newest = union_all(numbered[1:]).groupBy(self.key).agg(F.max(_RUN).alias("_newest"))
-        return lookup(union_all(numbered), newest, [self.key]).where(f"{_RUN} >= ifnull(_newest, 0)").drop(_RUN, "_newest")
+        compared = lookup(union_all(numbered), newest, [self.key])
+        return compared.where(F.col(_RUN) >= F.zeroifnull("_newest")).drop(_RUN, "_newest")

@@ -78,8 +78,8 @@ class CustomerWait:
 
     def close(self) -> None:
         """Expire the lines that still wait, once the feeds have ended and the stream is stopped."""
-        live = self.rows.version()
-        self._settle([self._WAITING], self.rows.read([self._WAITING]), F.lit(True), f"closed-{live.number}", live.labels)
+        live, parts = self.rows.version(), [self._WAITING]
+        self._settle(parts, self.rows.read(parts), F.lit(True), f"closed-{live.number}", live.labels)
 
     def _advance(self, events: DataFrame, number: int) -> None:
         batch = batch_name(number)

@@ -51,7 +51,9 @@ def test_a_broken_delivery_is_held_back_and_an_earlier_release_comes_back(spark,
 
     decisions = decision_table(warehouse).read()
     assert_rows(
-        decisions.selectExpr("decision_no", "status", "array_join(worse_checks, ',')", "live_checks.product_missing.failed_rows"),
+        decisions.selectExpr(
+            "decision_no", "status", "array_join(worse_checks, ',')", "live_checks.product_missing.failed_rows"
+        ),
         [(1, "rejected", "order_date_missing,product_missing", 1), (2, "published", "", 1), (3, "restored", "", None)],
     )
 
@@ -70,7 +72,9 @@ def test_an_erasure_leaves_no_trace_and_what_a_refresh_would_leave(warehouse, fi
     assert [table.version() for table in warehouse.tables()] == versions
     assert {warehouse.table(*name).version().number for name in [("gold", FACT_SALES), ("silver", SALES)]} == {1}
 
-    erased = {(layer, name): warehouse.table(layer, name).read() for layer in ("silver", "gold") for name in LAYERS[layer]}
+    erased = {
+        (layer, name): warehouse.table(layer, name).read() for layer in ("silver", "gold") for name in LAYERS[layer]
+    }
     load_silver(warehouse, RUN_TIME, at_once=True)
     load_gold(warehouse)
     for name, rows in erased.items():
@@ -122,5 +126,7 @@ def test_the_main_office_is_the_master_of_what_a_branch_knows_too(spark, warehou
             [("main", "O1", 2, 2), ("branch", "O1", 2, 1), ("branch", "O2", 1, None), ("branch", "O3", None, 2)],
         )
     assert_rows(warehouse.table("gold", FACT_SALES).read(), fact.drop("origin"))
-    assert ("Main", "Male", "Germany") in tuples(warehouse.table("gold", DIM_CUSTOMERS).read()["first_name", "gender", "country"])
+    assert ("Main", "Male", "Germany") in tuples(
+        warehouse.table("gold", DIM_CUSTOMERS).read()["first_name", "gender", "country"]
+    )
     assert [warehouse.table("quarantine", f"branch_{name}").read().count() for name in SOURCES] == [2, 2, 0, 1, 0, 0]

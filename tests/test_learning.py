@@ -128,8 +128,12 @@ def test_a_yearly_fivefold_peak_is_forecast_and_a_single_mistyped_month_is_not(s
     def units(category, month):
         return 500 if (category, month) == ("Sledges", 12) else 100
 
-    lines = [(c, date(y, m, 9), units(c, m)) for c in ("Sledges", "Socks") for y in range(2021, 2025) for m in range(1, 13)]
-    star = spark.createDataFrame([*lines, ("Socks", date(2024, 5, 1), 99_999)], "category string, order_date date, quantity int")
+    lines = [
+        (c, date(y, m, 9), units(c, m)) for c in ("Sledges", "Socks") for y in range(2021, 2025) for m in range(1, 13)
+    ]
+    star = spark.createDataFrame(
+        [*lines, ("Socks", date(2024, 5, 1), 99_999)], "category string, order_date date, quantity int"
+    )
     for category, month, _, forecast in tuples(forecast_demand(star, 2025)):
         assert forecast == pytest.approx(units(category, month.month))
 
@@ -184,7 +188,10 @@ def test_recommendations_equal_scoring_every_product_for_every_customer(spark):
     tastes = dict(tuples(learn_tastes(rows.drop("order_date"), 4).drop("owned")))
 
     def best(customer):
-        groups = [list(history.values()), [owned for other, owned in history.items() if tastes[other] == tastes[customer]]]
+        groups = [
+            list(history.values()),
+            [owned for other, owned in history.items() if tastes[other] == tastes[customer]],
+        ]
         score = {p: max(sum(p in other for other in g) / (len(g) + SMOOTHING) for g in groups) for p in buyers}
         return sorted(buyers.keys() - history[customer], key=lambda product: (-score[product], product))[:10]
 

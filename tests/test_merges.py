@@ -79,7 +79,9 @@ def test_other_batch_sizes_give_the_same_product_keys(warehouse, model, batches,
 
 def test_reports_and_sql_see_a_merged_star_that_equals_a_rebuild_and_keeps_its_keys(spark, merged, model, odd_dir):
     stored = Model.open(spark, merged.location)
-    described = stored.fact_sales.join(stored.dim_products, "product_key", "left").join(stored.dim_customers, "customer_key", "left")
+    described = stored.fact_sales.join(stored.dim_products, "product_key", "left").join(
+        stored.dim_customers, "customer_key", "left"
+    )
     named = ["product_id", "category_id", "product_number", "customer_id", "marital_status", "country"]
     described = described.select(*GOLD_COLUMNS["fact_sales"], *named).drop("product_key")
     assert_as_stated(described, odd_dir, "merged_fact_by_natural_keys")
@@ -88,13 +90,17 @@ def test_reports_and_sql_see_a_merged_star_that_equals_a_rebuild_and_keeps_its_k
     for name in GOLD_COLUMNS:
         assert_rows(spark.table(f"merged_gold.{name}"), getattr(stored, name))
 
-    before, after = (tuples(one.dim_products.select("product_key", "category_id", "product_number")) for one in (model, stored))
+    before, after = (
+        tuples(one.dim_products.select("product_key", "category_id", "product_number")) for one in (model, stored)
+    )
     assert len({key for key, *_ in after}) == len(after)
     assert {row for row in after if row[0] <= len(before)} <= set(before)
 
 
 def test_the_fact_job_on_the_sample_tables(spark, small_dir):
-    assert_as_stated(jobs.merge_fact_sales(spark, small_dir).drop("product_key"), small_dir, "merged_fact_by_natural_keys")
+    assert_as_stated(
+        jobs.merge_fact_sales(spark, small_dir).drop("product_key"), small_dir, "merged_fact_by_natural_keys"
+    )
 
 
 def test_old_lines_follow_their_product_through_batches_a_failure_and_a_refresh(spark, warehouse):
@@ -106,7 +112,9 @@ def test_old_lines_follow_their_product_through_batches_a_failure_and_a_refresh(
         return tables_of(crm_prd_feed=rows)
 
     def product_keys():
-        return sorted(key or 0 for (key,) in tuples(Model.open(spark, warehouse.location).fact_sales.select("product_key")))
+        return sorted(
+            key or 0 for (key,) in tuples(Model.open(spark, warehouse.location).fact_sales.select("product_key"))
+        )
 
     sources = tables_of(crm_prd_info=[{"prd_id": 1, "prd_key": "AA-AA-p"}], crm_sales_details=[line(None, 0, 5)])
     refresh(warehouse, sources, rules=CASE_BLIND_RULES, silver_at_once=True)
@@ -151,12 +159,24 @@ def test_a_correction_replaces_an_order_and_a_stale_one_does_not(spark, warehous
 
 @pytest.mark.parametrize(
     "kind, source, feed",
-    [(OrderLines, SALES, SALES_FEED), (CustomerTable, CUSTOMERS, CUSTOMER_FEED), (ProductHistory, PRODUCTS, PRODUCT_FEED)],
+    [
+        (OrderLines, SALES, SALES_FEED),
+        (CustomerTable, CUSTOMERS, CUSTOMER_FEED),
+        (ProductHistory, PRODUCTS, PRODUCT_FEED),
+    ],
 )
-def test_a_batch_of_1000_keys_reads_and_writes_no_more_in_a_tenfold_table(spark, tmp_path, monkeypatch, kind, source, feed):
+def test_a_batch_of_1000_keys_reads_and_writes_no_more_in_a_tenfold_table(
+    spark, tmp_path, monkeypatch, kind, source, feed
+):
     def rows_of(name, first, last):
-        values = {"string": F.format_string("AA-AA-%08d", "id"), "timestamp_ntz": F.lit("2026-01-01"), "date": F.lit(None)}
-        columns = (values.get(type_name, F.col("id")).cast(type_name).alias(c) for c, type_name in EXTRACTS[name].items())
+        values = {
+            "string": F.format_string("AA-AA-%08d", "id"),
+            "timestamp_ntz": F.lit("2026-01-01"),
+            "date": F.lit(None),
+        }
+        columns = (
+            values.get(type_name, F.col("id")).cast(type_name).alias(c) for c, type_name in EXTRACTS[name].items()
+        )
         return spark.range(first, last).select(*columns)
 
     def rows_in(files):
@@ -187,7 +207,9 @@ def test_the_journal_leaves_booked_days_alone(spark, warehouse, three_months):
 
     journal = RevenueJournal(warehouse)
     journal.load(three_months)
-    first = extract(spark, SALES_FEED, delivery("A", 20250105, 99, 1), delivery("A", 20250209, 16, 1, 9), delivery("N", 0, 7, 1))
+    first = extract(
+        spark, SALES_FEED, delivery("A", 20250105, 99, 1), delivery("A", 20250209, 16, 1, 9), delivery("N", 0, 7, 1)
+    )
     journal.book(first)
     files = journal.entries.read().inputFiles()
     journal.book(first.union(extract(spark, SALES_FEED, delivery("N", 0, None, 2), delivery(None, 0, 1, 2))))

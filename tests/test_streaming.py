@@ -117,7 +117,9 @@ def test_a_line_waits_until_its_customer_arrives_or_its_time_is_over(spark, ware
 def test_waiting_does_not_depend_on_batches_or_on_the_order_of_files(spark, warehouse, model, odd_dir):
     wait = CustomerWait(warehouse, model.customer_ids)
     waves = {
-        name: [wave.repartitionByRange(2, "received_at") for wave in reversed(batches_by_arrival(model.bronze(name), 2))]
+        name: [
+            wave.repartitionByRange(2, "received_at") for wave in reversed(batches_by_arrival(model.bronze(name), 2))
+        ]
         for name in (SALES_FEED, CUSTOMER_FEED)
     }
     replay(spark, {**waves, SALES_FEED: waves[SALES_FEED][::-1]}, crashing(warehouse, wait.start), batch_bytes=1)
