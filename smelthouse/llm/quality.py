@@ -64,12 +64,12 @@ class QualityFilter:
         pass through, unless they are named like the new ones.
         """
 
-        def judge(texts: pa.Array) -> Values:
+        def assess(texts: pa.Array) -> Values:
             strengths = self.ranker.strengths(texts)
             scores = sigmoid(strengths - self.cut + log(PASS_SCORE / (1 - PASS_SCORE)))
             return strengths, scores, (scores >= PASS_SCORE).astype(np.int32)
 
-        return with_text_columns(docs, judge, "strength double, score double, predicted int")
+        return with_text_columns(docs, assess, "strength double, score double, predicted int")
 
 
 def preferences_from_labels(labels: DataFrame, rivals: int = 4, max_examples: int = 20_000) -> DataFrame:

@@ -26,7 +26,10 @@ _TERMS_PER_WORD = 1 + len(_STEM_BYTES)
 
 # Texts shorter than this are treated as if padded with harmless words, so one word never makes a dense text.
 _TYPICAL_WORDS = 100
-_FEWEST_TEXTS = 2
+
+# The evidence for a term is about a standard score. One text alone is no evidence.
+_BEYOND_CHANCE, _FEWEST_TEXTS = 3, 2
+
 _PENALTY = 0.01
 _COUNTING_BYTES = 2**22
 
@@ -52,12 +55,12 @@ class SeverityModel:
         texts get equal results. Other columns pass through, unless they are named like the new ones.
         """
 
-        def judge(texts: pa.Array) -> Values:
+        def assess(texts: pa.Array) -> Values:
             above = self.exceedance(texts)
             grades = (above >= 0.5).sum(axis=1)
             return above.sum(axis=1), grades, above[:, 0], grades > 0
 
-        return with_text_columns(docs, judge, "severity double, grade int, score double, toxic boolean")
+        return with_text_columns(docs, assess, "severity double, grade int, score double, toxic boolean")
 
     @cached_property
     def _index(self) -> HashIndex:
@@ -65,18 +68,13 @@ class SeverityModel:
 
 
 def fit_severity(
-    docs: DataFrame,
-    grades: DataFrame,
-    *,
-    split_flags_into: int | None = None,
-    max_examples: int = 50_000,
-    max_terms: int = 4096,
+    docs: DataFrame, grades: DataFrame, *, split_flags_into: int | None = None, max_examples: int = 50_000
 ) -> SeverityModel:
     """Learn severity from `grades`, which gives some `doc_id` a `grade`: 0 for harmless, and higher for worse.
 
-    At most `max_examples` graded documents are used. Their terms are counted on the executors, and the `max_terms`
-    that most clearly go with grades above 0 become the features. Rows with a null id, or a null or negative grade,
-    are ignored, and an id with several grades has the highest. Without toxic examples, nothing is judged toxic.
+    At most `max_examples` graded documents are used. Their terms are counted on the executors, and all that go with
+    grades above 0 more than chance would become the features. Rows with a null id, or a null or negative grade, are
+    ignored, and an id with several grades has the highest. Without toxic examples, nothing is judged toxic.
 
     Where annotators gave only a flag of 0 or 1, `split_flags_into` asks for that many toxic grades. The flagged
     texts are then ranked by the weight of their terms under a first fit to the flags, and cut into equal groups.
@@ -87,7 +85,7 @@ def fit_severity(
     examples = examples.groupBy("doc_id", "grade").agg(F.coalesce(F.max("text"), F.lit("")).alias("text"))
     examples = scratch_table(examples, "graded")
 
-    terms, evidence = _telling_terms(examples, max_terms)
+    terms, evidence = _telling_terms(examples)
     features, levels = _collect_features(examples, terms)
     weights, thresholds = _fit_ordinal(features, levels, evidence)
     if split_flags_into and levels.any():
@@ -133,8 +131,8 @@ def _terms(texts: pa.Array) -> Lists:
     return Lists(np.column_stack([words.hashes.values, *stems]).ravel(), words.starts.bounds * _TERMS_PER_WORD)
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
-    """The terms that most clearly go with toxic texts, and the evidence for each.
+def _telling_terms(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The terms that go with toxic texts, and the evidence for each.
 
     That is the logarithm of how much more often toxic texts hold the term, times the root of how many do.
     """
@@ -152,8 +150,8 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> tuple[np.ndarray, np.
     counts = counts.agg(F.sum("toxic").alias("toxic"), F.sum("harmless").alias("harmless"))
     leaning = F.log(F.col("toxic") / (toxic_texts + 1) * (harmless_texts + 1) / (F.col("harmless") + 1))
     telling = counts.where(F.col("toxic") >= _FEWEST_TEXTS).withColumn("evidence", leaning * F.sqrt("toxic"))
-    best = telling.where("evidence > 0").orderBy(F.desc("evidence"), "term").limit(max_terms).toArrow()
-    return best["term"].to_numpy().view(np.uint64), best["evidence"].to_numpy()
+    table = telling.where(F.col("evidence") >= _BEYOND_CHANCE).select("term", "evidence").toArrow().sort_by("term")
+    return table["term"].to_numpy().view(np.uint64), table["evidence"].to_numpy()
 
 
 def _collect_features(examples: DataFrame, terms: np.ndarray) -> tuple[_Features, np.ndarray]:
