@@ -24,6 +24,7 @@ from smelthouse.llm.batches import Values, map_partitions, slices
 from smelthouse.llm.seekable import SeekableReader, SeekableWriter
 from smelthouse.llm.warc_records import Record, format_record, parse_record
 from smelthouse.operators.joins import lookup
+from smelthouse.session import shuffle_partitions
 from smelthouse.storage.files import Files
 from smelthouse.storage.scratch import scratch_table
 
@@ -33,8 +34,6 @@ RECORDS = (
     " payload binary"
 )
 
-_FRAMES_READ_TOGETHER = 4
-
 
 def write_archive(
     pages: DataFrame,
@@ -94,7 +93,8 @@ def read_archive(spark: SparkSession, folder: str, wanted: DataFrame | None = No
     if wanted is not None:
         index = lookup(index, wanted, wanted.columns, "semi")
     places = index.select("bundle", "frame", "offset")
-    places = places.repartition("bundle", F.floor(F.col("frame") / _FRAMES_READ_TOGETHER))
+    # Spark would size the tasks by these small rows, and not by the records that they stand for.
+    places = places.repartitionByRange(shuffle_partitions(spark), "bundle", "frame")
     records = map_partitions(places.sortWithinPartitions(*places.columns), read_frames, RECORDS)
     return records.withColumn("record_type", F.when(F.isnull("refers_to"), "response").otherwise("revisit"))
 
