@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from smelthouse.llm import line_dedup, minhash, neighbours, packing, pii, quality, sentence_pieces, toxicity, warc
 from smelthouse.llm.pii_patterns import PATTERN_KINDS
+from smelthouse.llm.spotsigs import with_fingerprints
 from smelthouse.llm.training import fold
 from smelthouse.storage.scratch import scratch_folder, scratch_table
 
@@ -37,6 +38,11 @@ def archived_pages(spark: SparkSession, data_dir: str, archive: str | None = Non
     return resolved.select("page_id", *measured, "record_type", F.col("refers_to_page").alias("refers_to"))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document the fingerprint of its spot signatures."""
+    return with_fingerprints(read_table(spark, data_dir, "documents")).select("doc_id", "fingerprint")
+
+
 def quality_filter(docs: DataFrame, labels: DataFrame) -> quality.QualityFilter:
     """A filter that is ranked by the labels outside the held-out fold, and cut on all of `docs`."""
     preferences = quality.preferences_from_labels(labels.where(~_is_held_out()))

@@ -19,6 +19,7 @@ from smelthouse.llm.batches import Values, with_text_columns
 from smelthouse.llm.linking import similarity_classes
 from smelthouse.llm.sets import jaccard
 from smelthouse.llm.words import COMMON_WORDS, LETTER_OR_DIGIT, HashIndex, Texts
+from smelthouse.storage.scratch import scratch_table
 
 # Articles and forms of "to be" in English, French, German and Spanish.
 ANCHORS = """
@@ -111,20 +112,27 @@ def similar_documents(
     Documents are linked if the likeness of their fingerprints is at least `percent`. No link is missed, though two
     prunings keep most documents from meeting. Sets are partitioned by length, and meet only where their lengths
     allow a link. And within a partition a set is filed only under its rarest signatures: so many that a set which
-    shares none of them cannot be similar. The `ranked_signatures` commonest signatures of the corpus are told apart
-    by their counts and the rest by hash; that choice affects only speed.
+    shares none of them cannot be similar. Up to `ranked_signatures` of the corpus's commonest are ordered by their
+    counts, and the rest by hash; that choice affects only speed.
 
     A text without words has no links. A row without an id has no class, and rows that share an id share a class.
     """
-    signed = with_text_columns(docs, lambda texts: [method.signatures(texts).to_lists()], "set array<long>")
-    counts = signed.select(F.explode("set").alias("signature")).groupBy("signature").count().where("count > 2")
-    commonest = counts.orderBy(F.desc("count"), "signature").limit(ranked_signatures).toArrow()["signature"]
-    rarest_first = commonest.to_numpy().view(np.uint64)[::-1]
-
+    rarest_first = _commonest_signatures(docs, method, ranked_signatures)
     keys_of = partial(_partitioned_prefixes, ranking=_Ranking(rarest_first), percent=percent)
     return similarity_classes(docs, method.signatures, keys_of, percent).toDF("doc_id", "n_signatures", "class_id")
 
 
+def _commonest_signatures(docs: DataFrame, method: SpotSigs, limit: int) -> np.ndarray:
+    """At most `limit` signatures, the commonest last. A histogram of the counts says from which count on they fit."""
+    signed = with_text_columns(docs, lambda texts: [method.signatures(texts).to_lists()], "set array<long>")
+    counts = signed.select(F.explode("set").alias("signature")).groupBy("signature").count().where("count > 3")
+    counts = scratch_table(counts.withColumn("magnitude", F.floor(F.log2("count"))), "signatures")
+    histogram = dict(counts.groupBy("magnitude").count().collect())
+    fitting = [low for low in histogram if sum(size for high, size in histogram.items() if high >= low) <= limit]
+    table = counts.where(F.col("magnitude").isin(fitting)).toArrow()
+    return table.sort_by("signature").sort_by("count")["signature"].to_numpy().view(np.uint64)
+
+
 @dataclass(frozen=True)
 class _Ranking:
     """Signatures in order. The index is built where it is used, as it is much larger than the list."""

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from smelthouse.llm.__main__ import main
 from smelthouse.llm.spotsigs import SpotSigs, likeness, similar_documents, with_fingerprints
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, reworded, similar_pairs, smallest_reachable
 from tests.support import assert_rows
@@ -68,6 +69,13 @@ def test_repeated_rows_and_missing_ids(spark):
     assert_rows(found, [(5, 1, 3), (5, 1, 3), (3, 1, 3), (None, 1, None)])
 
 
+def test_the_command_line_writes_the_fingerprints_of_a_folder(spark, tmp_path):
+    docs = documents(spark, ODD_TEXTS)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    main(["document_fingerprints", str(tmp_path), f"{tmp_path}/out"])
+    assert_rows(spark.read.parquet(f"{tmp_path}/out"), with_fingerprints(docs).drop("text"))
+
+
 def test_an_empty_table(spark):
     assert with_fingerprints(documents(spark, [])).isEmpty()
     assert similar_documents(documents(spark, [])).isEmpty()
