@@ -23,6 +23,9 @@ Values = Sequence[pa.Array | np.ndarray | list]
 # Numpy needs some tens of bytes for each byte of text, so this keeps a task's working set near the CPU's cache.
 SLICE_BYTES = 2**20
 
+# Several batches are in flight for each task, outside the heap. Unless a session says otherwise, they are this small.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**22
+
 _LIBRARY = Path(__file__).parents[1]
 _supplied_contexts: WeakSet = WeakSet()
 
@@ -34,7 +37,7 @@ def with_text_columns(
 
     Only the texts go to Python, and null arrives there as empty. A column that has the name of a new one is replaced.
     """
-    _supply_library(docs.sparkSession)
+    _prepare(docs.sparkSession)
     columns = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(columns)
 
@@ -57,7 +60,7 @@ def map_partitions(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Values]], schema: str
 ) -> DataFrame:
     """Turn the batches of each partition into any number of others, each given as its columns in `schema` order."""
-    _supply_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     columns = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(columns)
     return rows.mapInArrow(lambda batches: (_record_batch(values, arrow_schema) for values in work(batches)), columns)
@@ -93,6 +96,12 @@ def _record_batch(values: Values, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
+def _prepare(spark: SparkSession) -> None:
+    _supply_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(_BATCH_BYTES))
+
+
 def _supply_library(spark: SparkSession) -> None:
     """Send this library to the executors, once per application, so that it need not be installed there.
 
