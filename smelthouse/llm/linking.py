@@ -6,17 +6,19 @@ connected components of those links, yet most links are never looked at:
 1. Of documents with equal sets, one stands for all.
 2. In each bucket, the members are compared with its hub, the smallest id. These stars settle most buckets.
 3. Where a bucket still holds several classes, the members outside its largest class look for partners in other
-   classes. Sizes and bitmaps rule out most, and never a true one. Each member proposes its few likeliest partners,
-   and more in each further round, until no partner is left untried.
+   classes. Sizes and bitmaps rule out most, and never a true one. Each member proposes its few likeliest partners.
+   If it is still outside after that and has untried ones, it proposes more in each further pass, and in the end all.
 """
 
 from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
 from functools import partial
+from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from smelthouse.llm.arrays import Lists
@@ -24,7 +26,7 @@ from smelthouse.llm.batches import Values, map_batches, slices, with_text_column
 from smelthouse.llm.buckets import entries_of, tiles
 from smelthouse.llm.sets import Bitmap, are_similar, digests, parity_bitmaps
 from smelthouse.operators.components import connected_components
-from smelthouse.operators.joins import lookup
+from smelthouse.operators.joins import Dimension, lookup, lookup_each
 from smelthouse.operators.lanes import LANE, Lanes
 from smelthouse.operators.ranking import first_per_key, top_per_key
 from smelthouse.storage.scratch import scratch_table
@@ -33,8 +35,8 @@ SetsOf = Callable[[pa.Array], Lists]
 KeysOf = Callable[[Lists], Lists]
 
 _HUBS_TRIED = 2
-_BLOCK_SIZE = 256
-_FIRST_REACH = 16
+_BLOCK_SIZE = 1024
+_FIRST_REACH = 8
 _REACH_GROWTH = 16
 
 
@@ -61,16 +63,17 @@ def similarity_classes(docs: DataFrame, sets_of: SetsOf, keys_of: KeysOf, percen
     members = scratch_table(_bucket_members(originals), "members")
     texts = lookup(docs, members, ["doc_id"], "semi").distinct()
     confirm = partial(_confirmed, texts=scratch_table(texts, "candidates"), sets_of=sets_of, percent=percent)
-    roots = connected_components(_copies(linkable).union(confirm(_stars(members))))
+    links = _copies(linkable).union(confirm(_stars(members))).toDF("node", "root")
+    roots = _flattened(links.groupBy("node").agg(F.min("root").alias("root")))
 
     reach = _FIRST_REACH
     while True:
         entries = _divided_buckets(members, roots).join(originals.drop("keys"), "doc_id")
         proposals = scratch_table(_proposals(entries, percent, reach), "proposals")
-        links = confirm(proposals.select("one", "other").dropna().distinct())
+        links = confirm(proposals.drop("key").dropna().distinct())
         if not links.isEmpty():
-            roots = connected_components(roots.union(links))
-        unfinished = proposals.where("one IS NULL").select("key")
+            roots = _flattened(roots.union(connected_components(links.select("one_root", "other_root"))))
+        unfinished = _still_apart(proposals.dropna(subset="key"), roots)
         if unfinished.isEmpty():
             break
         members, reach = lookup(members, unfinished, ["key"], "semi"), reach * _REACH_GROWTH
@@ -79,11 +82,31 @@ def similarity_classes(docs: DataFrame, sets_of: SetsOf, keys_of: KeysOf, percen
     return classed.select("doc_id", "set_size", F.coalesce("root", "doc_id").alias("class_id"))
 
 
+def _flattened(parents: DataFrame) -> DataFrame:
+    """Each `node` of a forest with the `root` of its tree, given its parent there. Every pass halves the depth."""
+    roots = scratch_table(parents, "roots")
+    while True:
+        moved = Observation()
+        jumped = lookup(roots, roots.toDF("root", "higher"), ["root"]).observe(moved, F.count("higher").alias("nodes"))
+        roots = scratch_table(jumped.select("node", F.coalesce("higher", "root").alias("root")), "roots")
+        if not moved.get["nodes"]:
+            return roots
+
+
+def _still_apart(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    """The rows whose classes `one_root` and `other_root` have not become one."""
+    tree, sides = Dimension.of(roots), ("one_root", "other_root")
+    now = lookup_each(rows, {side: tree.select(**{side: "node", f"new_{side}": "root"}) for side in sides})
+    one, other = (F.coalesce(f"new_{side}", side) for side in sides)
+    return now.where(one != other)
+
+
 def _copies(linkable: DataFrame) -> DataFrame:
-    """A link from each document to the first with an equal set."""
+    """A link from each later document to the first with an equal set."""
     groups = linkable.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     repeated = groups.where("first < last").drop("last")
-    return lookup(linkable.select("digest", "doc_id"), repeated, ["digest"], "inner").select("doc_id", "first")
+    copies = lookup(linkable.select("digest", "doc_id"), repeated, ["digest"], "inner")
+    return copies.where("doc_id != first").select("doc_id", "first")
 
 
 def _bucket_members(originals: DataFrame) -> DataFrame:
@@ -108,15 +131,15 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, sets_of: SetsOf, percent: int
             part = batch[rows]
             distinct = pa.concat_arrays([part["one_text"], part["other_text"]]).dictionary_encode()
             sets, numbers = sets_of(distinct.dictionary), distinct.indices.to_numpy().reshape(2, -1).T
-            yield part.filter([are_similar(sets[a], sets[b], percent) for a, b in numbers]).columns[:2]
+            yield part.filter([are_similar(sets[a], sets[b], percent) for a, b in numbers]).columns[:-2]
 
     pairs = scratch_table(pairs, "pairs")
     texts = texts.dropna()
     lanes = Lanes.measure(pairs, ["other"])
     half = lanes.spread(pairs, ["one"]).join(texts.toDF("one", "one_text").hint("merge"), "one")
     both = half.join(lanes.replicate(texts.toDF("other", "other_text")).hint("merge"), ["other", LANE])
-    both = both.select("one", "other", "one_text", "other_text")
-    return scratch_table(map_batches(both, similar, "one long, other long"), "links")
+    both = both.select(*pairs.columns, "one_text", "other_text")
+    return scratch_table(map_batches(both, similar, pairs.schema.toDDL()), "links")
 
 
 def _divided_buckets(members: DataFrame, roots: DataFrame) -> DataFrame:
@@ -140,44 +163,50 @@ class _Member(NamedTuple):
 
 
 def _proposals(entries: DataFrame, percent: int, reach: int) -> DataFrame:
-    """Pairs `one`, `other` worth confirming. A row with only a `key` says that its bucket needs another round."""
+    """Pairs `one`, `other` that are worth confirming, with their classes `one_root` and `other_root`.
+
+    A row with a `key` in place of a pair says that the first class has untried partners in that bucket. They do not
+    matter if it joins the second, the bucket's largest: whoever remains outside has searched all members itself.
+    """
 
     def propose(batch: pa.RecordBatch) -> Iterator[Values]:
-        pairs, unfinished = set(), set()
-        blocks = zip(_blocks(batch["seekers"]), _blocks(batch["members"]))
-        for key, is_whole, (seekers, members) in zip(batch["key"].tolist(), batch["is_whole"].tolist(), blocks):
+        rows = set()
+        largest = pc.list_element(batch["seekers"], 0).field("largest").tolist()
+        blocks = _blocks(batch["seekers"]), _blocks(batch["members"])
+        tiled = zip(batch["key"].tolist(), batch["is_whole"].tolist(), largest, *blocks)
+        for key, is_whole, largest_root, seekers, members in tiled:
             members.sort(key=_set_size)
             for seeker in seekers:
                 partners = _possible_partners(seeker, members, percent)
-                pairs.update((seeker.doc_id, partner) for partner in partners[:reach])
+                rows.update((None, seeker.doc_id, other.doc_id, seeker.root, other.root) for other in partners[:reach])
                 if len(partners) > reach or not is_whole:
-                    unfinished.add(key)
-        if rows := [(None, *pair) for pair in pairs] + [(key, None, None) for key in unfinished]:
+                    rows.add((key, None, None, seeker.root, largest_root))
+        if rows:
             yield [list(column) for column in zip(*rows)]
 
     seeks = F.col("root") != F.col("largest")
-    blocks = tiles(entries, F.struct(*_Member._fields), seeks, "doc_id", _BLOCK_SIZE, reach)
-    return map_batches(blocks, propose, "key long, one long, other long")
+    blocks = tiles(entries, F.struct(*_Member._fields, "largest"), seeks, "doc_id", _BLOCK_SIZE, reach)
+    return map_batches(blocks, propose, "key long, one long, other long, one_root long, other_root long")
 
 
 def _blocks(column: pa.ListArray) -> Iterator[list[_Member]]:
-    *fields, bitmaps = (field.tolist() for field in column.flatten().flatten())
+    *fields, bitmaps = (column.flatten().field(name).tolist() for name in _Member._fields)
     members = map(_Member, *fields, map(Bitmap, bitmaps))
     return ([next(members) for _ in range(size)] for size in column.value_lengths().tolist())
 
 
-def _possible_partners(seeker: _Member, members: list[_Member], percent: int) -> list[int]:
+def _possible_partners(seeker: _Member, members: list[_Member], percent: int) -> list[_Member]:
     """The members of other classes that neither size nor bitmap rules out, likeliest first. They come by size."""
     size, _, root, bitmap = seeker
     first = bisect_left(members, -(-size * percent // 100), key=_set_size)
     last = bisect_right(members, size * 100 // percent, key=_set_size)
     possible = []
-    for other_size, other, other_root, other_bitmap in members[first:last]:
-        if other_root != root:
-            difference, both = bitmap.least_difference(other_bitmap), size + other_size
+    for other in members[first:last]:
+        if other.root != root:
+            difference, both = bitmap.least_difference(other.bitmap), size + other.set_size
             if difference * (100 + percent) <= both * (100 - percent):
-                possible.append((difference / both, other))
-    return [other for _, other in sorted(possible)]
+                possible.append((difference / both, other.doc_id, other))
+    return [other for *_, other in sorted(possible, key=itemgetter(0, 1))]
 
 
 def _set_size(member: _Member) -> int:

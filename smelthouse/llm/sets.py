@@ -6,8 +6,8 @@ import xxhash
 
 from smelthouse.llm.arrays import Lists, bounds_of
 
-_FEWEST_BITS = 256
-_BITS_PER_ITEM = 2
+# In a small set every collision of two items counts, so it gets many more bits per item, up to a modest width.
+_BITS_PER_ITEM, _BITS_PER_ITEM_IF_SMALL, _MODEST_WIDTH = 2, 16, 2048
 
 
 def overlap(one: np.ndarray, other: np.ndarray) -> int:
@@ -42,7 +42,7 @@ def parity_bitmaps(sets: Lists) -> pa.Array:
 
     Shared items flip the same bits, so two sets differ in at least as many items as their bitmaps differ in bits.
     """
-    wanted = np.maximum(_BITS_PER_ITEM * sets.sizes, _FEWEST_BITS)
+    wanted = np.maximum(_BITS_PER_ITEM * sets.sizes, np.clip(_BITS_PER_ITEM_IF_SMALL * sets.sizes, 8, _MODEST_WIDTH))
     widths = 2 ** np.ceil(np.log2(wanted)).astype(np.int64)
     bounds = bounds_of(widths)
     flipped = bounds[sets.owners] + (sets.values.view(np.int64) & (widths[sets.owners] - 1))
