@@ -58,7 +58,8 @@ class Files:
             raise FileExistsError(target)
         self._system.mkdirs(destination.getParent())
         if not self._system.rename(self._path(source), destination):
-            raise OSError(f"could not move {source} to {target}")
+            failure = FileExistsError if self._system.exists(destination) else OSError
+            raise failure(f"could not move {source} to {target}")
 
     def new_folder(self, parent: str) -> str:
         """A path in `parent` with a fresh, random name, for the caller to write to."""

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from smelthouse.storage.files import Files
 
-# Threads of one job may update a log together. Between jobs, the file that is written second fails.
+# Threads of one job take turns. Between jobs, the second to write a number notices, and takes the next.
 _UPDATING = RLock()
 
 
@@ -40,8 +40,10 @@ class Log:
                 return
             number, document = self._latest()
             changed = [name for name, value in changes.items() if name not in document or document[name] != value]
-            if changed:
-                self._files.create_text(self._path(number + 1), json.dumps(document | dict(changes)))
+            while changed and not self._create(number + 1, document | dict(changes)):
+                known, (number, document) = document, self._latest()
+                if clashes := [name for name in changed if document.get(name) != known.get(name)]:
+                    raise FileExistsError(f"another writer has just changed {', '.join(clashes)} in {self._folder}")
         if changed:
             self._on_update(changed)
 
@@ -70,6 +72,13 @@ class Log:
             self._newest = number, document = number, self._document(number)
         return number, document
 
+    def _create(self, number: int, document: Mapping[str, Any]) -> bool:
+        try:
+            self._files.create_text(self._path(number), json.dumps(document))
+        except FileExistsError:
+            return False
+        return True
+
     def _document(self, number: int) -> dict[str, Any]:
         return json.loads(self._files.read_text(self._path(number)))
 

@@ -113,6 +113,22 @@ def test_the_newest_of_many_versions_is_found_in_few_looks(spark, tmp_path, monk
     assert Log(spark, str(tmp_path)).read() == {"number": 3000} and len(looks) < 25
 
 
+def test_two_jobs_may_change_different_names_of_one_log_at_once(spark, tmp_path, monkeypatch):
+    def overtaken_by(changes):
+        def create_text(*arguments):
+            monkeypatch.undo()
+            Log(spark, str(tmp_path)).update(changes)
+            Files.create_text(*arguments)
+
+        monkeypatch.setattr(Files, "create_text", create_text)
+        return Log(spark, str(tmp_path))
+
+    overtaken_by({"theirs": 1}).update({"mine": 1})
+    with pytest.raises(FileExistsError, match="mine"):
+        overtaken_by({"mine": 2}).update({"mine": 3})
+    assert Log(spark, str(tmp_path)).read() == {"theirs": 1, "mine": 2}
+
+
 def test_a_keyed_table_behaves_like_a_dictionary_and_keeps_few_runs(spark, warehouse, as_if_large):
     def frame(content):
         return spark.createDataFrame(rows(content), "key bigint, value bigint")
