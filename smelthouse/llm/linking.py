@@ -1,11 +1,12 @@
 """Classes of similar documents, from buckets in which similar documents meet.
 
-Two documents are linked if they share a bucket and their full sets are similar enough. The classes are exactly the
-connected components of those links, yet most links are never looked at:
+A link needs two full sets that are similar enough. No link between documents that share a bucket is lost, yet most
+are never looked at:
 
 1. Of documents with equal sets, one stands for all.
-2. In each bucket, the members are compared with its hub, the smallest id. These stars settle most buckets.
-3. Where a bucket still holds several classes, the members outside its largest class look for partners in other
+2. A bucket's hub is its smallest id, and the buckets of one hub make a star, which holds each document once. Every
+   document is compared with the hubs that it meets most often. That settles most stars.
+3. Where a star still holds several classes, the members outside its largest class look for partners in other
    classes. Sizes and bitmaps rule out most, and never a true one. Each member proposes its few likeliest partners.
    If it is still outside after that and has untried ones, it proposes more in each further pass, and in the end all.
 """
@@ -60,15 +61,15 @@ def similarity_classes(docs: DataFrame, sets_of: SetsOf, keys_of: KeysOf, percen
     linkable = described.where("set_size > 0 AND doc_id IS NOT NULL")
     originals = scratch_table(first_per_key(linkable, ["digest"], ["doc_id"]).drop("digest"), "distinct-sets")
 
-    members = scratch_table(_bucket_members(originals), "members")
+    members = scratch_table(_star_members(originals), "members")
     texts = lookup(docs, members, ["doc_id"], "semi").distinct()
     confirm = partial(_confirmed, texts=scratch_table(texts, "candidates"), sets_of=sets_of, percent=percent)
-    links = _copies(linkable).union(confirm(_stars(members))).toDF("node", "root")
+    links = _copies(linkable).union(confirm(_star_edges(members))).toDF("node", "root")
     roots = _flattened(links.groupBy("node").agg(F.min("root").alias("root")))
 
     reach = _FIRST_REACH
     while True:
-        entries = _divided_buckets(members, roots).join(originals.drop("keys"), "doc_id")
+        entries = _divided_stars(members, roots).join(originals.drop("keys"), "doc_id")
         proposals = scratch_table(_proposals(entries, percent, reach), "proposals")
         links = confirm(proposals.drop("key").dropna().distinct())
         if not links.isEmpty():
@@ -109,17 +110,17 @@ def _copies(linkable: DataFrame) -> DataFrame:
     return copies.where("doc_id != first").select("doc_id", "first")
 
 
-def _bucket_members(originals: DataFrame) -> DataFrame:
-    """`key`, `doc_id` and `hub`, for the buckets that hold more than one document."""
+def _star_members(originals: DataFrame) -> DataFrame:
+    """Each `hub`, as a hashed `key` too, with every `doc_id` in one of its buckets and the `count` of those."""
     entries = originals.select(F.explode("keys").alias("key"), "doc_id")
     buckets = entries.groupBy("key").agg(F.count("*").alias("members"), F.min("doc_id").alias("hub"))
-    return entries_of(buckets.where("members > 1"), entries, "doc_id").select("key", "doc_id", "hub")
+    meetings = entries_of(buckets.where("members > 1"), entries, "doc_id").groupBy("hub", "doc_id").count()
+    return meetings.withColumn("key", F.xxhash64("hub"))
 
 
-def _stars(members: DataFrame) -> DataFrame:
+def _star_edges(members: DataFrame) -> DataFrame:
     """Pairs of each document with the hubs that it meets in most buckets."""
-    meetings = members.where("doc_id != hub").groupBy("doc_id", "hub").count()
-    closest = top_per_key(meetings, ["doc_id"], [F.desc("count"), "hub"], _HUBS_TRIED, "rank")
+    closest = top_per_key(members.where("doc_id != hub"), ["doc_id"], [F.desc("count"), "hub"], _HUBS_TRIED, "rank")
     return closest.select(F.col("doc_id").alias("one"), F.col("hub").alias("other"))
 
 
@@ -142,17 +143,17 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, sets_of: SetsOf, percent: int
     return scratch_table(map_batches(both, similar, pairs.schema.toDDL()), "links")
 
 
-def _divided_buckets(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """The members of buckets that hold several classes, with their `root` and that of the `largest` class there."""
+def _divided_stars(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members of stars that hold several classes, with their `root` and that of the `largest` class there."""
     classed = lookup(members.select("key", "doc_id"), roots.toDF("doc_id", "root"), ["doc_id"])
     classed = classed.withColumn("root", F.coalesce("root", "doc_id"))
-    buckets = classed.groupBy("key", "root").count().groupBy("key")
-    buckets = buckets.agg(
+    classes = classed.groupBy("key", "root").count()
+    stars = classes.groupBy("key").agg(
         F.sum("count").alias("members"),
         (F.sum("count") - F.max("count")).alias("seekers"),
         F.max_by("root", "count").alias("largest"),
     )
-    return entries_of(buckets.where("seekers > 0"), classed, "doc_id")
+    return entries_of(stars.where("seekers > 0"), classed, "doc_id")
 
 
 class _Member(NamedTuple):
@@ -165,8 +166,8 @@ class _Member(NamedTuple):
 def _proposals(entries: DataFrame, percent: int, reach: int) -> DataFrame:
     """Pairs `one`, `other` that are worth confirming, with their classes `one_root` and `other_root`.
 
-    A row with a `key` in place of a pair says that the first class has untried partners in that bucket. They do not
-    matter if it joins the second, the bucket's largest: whoever remains outside has searched all members itself.
+    A row with a `key` in place of a pair says that the first class has untried partners in that star. They do not
+    matter if it joins the second, the star's largest: whoever remains outside has searched all members itself.
     """
 
     def propose(batch: pa.RecordBatch) -> Iterator[Values]:
