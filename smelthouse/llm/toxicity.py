@@ -27,8 +27,11 @@ _TERMS_PER_WORD = 1 + len(_STEM_BYTES)
 # Texts shorter than this are treated as if padded with harmless words, so one word never makes a dense text.
 _TYPICAL_WORDS = 100
 
-# The evidence for a term is about a standard score. One text alone is no evidence.
-_BEYOND_CHANCE, _FEWEST_TEXTS = 3, 2
+# Evidence is about a standard score, and among a million terms chance alone reaches 5. One text is never evidence.
+_BEYOND_CHANCE, _FEWEST_TEXTS = 5, 2
+
+# In a large sample even the words of a language or topic pass that test. A term must also be this many times likelier.
+_LEAST_RATIO = 4
 
 _PENALTY = 0.01
 _COUNTING_BYTES = 2**22
@@ -48,7 +51,7 @@ class SeverityModel:
         return sigmoid(latent[:, None] - self.thresholds)
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """`docs` with the judgement of each whole text. Nothing is shuffled.
+        """`docs` with an assessment of each whole text. Nothing is shuffled.
 
         `severity` is the expected grade and `grade` the median one. `score` is the chance of any grade above 0, and
         `toxic` says that it is at least a half. A null or empty text scores like any without a known term. Equal
@@ -72,9 +75,9 @@ def fit_severity(
 ) -> SeverityModel:
     """Learn severity from `grades`, which gives some `doc_id` a `grade`: 0 for harmless, and higher for worse.
 
-    At most `max_examples` graded documents are used. Their terms are counted on the executors, and all that go with
-    grades above 0 more than chance would become the features. Rows with a null id, or a null or negative grade, are
-    ignored, and an id with several grades has the highest. Without toxic examples, nothing is judged toxic.
+    At most `max_examples` graded documents are used. Their terms are counted on the executors, and all that clearly
+    go with grades above 0 become the features. Rows with a null id, or a null or negative grade, are
+    ignored, and an id with several grades has the highest. Without toxic examples, nothing is found toxic.
 
     Where annotators gave only a flag of 0 or 1, `split_flags_into` asks for that many toxic grades. The flagged
     texts are then ranked by the weight of their terms under a first fit to the flags, and cut into equal groups.
@@ -148,8 +151,9 @@ def _telling_terms(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     toxic_texts, harmless_texts = examples.agg(F.count_if(F.col("grade") > 0), F.count_if(F.col("grade") == 0)).first()
     counts = map_batches(examples, count_texts, "term long, toxic long, harmless long").groupBy("term")
     counts = counts.agg(F.sum("toxic").alias("toxic"), F.sum("harmless").alias("harmless"))
-    leaning = F.log(F.col("toxic") / (toxic_texts + 1) * (harmless_texts + 1) / (F.col("harmless") + 1))
-    telling = counts.where(F.col("toxic") >= _FEWEST_TEXTS).withColumn("evidence", leaning * F.sqrt("toxic"))
+    ratio = F.col("toxic") / (toxic_texts + 1) * (harmless_texts + 1) / (F.col("harmless") + 1)
+    leaning = counts.where((F.col("toxic") >= _FEWEST_TEXTS) & (ratio >= _LEAST_RATIO))
+    telling = leaning.withColumn("evidence", F.log(ratio) * F.sqrt("toxic"))
     table = telling.where(F.col("evidence") >= _BEYOND_CHANCE).select("term", "evidence").toArrow().sort_by("term")
     return table["term"].to_numpy().view(np.uint64), table["evidence"].to_numpy()
 
