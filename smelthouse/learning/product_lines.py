@@ -1,23 +1,22 @@
-"""Proposing the product line of products whose code is missing, by naive Bayes.
+"""Proposing the product line of products whose code is missing, by multinomial logistic regression.
 
-The model is a table of how often each term occurs with each line. It is applied by a join, so every word and every
+The model is a table with a row of weights for each term. It is fitted and applied by joins, so every word and every
 category counts, however rare it is and however many there are.
 """
 
-import math
-
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smelthouse.functions.codes import UNKNOWN
+from smelthouse.operators.frames import union_all
 from smelthouse.operators.joins import Dimension, lookup
 from smelthouse.plans.silver import PRODUCT_LINES
 
-# Each term is credited with this many products, spread over the lines as all products are. Rare terms thus say little.
-_SMOOTHING = 4
+_LINES = list(PRODUCT_LINES.values())
+_PASSES = 8
 
-# Every product has this term, so its counts are those of the lines themselves.
-_ANY_PRODUCT = "any product"
+# Added to each term's curvature, so that a term of few products moves slowly and is not learned by heart.
+_CAUTION = 30
 
 
 def propose_product_lines(dim_products: DataFrame, check_every: int = 5) -> DataFrame:
@@ -25,25 +24,42 @@ def propose_product_lines(dim_products: DataFrame, check_every: int = 5) -> Data
 
     Every `check_every`-th key is held out of training and predicted too, to show how far to trust the rest.
     """
-    lines = list(PRODUCT_LINES.values())
     words = F.regexp_extract_all(F.lower(F.coalesce("product_name", F.lit(""))), F.lit(r"(?U)\w+"), 0)
-    others = F.array(F.concat_ws(" ", F.lit("in category"), "category_id"), F.lit(_ANY_PRODUCT))
-    terms = dim_products.select("product_key", "product_line", F.explode(F.array_union(words, others)).alias("term"))
+    # The term that all products have learns how common each line is.
+    others = F.array(F.concat_ws(" ", F.lit("in category"), "category_id"), F.lit("any product"))
+    products = dim_products.select("product_key", "product_line", F.array_union(words, others).alias("terms"))
     is_asked = (F.col("product_line") == UNKNOWN) | (F.col("product_key") % check_every == 0)
 
-    overall, is_overall = Observation(), F.col("term") == _ANY_PRODUCT
-    per_line = (F.count_if(F.col("product_line") == line).alias(line) for line in lines)
-    counts = terms.where(~is_asked).groupBy("term").agg(*per_line)
-    of_all = (F.max(F.when(is_overall, F.col(line))).alias(line) for line in lines)
-    model = Dimension.of(counts.observe(overall, *of_all))
-    sizes = {line: (size or 0) + 1 for line, size in overall.get.items()}
-
-    def score(line: str) -> Column:
-        prior = sizes[line] / sum(sizes.values())
-        # Decimals add up to the same in any order, so products with the same terms get the same line.
-        evidence = F.log1p(F.col(line) / (_SMOOTHING * prior)).cast("decimal(18,9)")
-        return F.zeroifnull(F.sum(evidence)) + math.log(prior)
-
-    scored = lookup(terms.where(is_asked), model, ["term"]).groupBy("product_key", "product_line")
-    best = F.greatest(*(F.struct(score(line).alias("score"), F.lit(line).alias("line")) for line in lines))
-    return scored.agg(best["line"].alias("predicted_line"))
+    training = products.where(~is_asked & F.col("product_line").isin(_LINES))
+    weights = Dimension.of(_steps(training.withColumns(dict.fromkeys(_LINES, F.lit(0)))))
+    for _ in range(_PASSES - 1):
+        moved = union_all([weights.rows, _steps(_scored(training, weights))])
+        weights = Dimension.of(moved.groupBy("term").agg(*(_exact_sum(F.col(line)).alias(line) for line in _LINES)))
+
+    best = F.greatest(*(F.struct(F.col(line).alias("score"), F.lit(line).alias("line")) for line in _LINES))
+    asked = _scored(products.where(is_asked), weights)
+    return asked.select("product_key", "product_line", best["line"].alias("predicted_line"))
+
+
+def _scored(products: DataFrame, weights: Dimension) -> DataFrame:
+    """The products with a column per line that sums the weights of their terms."""
+    weighted = lookup(products.withColumn("term", F.explode("terms")), weights, ["term"])
+    return weighted.groupBy(*products.columns).agg(*(_exact_sum(F.col(line)).alias(line) for line in _LINES))
+
+
+def _steps(scored: DataFrame) -> DataFrame:
+    """A Newton step for each term's weights. All terms of a product move at once, so each takes only its share."""
+    odds = {line: F.exp(F.col(line) - F.greatest(*_LINES)) for line in _LINES}
+    chances = scored.withColumns({line: odds[line] / sum(odds.values()) for line in _LINES})
+
+    def step(line: str) -> Column:
+        error = (F.col("product_line") == line).cast("int") - F.col(line)
+        curvature = F.col(line) * (1 - F.col(line)) * F.size("terms")
+        return (_exact_sum(error) / (_exact_sum(curvature) + _CAUTION)).alias(line)
+
+    return chances.withColumn("term", F.explode("terms")).groupBy("term").agg(*map(step, _LINES))
+
+
+def _exact_sum(value: Column) -> Column:
+    """Decimals add up to the same in any order, so products with the same terms always get the same line."""
+    return F.sum(value.cast("decimal(18,9)")).cast("double")
