@@ -42,7 +42,7 @@ def scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, purpose)
     with settings(spark, _RELEASE_SHUFFLES):
-        rows.write.parquet(folder)
+        rows.write.parquet(folder, compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder)
 
 
