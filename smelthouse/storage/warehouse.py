@@ -97,7 +97,7 @@ class Warehouse:
     def define_view(self, layer: str, name: str, query: str) -> None:
         """Create a view, and its database if need be. Defining it again replaces it."""
         view = self.sql_name(layer, name)
-        self.settings.update({"catalog": [self.catalog_prefix, self._temporary_views]})
+        self._remember_catalog()
         if self._temporary_views:
             self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS {query}")
             return
@@ -142,15 +142,24 @@ class Warehouse:
     def _point_at_live(self, layer: str, names: Iterable[str]) -> list[str]:
         is_linked = layer in _LINKED_LAYERS
         companions = [name for name in self.live(layer) if self.is_exposed(layer, name)] if is_linked else []
-        queries = {}
-        for name in sorted({*names, *companions}):
-            table = self.table(layer, name)
+        tables = {name: self.table(layer, name) for name in sorted({*names, *companions})}
+        for name, table in tables.items():
             if table.version() is None:
                 raise TableNotFound(f"{table.location} has no content for {self.sql_name(layer, name)} to show")
-            queries[name] = table.as_sql()
         if is_linked:
-            self.define_views_together(layer, queries)
+            self.define_views_together(layer, {name: table.as_sql() for name, table in tables.items()})
+        else:
+            for table in tables.values():
+                self._define_table_view(layer, table)
+        return list(tables)
+
+    def _define_table_view(self, layer: str, table: Table) -> None:
+        """A temporary view can carry the declared columns, which saves every query a look into the files."""
+        if self._temporary_views:
+            table.read().createOrReplaceTempView(self.sql_name(layer, table.name))
+            self._remember_catalog()
         else:
-            for name, query in queries.items():
-                self.define_view(layer, name, query)
-        return list(queries)
+            self.define_view(layer, table.name, table.as_sql())
+
+    def _remember_catalog(self) -> None:
+        self.settings.update({"catalog": [self.catalog_prefix, self._temporary_views]})
