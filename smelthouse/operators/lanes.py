@@ -20,10 +20,11 @@ _SMALLEST_LANE = 1000
 
 @dataclass(frozen=True)
 class Lanes:
-    """`count` is an expression on the key columns that gives the number of lanes of a row's key."""
+    """`count` is an expression on the key columns that gives the number of lanes of a row's key, from `by_slot`."""
 
     count: Column
     row_count: int
+    by_slot: Sequence[int]
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> "Lanes":
@@ -52,10 +53,16 @@ class Lanes:
             row_count = sum(sizes.values())
             lane_rows = max(2 * row_count / slot_count, _SMALLEST_LANE)
             counts = [math.ceil(sizes.get(slot, 1) / lane_rows) for slot in range(slot_count)]
-            return cls(F.get(constant(counts, "array<bigint>"), slots[join]), row_count)
+            return cls(F.get(constant(counts, "array<bigint>"), slots[join]), row_count, counts)
 
         return [lanes(join) for join in range(len(slots))]
 
+    def count_in_sql(self, *keys: str) -> str:
+        """`count` as SQL text, on expressions that have the measured types."""
+        crowded = ", ".join(f"{slot}, {lanes}" for slot, lanes in enumerate(self.by_slot) if lanes > 1)
+        slot = f"int(pmod(xxhash64({', '.join(keys)}), {len(self.by_slot)}))"
+        return f"coalesce(try_element_at(map({crowded}), {slot}), 1)" if crowded else "1"
+
     def spread(self, rows: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
         """Put each row in one `LANE` of its key.
 
