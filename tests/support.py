@@ -1,9 +1,12 @@
 """Building small tables, and comparing results with DuckDB's."""
 
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from threading import Event
 
 import duckdb
 import pyarrow as pa
@@ -94,6 +97,38 @@ def failing(rows: DataFrame) -> DataFrame:
     return rows.withColumn(first.name, F.raise_error("made to fail").cast(first.dataType))
 
 
+@contextmanager
+def losing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Lose the output of each new shuffle once, soon after it is complete, as the loss of an executor would.
+
+    Spark then has to compute it again, perhaps while other tasks have already read the first version.
+    """
+    tracker = spark.sparkContext._jsc.sc().env().mapOutputTracker()
+    done = Event()
+
+    def shuffles() -> set[int]:
+        return set(map(int, tracker.shuffleStatuses().keys().mkString(" ").split()))
+
+    def lose(earlier: set[int]) -> set[int]:
+        lost = set()
+        while not done.wait(0.02):
+            for shuffle in shuffles() - earlier - lost:
+                status = tracker.shuffleStatuses().get(shuffle)
+                if status.isDefined() and status.get().findMissingPartitions().isEmpty():
+                    status.get().removeOutputsOnExecutor("driver")
+                    tracker.incrementEpoch()
+                    lost.add(shuffle)
+        return lost
+
+    with ThreadPoolExecutor(1) as threads:
+        losses = threads.submit(lose, shuffles())
+        try:
+            yield
+        finally:
+            done.set()
+    assert losses.result()
+
+
 def assert_as_stated(result: DataFrame, data_dir: str, statement: str) -> None:
     """The rows that the library's SQL statement of that name gives over a folder of extracts."""
     assert_rows(result, query(data_dir, expected_sql(statement)))
