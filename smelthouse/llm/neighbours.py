@@ -188,9 +188,10 @@ class _Block:
         self._ids, self._leaves = rows["vec_id"].to_numpy(), rows["leaf"].to_numpy()
         self._vectors = _matrix(rows["embedding"].combine_chunks())
         self._units = _unit(self._vectors)
+        self._repeated_ids = len(self._ids) - len(np.unique(self._ids))
 
     def nearest(self, ids: np.ndarray, vectors: np.ndarray, k: int, leaves: Lists | None = None) -> list[np.ndarray]:
-        """The columns of `_MATCHES` for the `k` best rows of each query: in its `leaves`, or else among all."""
+        """The columns of `_MATCHES` for the `k` best ids of each query: in its `leaves`, or else among all."""
         found = [[ids[:0], self._ids[:0], np.zeros(0), self._leaves[:0]]]
         step = max(_SCORES_AT_ONCE // max(len(self._ids), 1), 1)
         for first in range(0, len(ids) if len(self._ids) else 0, step):
@@ -212,21 +213,24 @@ class _Block:
         return cosines
 
     def _rescored(self, ids: np.ndarray, vectors: np.ndarray, cosines: np.ndarray, k: int) -> list[np.ndarray]:
-        place = max(len(self._ids) - k, 0)
+        place = max(len(self._ids) - k - self._repeated_ids, 0)
         least = np.maximum(np.partition(cosines, place, axis=1)[:, place] - _ROUNDING, -2)
         query, row = np.nonzero(cosines >= least[:, None])
         one, other = vectors[query], self._vectors[row]
         scores = (one * other).sum(axis=1) / (np.linalg.norm(one, axis=1) * np.linalg.norm(other, axis=1))
         order = np.lexsort((self._ids[row], -scores, query))
-        best = order[np.arange(len(order)) - np.searchsorted(query, query) < k]
+        if self._repeated_ids:
+            _, firsts = np.unique(np.stack([query, self._ids[row]])[:, order], axis=1, return_index=True)
+            order = order[np.sort(firsts)]
+        best = order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < k]
         return [ids[query[best]], self._ids[row[best]], scores[best], self._leaves[row[best]]]
 
 
 def _best(matches: DataFrame, k: int) -> DataFrame:
-    nearest_first = [F.desc("score"), "vec_id"]
-    best = top_per_key(matches, ["query_id"], nearest_first, k, "rank").groupBy("query_id", "vec_id")
-    once = best.agg(F.max("score").alias("score"), F.max_by("leaf", "score").alias("leaf"))
-    return top_per_key(once, ["query_id"], nearest_first, k, "rank")
+    """The `k` best ids of each query. An id that was found several times is reduced first, and takes one rank."""
+    by_id = matches.groupBy("query_id", "vec_id")
+    once = by_id.agg(F.max("score").alias("score"), F.max_by("leaf", "score").alias("leaf"))
+    return top_per_key(once, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
 
 
 def _usable(vectors: DataFrame) -> DataFrame:

@@ -65,6 +65,15 @@ def test_ties_in_a_large_group_of_copies_go_to_the_smallest_ids(spark):
     assert_rows(result.select("query_id", "rank", "vec_id"), ranked)
 
 
+@pytest.mark.parametrize("shard_rows", [8, 4096])
+def test_an_id_with_many_near_rows_takes_only_one_rank(spark, shard_rows):
+    variants = [(1, [1.0, number / 100]) for number in range(8)]
+    repeated = [(2, [1.0, 0.2])] * 4 + [(3, [1.0, 0.3])] * 40
+    rows = vectors(spark, [*variants, *repeated, *((other, [1.0, other / 10]) for other in range(4, 20))])
+    result = nearest_neighbours(build_index(rows), vectors(spark, [(0, [1.0, 0.0])]), shard_rows=shard_rows)
+    assert_rows(result.select("rank", "vec_id"), [(rank, rank) for rank in range(1, 6)])
+
+
 def test_odd_vectors_take_no_part_and_few_rows_are_all_returned(spark):
     usable = [(1, [1e200, 0.0]), (2, [0.0, 1e-200]), (3, [-3.0, 4.0]), (3, [-3.0, 4.0])]
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("-inf")], [1.0, 2.0, 3.0]]
