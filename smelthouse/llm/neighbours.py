@@ -20,6 +20,7 @@ from smelthouse.llm.batches import Values, map_batches
 from smelthouse.llm.kmeans_tree import KMeansTree
 from smelthouse.llm.training import bounded_sample
 from smelthouse.operators.frames import literal_rows
+from smelthouse.operators.joins import lookup
 from smelthouse.operators.ranking import top_per_key
 from smelthouse.storage.scratch import scratch_table
 
@@ -101,8 +102,7 @@ def nearest_neighbours(
     if not query_count:
         return literal_rows(queries.sparkSession, [], NEIGHBOURS)
     # Of equal vectors only the first k + 1 ids can be in any result, which disarms very large groups of copies.
-    candidates = top_per_key(index.rows.distinct(), ["leaf", "embedding"], ["vec_id"], k + 1, "copy").drop("copy")
-    candidates = scratch_table(candidates, "candidates")
+    candidates = _without_surplus_copies(index.rows, k + 1)
 
     sample = _collect_sample(queries, query_count, calibration_queries)
     visits, measured = _calibrate(index.tree.value, candidates, *sample, k, recall)
@@ -110,6 +110,19 @@ def nearest_neighbours(
     return found.withColumns({"leaf_visits": F.lit(visits), "measured_recall": F.lit(measured)}).select(*NEIGHBOURS)
 
 
+def _without_surplus_copies(rows: DataFrame, most: int) -> DataFrame:
+    """`rows`, with each vector under no more than its `most` smallest ids.
+
+    Copies are counted by a hash, so only the vectors that have too many of them are shuffled.
+    """
+    hashed = rows.withColumn("digest", F.xxhash64("embedding"))
+    crowded = hashed.groupBy("digest").count().where(F.col("count") > most).select("digest")
+    crowded = scratch_table(crowded, "crowded-vectors")
+    copies, others = (lookup(hashed, crowded, ["digest"], how).select(*rows.columns) for how in ("semi", "anti"))
+    firsts = top_per_key(copies.distinct(), ["leaf", "embedding"], ["vec_id"], most, "copy").select(*rows.columns)
+    return others.union(scratch_table(firsts, "first-copies"))
+
+
 def _calibrate(
     tree: KMeansTree, candidates: DataFrame, ids: np.ndarray, vectors: np.ndarray, k: int, recall: float
 ) -> tuple[int, float]:
