@@ -257,10 +257,9 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def _collect_sample(rows: DataFrame, row_count: int, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ids and vectors of at most `limit` of so many rows. Each task sends only about its share of them."""
-    share = min(1.2 * limit / row_count, 1)
-    likely = rows.where(F.pmod(F.xxhash64("vec_id", F.lit("sample")), F.lit(2**40)) < share * 2**40)
-    sample = bounded_sample(likely, limit, "vec_id").toArrow() or bounded_sample(rows, limit, "vec_id").toArrow()
+    """The ids and vectors of at most `limit` of so many rows, and of one even if nearly all rows share their id."""
+    sample = bounded_sample(rows, limit, "vec_id", row_count=row_count).toArrow()
+    sample = sample or rows.orderBy(*rows.columns).limit(1).toArrow()
     return sample["vec_id"].to_numpy(), _matrix(sample["embedding"].combine_chunks())
 
 

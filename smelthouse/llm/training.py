@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
+# A sample is chosen from twice its size and this many rows more, so that chance never leaves too few.
+_SPARE_ROWS = 100
+
 _REMEMBERED_STEPS = 12
 _SUFFICIENT_DECREASE = 1e-4
 _SMALLEST_STEP = 1e-10
@@ -20,9 +23,15 @@ def fold(doc_id: Column | str, folds: int = 4) -> Column:
     return F.crc32(doc_id.cast("string")) % folds
 
 
-def bounded_sample(rows: DataFrame, limit: int, *by: str) -> DataFrame:
-    """At most `limit` rows, chosen by a hash of the columns `by`, so that every run chooses the same."""
-    return rows.orderBy(F.xxhash64(*by), *rows.columns).limit(limit)
+def bounded_sample(rows: DataFrame, limit: int, *by: str, row_count: int | None = None) -> DataFrame:
+    """At most `limit` rows: those with the smallest hashes of the columns `by`, so that every run chooses the same.
+
+    Each task passes on only about its share of them, so what meets in the last task does not grow with the number
+    of tasks. The rows are counted for that, unless `row_count` is given.
+    """
+    share = (2 * limit + _SPARE_ROWS) / max(rows.count() if row_count is None else row_count, 1)
+    order = F.xxhash64(*by)
+    return rows.where(order / 2.0**64 + 0.5 <= share).orderBy(order, *rows.columns).limit(limit)
 
 
 def minimise(objective: Objective, start: np.ndarray, iterations: int = 300, tolerance: float = 1e-9) -> np.ndarray:
