@@ -103,8 +103,8 @@ def losing_shuffles(spark: SparkSession) -> Iterator[None]:
 
     Spark then has to compute it again, perhaps while other tasks have already read the first version.
     """
-    tracker = spark.sparkContext._jsc.sc().env().mapOutputTracker()
-    done = Event()
+    environment = spark.sparkContext._jsc.sc().env()
+    tracker, done = environment.mapOutputTracker(), Event()
 
     def shuffles() -> set[int]:
         return set(map(int, tracker.shuffleStatuses().keys().mkString(" ").split()))
@@ -115,7 +115,7 @@ def losing_shuffles(spark: SparkSession) -> Iterator[None]:
             for shuffle in shuffles() - earlier - lost:
                 status = tracker.shuffleStatuses().get(shuffle)
                 if status.isDefined() and status.get().findMissingPartitions().isEmpty():
-                    status.get().removeOutputsOnExecutor("driver")
+                    status.get().removeOutputsOnExecutor(environment.executorId())
                     tracker.incrementEpoch()
                     lost.add(shuffle)
         return lost
