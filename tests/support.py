@@ -139,6 +139,21 @@ def plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffles_of(rows: DataFrame) -> list[tuple[set[str], int]]:
+    """The columns and the number of rows of each shuffle of a DataFrame that has been collected or checkpointed."""
+
+    def below(step) -> Iterator[tuple[set[str], int]]:
+        name, children = step.nodeName(), step.children()
+        if name == "Exchange":
+            yield set(step.schema().fieldNames()), step.metrics().apply("shuffleRecordsWritten").value()
+        if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+            yield from below(step.executedPlan() if name == "AdaptiveSparkPlan" else step.plan())
+        for number in range(children.size()):
+            yield from below(children.apply(number))
+
+    return list(below(rows._jdf.queryExecution().executedPlan()))
+
+
 def largest_task_share(rows: DataFrame) -> float:
     """The share of all rows that the fullest partition holds."""
     sizes = Counter(rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist())
