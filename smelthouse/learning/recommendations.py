@@ -6,7 +6,8 @@ shares in their two tastes.
 
 The picks are exactly the best by that score, though no customer is matched with the whole catalogue. Someone
 who owns k products finds the best ten that they lack within the first k + 10 of each taste's ranking. So the
-work is a fixed multiple of the purchase history.
+work is a fixed multiple of the purchase history. Customers who own few products share one short list per taste, from
+which they strike what they have. Only the others need a row for each product on offer.
 """
 
 from datetime import date
@@ -26,6 +27,7 @@ SMOOTHING = 20
 
 _GENERAL_TASTE = -1
 _POSITIONS_PER_STRETCH = 10_000
+_FEW_PRODUCTS = 200
 
 
 def recommend_products(lines: DataFrame, cutoff: date, picks: int = 10, taste_count: int = 16) -> DataFrame:
@@ -36,26 +38,46 @@ def recommend_products(lines: DataFrame, cutoff: date, picks: int = 10, taste_co
     purchases = lines.where(F.col("order_date") < cutoff).select("customer_id", "product_number")
     history = checkpoint(purchases.dropna().distinct())
     both_tastes = F.explode(F.array("taste", F.lit(_GENERAL_TASTE)))
-    members = Dimension.of(learn_tastes(history, taste_count).withColumn("taste", both_tastes))
-    liked = lookup(history, members.select("customer_id", "taste"), ["customer_id"]).groupBy("taste", "product_number")
+    customers = learn_tastes(history, taste_count)
+    members, has_few = customers.withColumn("taste", both_tastes), F.col("owned") <= _FEW_PRODUCTS
+    large = Dimension.of(customers.where(~has_few))
+    of_large = lookup(history, large, ["customer_id"], "inner")
+    of_others = lookup(history, large.select("customer_id"), ["customer_id"], "anti").repartition("customer_id")
+    baskets = of_others.groupBy("customer_id").agg(F.collect_list("product_number").alias("basket"))
+    baskets = checkpoint(baskets.join(customers.hint("merge"), "customer_id"))
+    bought = union_all([of_large, baskets.select("taste", F.explode("basket").alias("product_number"))])
+    liked = bought.withColumn("taste", both_tastes).groupBy("taste", "product_number")
     rankings = surrogate_key(liked.count(), ["taste", F.desc("count"), "product_number"], "position")
 
     extents = rankings.groupBy("taste").agg(F.min("position").alias("first"), F.max("position").alias("last"))
-    sizes = members.rows.groupBy("taste").agg(F.count("*").alias("members"), F.max("owned").alias("most_owned"))
+    sizes = members.groupBy("taste").agg(F.count("*").alias("members"), F.max("owned").alias("most_owned"))
     tastes = Dimension.of(extents.join(sizes, "taste"))
 
-    def deepest(owned: str) -> Column:
-        return F.least("last", F.col("first") + F.col(owned) + picks - 1)
+    def deepest(owned: Column | int) -> Column:
+        return F.least("last", F.col("first") + owned + picks - 1)
 
     shares = lookup(rankings, tastes, ["taste"]).withColumn("share", F.col("count") / (F.col("members") + SMOOTHING))
-    reachable = shares.where(F.col("position") <= deepest("most_owned")).select("position", "product_number", "share")
-    wanted = lookup(members.rows, tastes, ["taste"]).select("customer_id", "first", deepest("owned").alias("last"))
-    offers = lookup(_positions(wanted), reachable, ["position"])
+    reachable = shares.where(F.col("position") <= deepest(F.col("most_owned")))
+    wanted = lookup(members.where(~has_few), tastes, ["taste"]).withColumn("last", deepest(F.col("owned")))
+    offers = lookup(_positions(wanted), reachable.select("position", "product_number", "share"), ["position"])
 
-    scored = union_all([offers, history]).groupBy("customer_id", "product_number")
+    scored = union_all([offers, of_large]).groupBy("customer_id", "product_number")
     unbought = scored.agg(F.max("share").alias("score"), F.max(F.isnull("share")).alias("bought")).where("NOT bought")
     chosen = top_per_key(unbought, ["customer_id"], [F.desc("score"), "product_number"], picks, "pick_rank")
-    return chosen.select("customer_id", "pick_rank", "product_number")
+    listed = _picks_from_lists(baskets, shares.where(F.col("position") <= deepest(_FEW_PRODUCTS)), picks)
+    return listed.unionByName(chosen.select(*listed.columns))
+
+
+def _picks_from_lists(baskets: DataFrame, leaders: DataFrame, picks: int) -> DataFrame:
+    """Each customer's best `picks` among the `leaders` of their two tastes, apart from those in their basket."""
+    entry = F.struct((-F.col("share")).alias("order"), "product_number")
+    lists = checkpoint(leaders.groupBy("taste").agg(F.collect_list(entry).alias("entries")))
+    general = lists.where(F.col("taste") == _GENERAL_TASTE).select("entries").scalar()
+    ranking = F.array_distinct(F.sort_array(F.concat("entries", general))["product_number"])
+    offered = lookup(baskets, lists.select("taste", ranking.alias("ranking")), ["taste"])
+    unbought = F.array_except(F.slice("ranking", 1, F.size("basket") + picks), "basket")
+    chosen = offered.select("customer_id", F.posexplode(F.slice(unbought, 1, picks)).alias("place", "product_number"))
+    return chosen.select("customer_id", (F.col("place") + 1).alias("pick_rank"), "product_number")
 
 
 def _positions(spans: DataFrame) -> DataFrame:

@@ -1,15 +1,20 @@
 """Grouping customers by all that they have bought, as a mixture of multinomials fitted by expectation maximisation.
 
 A taste is a distribution over the products. Each pass gives every taste the purchases of the customers who lean to
-it, and then lets every customer lean to the tastes under which their purchases are likely. A pass is two joins of
-the purchases, so an account with very many products costs no more than their number.
+it, and then lets every customer lean to the tastes under which their purchases are likely. The purchases are dealt
+into blocks once. A pass moves only a product's weights, to each block that has the product and back.
 """
 
-from pyspark.sql import Column, DataFrame, Observation
+from collections.abc import Mapping
+from contextlib import closing
+
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from smelthouse.operators.frames import union_all
 from smelthouse.operators.joins import Dimension, lookup
-from smelthouse.operators.lanes import Lanes
+from smelthouse.session import settings
+from smelthouse.storage.scratch import checkpoint
 
 _PASSES = 5
 
@@ -19,32 +24,89 @@ _PRIOR = 0.5
 # Weights are whole multiples of one part in this many. Their sums are thus exact, in whatever order they are added.
 _UNIT = 10_000
 
+# A chance is a ratio of 64-bit sums, so its logarithm lies above -44. In units, that fits in a third of a long.
+_CHANCE_BITS, _CHANCES_PER_LONG = 21, 3
+
+_PURCHASES_PER_BLOCK = 4_000_000
+_MOST_OWNED = 4000
+
+# Lets Spark join two tables that are partitioned by block as they lie, though the join has a further key.
+JOIN_WITHIN_BLOCKS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
 
-def learn_tastes(purchases: DataFrame, taste_count: int) -> DataFrame:
+def learn_tastes(purchases: DataFrame, taste_count: int, most_owned: int = _MOST_OWNED) -> DataFrame:
     """Each `customer_id` with their likeliest `taste`, from 0, and the number of products that they have `owned`.
 
     `purchases` has one row per `customer_id` and `product_number`, and is read many times.
     """
     tastes = [f"taste_{number}" for number in range(taste_count)]
-    by_customer, by_product = Lanes.measure_each(purchases, [["customer_id"], ["product_number"]])
     sums = [F.sum(taste).alias(taste) for taste in tastes]
     first_guess = F.pmod(F.xxhash64("customer_id"), F.lit(taste_count))
     guessed = {taste: _in_units((first_guess == number).cast("int")) for number, taste in enumerate(tastes)}
     leaning = purchases.withColumns(guessed)
 
-    for _ in range(_PASSES):
-        totals = Observation()
-        credits = leaning.groupBy("product_number").agg(*sums)
-        credits = credits.withColumns({taste: F.col(taste) + round(_PRIOR * _UNIT) for taste in tastes})
-        products = Dimension.of(credits.observe(totals, *sums))
-        chances = {taste: _in_units(F.log(F.col(taste) / (totals.get[taste] or 1))) for taste in tastes}
-        explained = lookup(purchases, products, ["product_number"], skew_like=by_product).withColumns(chances)
-        customers = Dimension.of(explained.groupBy("customer_id").agg(F.count("*").alias("owned"), *sums))
-        leaning = _as_shares(lookup(purchases, customers, ["customer_id"], skew_like=by_customer), tastes)
-
-    likelihoods = F.array(*tastes)
-    likeliest = F.array_position(likelihoods, F.array_max(likelihoods)) - 1
-    return customers.rows.select("customer_id", likeliest.alias("taste"), "owned")
+    with closing(Blocks(purchases, most_owned)) as blocks, settings(purchases.sparkSession, JOIN_WITHIN_BLOCKS):
+        for _ in range(_PASSES):
+            totals = Observation()
+            credits = leaning.groupBy("product_number").agg(*sums)
+            credits = credits.withColumns({taste: F.col(taste) + round(_PRIOR * _UNIT) for taste in tastes})
+            products = checkpoint(credits.observe(totals, *sums))
+            chances = {taste: _in_units(F.log(F.col(taste) / (totals.get[taste] or 1))) for taste in tastes}
+            explained = blocks.with_customer_sums(*_packed(products, chances))
+            leaning = _as_shares(explained, tastes)
+
+        likelihoods = F.array(*tastes)
+        likeliest = F.array_position(likelihoods, F.array_max(likelihoods)) - 1
+        return checkpoint(explained.groupBy("customer_id", likeliest.alias("taste")).agg(F.count("*").alias("owned")))
+
+
+class Blocks:
+    """Purchases, cached in blocks of whole customers until closed. A lost block is made again from `purchases`.
+
+    An account that has more than `most_owned` products stays outside the blocks, so that no task gets all of it.
+    """
+
+    def __init__(self, purchases: DataFrame, most_owned: int = _MOST_OWNED):
+        large = purchases.groupBy("customer_id").count().where(F.col("count") > most_owned)
+        accounts = Dimension.of(large.select("customer_id"))
+        self._outside = checkpoint(lookup(purchases, accounts, ["customer_id"], "semi")) if accounts.row_count else None
+
+        self._count = max(purchases.rdd.getNumPartitions(), purchases.count() // _PURCHASES_PER_BLOCK + 1)
+        block = F.pmod(F.hash("customer_id"), F.lit(self._count))
+        inside = lookup(purchases, accounts, ["customer_id"], "anti").withColumn("block", block)
+        self._inside = inside.repartitionById(self._count, "block").sortWithinPartitions("block", "customer_id").cache()
+        needs = self._inside.select("block", "product_number").distinct()
+        self._routes = checkpoint(needs.groupBy("product_number").agg(F.collect_list("block").alias("block")))
+
+    def with_customer_sums(self, products: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+        """Each purchase, with the sums of `values` over all that its customer has bought.
+
+        The values are worked out from `products`, which has one row per `product_number`.
+        """
+        sent = products.join(self._routes.hint("merge"), "product_number").withColumn("block", F.explode("block"))
+        received = sent.repartitionById(self._count, "block").hint("shuffle_hash")
+        customer = Window.partitionBy("block", "customer_id")
+        inside = self._inside.join(received, ["block", "product_number"]).withColumns(values)
+        inside = inside.withColumns({name: F.sum(name).over(customer) for name in values}).drop("block")
+        if self._outside is None:
+            return inside
+        outside = self._outside.join(products.hint("merge"), "product_number")
+        accounts = outside.groupBy("customer_id").agg(*(F.sum(value).alias(name) for name, value in values.items()))
+        return union_all([inside, lookup(self._outside, accounts, ["customer_id"])])
+
+    def close(self) -> None:
+        """Release the cached blocks."""
+        self._inside.unpersist()
+
+
+def _packed(products: DataFrame, chances: Mapping[str, Column]) -> tuple[DataFrame, dict[str, Column]]:
+    """The products with the logarithms of their `chances` in as few longs as hold them, and how to read each back."""
+    longs, unpacked = {}, {}
+    for number, (taste, chance) in enumerate(chances.items()):
+        name, shift = f"packed_{number // _CHANCES_PER_LONG}", number % _CHANCES_PER_LONG * _CHANCE_BITS
+        longs[name] = longs.get(name, 0) + F.shiftleft(-chance, shift)
+        unpacked[taste] = -F.shiftright(name, shift).bitwiseAND(2**_CHANCE_BITS - 1)
+    return products.withColumns(longs).select("product_number", *longs), unpacked
 
 
 def _as_shares(rows: DataFrame, tastes: list[str]) -> DataFrame:
