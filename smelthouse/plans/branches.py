@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from smelthouse.functions.text import comparable
 from smelthouse.operators.frames import union_labelled
 from smelthouse.operators.joins import lookup
-from smelthouse.plans.gold import FACT_SALES, GOLD_COLUMNS
-from smelthouse.plans.model import StoredModel
+from smelthouse.plans.gold import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, GOLD_COLUMNS, FactKeys, with_lookup_flags
 from smelthouse.plans.refresh import refresh
 from smelthouse.plans.silver import Rules, erp_customer_number, sales_columns, split_product_key
 from smelthouse.plans.stored_rules import rules_for_loading
@@ -52,10 +51,24 @@ def consolidate(
         return judged.where("_is_known IS NULL").select(*SOURCES[name])
 
     branch = dict(zip(SOURCES, side_by_side(spark, *(partial(admitted, name) for name in SOURCES))))
-    refresh(warehouse, lambda name: main(name).unionByName(branch[name]), run_time, silver_at_once=True)
     raw_lines = union_labelled("origin", {"main": main(SALES), "branch": branch[SALES]})
     lines = raw_lines.select(*sales_columns(rules), "origin")
-    return fact_by_office(warehouse).replace(StoredModel(warehouse).fact_keys.fact_of(lines))
+    by_office, staged = fact_by_office(warehouse), None
+
+    def combined(name: str) -> DataFrame:
+        return main(name).unionByName(branch[name])
+
+    def fact(written: TableReader, rules: Rules) -> DataFrame:
+        """The lines are keyed once, with their origin. The plain fact is a copy without it."""
+        nonlocal staged
+        keys = FactKeys(written(DIM_PRODUCTS), written(DIM_CUSTOMERS), ignore_case=rules.ignore_case)
+        staged = by_office.stage(keys.fact_of(lines))
+        plain = by_office.read(version=staged).drop("origin")
+        return with_lookup_flags(plain, written(DIM_PRODUCTS), ignore_case=rules.ignore_case)
+
+    refresh(warehouse, combined, run_time, silver_at_once=True, build_fact=fact)
+    by_office.publish(staged)
+    return by_office
 
 
 def fact_by_office(warehouse: Warehouse) -> Table:

@@ -9,10 +9,11 @@ import pytest
 
 from smelthouse.plans.branches import consolidate
 from smelthouse.plans.erasure import erase_customers, erasure_log, inactive_customers
-from smelthouse.plans.gold import DIM_CUSTOMERS, FACT_SALES
+from smelthouse.plans.gold import DIM_CUSTOMERS, FACT_SALES, FactKeys
 from smelthouse.plans.lineage import publish_lineage
 from smelthouse.plans.refresh import LAYERS, load_gold, load_silver, refresh
 from smelthouse.plans.releases import decision_table, release_gold, restore_release
+from smelthouse.plans.runs import report_table
 from smelthouse.session import settings
 from smelthouse.sources.delimited import read_numbered_lines
 from smelthouse.sources.exports import restore_files
@@ -130,3 +131,12 @@ def test_the_main_office_is_the_master_of_what_a_branch_knows_too(spark, warehou
         warehouse.table("gold", DIM_CUSTOMERS).read()["first_name", "gender", "country"]
     )
     assert [warehouse.table("quarantine", f"branch_{name}").read().count() for name in SOURCES] == [2, 2, 0, 1, 0, 0]
+
+
+def test_a_consolidation_keys_its_lines_once_and_reports_what_the_lookups_did(spark, warehouse, files, monkeypatch):
+    fact_of, keyed = FactKeys.fact_of, []
+    monkeypatch.setattr(FactKeys, "fact_of", lambda keys, lines: keyed.append(lines) or fact_of(keys, lines))
+    consolidate(warehouse, lambda name: extract(spark, name), files, RUN_TIME)
+    assert len(keyed) == 1
+    step = report_table(warehouse).read().where(f"table_name = '{FACT_SALES}'").first()
+    assert step.findings == {"lines_without_product": 1, "lines_without_customer": 1, "rows_added": 1}
