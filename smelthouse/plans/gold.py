@@ -18,6 +18,7 @@ from smelthouse.operators.frames import union_all
 from smelthouse.operators.joins import Dimension, lookup, lookup_popular_first
 from smelthouse.operators.ordering import surrogate_key
 from smelthouse.sources.schemas import Columns
+from smelthouse.storage.scratch import checkpoint, is_stored
 
 DIM_CUSTOMERS = "dim_customers"
 DIM_PRODUCTS = "dim_products"
@@ -251,7 +252,10 @@ def renamed(rows: DataFrame, names: Mapping[str, str]) -> DataFrame:
 
 def _with_erp_columns(customers: DataFrame, erp: DataFrame, ignore_case: bool) -> DataFrame:
     crm = renamed(customers, CUSTOMER_NAMES).select("*", _match_key("customer_number", ignore_case))
-    return lookup(crm, erp, ["match_key"]).drop("match_key")
+    known = Dimension.of(erp.dropna(subset="match_key"))
+    # A large lookup reads its rows twice, which would choose among all customer records twice.
+    once = crm if known.fits_broadcast or is_stored(crm) else checkpoint(crm)
+    return lookup(once, known, ["match_key"]).drop("match_key")
 
 
 def _match_key(name: str, ignore_case: bool) -> Column:
