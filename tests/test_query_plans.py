@@ -5,10 +5,11 @@ from datetime import date
 
 import pytest
 
+from smelthouse.plans.jobs import fact_sales_ignore_case
 from smelthouse.plans.model import Model
 from smelthouse.session import settings
 from smelthouse.sources.schemas import SALES
-from tests.support import plan
+from tests.support import assert_as_stated, plan, shuffles_of
 
 
 @pytest.fixture
@@ -32,3 +33,11 @@ def test_a_join_to_a_large_dimension_shuffles_only_the_rows_and_columns_that_are
     before_shuffle = steps.partition("Exchange")[2].partition("FileScan")[0]
     assert "Broadcast" not in steps and "2024-12-31" in before_shuffle
     assert re.findall("ReadSchema: (.*)", steps) == ["struct<sls_prd_key:string,sls_order_dt:int,sls_quantity:int>"]
+
+
+def test_the_case_blind_fact_leaves_most_lines_in_place_once_its_dimensions_outgrow_a_broadcast(spark, medium_dir):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+        fact = fact_sales_ignore_case(spark, medium_dir)
+        row_count = len(fact.collect())
+        assert 0 < sum(rows for columns, rows in shuffles_of(fact) if "order_number" in columns) < row_count / 2
+        assert_as_stated(fact, medium_dir, "fact_sales_ignore_case")
