@@ -5,22 +5,26 @@ from pyspark.sql import functions as F
 
 from smelthouse.functions.amounts import total
 from smelthouse.functions.codes import UNKNOWN
-from smelthouse.operators.frames import union_labelled
+from smelthouse.operators.frames import union_all, union_labelled
 
 
 def orphans(lines: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     """Lines, revenue and order dates for each value of `key`, null included, that `dimension` lacks.
 
-    The lines are summed before the join, so a hot key takes part in it with one row.
+    The dimension's keys are grouped together with the lines, in place of a join. So no task holds all of them, a task
+    that runs short of memory can spill, and a hot key leaves each task as one row.
     """
-    per_key = lines.groupBy(key).agg(
+    known = dimension.select(key, F.lit(True).alias("is_known")).dropna(subset=key)
+    both = union_all([lines.select(key, "sales_amount", "order_date"), known])
+    per_key = both.groupBy(key).agg(
         F.col(key).cast("string").alias("missing_key"),
         F.count("*").alias("line_count"),
         total("sales_amount").alias("sales_amount"),
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
+        F.max("is_known").alias("is_known"),
     )
-    return per_key.join(dimension.select(key).distinct(), key, "anti").drop(key)
+    return per_key.where(F.isnull("is_known")).drop(key, "is_known")
 
 
 def join_fan_out(left_keys: DataFrame, right_keys: DataFrame) -> DataFrame:
