@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from smelthouse.functions.amounts import total
 from smelthouse.operators.frames import with_column_once
 from smelthouse.operators.lanes import LANE, Lanes
+from smelthouse.operators.numbering import Numbering
 from smelthouse.session import shuffle_partitions, side_by_side
 from smelthouse.storage.scratch import checkpoint, is_stored
 
@@ -126,6 +127,7 @@ def lookup_popular_first(rows: DataFrame, dimensions: Mapping[str, Dimension]) -
 
     Of a dimension that is too large to broadcast, the most wanted keys that do fit are broadcast. Their rows are
     matched where they lie, and only the others are shuffled. Which keys are chosen never shows in the result.
+    A dimension that only numbers its keys is packed first. If all of it fits then, no row is shuffled for it.
     """
     large = [key for key, dimension in dimensions.items() if not dimension.fits_broadcast]
     lanes = dict(zip(large, Lanes.measure_each(rows, [[key] for key in large])))
@@ -135,6 +137,9 @@ def lookup_popular_first(rows: DataFrame, dimensions: Mapping[str, Dimension]) -
             joined = lookup(joined, dimension, [key], skew_like=lanes.get(key))
             continue
         _require_same_types(rows, dimension.rows, [key])
+        if numbering := Numbering.pack(dimension.rows, key, _broadcast_limit(rows.sparkSession)):
+            joined = numbering.add_to(joined)
+            continue
         popular = _popular_part(dimension, rows.select(key), lanes[key].row_count)
         matched, others = (None, joined) if popular is None else _split_by_broadcast(joined, popular, key)
         shuffled = _join_in_lanes(others, dimension, [key], "left", lanes[key], _join_method(dimension, key))
